@@ -7,6 +7,7 @@ from tickwake.domain import STANDARD_RULES
 from tickwake.functions.dates import month_label, month_number
 from tickwake.operators.components import connected_components
 from tickwake.operators.joins import join_groups, left_join_children
+from tickwake.plans.dataset import events_with_figures
 from tickwake.plans.returns import COMPANY_DAY, per_event
 from tickwake.workspace import materialize
 
@@ -86,20 +87,21 @@ def neighbouring_announcements(
 def monthly_coverage(events: DataFrame, metrics: DataFrame) -> DataFrame:
     """Figures, announcements and companies per month, and companies to date.
 
-    Distinct counts are HyperLogLog estimates. The monthly sketches merge into the running
-    count, so the figures are read once.
+    Companies are counted by HyperLogLog sketches. The monthly ones merge into the running count,
+    so nothing is shuffled by company.
     """
-    figures = metrics.select("event_id").join(events.withColumnRenamed("id", "event_id"), "event_id")
-    monthly = figures.groupBy(month_number(F.col("announcement_date")).alias("month_no")).agg(
-        F.count("*").alias("metrics"),
-        F.hll_sketch_agg("event_id", _SKETCH_BITS).alias("event_sketch"),
+    month = month_number(F.col("announcement_date")).alias("month_no")
+    announced = events_with_figures(events, metrics)
+    monthly = announced.groupBy(month).agg(
+        F.sum("metrics").alias("metrics"),
+        F.count("*").alias("events"),
         F.hll_sketch_agg("company_id", _SKETCH_BITS).alias("company_sketch"),
     )
     to_date = F.hll_union_agg("company_sketch").over(Window.orderBy("month_no"))
     return monthly.select(
         month_label(F.col("month_no")).alias("month"),
         "metrics",
-        F.hll_sketch_estimate("event_sketch").alias("events"),
+        "events",
         F.hll_sketch_estimate("company_sketch").alias("companies"),
         F.hll_sketch_estimate(to_date).alias("companies_to_date"),
     )

@@ -3,7 +3,7 @@
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
@@ -38,21 +38,21 @@ def refresh_everything(
     log.info("running the event study")
     run_event_study(store, rules)
     log.info("publishing the reports")
-    return publish_reports(store)
+    return publish_reports(store, every_tab(store.spark, ReportFilter()))
 
 
-def publish_reports(store: Store, requests: DataFrame | None = None) -> Snapshot:
-    """Publish the wide dataset and every tab's datasets together, if the dataset is valid.
+def every_tab(spark: SparkSession, choice: ReportFilter) -> DataFrame:
+    """One report request per tab, all with the same filters."""
+    requests = [choice.as_request(spark, tab, number) for number, tab in enumerate(TABS, start=1)]
+    return reduce(DataFrame.union, requests)
 
-    Without ``requests``, each tab is produced once, for the default filters.
-    """
+
+def publish_reports(store: Store, requests: DataFrame) -> Snapshot:
+    """Publish the wide dataset and the requested tabs together, if the dataset is valid."""
     snapshot = store.snapshot()
     staged = snapshot.stage(Replace(DATASET, join_dataset(snapshot)))
     dataset = staged.read(DATASET)
     require_valid(dataset)
-    if requests is None:
-        defaults = [ReportFilter().as_request(store.spark, tab, n) for n, tab in enumerate(TABS, 1)]
-        requests = reduce(DataFrame.union, defaults)
     return stage_tabs(staged, dataset, requests).publish()
 
 

@@ -106,6 +106,11 @@ def missing_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.weekday_gaps(*read_tables(spark, data_dir, "price_history", "benchmark_history"))
 
 
+def join_company_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's ticker with its daily bars, including companies with none."""
+    return series.company_bars(*read_tables(spark, data_dir, "companies", "price_history"))
+
+
 def company_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much price history each company has, including companies with none."""
     return series.price_coverage(*read_tables(spark, data_dir, "companies", "price_history"))

@@ -16,6 +16,7 @@ from tickwake.operators.ranking import top_rows
 from tickwake.operators.versions import latest_versions
 from tickwake.plans.dataset import company_profiles
 from tickwake.plans.returns import index_bars, price_bars
+from tickwake.sources.schemas import BAR, names_of
 
 
 def company_slice(prices: DataFrame, company_id: int, first: date, last: date) -> DataFrame:
@@ -91,6 +92,12 @@ def weekday_gaps(
     )
 
 
+def company_bars(companies: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each company with its current bars; one without any keeps a single row of nulls."""
+    tickers = company_profiles(companies).select("company_id", "ticker")
+    return tickers.join(price_bars(prices, names_of(BAR)), "company_id", "left")
+
+
 def price_coverage(companies: DataFrame, prices: DataFrame) -> DataFrame:
     """How much price history each company has; one without any stays, with counts of 0."""
     bars = latest_versions(

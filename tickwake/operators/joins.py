@@ -1,8 +1,8 @@
 """Joins shaped so that a hot key can be split and nothing large is broadcast.
 
-Adaptive execution splits a hot key over many tasks, but not on the optional side of an outer
-join, nor when one input is an aggregate that is already partitioned by the join key. The helpers
-here avoid both cases.
+Adaptive execution splits a hot join key over many tasks. It does not do so on the optional side
+of an outer join, nor when an aggregate before or after the join shares the join's partitioning.
+The helpers here avoid these cases.
 """
 
 from collections.abc import Sequence
@@ -47,7 +47,11 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on grouping columns, where null equals null. The keys are taken from ``left``."""
+    """Join on columns that are also grouped by. Null equals null; the keys come from ``left``.
+
+    Such a join is partitioned differently from an aggregate on the same columns, so the aggregate
+    keeps its map-side combine and the join can still be split.
+    """
     renamed = {name: f"_right_{name}" for name in keys}
     same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())

@@ -35,6 +35,12 @@ def company_profiles(companies: DataFrame) -> DataFrame:
     return renamed.select("company_id", *COMPANY_COLUMNS)
 
 
+def events_with_figures(events: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The announcements that have figures, with their number as ``metrics``."""
+    counts = metrics.groupBy("event_id").agg(F.count("*").alias("metrics"))
+    return events.withColumnRenamed("id", "event_id").join(counts, "event_id")
+
+
 def company_figures(tables: Tables) -> DataFrame:
     """Normalised figures with their announcement and company; prices play no part."""
     profiles = company_profiles(tables.read("companies"))

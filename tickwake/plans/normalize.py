@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.functions.revisions import point_or_midpoint, revision_direction, revision_percent
+from tickwake.operators.joins import join_groups
 from tickwake.sources.schemas import AMOUNT, PERCENT_CHANGE, TEXT
 
 # The columns that normalisation fills in, with their stored types.
@@ -70,4 +71,4 @@ def normalize(figures: DataFrame, rules: StudyRules = STANDARD_RULES) -> DataFra
 def announced_figures(events: DataFrame, metrics: DataFrame) -> DataFrame:
     """The normalised metrics that have an event, with its columns; prices play no part."""
     figures = normalize(metrics.withColumnRenamed("id", "metric_id"))
-    return figures.join(events.withColumnRenamed("id", "event_id"), "event_id")
+    return join_groups(figures, events.withColumnRenamed("id", "event_id"), ["event_id"])

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwake.plans.dataset import compute_dataset
+from tickwake.domain import DEFAULT_WINDOW
+from tickwake.plans.dataset import FIGURE_COLUMNS, compute_dataset, compute_figures
 from tickwake.plans.normalize import FILLED_COLUMNS, normalize
 from tickwake.sources.files import SourceFolder
 
@@ -18,3 +19,8 @@ def normalize_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per figure and window, with its company, announcement and returns."""
     return compute_dataset(SourceFolder(spark, data_dir))
+
+
+def distinct_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide dataset with one row per figure, without its windows."""
+    return compute_figures(SourceFolder(spark, data_dir), [DEFAULT_WINDOW]).select(*FIGURE_COLUMNS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.functions.revisions import is_positive_revision
+from tickwake.operators.joins import join_groups
 from tickwake.plans.normalize import fill_derived_values, with_derived_values
 from tickwake.plans.returns import COMPANY_DAY
 
@@ -19,7 +20,7 @@ def study_figures(
     Windows stay in an array, so the joins move one row per figure and not five.
     """
     announced = events.withColumnRenamed("id", "event_id").join(reactions, COMPANY_DAY)
-    figures = metrics.withColumnRenamed("id", "metric_id").join(announced, "event_id")
+    figures = join_groups(metrics.withColumnRenamed("id", "metric_id"), announced, ["event_id"])
     reason = F.when(F.col("overflow"), "change_overflow").when(
         F.col("return_overflow"), "return_overflow"
     )

@@ -1,10 +1,14 @@
 """Rows that break no constraint and can still distort the study."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwake.domain import STANDARD_RULES, StudyRules
+from tickwake.market.moves import returns_of_stocks
 from tickwake.operators.versions import latest_versions
 from tickwake.plans.normalize import with_derived_values
+from tickwake.plans.returns import COMPANY_DAY, per_event, window_prices
+from tickwake.sources.files import Tables
 
 # Revision types that only the issuer can state; no pair of values implies them.
 _STATED_ONLY = ("initiated", "withdrawn")
@@ -38,3 +42,41 @@ def doubtful_bars(prices: DataFrame) -> DataFrame:
         .where("conflicting OR bad_close OR out_of_range")
         .drop("high", "low")
     )
+
+
+def windows_without_returns(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame:
+    """The announcement windows that have no abnormal return, and what each side lacks.
+
+    ``stock_gap`` and ``benchmark_gap`` are ``no_first_bar``, ``no_last_bar`` (for the stock, none
+    in time), ``zero_close``, or null for a side that has its return.
+    """
+
+    def gap(side: str) -> Column:
+        return (
+            F.when(F.isnull(f"{side}_start"), "no_first_bar")
+            .when(F.isnull(f"{side}_end"), "no_last_bar")
+            .when(F.col(f"{side}_start") == 0, "zero_close")
+        )
+
+    gaps = window_prices(tables, rules).select(
+        *COMPANY_DAY,
+        "window_days",
+        gap("stock").alias("stock_gap"),
+        gap("index").alias("benchmark_gap"),
+    )
+    incomplete = gaps.where("stock_gap IS NOT NULL OR benchmark_gap IS NOT NULL")
+    return per_event(tables.read("guidance_events"), incomplete)
+
+
+def windows_across_splits(
+    events: DataFrame, prices: DataFrame, tolerance_percent: float = 5.0
+) -> DataFrame:
+    """The windows whose return changes by over ``tolerance_percent`` points on adjusted closes.
+
+    The study measures on plain closes, so a split or large payout inside a window looks like a
+    reaction.
+    """
+    # Rounded so that binary noise cannot tip a difference that equals the tolerance.
+    distortion = F.round(F.col("stock_return") - F.col("adjusted_return"), 9)
+    returns = returns_of_stocks(events, prices).withColumn("distortion", distortion)
+    return returns.where(F.abs("distortion") > tolerance_percent)

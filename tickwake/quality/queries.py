@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwake.plans.dataset import company_figures, compute_dataset
 from tickwake.quality import audits, constraints, gate, suspects
-from tickwake.sources.files import SourceFolder
+from tickwake.sources.files import SourceFolder, read_tables
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,17 @@ def price_bar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.doubtful_bars(SourceFolder(spark, data_dir).read("price_history"))
 
 
+def missing_return_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why an announcement's window has no abnormal return, for each one that lacks it."""
+    return audits.windows_without_returns(SourceFolder(spark, data_dir))
+
+
+def split_distorted_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows in which a split or payout passes for a reaction."""
+    tables = read_tables(spark, data_dir, "guidance_events", "price_history")
+    return audits.windows_across_splits(*tables)
+
+
 def suspect_figure_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every guided figure, ranked by how likely it is a keying or unit error."""
     return suspects.score_figures(company_figures(SourceFolder(spark, data_dir)))

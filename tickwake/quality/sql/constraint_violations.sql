@@ -30,8 +30,10 @@ WITH cells AS (
     WHERE key IN ('id', 'ticker')
     QUALIFY count(value) OVER (PARTITION BY table_name, key, value) > 1
     UNION ALL SELECT *, 'foreign_key' FROM cells
-    WHERE key = 'company_id' AND value NOT IN (SELECT id::TEXT FROM companies)
-       OR key = 'event_id' AND value NOT IN (SELECT id::TEXT FROM guidance_events)
+    WHERE value IS NOT NULL AND (
+        key = 'company_id' AND NOT EXISTS (FROM companies p WHERE p.id::TEXT = value)
+        OR key = 'event_id' AND NOT EXISTS (FROM guidance_events p WHERE p.id::TEXT = value)
+    )
     UNION ALL SELECT *, 'category' FROM cells
     WHERE key = 'source_type'
           AND value NOT IN ('earnings_call', 'press_release', '8-K', 'investor_day', 'other')

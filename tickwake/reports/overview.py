@@ -17,9 +17,15 @@ from tickwake.operators.ranking import with_position
 
 def dataset_extent(figures: DataFrame) -> DataFrame:
     """One row: how many announcements, figures and companies there are, and over which dates."""
-    return figures.agg(
-        F.count_distinct("event_id").alias("total_events"),
-        F.count("*").alias("total_metrics"),
+    per_announcement = figures.groupBy("event_id", "ticker", "announcement_date")
+    return announcement_extent(per_announcement.agg(F.count("*").alias("metrics")))
+
+
+def announcement_extent(announcements: DataFrame) -> DataFrame:
+    """The :func:`dataset_extent` from one row per announcement with its number of ``metrics``."""
+    return announcements.agg(
+        F.count("*").alias("total_events"),
+        F.coalesce(F.sum("metrics"), F.lit(0)).alias("total_metrics"),
         F.count_distinct("ticker").alias("total_companies"),
         F.min("announcement_date").alias("first_date"),
         F.max("announcement_date").alias("last_date"),

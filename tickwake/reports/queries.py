@@ -5,11 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tickwake.domain import DEFAULT_METRIC, DEFAULT_WINDOW
-from tickwake.plans.dataset import company_figures, compute_dataset, compute_figures
+from tickwake.plans.dataset import (
+    company_profiles,
+    compute_dataset,
+    compute_figures,
+    events_with_figures,
+)
 from tickwake.plans.study import explode_windows
 from tickwake.reports import cube, detail, overview, reactions
+from tickwake.reports.filters import ReportFilter
 from tickwake.reports.tabs import stage_tabs
-from tickwake.sources.files import SourceFolder
+from tickwake.sources.files import SourceFolder, read_tables
 from tickwake.sources.store import Store
 from tickwake.workspace import materialize, new_work_folder
 
@@ -22,6 +28,9 @@ REWARDED_CUTS = (
     "contains(sector, 'e')",
 )
 
+# Cuts to earnings guidance, with the reaction after a week.
+EARNINGS_CUTS = ReportFilter(metric_type="eps", window_days=5, revision_type="lowered")
+
 # What the tabs read of a figure.
 _TAB_COLUMNS = (
     "ticker",
@@ -41,10 +50,6 @@ def _one_window(spark: SparkSession, data_dir: str, window_days: int = DEFAULT_W
     return compute_dataset(SourceFolder(spark, data_dir), [window_days])
 
 
-def _details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detail.detail_rows(compute_dataset(SourceFolder(spark, data_dir)))
-
-
 def _publish_tab(
     spark: SparkSession,
     data_dir: str,
@@ -70,7 +75,11 @@ def sector_reaction(
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of the dataset."""
-    return overview.dataset_extent(company_figures(SourceFolder(spark, data_dir)))
+    companies, events, metrics = read_tables(
+        spark, data_dir, "companies", "guidance_events", "guidance_metrics"
+    )
+    described = events.join(company_profiles(companies), "company_id")
+    return overview.announcement_extent(events_with_figures(described, metrics))
 
 
 def revision_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +92,11 @@ def revision_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.monthly_revisions(_one_window(spark, data_dir))
 
 
+def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four headline figures of the whole dataset, as numbers."""
+    return overview.headline_figures(_one_window(spark, data_dir))
+
+
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four headline figures of the whole dataset, formatted for display."""
     return overview.headline_cards(_one_window(spark, data_dir))
@@ -105,11 +119,29 @@ def reaction_by_magnitude(
     return reactions.magnitude_reaction(dataset, metric_type, window_days, bins)
 
 
+def magnitude_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each revenue revision with the equal-width bucket of percent change that it falls in."""
+    return reactions.bucket_revisions(_one_window(spark, data_dir))
+
+
 def market_cap_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-1 reaction by company size tier."""
     return reactions.size_tiers(_one_window(spark, data_dir))
 
 
+def sector_mean_return(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sectors ranked by mean day-1 reaction, labelled for a bar chart."""
+    return reactions.sector_ranking(_one_window(spark, data_dir))
+
+
+def reaction_distribution(
+    spark: SparkSession, data_dir: str, choice: ReportFilter = ReportFilter()
+) -> DataFrame:
+    """Box-plot statistics of the abnormal return in each window."""
+    chosen = choice.apply(compute_dataset(SourceFolder(spark, data_dir)))
+    return reactions.box_statistics(materialize(chosen.select("window_days", "abnormal_return")))
+
+
 def sector_revision_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-1 reaction with sectors as rows and revision types as columns."""
     return reactions.sector_grid(_one_window(spark, data_dir))
@@ -125,16 +157,33 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reactions.sector_extremes(_one_window(spark, data_dir))
 
 
+def magnitude_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every revenue revision against the day-1 reaction."""
+    return reactions.scatter_points(_one_window(spark, data_dir))
+
+
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 500 revision-against-reaction points per revision type, drawn at random."""
-    return reactions.sample_points(reactions.scatter_points(_one_window(spark, data_dir)))
+    return reactions.sample_points(magnitude_points(spark, data_dir))
+
+
+def filtered_dataset(
+    spark: SparkSession, data_dir: str, choice: ReportFilter = EARNINGS_CUTS
+) -> DataFrame:
+    """The rows of the wide dataset that a choice of sectors, metric, window and revision keeps."""
+    return choice.apply(compute_dataset(SourceFolder(spark, data_dir)))
+
+
+def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail table: distinct revisions and their rounded reactions."""
+    return detail.detail_rows(compute_dataset(SourceFolder(spark, data_dir)))
 
 
 def detail_filter(
     spark: SparkSession, data_dir: str, conditions: Sequence[Column | str] = REWARDED_CUTS
 ) -> DataFrame:
     """The rows of the detail table that meet a user's conditions."""
-    return detail.filter_details(_details(spark, data_dir), conditions)
+    return detail.filter_details(detail_table(spark, data_dir), conditions)
 
 
 def detail_page(
@@ -145,7 +194,7 @@ def detail_page(
     page: int = 3,
 ) -> DataFrame:
     """One page of the detail table, sorted by a chosen column."""
-    return detail.page_of_details(_details(spark, data_dir), sort_by, descending, page)
+    return detail.page_of_details(detail_table(spark, data_dir), sort_by, descending, page)
 
 
 def sorted_dataset_export(

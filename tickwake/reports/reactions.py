@@ -94,16 +94,27 @@ def size_tiers(dataset: DataFrame, window_days: int = DEFAULT_WINDOW) -> DataFra
     )
 
 
-def magnitude_reaction(
+def bucket_revisions(
     dataset: DataFrame,
     metric_type: str = DEFAULT_METRIC,
     window_days: int = DEFAULT_WINDOW,
     bins: int = 5,
 ) -> DataFrame:
-    """Mean return in each non-empty one of ``bins`` equal-width buckets of percent change."""
+    """Sort one metric type's revisions into ``bins`` equal-width buckets of percent change."""
     chosen = at_window(dataset, window_days).where(F.col("metric_type") == metric_type)
+    revisions = chosen.select("metric_id", "pct_change", "abnormal_return")
+    return equal_width_buckets(revisions, "pct_change", bins)
+
+
+def magnitude_reaction(
+    dataset: DataFrame,
+    metric_type: str = DEFAULT_METRIC,
+    window_days: int = DEFAULT_WINDOW,
+    bins: int = 5,
+) -> DataFrame:
+    """Mean return in each of the non-empty buckets of :func:`bucket_revisions`."""
     return (
-        equal_width_buckets(chosen.select("pct_change", "abnormal_return"), "pct_change", bins)
+        bucket_revisions(dataset, metric_type, window_days, bins)
         .groupBy("bucket", "bucket_low", "bucket_high")
         .agg(*_mean_and_count())
     )

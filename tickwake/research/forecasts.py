@@ -87,7 +87,8 @@ def predict_raises(figures: DataFrame, split: date) -> DataFrame:
 
     The estimate is the company's share of raises on strictly earlier days, blended with a prior
     (a beta-binomial model). Each metric type gets the prior that would have forecast best before
-    ``split``. A company's day counts once in that, however often it was captured.
+    ``split``. In both, a company's revision of a metric counts once per day, however often it was
+    captured; the reported ``earlier_count`` and ``earlier_raised`` count every capture.
     """
     day = [*COMPANY_DAY, "metric_type"]
     examples = materialize(
@@ -101,13 +102,16 @@ def predict_raises(figures: DataFrame, split: date) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     record = {
-        f"earlier_{name}": F.coalesce(F.sum(name).over(before), F.lit(0))
-        for name in ("count", "raised")
+        "earlier_count": F.sum("count"),
+        "earlier_raised": F.sum("raised"),
+        "revisions": F.count("*"),
+        "raises": F.sum((F.col("raised") / F.col("count")).cast("decimal(3,2)")),
     }
     days = materialize(
         examples.groupBy(*day)
         .agg(F.count("*").alias("count"), F.count_if("was_raised").alias("raised"))
-        .withColumns(record)
+        .withColumns({name: total.over(before) for name, total in record.items()})
+        .fillna(0, list(record))
     )
     is_later = F.col("announcement_date") >= split
     forecasts = (
@@ -118,7 +122,8 @@ def predict_raises(figures: DataFrame, split: date) -> DataFrame:
     return (
         examples.where(is_later)
         .join(forecasts, day)
-        .select("metric_id", "was_raised", *record, _blended_share().alias("probability"))
+        .withColumn("probability", _blended_share())
+        .select("metric_id", "was_raised", "earlier_count", "earlier_raised", "probability")
     )
 
 
@@ -139,12 +144,12 @@ def _logistic(model: LogisticRegressionModel) -> Column:
 
 
 def _blended_share() -> Column:
-    return F.expr("(earlier_raised + prior_share * prior_weight) / (earlier_count + prior_weight)")
+    return F.expr("(raises + prior_share * prior_weight) / (revisions + prior_weight)")
 
 
 def _best_priors(days: DataFrame) -> DataFrame:
     """Per metric type, the ``prior_share`` and ``prior_weight`` with the least squared error."""
-    records = days.groupBy("metric_type", "earlier_count", "earlier_raised").agg(
+    records = days.groupBy("metric_type", "revisions", "raises").agg(
         F.count("*").alias("days"), F.avg(F.col("raised") / F.col("count")).alias("outcome")
     )
     shares, weights = zip(*product(_PRIOR_SHARES, _PRIOR_WEIGHTS))

@@ -28,6 +28,33 @@ def t_tests(dataset: DataFrame) -> DataFrame:
     )
 
 
+def clustered_errors(dataset: DataFrame) -> DataFrame:
+    """The means of :func:`t_tests` with errors clustered by company (Liang and Zeger, 1986).
+
+    Repeated captures and overlapping windows make a company's returns anything but independent,
+    so the plain test overstates significance. ``std_error`` is null for a single company.
+    """
+    keys, value = ["metric_type", "revision_type", "window_days"], F.col("abnormal_return")
+    companies = (
+        dataset.where("window_days > 0")
+        .dropna(subset=["revision_type", "abnormal_return"])
+        .groupBy(*keys, "ticker")
+        .agg(F.count("*").alias("size"), F.sum(value).cast("double").alias("total"))
+    )
+    sums = companies.groupBy(*keys).agg(
+        F.sum("size").alias("n"),
+        F.count("*").alias("companies"),
+        (F.sum("total") / F.sum("size")).alias("avg_abnormal"),
+        F.var_samp("total").alias("totals"),
+        F.var_samp("size").alias("sizes"),
+        F.covar_samp("total", "size").alias("both"),
+    )
+    # The variance of the companies' residuals, total - size * mean, expanded to need one pass.
+    residuals = F.expr("totals - 2 * avg_abnormal * both + avg_abnormal * avg_abnormal * sizes")
+    error = F.sqrt(F.col("companies") * F.abs(residuals)) / F.col("n")
+    return sums.select(*keys, "n", "companies", "avg_abnormal", error.alias("std_error"))
+
+
 def regression_lines(dataset: DataFrame, window_days: int = DEFAULT_WINDOW) -> DataFrame:
     """The least-squares line of return on percent change, per sector and metric type."""
     y, x = F.col("abnormal_return"), F.col("pct_change")

@@ -26,6 +26,11 @@ def reaction_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.t_tests(compute_dataset(SourceFolder(spark, data_dir)))
 
 
+def clustered_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean reaction to each kind of revision, with an error that allows for repeats."""
+    return inference.clustered_errors(compute_dataset(SourceFolder(spark, data_dir)))
+
+
 def magnitude_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the day-1 reaction follows the revision's size, per sector and metric type."""
     return inference.regression_lines(_day_one(spark, data_dir))

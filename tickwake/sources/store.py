@@ -28,6 +28,10 @@ _STEP = T.StructField("_step", T.LongType())
 _PARALLEL_WRITES = 8
 
 
+class MissingTable(LookupError):
+    """The store does not have the table that was asked for."""
+
+
 @dataclass(frozen=True)
 class Replace:
     """Make ``rows`` the whole content of a table."""
@@ -107,7 +111,7 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         """The rows of ``table`` in this snapshot."""
         if table not in self:
-            raise KeyError(f"the store has no table {table!r}")
+            raise MissingTable(f"the store has no table {table!r}")
         stored = self.tables[table]
         schema = T.StructType.fromJson(stored.schema)
         rows = self._scan(stored.folders, schema.fields)
