@@ -1,5 +1,7 @@
 """What the batch jobs leave in the store, and that they can be stopped and repeated."""
 
+from operator import itemgetter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -130,8 +132,8 @@ def test_appended_figures_equal_their_definition(request, spark, tables):
     folder = request.getfixturevalue(tables)
     appended = queries.announcement_append(spark, folder)
     content = appended.drop("event_id", "metric_id")
-    expected = [[row[name] for name in content.columns] for row in defined("appended_figures", folder)]
-    assert_same_rows(content.collect(), expected)
+    expected = map(itemgetter(*content.columns), defined("appended_figures", folder))
+    assert_same_rows(content.collect(), list(expected))
     pairs = set(values(appended, "message_id", "event_id"))
     assert len(pairs) == len(dict(pairs)) == len({event_id for _, event_id in pairs})
 
@@ -217,7 +219,8 @@ def test_an_older_line_in_a_later_delivery_does_not_win(spark, filled):
 def test_merged_companies_equal_their_definition(request, spark, tables):
     folder = request.getfixturevalue(tables)
     merged, inserted = queries.company_upsert(spark, folder), F.col("action") == "inserted"
-    assert_matches(merged.withColumn("id", F.when(~inserted, F.col("id"))), "merged_companies", folder)
+    without_new_ids = merged.withColumn("id", F.when(~inserted, F.col("id")))
+    assert_matches(without_new_ids, "merged_companies", folder)
     assert_unique_ids(merged)
     ((highest,),) = connect(folder).sql("SELECT max(id) FROM companies").fetchall()
     assert min(values(merged.where(inserted), "id")) > highest

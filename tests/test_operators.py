@@ -121,7 +121,8 @@ def test_runs_are_joined_across_blocks(spark):
         for number, (letter, places) in enumerate(runs, start=1):
             places = list(places)
             expected.append((key, number, letter, len(places), places[0], places[-1]))
-    found = find_runs(frame(spark, "key string, at int, value string", rows), ["key"], ["at"], "value")
+    table = frame(spark, "key string, at int, value string", rows)
+    found = find_runs(table, ["key"], ["at"], "value")
     assert values(found, *found.columns) == expected
 
 

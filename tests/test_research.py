@@ -42,7 +42,7 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 def test_fixed_effects_equal_a_regression_on_dummies(spark, folder):
     rows = table("full_dataset", folder).query("window_days == 1")
     groups = rows.dropna(subset=["pct_change", "abnormal_return"]).groupby("metric_type")
-    found = {row.metric_type: row[1:] for row in queries.fixed_effects_slope(spark, folder).collect()}
+    found = {row[0]: row[1:] for row in queries.fixed_effects_slope(spark, folder).collect()}
     assert set(found) == set(groups.groups)
     for metric_type, group in groups:
         months = group.announcement_date.map("{:%Y-%m}".format)
@@ -51,7 +51,8 @@ def test_fixed_effects_equal_a_regression_on_dummies(spark, folder):
         slope = np.linalg.lstsq(np.column_stack([x, constants]), group.abnormal_return)[0][0]
         explained = ((x - constants @ np.linalg.lstsq(constants, x)[0]) ** 2).mean() < 1e-8
         counts = (len(group), group.ticker.nunique(), months.nunique())
-        assert found[metric_type] == (*counts, None if explained else pytest.approx(slope, rel=1e-8))
+        expected = None if explained else pytest.approx(slope, rel=1e-8)
+        assert found[metric_type] == (*counts, expected)
 
 
 def test_no_slope_where_the_constants_explain_the_revisions(spark):
@@ -169,7 +170,7 @@ def test_track_records_count_only_strictly_earlier_days(spark, folder):
 def test_the_raise_forecast_is_no_worse_than_the_rule_of_succession(spark, sample_dir):
     rows = queries.next_revision_model(spark, sample_dir).toPandas()
     plain = (rows.earlier_raised + 1) / (rows.earlier_count + 2)
-    ours, baseline = (((guess - rows.was_raised) ** 2).mean() for guess in (rows.probability, plain))
+    ours, baseline = (((p - rows.was_raised) ** 2).mean() for p in (rows.probability, plain))
     assert rows.probability.between(0, 1).all() and ours <= baseline + 0.001
     untrained = queries.next_revision_model(spark, sample_dir, date(2000, 1, 1))
     assert set(values(untrained.where("earlier_count = 0"), "probability")) == {0.5}

@@ -55,7 +55,7 @@ def test_upserts_appends_and_deletes_apply_in_order(store, pairs):
 
 def test_an_earlier_snapshot_stays_as_it_was(store, pairs):
     first = store.snapshot().stage(Replace("t", pairs(("a", 1)))).publish()
-    first.stage(Replace("t", pairs(("a", 2)))).publish().drop("t").publish()
+    first.stage(Replace("t", pairs(("a", 2)))).publish().emptied().publish()
     assert values(first.read("t"), "value") == [1]
 
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from tests.awkward import awkward_tables
 from tests.builders import deliver, values
 from tests.compare import assert_matches
+from tickwake.jobs.schema import drop_tables
 from tickwake.sources.files import SourceFolder
 from tickwake.sources.store import Snapshot
 from tickwake.streaming import feeds, queries
@@ -86,6 +87,13 @@ def test_a_batch_that_failed_after_publishing_is_not_doubled(source, store, tmp_
     assert burst_sizes(feeds.BURSTS.catch_up(source, store)) == [2]
 
 
+def test_a_stream_starts_over_after_the_store_was_dropped(source, store, tmp_path):
+    announce(tmp_path, 1, 2)
+    feeds.BURSTS.catch_up(source, store)
+    drop_tables(store)
+    assert burst_sizes(feeds.BURSTS.catch_up(source, store)) == [2]
+
+
 def test_a_running_stream_picks_up_new_files(source, store, tmp_path):
     announce(tmp_path, 1)
     query = feeds.BURSTS.start(source, store, every="100 milliseconds")

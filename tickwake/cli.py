@@ -1,10 +1,9 @@
 """Measure how stocks react when companies revise their financial guidance."""
 
-import argparse
 import json
 import logging
 import sys
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -150,8 +149,8 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    store, folder, source, rules, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+def _parser() -> ArgumentParser:
+    store, folder, source, rules, output = (ArgumentParser(add_help=False) for _ in range(5))
     folder_help = "folder with the tables as <table>.parquet"
     store.add_argument("--store", required=True, help="the store's folder")
     folder.add_argument("--source", required=True, help=folder_help)
@@ -165,14 +164,12 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="rows to show without --output")
 
-    parser = argparse.ArgumentParser(prog="tickwake", description=__doc__)
+    parser = ArgumentParser(prog="tickwake", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(
-        name: str, run: Callable[[Namespace], None], *options: argparse.ArgumentParser
-    ) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, parents=options, help=run.__doc__, description=run.__doc__)
+    def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
 

@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT company_id, announcement_date AS day, count(*) AS events FROM guidance_events GROUP BY ALL
+    SELECT company_id, announcement_date AS day, count(*) AS events
+    FROM guidance_events
+    GROUP BY ALL
 ), distances AS (
     SELECT e.id, d.day - e.announcement_date AS gap, d.events
     FROM guidance_events e

@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwake.concurrency import side_by_side
 from tickwake.jobs.schema import with_store_tables
 from tickwake.operators.counts import row_counts
 from tickwake.operators.joins import join_groups, lookup_table
@@ -22,11 +23,10 @@ def load_tables(source: Tables, store: Store) -> Snapshot:
     with its ``reasons``. Only the ids of such rows are shuffled; the tables stream through.
     """
     snapshot = with_store_tables(store.snapshot())
-    verdicts: dict[str, DataFrame] = {}
+    verdicts = _judge_tables(store.spark, source)
     changes = []
     for table in SOURCE_TABLES:
         rows = source.read(table)
-        verdicts[table] = lookup_table(_rejections(source, table, verdicts))
         valid = join_groups(rows, verdicts[table], ["id"], "left_anti")
         new = valid.join(snapshot.read(table), "id", "left_anti")
         if "created_at" in new.columns:
@@ -51,6 +51,22 @@ def summarize_load(source: Tables, snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
+def _judge_tables(spark: SparkSession, source: Tables) -> dict[str, DataFrame]:
+    """The :func:`_rejections` of every table. Those whose parents are judged go together."""
+    verdicts: dict[str, DataFrame] = {}
+
+    def is_next(table: str) -> bool:
+        parents = {field.parent for field in SOURCE_TABLES[table] if field.parent}
+        return table not in verdicts and parents <= verdicts.keys()
+
+    def judge(table: str) -> DataFrame:
+        return lookup_table(_rejections(source, table, verdicts))
+
+    while tables := list(filter(is_next, SOURCE_TABLES)):
+        verdicts.update(zip(tables, side_by_side(spark, judge, tables)))
+    return verdicts
+
+
 def _rejections(source: Tables, table: str, earlier: Mapping[str, DataFrame]) -> DataFrame:
     """The ``id`` and ``reasons`` of a table's rejected rows, given those of ``earlier`` tables."""
     found = broken_constraints(source, table)

@@ -43,8 +43,7 @@ def create_tables(store: Store) -> Snapshot:
 
 def drop_tables(store: Store) -> Snapshot:
     """Drop the seven tables, and with them the logs and reports that describe their rows."""
-    current = store.snapshot()
-    return current.drop(*current.tables).publish()
+    return store.snapshot().emptied().publish()
 
 
 def compact_tables(store: Store) -> Snapshot:

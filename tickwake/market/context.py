@@ -34,11 +34,15 @@ def trading_activity(events: DataFrame, prices: DataFrame, days: int = 28) -> Da
     steps = _steps(around.select(*COMPANY_DAY, F.concat("behind", "ahead").alias("bars")))
     distance = F.datediff("bar.trade_date", "announcement_date")
     sides = {"before": distance.between(-days, -1), "after": distance.between(0, days - 1)}
-    daily, volume = _step_move("close"), F.col("bar.volume")
-    activity = steps.groupBy(*COMPANY_DAY).agg(
-        *(F.stddev_samp(F.when(on, daily)).alias(f"volatility_{side}") for side, on in sides.items()),
-        *(F.avg(F.when(on, volume)).alias(f"volume_{side}") for side, on in sides.items()),
-    )
+    volatility = [
+        F.stddev_samp(F.when(inside, _step_move("close"))).alias(f"volatility_{side}")
+        for side, inside in sides.items()
+    ]
+    volume = [
+        F.avg(F.when(inside, F.col("bar.volume"))).alias(f"volume_{side}")
+        for side, inside in sides.items()
+    ]
+    activity = steps.groupBy(*COMPANY_DAY).agg(*volatility, *volume)
     return per_event(events, activity)
 
 
@@ -74,8 +78,8 @@ def market_model(
         "company_id",
         ahead=window_days + 1,
         behind=estimation_days + 1,
-    )
-    end = window_end(F.lit(window_days), rules.buffer_days)
+    ).withColumn("window_days", F.lit(window_days))
+    end = window_end(rules.buffer_days)
     stock_return = percent_move(F.get("ahead", 0)["close"], end["close"]).alias("stock_return")
     steps = _steps(around.select(*COMPANY_DAY, stock_return, F.col("behind").alias("bars")))
 

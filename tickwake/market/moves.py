@@ -18,8 +18,8 @@ from tickwake.plans.returns import (
 
 
 def leg_return(column: str) -> Column:
-    """The return between the ``start`` and ``end`` bar of a window, on one of their prices."""
-    return price_return(F.col(f"start.{column}"), F.col(f"end.{column}"))
+    """The return from a window's ``first_bar`` to its ``last_bar``, on one of their prices."""
+    return price_return(F.col(f"first_bar.{column}"), F.col(f"last_bar.{column}"))
 
 
 def returns_of_stocks(

@@ -33,25 +33,21 @@ def surrounding_bars(
     """
     values = [name for name in bars.columns if name not in (series, "trade_date")]
     packed = bars.select(series, F.struct("trade_date", *values).alias("bar"))
-    calendars = (
-        packed.unionByName(days.select(series, day), allowMissingColumns=True)
+    return (
+        packed.unionByName(days.selectExpr(series, day), allowMissingColumns=True)
         .groupBy(series)
         .agg(
-            F.sort_array(F.collect_list("bar")).alias("bars"),
-            F.sort_array(F.collect_set(day)).alias("days"),
+            F.expr("sort_array(collect_list(bar)) AS bars"),
+            F.expr(f"sort_array(collect_set({day})) AS days"),
+        )
+        .selectExpr("*", "sort_array(concat(days, bars.trade_date)) AS calendar")
+        .selectExpr("*", f"posexplode(days) AS (earlier_days, {day})")
+        # Whatever precedes a date in the joint calendar is an earlier date or an earlier bar.
+        .selectExpr("*", f"int(array_position(calendar, {day})) - earlier_days AS anchor")
+        .selectExpr(
+            series,
+            day,
+            f"slice(bars, anchor, {ahead}) AS ahead",
+            f"slice(bars, greatest(anchor - {behind}, 1), least(anchor - 1, {behind})) AS behind",
         )
-        .withColumn("merged", F.sort_array(F.concat("days", "bars.trade_date")))
-    )
-    # Whatever precedes a date in the merged calendar is either an earlier date or an earlier bar.
-    earlier_bars = F.array_position("merged", F.col(day)) - 1 - F.col("earlier_days")
-    located = calendars.select(
-        series, "bars", "merged", F.posexplode("days").alias("earlier_days", day)
-    ).withColumn("earlier_bars", earlier_bars.cast("int"))
-    anchor = F.col("earlier_bars") + 1
-    available = F.least("earlier_bars", F.lit(behind))
-    return located.select(
-        series,
-        day,
-        F.slice("bars", anchor, F.lit(ahead)).alias("ahead"),
-        F.slice("bars", anchor - available, available).alias("behind"),
     )

@@ -27,19 +27,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_AT_A_TIME = 256
 
 
-def connected_components(links: DataFrame, partitions: int | None = None) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as two bigint columns, by component.
 
     Returns ``node`` and ``leader``, one arbitrary node of its component, for every node that
     occurs in a link. Links are dealt out by range, so a node with most of the links is spread
-    over many tasks; ``partitions`` overrides Spark's choice of how many.
+    over many tasks.
     """
     links = links.toDF("node", "neighbour")
     passes = []
     for number in count():
         lowest = F.min_by("leader", F.xxhash64("leader", F.lit(number)))
         leaders = materialize(
-            _local_leaders(links, number, partitions).withColumn(
+            _local_leaders(links, number).withColumn(
                 "chosen", lowest.over(Window.partitionBy("node"))
             )
         )
@@ -58,11 +58,16 @@ def connected_components(links: DataFrame, partitions: int | None = None) -> Dat
     return labels
 
 
-def _local_leaders(links: DataFrame, seed: int, partitions: int | None) -> DataFrame:
+def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Distinct ``node`` and ``leader`` pairs; a node has at most one per contracted piece."""
     both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    dealt = both_ways.repartitionByRange(*([partitions] if partitions else []), "node", "neighbour")
-    return dealt.mapInArrow(partial(_contract, seed=seed), "node bigint, leader bigint").distinct()
+    dealt = both_ways.repartitionByRange("node", "neighbour")
+    return (
+        # A retried task must cut its links into the same pieces as the lost attempt did.
+        dealt.sortWithinPartitions("node", "neighbour")
+        .mapInArrow(partial(_contract, seed=seed), "node bigint, leader bigint")
+        .distinct()
+    )
 
 
 def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickwake.workspace import materialize
 
@@ -20,13 +19,14 @@ _BYTES_PER_FIELD = 24
 
 def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     """Materialise flat ``rows`` and tell whether they are small enough to broadcast."""
-    size = F.lit(_BYTES_PER_FIELD * len(rows.columns))
-    for field in rows.schema:
-        if isinstance(field.dataType, T.StringType):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
+    row_size = str(_BYTES_PER_FIELD * len(rows.columns))
+    for name, kind in rows.dtypes:
+        if kind == "string":
+            row_size += f" + coalesce(octet_length(`{name}`), 0)"
     stored = materialize(rows)
+    ((size,),) = stored.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
     limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return stored, (stored.agg(F.sum(size)).first()[0] or 0) <= int(limit)
+    return stored, size <= int(limit)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def join_groups(
     keeps its map-side combine and the join can still be split.
     """
     renamed = {name: f"_right_{name}" for name in keys}
-    same_group = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    same_group = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 

@@ -15,7 +15,7 @@ def latest_versions(
     Versions must be unique. This is an aggregate and not a window, so a record that was stored
     a million times shrinks to one row per task before anything is shuffled.
     """
-    latest = [F.max_by(name, version).alias(name) for name in columns]
+    latest = [F.expr(f"max_by(`{name}`, `{version}`) AS `{name}`") for name in columns]
     return rows.groupBy(*key).agg(*latest, *more)
 
 

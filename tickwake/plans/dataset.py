@@ -63,14 +63,14 @@ def compute_figures(
     described = market.join(company_profiles(tables.read("companies")), "company_id")
     metrics, events = tables.read("guidance_metrics"), tables.read("guidance_events")
     figures = study_figures(metrics, events, described, rules)
-    return figures.select("company_id", *FIGURE_COLUMNS, "windows")
+    return figures.selectExpr("company_id", *FIGURE_COLUMNS, "windows")
 
 
 def compute_dataset(
     tables: Tables, windows: Sequence[int] | None = None, rules: StudyRules = STANDARD_RULES
 ) -> DataFrame:
     """The wide dataset, straight from the supplied tables; see :func:`compute_figures`."""
-    return explode_windows(compute_figures(tables, windows, rules)).select(*DATASET_COLUMNS)
+    return explode_windows(compute_figures(tables, windows, rules)).selectExpr(*DATASET_COLUMNS)
 
 
 def join_dataset(tables: Tables) -> DataFrame:

@@ -1,9 +1,6 @@
 """Complete guided figures: range midpoints, direction, percent change and signed change."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
@@ -29,43 +26,46 @@ def with_derived_values(figures: DataFrame, rules: StudyRules = STANDARD_RULES)
     whether that happened to a value that the figure does not supply itself.
     """
     levels = {
-        f"exact_{side}": point_or_midpoint(
+        f"exact_{side}_value": point_or_midpoint(
             F.col(f"{side}_value"), F.col(f"{side}_low"), F.col(f"{side}_high")
         )
         for side in ("prior", "new")
     }
     prior, new = map(F.col, levels)
-    exact = {
-        "prior_value": prior,
-        "new_value": new,
-        "revision_type": revision_direction(prior, new, rules.reaffirm_band),
-        "pct_change": revision_percent(prior, new),
-        "abs_change": new - prior,
+    changes = {
+        "exact_revision_type": revision_direction(prior, new, rules.reaffirm_band),
+        "exact_pct_change": revision_percent(prior, new),
+        "exact_abs_change": new - prior,
     }
-    fitted = {name: value.try_cast(FILLED_COLUMNS[name]) for name, value in exact.items()}
-    too_large = [
-        F.isnull(name) & exact[name].isNotNull() & fitted[name].isNull()
-        for name in ("pct_change", "abs_change")
+    derived = [
+        f"try_cast(exact_{name} AS {kind}) AS derived_{name}"
+        for name, kind in FILLED_COLUMNS.items()
     ]
-    derived = {f"derived_{name}": value for name, value in fitted.items()}
+    overflow = " OR ".join(
+        f"({name} IS NULL AND derived_{name} IS NULL AND exact_{name} IS NOT NULL)"
+        for name in ("pct_change", "abs_change")
+    )
     return (
         figures.withColumns(levels)
-        .withColumns({**derived, "overflow": reduce(or_, too_large)})
-        .drop(*levels)
+        .withColumns(changes)
+        .selectExpr("*", *derived)
+        .selectExpr("*", f"{overflow} AS overflow")
+        .drop(*levels, *changes)
     )
 
 
-def fill_derived_values(figures: DataFrame, where: Column) -> DataFrame:
-    """Move the columns of :func:`with_derived_values` into the gaps of the chosen figures."""
+def fill_derived_values(figures: DataFrame, where: str = "true") -> DataFrame:
+    """Fill gaps from the columns of :func:`with_derived_values`, ``where`` a condition holds."""
     filled = {
-        name: F.coalesce(name, F.when(where, F.col(f"derived_{name}"))) for name in FILLED_COLUMNS
+        name: F.expr(f"coalesce({name}, CASE WHEN {where} THEN derived_{name} END)")
+        for name in FILLED_COLUMNS
     }
     return figures.withColumns(filled).drop(*(f"derived_{name}" for name in FILLED_COLUMNS))
 
 
 def normalize(figures: DataFrame, rules: StudyRules = STANDARD_RULES) -> DataFrame:
     """Fill each figure's missing values and add ``overflow``. Supplied values always win."""
-    return fill_derived_values(with_derived_values(figures, rules), F.lit(True))
+    return fill_derived_values(with_derived_values(figures, rules))
 
 
 def announced_figures(events: DataFrame, metrics: DataFrame) -> DataFrame:

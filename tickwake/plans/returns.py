@@ -47,26 +47,25 @@ def index_bars_around(
     return surrounding_bars(days, bars, "index_name", ahead=ahead, behind=behind).drop("index_name")
 
 
-def window_end(window_days: Column, buffer_days: int | None = None) -> Column:
+def window_end(buffer_days: int | None = None) -> Column:
     """The bar that ends a window: ``window_days`` places after the first of the bars ``ahead``.
 
     With ``buffer_days``, it is null if it lies further than that beyond the window's length.
     """
-    end = F.get("ahead", window_days)
+    end = "get(ahead, window_days)"
     if buffer_days is None:
-        return end
-    waited = F.datediff(end["trade_date"], "announcement_date")
-    return F.when(waited <= window_days + buffer_days, end)
+        return F.expr(end)
+    in_time = f"datediff({end}.trade_date, announcement_date) <= window_days + {buffer_days:d}"
+    return F.expr(f"CASE WHEN {in_time} THEN {end} END")
 
 
 def window_legs(
     around: DataFrame, windows: Sequence[int], buffer_days: int | None = None
 ) -> DataFrame:
-    """Turn the bars ``ahead`` of a date into a row per window with its ``start`` and ``end``."""
-    legs = {"start": F.get("ahead", 0), "end": window_end(F.col("window_days"), buffer_days)}
+    """From the bars ``ahead`` of a date, each window's ``first_bar`` and ``last_bar``."""
     return (
         around.withColumn("window_days", F.explode(F.lit(list(windows))))
-        .withColumns(legs)
+        .withColumns({"first_bar": F.expr("get(ahead, 0)"), "last_bar": window_end(buffer_days)})
         .drop("ahead", "behind")
     )
 
@@ -86,18 +85,18 @@ def window_prices(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFra
     events, prices, benchmarks = map(
         tables.read, ("guidance_events", "price_history", "benchmark_history")
     )
-    stock = stock_legs(events, price_bars(prices, [rules.price_column]), rules).select(
+    stock = stock_legs(events, price_bars(prices, [rules.price_column]), rules).selectExpr(
         *COMPANY_DAY,
         "window_days",
-        F.col(f"start.{rules.price_column}").alias("stock_start"),
-        F.col(f"end.{rules.price_column}").alias("stock_end"),
+        f"first_bar.{rules.price_column} AS stock_start",
+        f"last_bar.{rules.price_column} AS stock_end",
     )
     around = index_bars_around(events, benchmarks, rules.index_name, ahead=max(rules.windows) + 1)
-    index = window_legs(around, rules.windows).select(
+    index = window_legs(around, rules.windows).selectExpr(
         "announcement_date",
         "window_days",
-        F.col("start.close").alias("index_start"),
-        F.col("end.close").alias("index_end"),
+        "first_bar.close AS index_start",
+        "last_bar.close AS index_end",
     )
     # One row per calendar day and window, whatever the number of companies and announcements.
     return stock.join(F.broadcast(index), ["announcement_date", "window_days"], "left")
@@ -114,7 +113,7 @@ def reactions(priced: DataFrame, keep: Sequence[int] | None = None) -> DataFrame
     kept = F.lit(True)
     if keep is not None:
         kept = F.col("window_days").isin(*keep)
-        priced = priced.where(kept | _may_overflow(p0, p1) | _may_overflow(b0, b1))
+        priced = priced.where(kept | _may_overflow("stock") | _may_overflow("index"))
     returns = priced.withColumns(
         {
             "stock_return": rounded_ratio((p1 - p0) * 100, p0),
@@ -138,5 +137,5 @@ def per_event(events: DataFrame, by_company_day: DataFrame) -> DataFrame:
     return keyed.join(by_company_day, COMPANY_DAY).drop(*COMPANY_DAY)
 
 
-def _may_overflow(start: Column, end: Column) -> Column:
-    return F.abs(end.cast("double")) > F.abs(start.cast("double")) * _SAFE_GROWTH
+def _may_overflow(side: str) -> Column:
+    return F.expr(f"abs(double({side}_end)) > abs(double({side}_start)) * {_SAFE_GROWTH}")

@@ -8,7 +8,8 @@ WITH spy AS (
            p.bar_no AS stock_no, p.close AS p0, b.bar_no AS index_no, b.close AS b0,
            unnest(range(21))::INT AS window_days
     FROM guidance_events e
-    ASOF LEFT JOIN price_bars p ON p.company_id = e.company_id AND e.announcement_date <= p.trade_date
+    ASOF LEFT JOIN price_bars p
+        ON p.company_id = e.company_id AND e.announcement_date <= p.trade_date
     ASOF LEFT JOIN spy b ON e.announcement_date <= b.trade_date
 )
 SELECT a.event_id, a.window_days,

@@ -21,14 +21,14 @@ def study_figures(
     """
     announced = events.withColumnRenamed("id", "event_id").join(reactions, COMPANY_DAY)
     figures = join_groups(metrics.withColumnRenamed("id", "metric_id"), announced, ["event_id"])
-    reason = F.when(F.col("overflow"), "change_overflow").when(
-        F.col("return_overflow"), "return_overflow"
+    judged = with_derived_values(figures, rules).selectExpr(
+        "*",
+        """CASE WHEN overflow THEN 'change_overflow'
+                WHEN return_overflow THEN 'return_overflow' END AS reason""",
     )
-    judged = with_derived_values(figures, rules).withColumn("reason", reason)
-    accepted = F.isnull("reason")
     return (
-        fill_derived_values(judged, accepted)
-        .withColumn("windows", F.when(accepted, F.col("windows")))
+        fill_derived_values(judged, where="reason IS NULL")
+        .withColumn("windows", F.expr("CASE WHEN reason IS NULL THEN windows END"))
         .drop("overflow", "return_overflow")
     )
 

@@ -18,9 +18,7 @@ from tickwake.sources.schemas import SERIES_COLUMNS, SOURCE_TABLES, STORE_TABLES
 
 def findings(rows: DataFrame, column: str, rule: str) -> DataFrame:
     """Report each of ``rows`` as breaking ``rule`` in ``column``."""
-    return rows.select(
-        F.col("id").alias("row_id"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule")
-    )
+    return rows.selectExpr("id AS row_id", f"'{column}' AS column_name", f"'{rule}' AS rule")
 
 
 def broken_constraints(tables: Tables, table: str) -> DataFrame:
@@ -28,13 +26,13 @@ def broken_constraints(tables: Tables, table: str) -> DataFrame:
     rows, fields = tables.read(table), STORE_TABLES[table]
     checks = list(value_checks(fields))
     verdicts = [
-        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
+        F.when(broken, F.expr(f"struct('{column}' AS column_name, '{rule}' AS rule)"))
         for column, rule, broken in checks
     ]
     parts = [
         rows.where(F.greatest(F.lit(False), *(check.broken for check in checks)))
-        .select(F.col("id").alias("row_id"), F.inline(F.array(*verdicts)))
-        .where(F.isnotnull("rule"))
+        .select(F.expr("id AS row_id"), F.inline(F.array(*verdicts)))
+        .where("rule IS NOT NULL")
     ]
     for field in fields:
         if field.unique:

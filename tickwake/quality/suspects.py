@@ -57,7 +57,8 @@ def score_figures(figures: DataFrame) -> DataFrame:
     compared = join_groups(compared, _standards(levels, _PEERS, "peers"), _PEERS, "left")
 
     standard = F.coalesce("own", "peers")
-    prior_off, new_off = (_level(name) - standard["centre"] for name in ("prior_value", "new_value"))
+    prior_off = _level("prior_value") - standard["centre"]
+    new_off = _level("new_value") - standard["centre"]
     prior_is_worse = F.abs(prior_off) > F.coalesce(F.abs(new_off), F.lit(-1))
     off = F.col("off")
     score = F.coalesce(F.abs(off) / standard["spread"], F.lit(0)).cast("decimal(8,4)")

@@ -50,22 +50,18 @@ def match_requests(dataset: DataFrame, requests: DataFrame) -> DataFrame:
     A request is listed under each of its sectors, or under "any sector", and a row looks under
     both its own sector and "any sector". That makes this an equi-join.
     """
-    any_sector = F.coalesce(F.array_size("sectors"), F.lit(0)) == 0
-    revision = F.col("revision_type")
-    listings = requests.select(
+    listings = requests.selectExpr("*", "coalesce(array_size(sectors), 0) = 0 AS any_sector")
+    listings = listings.selectExpr(
         "request_id",
-        any_sector.alias("any_sector"),
-        F.explode(F.when(any_sector, F.lit([""])).otherwise(F.array_distinct("sectors"))).alias(
-            "sector_key"
-        ),
-        F.when(~revision.isin("", ALL_REVISIONS), revision).alias("chosen_revision"),
-        F.nullif("metric_type", F.lit("")).alias("chosen_metric"),
-        F.col("window_days").alias("chosen_window"),
+        "any_sector",
+        "explode(if(any_sector, array(''), array_distinct(sectors))) AS sector_key",
+        f"nullif(nullif(revision_type, ''), '{ALL_REVISIONS}') AS chosen_revision",
+        "nullif(metric_type, '') AS chosen_metric",
+        "window_days AS chosen_window",
     )
     return (
-        dataset.withColumn("any_sector", F.explode(F.lit([True, False])))
-        .withColumn("sector_key", F.when(F.col("any_sector"), "").otherwise(F.col("sector")))
+        dataset.selectExpr("*", "stack(2, true, '', false, sector) AS (any_sector, sector_key)")
         .join(listings, ["any_sector", "sector_key"])
-        .where(F.isnull("chosen_revision") | (F.col("chosen_revision") == revision))
+        .where("chosen_revision IS NULL OR chosen_revision = revision_type")
         .drop("any_sector", "sector_key", "chosen_revision")
     )

@@ -1,2 +1,4 @@
 -- uses: full_dataset
-SELECT * FROM full_dataset WHERE metric_type = 'eps' AND window_days = 5 AND revision_type = 'lowered'
+SELECT *
+FROM full_dataset
+WHERE metric_type = 'eps' AND window_days = 5 AND revision_type = 'lowered'

@@ -1,7 +1,8 @@
 -- uses: requested_rows
 WITH means AS (
     SELECT request_id, sector, avg(abnormal_return)::DOUBLE AS avg_abnormal,
-           (sum(abnormal_return) * 1000000)::HUGEINT / (count(abnormal_return) * 10000) AS hundredths
+           (sum(abnormal_return) * 1000000)::HUGEINT
+               / (count(abnormal_return) * 10000) AS hundredths
     FROM requested_rows
     WHERE tab = 'sectors' AND window_days = chosen_window AND sector IS NOT NULL
     GROUP BY request_id, sector

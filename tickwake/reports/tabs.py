@@ -10,6 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwake.concurrency import side_by_side
 from tickwake.domain import DEFAULT_METRIC, DEFAULT_WINDOW
 from tickwake.plans.dataset import figures_at
 from tickwake.reports import overview, reactions
@@ -76,16 +77,15 @@ def stage_tabs(
     read several times, so it should be stored or materialised.
     """
     asked = {tab: requests.where(F.col("tab") == tab) for tab in tabs}
-    changes = {
-        tab: [
-            Replace(f"{tab}_{name}", rows)
-            for name, rows in TABS[tab](match_requests(dataset, asked[tab])).items()
-        ]
-        for tab in asked
-    }
-    staged = snapshot.stage(*chain.from_iterable(changes.values()))
+
+    def changes_of(tab: str) -> list[Replace]:
+        datasets = TABS[tab](match_requests(dataset, asked[tab]))
+        return [Replace(f"{tab}_{name}", rows) for name, rows in datasets.items()]
+
+    changes = side_by_side(dataset.sparkSession, changes_of, asked)
+    staged = snapshot.stage(*chain.from_iterable(changes))
     unmatched = []
-    for tab, (main, *_) in changes.items():
+    for tab, (main, *_) in zip(asked, changes):
         served = staged.read(main.table).select(_REQUEST).distinct()
         left_out = asked[tab].join(served, _REQUEST, "left_anti")
         unmatched.append(Replace(f"{tab}_unmatched", left_out))

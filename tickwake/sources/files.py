@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwake.sources.schemas import SOURCE_TABLES, TABLES, schema_of
@@ -94,9 +93,9 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     present = set(rows.columns)
     columns = []
     for field in schema:
-        value = F.col(field.name) if field.name in present else F.lit(None)
-        columns.append(value.cast(field.dataType.simpleString()).alias(field.name))
-    return rows.select(columns)
+        value = f"`{field.name}`" if field.name in present else "NULL"
+        columns.append(f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`")
+    return rows.selectExpr(*columns)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:

@@ -12,20 +12,18 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickwake.concurrency import side_by_side
 from tickwake.sources.files import conform, no_rows
 from tickwake.sources.manifests import ManifestLog
 
 # Written with every row: the staging step that wrote it. An upsert hides rows of earlier steps.
 _STEP = T.StructField("_step", T.LongType())
-_PARALLEL_WRITES = 8
 
 
 class MissingTable(LookupError):
@@ -88,19 +86,26 @@ class Store:
         if version == 0:
             return Snapshot(self)
         manifest = json.loads(self.log.read(version))
-        tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
-        return Snapshot(self, version, manifest["step"], tables, manifest["batches"])
+        tables = {name: StoredTable(**entry) for name, entry in manifest.pop("tables").items()}
+        return Snapshot(self, version, tables=tables, **manifest)
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """A fixed state of the store. Changes give a new snapshot, private until it is published.
 
-    ``batches`` holds the last micro-batch that each stream has applied.
+    Attributes:
+        store: The store that this is a state of.
+        version: The number of the manifest that it was read from.
+        generation: How often the store has been emptied.
+        step: How many sets of changes have been staged.
+        tables: The tables by name.
+        batches: The last micro-batch that each stream has applied.
     """
 
     store: Store
     version: int = 0
+    generation: int = 0
     step: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     batches: Mapping[str, int] = field(default_factory=dict)
@@ -130,10 +135,9 @@ class Snapshot:
         created = StoredTable(schema.jsonValue(), folders)
         return replace(self, tables={**self.tables, table: created})
 
-    def drop(self, *tables: str) -> Snapshot:
-        """Remove tables. Their files stay, for readers of earlier snapshots."""
-        kept = {name: stored for name, stored in self.tables.items() if name not in tables}
-        return replace(self, tables=kept)
+    def emptied(self) -> Snapshot:
+        """Forget all tables and streams. Their files stay, for readers of earlier snapshots."""
+        return replace(self, generation=self.generation + 1, tables={}, batches={})
 
     def stage(self, *changes: Change) -> Snapshot:
         """Write the changes, side by side, and return the snapshot that includes them."""
@@ -141,13 +145,8 @@ class Snapshot:
         if len(set(names)) < len(names):
             raise ValueError(f"a step can change each table only once, got {names}")
         draft = replace(self, step=self.step + 1)
-        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.store.spark)(draft._write), change)
-                for change in changes
-            ]
-        written = {name: write.result() for name, write in zip(names, writes)}
-        return replace(draft, tables={**self.tables, **written})
+        written = side_by_side(self.store.spark, draft._write, changes)
+        return replace(draft, tables={**self.tables, **dict(zip(names, written))})
 
     def after_batch(self, stream: str, batch_id: int) -> Snapshot:
         """Record that a stream's micro-batch is contained in this snapshot."""
@@ -155,8 +154,12 @@ class Snapshot:
 
     def publish(self) -> Snapshot:
         """Make this snapshot the current one, unless another job has published in between."""
-        tables = {name: asdict(stored) for name, stored in self.tables.items()}
-        manifest = {"step": self.step, "batches": self.batches, "tables": tables}
+        manifest = {
+            "generation": self.generation,
+            "step": self.step,
+            "batches": self.batches,
+            "tables": {name: asdict(stored) for name, stored in self.tables.items()},
+        }
         self.store.log.add(self.version + 1, json.dumps(manifest))
         return replace(self, version=self.version + 1)
 

@@ -46,10 +46,11 @@ class Feed:
     ) -> StreamingQuery:
         """Follow the source at an interval such as ``"1 minute"``, or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        progress = store.log.resolve(f"_streams/{self.table}-{store.snapshot().generation}")
         return (
             self._stream(source, files_per_batch)
             .writeStream.foreachBatch(lambda rows, number: self.apply(source, store, rows, number))
-            .option("checkpointLocation", store.log.resolve(f"_streams/{self.table}"))
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )
