@@ -55,6 +55,12 @@ def test_a_table_survives_the_database_unchanged(spark, awkward, database, table
     assert_same_rows(read.collect(), awkward.read(table).collect())
 
 
+def test_an_extract_can_be_read_as_a_source(awkward, database, tmp_path):
+    copy = database.extract(str(tmp_path), ["companies"])
+    copy.check_schemas(["companies"])
+    assert_same_rows(copy.read("companies").collect(), awkward.read("companies").collect())
+
+
 def test_a_split_query_keeps_rows_whose_split_column_is_null(awkward, database):
     result = database.query(
         'SELECT "id", "id" * "fiscal_quarter" AS "sparse" FROM guidance_events', split_by="sparse"

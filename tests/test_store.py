@@ -49,6 +49,8 @@ def test_upserts_appends_and_deletes_apply_in_order(store, pairs):
         store.snapshot().stage(change).publish()
     expected = [(None, 7), ("a", 5), ("a", 8), ("c", 9), ("d", 0)]
     assert content(store) == expected
+    assert len(store.snapshot().merge_increments("t").publish().tables["t"].folders) == 2
+    assert content(store) == expected
     assert len(compact_tables(store).tables["t"].folders) == 1
     assert content(store) == expected
 

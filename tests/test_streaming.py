@@ -87,6 +87,16 @@ def test_a_batch_that_failed_after_publishing_is_not_doubled(source, store, tmp_
     assert burst_sizes(feeds.BURSTS.catch_up(source, store)) == [2]
 
 
+def test_a_long_stream_does_not_pile_up_folders(source, store, tmp_path):
+    tables = awkward_tables()
+    for table in feeds.FILINGS.streamed:
+        for part in range(4):
+            deliver(tmp_path, table, tables[table][part::4])
+    published = replace(feeds.FILINGS, max_folders=2).catch_up(source, store, files_per_batch=1)
+    assert max(len(stored.folders) for stored in published.tables.values()) == 2
+    assert_matches(published.read(feeds.FILINGS.table), "stream_event_documents", source.root)
+
+
 def test_a_stream_starts_over_after_the_store_was_dropped(source, store, tmp_path):
     announce(tmp_path, 1, 2)
     feeds.BURSTS.catch_up(source, store)

@@ -19,6 +19,7 @@ from tickwake.sources.files import SchemaMismatch, SourceFolder, Tables
 from tickwake.sources.manifests import ConcurrentPublish
 from tickwake.sources.store import MissingTable, Store
 from tickwake.streaming.feeds import FEEDS
+from tickwake.workspace import new_work_folder
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -131,7 +132,7 @@ def _rules(args: Namespace) -> StudyRules:
 def _checked_source(args: Namespace) -> Tables:
     spark = start_session(args.master)
     if args.database:
-        return Database.from_settings(spark)
+        return Database.from_settings(spark).extract(new_work_folder(spark, "extract"))
     folder = SourceFolder(spark, args.source)
     folder.check_schemas()
     return folder

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwake.plans.study import abnormal_at
@@ -24,16 +24,30 @@ _MAX_ITERATIONS = 40
 def reaction_profiles(figures: DataFrame) -> DataFrame:
     """The :data:`PROFILE` of every ticker that has all four medians.
 
-    A company has at most one distinct return per calendar day, and ``median`` keeps only counts
-    of distinct values, so it is safe here however many figures the company has.
+    Equal returns are counted first. A company has at most one distinct return per window and
+    calendar day, so its medians take little room however many figures it has.
     """
-    medians = [
-        F.median(F.when(F.col("revision_type") == kind, abnormal_at(window).cast("double")))
-        for kind, window in PROFILE.values()
+    returns = [
+        F.when(F.col("revision_type") == kind, abnormal_at(window)).alias(name)
+        for name, (kind, window) in PROFILE.items()
     ]
-    # The middle of two six-place numbers has seven; rounding makes equal medians equal doubles.
-    named = [F.round(median, 7).alias(name) for name, median in zip(PROFILE, medians)]
-    return figures.groupBy("ticker").agg(*named).dropna()
+    tallies = (
+        figures.select("ticker", *returns)
+        .unpivot("ticker", list(PROFILE), "feature", "value")
+        .groupBy("ticker", "feature", "value")
+        .agg(F.count("value").alias("copies"))
+    )
+    series = Window.partitionBy("ticker", "feature")
+    ranked = tallies.withColumns(
+        {
+            "up_to": F.sum("copies").over(series.orderBy("value")),
+            "total": F.sum("copies").over(series),
+        }
+    )
+    lower = F.min(F.when(F.col("up_to") * 2 >= F.col("total"), F.col("value")))
+    upper = F.min(F.when(F.col("up_to") * 2 > F.col("total"), F.col("value")))
+    median = ((lower + upper) / 2).cast("double")
+    return ranked.groupBy("ticker").pivot("feature", list(PROFILE)).agg(median).dropna()
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:

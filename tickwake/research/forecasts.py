@@ -22,7 +22,7 @@ _HASHED_FEATURES = 512
 _SIZE_LIMIT = 25.0
 # Sizes are counted in these steps of the logarithm. Being large numbers, they escape the penalty.
 _SIZE_STEPS = 10
-# The ridge penalty, in examples: a category needs a few times as many to have its full effect.
+# The ridge penalty: a category needs several times this many announcements to have its full effect.
 _PENALTY = 100.0
 
 # The priors that a track record is blended with: a share of raises, and its weight in revisions.
@@ -38,8 +38,7 @@ def predict_direction(
 
     A logistic regression uses the size and type of the revision, the metric, the channel and the
     company's sector and size. Categories are hashed, so null and unseen ones need no care. It
-    trains on counts of equal examples, which keeps its iterations small at any data size, and
-    repeated captures of an announcement count once.
+    trains on weighted groups of equal examples, which keeps its iterations small at any data size.
     """
     change = F.coalesce(F.col("pct_change").cast("double"), F.lit(0.0))
     size = F.signum(change) * F.log1p(F.least(F.abs(change), F.lit(_SIZE_LIMIT))) * _SIZE_STEPS
@@ -55,14 +54,8 @@ def predict_direction(
         .select("metric_id", "ticker", "announcement_date", *_CATEGORIES, "size", "went_up")
     )
     later = examples.where(F.col("announcement_date") >= split)
-    training = materialize(
-        examples.where(F.col("announcement_date") < split)
-        .drop("metric_id")
-        .distinct()
-        .groupBy(*_CATEGORIES, F.rint("size").alias("size"), F.expr("double(went_up) AS label"))
-        .count()
-    )
-    seen = training.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    training = materialize(_training_cells(examples.where(F.col("announcement_date") < split)))
+    seen = training.selectExpr("sum(weight)", "sum(weight * label)").first()
     total, ups = (number or 0 for number in seen)
     if ups in (0, total):
         base_rate = F.lit((ups + 1) / (total + 2))
@@ -72,7 +65,7 @@ def predict_direction(
         inputCols=[*_CATEGORIES, "size"], outputCol="features", numFeatures=_HASHED_FEATURES
     )
     regression = LogisticRegression(
-        weightCol="count", regParam=_PENALTY / total, standardization=False, tol=1e-5
+        weightCol="weight", regParam=_PENALTY / total, standardization=False, tol=1e-5
     )
     chance = _logistic(regression.fit(hasher.transform(training)))
     return (
@@ -127,19 +120,27 @@ def predict_raises(figures: DataFrame, split: date) -> DataFrame:
     )
 
 
+def _training_cells(examples: DataFrame) -> DataFrame:
+    """Equal examples merged. Those of one company and day share an outcome, and one ``weight``."""
+    day = ["ticker", "announcement_date"]
+    return (
+        examples.selectExpr(*day, *_CATEGORIES, "rint(size) AS size", "double(went_up) AS label")
+        .distinct()
+        .withColumn("weight", 1 / F.count("*").over(Window.partitionBy(*day)))
+        .groupBy(*_CATEGORIES, "size", "label")
+        .agg(F.sum("weight").alias("weight"))
+    )
+
+
 def _logistic(model: LogisticRegressionModel) -> Column:
     """The model's probability for the array ``features``, as an expression.
 
     The model's own ``transform`` ships its training summary, and with that the Spark session, to
     the executors. This fails in any session that has observed a metric.
     """
-    slots = model.coefficients.toArray().nonzero()[0].tolist()
-    terms = F.zip_with(
-        F.lit(slots).cast("array<int>"),
-        F.lit([float(model.coefficients[slot]) for slot in slots]).cast("array<double>"),
-        lambda slot, weight: F.get("features", slot) * weight,
-    )
-    margin = F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    weights = enumerate(model.coefficients.toArray().tolist())
+    terms = [f"{model.intercept}D", *(f"features[{slot}] * {w}D" for slot, w in weights if w)]
+    margin = F.expr(f"aggregate(array({', '.join(terms)}), 0D, (total, term) -> total + term)")
     return 1 / (1 + F.exp(-margin))
 
 

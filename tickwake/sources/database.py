@@ -1,12 +1,12 @@
 """Tables in a relational database, read and written over JDBC."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from tickwake.sources.files import conform
-from tickwake.sources.schemas import schema_of
+from tickwake.sources.files import SourceFolder, conform
+from tickwake.sources.schemas import SOURCE_TABLES, schema_of
 
 URL_SETTING = "spark.tickwake.database.url"
 
@@ -39,14 +39,20 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """A declared table with its declared types. Columns that the database lacks are null."""
-        schema = schema_of(table)
-        return conform(self._read_in_ranges(table, "id"), schema)
+        return conform(self._read_in_ranges(table, "id"), schema_of(table))
 
     def query(self, sql: str, split_by: str | None = None) -> DataFrame:
         """A query's result, read in parallel if an integer column to ``split_by`` is named."""
         result = f"({sql}) AS query_result"
         return self._read_in_ranges(result, split_by) if split_by else self._reader(result).load()
 
+    def extract(self, folder: str, tables: Iterable[str] = SOURCE_TABLES) -> SourceFolder:
+        """Copy tables into a new folder, so that jobs which read them often ask only once."""
+        copy = SourceFolder(self.spark, folder)
+        for table in tables:
+            self.read(table).write.parquet(copy.path(table))
+        return copy
+
     def append(self, table: str, rows: DataFrame, column_types: Sequence[str] = ()) -> None:
         """Insert ``rows``, creating the table if it is missing.
 

@@ -72,6 +72,11 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     replaced_keys: list[str] = field(default_factory=list)
 
+    @property
+    def struct(self) -> T.StructType:
+        """The table's Spark schema."""
+        return T.StructType.fromJson(self.schema)
+
 
 class Store:
     """A folder of tables, on any file system that Hadoop can reach."""
@@ -118,10 +123,9 @@ class Snapshot:
         if table not in self:
             raise MissingTable(f"the store has no table {table!r}")
         stored = self.tables[table]
-        schema = T.StructType.fromJson(stored.schema)
-        rows = self._scan(stored.folders, schema.fields)
+        rows = self._scan(stored.folders, stored.struct.fields)
         if stored.replaced_keys:
-            keys = self._scan(stored.replaced_keys, [schema[name] for name in stored.key])
+            keys = self._replaced_keys(stored)
             same_key = [rows[name].eqNullSafe(keys[name]) for name in stored.key]
             later = F.coalesce(rows[_STEP.name], F.lit(0)) < keys[_STEP.name]
             rows = rows.join(keys, [*same_key, later], "left_anti")
@@ -132,8 +136,7 @@ class Snapshot:
         if table in self:
             return self
         folders = [self.store.log.qualified(source)] if source else []
-        created = StoredTable(schema.jsonValue(), folders)
-        return replace(self, tables={**self.tables, table: created})
+        return self._with_table(table, StoredTable(schema.jsonValue(), folders))
 
     def emptied(self) -> Snapshot:
         """Forget all tables and streams. Their files stay, for readers of earlier snapshots."""
@@ -148,6 +151,17 @@ class Snapshot:
         written = side_by_side(self.store.spark, draft._write, changes)
         return replace(draft, tables={**self.tables, **dict(zip(names, written))})
 
+    def merge_increments(self, table: str) -> Snapshot:
+        """Stage all of a table's appends and upserts as one. Its first, large folder stays."""
+        stored = self.tables[table]
+        first, *later = stored.folders
+        rows = self._with_table(table, replace(stored, folders=later)).read(table)
+        base = self._with_table(table, StoredTable(stored.schema, [first]))
+        if not stored.replaced_keys:
+            return base.stage(Append(table, rows))
+        keys = self._replaced_keys(stored).select(stored.key).distinct()
+        return base.stage(Upsert(table, rows, stored.key, covering=keys))
+
     def after_batch(self, stream: str, batch_id: int) -> Snapshot:
         """Record that a stream's micro-batch is contained in this snapshot."""
         return replace(self, batches={**self.batches, stream: batch_id})
@@ -163,6 +177,12 @@ class Snapshot:
         self.store.log.add(self.version + 1, json.dumps(manifest))
         return replace(self, version=self.version + 1)
 
+    def _with_table(self, table: str, stored: StoredTable) -> Snapshot:
+        return replace(self, tables={**self.tables, table: stored})
+
+    def _replaced_keys(self, stored: StoredTable) -> DataFrame:
+        return self._scan(stored.replaced_keys, [stored.struct[name] for name in stored.key])
+
     def _scan(self, folders: Sequence[str], fields: Sequence[T.StructField]) -> DataFrame:
         schema = T.StructType([*fields, _STEP])
         if not folders:
@@ -174,7 +194,7 @@ class Snapshot:
         if stored is None:
             stored = StoredTable(rows.schema.jsonValue())
         else:
-            rows = conform(rows, T.StructType.fromJson(stored.schema))
+            rows = conform(rows, stored.struct)
         folder = self._write_folder(change.table, rows)
         if isinstance(change, Replace) or not stored.folders:
             return StoredTable(stored.schema, [folder])

@@ -29,6 +29,7 @@ class Feed:
         static: The tables that ``step`` looks things up in. The store's own are used if it has
             them, else those of the source.
         prepare: Turns the streamed tables into the one stream that ``step`` gets batches of.
+        max_folders: How many folders a table may collect before its increments are merged.
     """
 
     table: str
@@ -36,6 +37,7 @@ class Feed:
     streamed: Sequence[str]
     static: Sequence[str] = ()
     prepare: Callable[..., DataFrame] = lambda stream: stream
+    max_folders: int = 32
 
     def start(
         self,
@@ -78,7 +80,11 @@ class Feed:
         if self.table in snapshot.batches and number <= snapshot.batches[self.table]:
             return
         snapshot = with_linked_tables(snapshot, source, self.static)
-        self.step(snapshot, batch).after_batch(self.table, number).publish()
+        staged = self.step(snapshot, batch)
+        for table, stored in staged.tables.items():
+            if len(stored.folders) > self.max_folders:
+                staged = staged.merge_increments(table)
+        staged.after_batch(self.table, number).publish()
 
     def _stream(self, source: SourceFolder, files_per_batch: int | None = None) -> DataFrame:
         return self.prepare(*(source.stream(table, files_per_batch) for table in self.streamed))
