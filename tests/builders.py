@@ -6,6 +6,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tickwake.operators import joins
 from tickwake.sources.schemas import TABLES, schema_of
 
 Rows = Sequence[Mapping]
@@ -76,6 +78,16 @@ def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def broadcast_limit(spark: SparkSession, size: int) -> Iterator[None]:
+    """Make any table above ``size`` bytes count as too large to broadcast."""
+    with (
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": size}),
+        patch.object(joins, "TINY_TABLE_BYTES", size),
+    ):
+        yield
+
+
 def _typed(value, kind: T.DataType):
     if value is None:
         return None

@@ -6,11 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import MISSING_PARENT
-from tests.builders import frame, settings, values, write_folder
+from tests.builders import broadcast_limit, frame, values, write_folder
 from tests.compare import assert_matches, assert_same_rows, connect, defined
 from tickwake.jobs import announcements, companies, event_study, load, prices, queries, refresh
 from tickwake.jobs.schema import create_tables, drop_tables, trial_store
-from tickwake.operators.joins import BROADCAST_LIMIT_SETTING
 from tickwake.plans.dataset import join_dataset
 from tickwake.quality.constraints import audit_tables
 from tickwake.quality.gate import InvalidDataset
@@ -102,7 +101,7 @@ def test_a_load_rejects_broken_keys_and_cascades_to_children(spark, store, tmp_p
 
 def test_loading_again_adds_nothing(spark, awkward, store):
     first = load.load_tables(awkward, store)
-    with settings(spark, {BROADCAST_LIMIT_SETTING: 0}):
+    with broadcast_limit(spark, -1):
         second = load.load_tables(awkward, store)
     assert_unchanged(first, second)
     assert_matches(load.summarize_load(awkward, second), "store_load", awkward.root)
@@ -181,10 +180,10 @@ def test_an_increment_keeps_old_windows_and_ends_like_a_full_run(awkward, filled
     assert_equals_a_full_run(repeated)
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**7])
-def test_late_prices_end_like_a_full_run(spark, awkward, filled, broadcast_limit):
+@pytest.mark.parametrize("limit", [-1, 10**7])
+def test_late_prices_end_like_a_full_run(spark, awkward, filled, limit):
     event_study.run_event_study(filled)
-    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+    with broadcast_limit(spark, limit):
         after = prices.refresh_windows(filled, awkward.read("price_inbox"))
     changes = set(values(after.read(prices.WINDOW_CHANGES), "change"))
     assert changes == {"inserted", "updated", "deleted"}

@@ -11,12 +11,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, plan_of, settings, values
+from tests.builders import broadcast_limit, frame, plan_of, settings, values
 from tickwake.functions.arithmetic import mean_of_moments, moment_sums, std_of_moments
 from tickwake.operators.asof import surrounding_bars
 from tickwake.operators.buckets import equal_width_buckets
 from tickwake.operators.components import connected_components
-from tickwake.operators.joins import BROADCAST_LIMIT_SETTING, lookup_table, narrow_to
+from tickwake.operators.joins import lookup_table, narrow_to
 from tickwake.operators.ordered_files import read_in_order, sort_for_files
 from tickwake.operators.quantiles import exact_quantiles, value_ranks
 from tickwake.operators.ranking import top_rows
@@ -68,10 +68,10 @@ def sample_rows(spark, samples):
     return frame(spark, "key string, value decimal(10,6)", [*rows, {"key": "only null"}])
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10**7])
-def test_quantiles_equal_numpy(spark, samples, sample_rows, broadcast_limit):
+@pytest.mark.parametrize("limit", [-1, 10**7])
+def test_quantiles_equal_numpy(spark, samples, sample_rows, limit):
     levels = {"least": 0, "tenth": 0.1, "median": 0.5, "q3": 0.75, "most": 1}
-    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+    with broadcast_limit(spark, limit):
         found = exact_quantiles(sample_rows, ["key"], "value", levels).collect()
     assert {row.key for row in found} == set(samples)
     for key, *quantiles in found:
@@ -167,10 +167,10 @@ def test_positions_run_on_across_files(spark, tmp_path):
 
 @pytest.mark.parametrize("limit, broadcast", [(100, False), (10**6, True)])
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, limit, broadcast):
-    lookup = spark.range(1).withColumn("text", F.repeat(F.lit("x"), 200))
-    changed = {BROADCAST_LIMIT_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, changed):
-        joined = spark.range(10).join(lookup_table(lookup), "id")
+    # Spark takes this single row for a million, so only measuring can lead to a broadcast.
+    lookup = spark.range(10**6).where("id = 5").withColumn("text", F.repeat(F.lit("x"), 200))
+    with broadcast_limit(spark, limit):
+        joined = spark.range(10**6).join(lookup_table(lookup), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
         assert joined.count() == 1
         assert narrow_to(spark.range(20), spark.range(10)).count() == (10 if broadcast else 20)

@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tests.builders import frame, settings, values
+from tests.builders import broadcast_limit, frame, settings, values
 from tests.compare import assert_matches, defined
 from tickwake.guidance.queries import approx_distinct_coverage
-from tickwake.operators.joins import BROADCAST_LIMIT_SETTING
 from tickwake.plans.dataset import company_figures, compute_dataset
 from tickwake.quality.suspects import score_figures
 from tickwake.research import queries
@@ -87,7 +86,7 @@ def test_clipping_keeps_values_on_the_fence_and_goes_on_as_long_as_needed(spark)
         "single": ["5"],
     }
     rows = [{"key": key, "x": x} for key in groups for x in groups[key]]
-    with settings(spark, {BROADCAST_LIMIT_SETTING: 0}):
+    with broadcast_limit(spark, -1):
         clipped = clipped_means(frame(spark, "key string, x decimal(10,6)", rows), "key", "x")
     assert values(clipped, "key", "kept", "removed", "passes", "mean", "std") == [
         ("fence", 19, 0, 0, 7.1, pytest.approx(0.1)),

@@ -48,7 +48,7 @@ def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, D
     """Merge vendor lines into the prices. Returns the staged snapshot and the bars written.
 
     The latest valid line of a company and day replaces that whole bar. Only those bars are
-    written, so the cost follows the size of the delivery and not that of the table.
+    written; of the stored ones, only keys and ids are read.
     """
     prices = snapshot.read("price_history")
     screened = materialize(screen_price_lines(inbox, snapshot.read("companies")))

@@ -12,21 +12,27 @@ from pyspark.sql import functions as F
 
 from tickwake.workspace import materialize
 
-BROADCAST_LIMIT_SETTING = "spark.tickwake.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+# Up to this size a table is broadcast even if automatic broadcasts are off: it has so few keys
+# that a shuffle on them could not spread the other side.
+TINY_TABLE_BYTES = 1024 * 1024
+# The most that a field takes in one of Spark's rows, not counting the bytes of a text.
 _BYTES_PER_FIELD = 24
 
 
 def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise flat ``rows`` and tell whether they are small enough to broadcast."""
+    """Materialise flat ``rows`` and tell whether they are within Spark's limit for broadcasts.
+
+    Spark cannot estimate the size of an aggregate. Left to find out while running, it would have
+    shuffled the join's large side by then.
+    """
     row_size = str(_BYTES_PER_FIELD * len(rows.columns))
     for name, kind in rows.dtypes:
         if kind == "string":
             row_size += f" + coalesce(octet_length(`{name}`), 0)"
     stored = materialize(rows)
     ((size,),) = stored.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return stored, size <= int(limit)
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return stored, size <= max(limit, TINY_TABLE_BYTES)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -122,11 +122,10 @@ def reactions(priced: DataFrame, keep: Sequence[int] | None = None) -> DataFrame
         }
     )
     stored = [F.col(name).try_cast(RETURN.simpleString()).alias(name) for name in RETURN_COLUMNS]
+    window = F.when(kept, F.struct("window_days", *stored))
     largest = F.greatest(*map(F.abs, RETURN_COLUMNS), F.lit(0))
     return returns.groupBy(*COMPANY_DAY).agg(
-        F.sort_array(F.collect_list(F.when(kept, F.struct("window_days", *stored)))).alias(
-            "windows"
-        ),
+        F.sort_array(F.collect_list(window)).alias("windows"),
         F.bool_or(largest >= RETURN_LIMIT).alias("return_overflow"),
     )
 

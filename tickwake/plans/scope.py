@@ -1,4 +1,4 @@
-"""Limit a study to some announcements, so that an increment costs what it touches."""
+"""Limit a study to some announcements, so that an increment shuffles only what they need."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -19,6 +19,7 @@ _PEERS = ["sector", "metric_type", "full_year"]
 
 # Distinct values that a company needs before its own median can outvote an error.
 _ENOUGH_VALUES = 3
+_HANDFUL = 8
 # The least spread, in powers of ten, so that a very steady outlook can still move by a tenth.
 _LEAST_SPREAD = 0.05
 # Figures are quoted to about this precision, so smaller ones say little about magnitude.
@@ -95,11 +96,13 @@ def _level(column: str) -> Column:
 def _standards(levels: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Per group, a struct with the ``centre`` and ``spread`` of its levels and their number."""
     quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75], _SKETCH_ACCURACY)
-    # One wild value inflates the half of the range that it is in, so the narrower half is used.
-    half_range = F.least(quartiles[1] - quartiles[0], quartiles[2] - quartiles[1])
+    low, centre, high = (quartiles[place] for place in range(3))
+    # Among a handful of values a wild one can be a quartile, so then the narrower half is doubled.
+    narrower_half = F.least(centre - low, high - centre)
+    width = F.when(F.count("*") < _HANDFUL, 2 * narrower_half).otherwise(high - low)
     standard = F.struct(
-        quartiles[1].alias("centre"),
-        F.hypot(2 * half_range / _NORMAL_IQR, F.lit(_LEAST_SPREAD)).alias("spread"),
+        centre.alias("centre"),
+        F.hypot(width / _NORMAL_IQR, F.lit(_LEAST_SPREAD)).alias("spread"),
         F.count("*").alias("values"),
     )
     return levels.groupBy(*keys).agg(standard.alias(name))

@@ -9,7 +9,7 @@ from tickwake.functions.arithmetic import (
     moment_sums,
     std_of_moments,
 )
-from tickwake.operators.joins import materialize_and_weigh
+from tickwake.operators.joins import join_groups, materialize_and_weigh
 from tickwake.workspace import materialize
 
 # Passes that are chained into one Spark query before the next check for convergence.
@@ -68,7 +68,7 @@ def _summarize(tallies: DataFrame, group: str, sigmas: float) -> DataFrame:
 
 def _clip(tallies: DataFrame, groups: DataFrame, group: str, few_groups: bool) -> DataFrame:
     return (
-        tallies.join(F.broadcast(groups) if few_groups else groups, group)
+        join_groups(tallies, F.broadcast(groups) if few_groups else groups, [group])
         .where("value BETWEEN lowest AND highest AND abs(value - mean) <= reach")
         .withColumn("passes", F.col("passes") + F.col("unfinished").cast("int"))
     )

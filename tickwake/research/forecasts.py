@@ -1,7 +1,6 @@
 """Models that learn from the figures announced before a date and score the later ones."""
 
 from datetime import date
-from itertools import product
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
@@ -9,9 +8,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwake.domain import DEFAULT_WINDOW
+from tickwake.domain import DEFAULT_WINDOW, METRIC_TYPES
 from tickwake.functions.labels import cap_tier
-from tickwake.operators.joins import lookup_table
 from tickwake.plans.dataset import at_window
 from tickwake.plans.returns import COMPANY_DAY
 from tickwake.workspace import materialize
@@ -107,14 +105,12 @@ def predict_raises(figures: DataFrame, split: date) -> DataFrame:
         .fillna(0, list(record))
     )
     is_later = F.col("announcement_date") >= split
-    forecasts = (
-        days.where(is_later)
-        .join(lookup_table(_best_priors(days.where(~is_later))), "metric_type", "left")
-        .fillna(_UNINFORMED_PRIOR)
-    )
+    # At most one row for each of the three known metric types.
+    priors = _best_priors(days.where(~is_later & F.col("metric_type").isin(*METRIC_TYPES)))
+    forecasts = days.where(is_later).join(F.broadcast(priors), "metric_type", "left")
     return (
         examples.where(is_later)
-        .join(forecasts, day)
+        .join(forecasts.fillna(_UNINFORMED_PRIOR), day)
         .withColumn("probability", _blended_share())
         .select("metric_id", "was_raised", "earlier_count", "earlier_raised", "probability")
     )
@@ -153,13 +149,10 @@ def _best_priors(days: DataFrame) -> DataFrame:
     records = days.groupBy("metric_type", "revisions", "raises").agg(
         F.count("*").alias("days"), F.avg(F.col("raised") / F.col("count")).alias("outcome")
     )
-    shares, weights = zip(*product(_PRIOR_SHARES, _PRIOR_WEIGHTS))
-    priors = F.arrays_zip(
-        F.lit(list(shares)).alias("prior_share"), F.lit(list(weights)).alias("prior_weight")
-    )
     error = F.sum(F.col("days") * F.pow(_blended_share() - F.col("outcome"), 2))
     return (
-        records.select("*", F.inline(priors))
+        records.withColumn("prior_share", F.explode(F.lit(list(_PRIOR_SHARES))))
+        .withColumn("prior_weight", F.explode(F.lit(list(_PRIOR_WEIGHTS))))
         .groupBy("metric_type", *_UNINFORMED_PRIOR)
         .agg(error.alias("error"))
         .groupBy("metric_type")
