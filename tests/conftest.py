@@ -10,9 +10,6 @@ from tickwake.session import start_session
 from tickwake.sources.files import SourceFolder
 from tickwake.sources.store import Store
 
-# The tables are too small for Java's optimising compiler to pay for itself.
-JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +18,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
