@@ -77,7 +77,7 @@ def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
         order = np.argsort(_scrambled(nodes, seed))
         left, right = np.argsort(order)[places].reshape(2, -1)
         nodes = nodes[order]
-        leaders = nodes[_lowest_reachable(left, right, len(nodes))]
+        leaders = nodes[lowest_reachable(left, right, len(nodes))]
         yield pa.record_batch({"node": nodes, "leader": leaders})
 
 
@@ -89,7 +89,7 @@ def _scrambled(nodes: np.ndarray, seed: int) -> np.ndarray:
     return mixed
 
 
-def _lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes ``0 .. size - 1``, the lowest node that each is connected to."""
     root = np.arange(size)
     while len(left):

@@ -2,12 +2,12 @@
 
 Adaptive execution splits a hot join key over many tasks. It does not do so on the optional side
 of an outer join, nor when an aggregate before or after the join shares the join's partitioning.
-The helpers here avoid these cases.
+The helpers here avoid these cases, or split the hot keys themselves.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.workspace import materialize
@@ -17,6 +17,10 @@ from tickwake.workspace import materialize
 TINY_TABLE_BYTES = 1024 * 1024
 # The most that a field takes in one of Spark's rows, not counting the bytes of a text.
 _BYTES_PER_FIELD = 24
+# A salted join splits this many of the most frequent keys, each into at most as many parts. No
+# other key, and no part, then holds more than about a thousandth of the rows.
+_HOT_KEYS = 1024
+_LEAST_ROWS_PER_PART = 128
 
 
 def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -27,7 +31,7 @@ def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     """
     row_size = str(_BYTES_PER_FIELD * len(rows.columns))
     for name, kind in rows.dtypes:
-        if kind == "string":
+        if kind in ("string", "binary"):
             row_size += f" + coalesce(octet_length(`{name}`), 0)"
     stored = materialize(rows)
     ((size,),) = stored.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
@@ -41,6 +45,49 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if small else stored
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """Join ``rows``, of which any number may share a key, to a table with few rows per key.
+
+    The lookup is broadcast if it measures small; otherwise this is a :func:`salted_join`.
+    """
+    stored, small = materialize_and_weigh(lookup)
+    if small:
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return salted_join(rows, stored, keys, how, spread_by=spread_by)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+) -> DataFrame:
+    """An inner, left, semi or anti join that splits the frequent keys of ``rows`` itself.
+
+    The keys are counted first. The rows of a frequent one are dealt into parts by their column
+    ``spread_by``, and its few ``lookup`` rows are repeated for every part.
+    """
+    key_hash = F.xxhash64(*keys)
+    parts = F.least(F.ceil(F.col("count") / _LEAST_ROWS_PER_PART), F.lit(_HOT_KEYS))
+    hot_keys = (
+        rows.groupBy(key_hash.alias("_hot_key"))
+        .count()
+        .where(F.col("count") > _LEAST_ROWS_PER_PART)
+        .orderBy(F.desc("count"), "_hot_key")
+        .limit(_HOT_KEYS)
+        .select("_hot_key", parts.alias("_parts"))
+    )
+    hot_keys = F.broadcast(materialize(hot_keys))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot_keys, key_hash == F.col("_hot_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot_key", "_parts")
+
+    key_parts = F.coalesce("_parts", F.lit(1))
+    dealt = salted(rows, F.pmod(F.xxhash64(spread_by), key_parts))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), key_parts - 1)))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Skip the ``rows`` that match none of ``keys``, where that can be done without a shuffle.
 

@@ -35,3 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_columns(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet: compressed, and readers skip unused columns."""
+    folder = new_work_folder(rows.sparkSession, purpose)
+    # Rows may be large, so the writer checks the size of a page from its first row on.
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
