@@ -117,8 +117,8 @@ def _scan(automaton: ahocorasick.Automaton, notices: Mapping[str, str], text: by
     found = [(place.phrase, notices[place.phrase], place.start) for place in worded]
     labels = {label for _, label, _ in found}.union(*(term.labels for term in terms.values()))
     clauses = [f"({clause})" if " OR " in clause and len(terms) > 1 else clause for clause in terms]
-    restriction = max(term.restriction for term in terms.values())
-    return len(words), found, sorted(labels), " AND ".join(clauses), restriction
+    restriction = max((term.restriction for term in terms.values()), default=0.0)
+    return len(words), found, sorted(labels), " AND ".join(clauses) or None, restriction
 
 
 def _places(automaton: ahocorasick.Automaton, words: list[bytes]) -> Iterator[_Place]:
