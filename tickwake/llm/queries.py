@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from tickwake.llm.additive_model import AdditiveModel
 from tickwake.llm.bpe import decode_documents, encode_documents
+from tickwake.llm.decontamination import find_contamination
+from tickwake.llm.language_models import cross_entropy_difference
 from tickwake.llm.licenses import BASE_NOTICES, scan_licenses
+from tickwake.llm.neighbours import build_index, nearest_neighbours
 from tickwake.llm.personal_data import BASE_KINDS, find_personal_data
 from tickwake.llm.quality import score_quality, train_quality_model
+from tickwake.llm.simhash import near_duplicate_groups
 from tickwake.llm.token_counts import count_tokens
 from tickwake.llm.vocabulary import Vocabulary, tokenizer_file
+from tickwake.llm.warc import read_archives, write_archives
 from tickwake.sources.files import SourceFolder
+from tickwake.workspace import new_work_folder
 
 TOKENIZER = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.3
@@ -64,6 +70,19 @@ def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more every document reads like those labelled good than like the whole corpus."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for every hundredth. ``score`` is the distance."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    found = nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+    return found.withColumnRenamed("distance", "score")
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by a model that has not seen the ``held_out`` fifth's labels."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -76,6 +95,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and the share contained."""
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens, and how many it has once its personal data is edited out."""
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -89,6 +114,27 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and list the records read back. Any damage to them is an error."""
+    folder = new_work_folder(spark, "archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    complaint = F.format_string("%s at byte %d of %s", "damage", "offset", "archive")
+    entries = read_archives(spark, folder, with_payloads=False)
+    return entries.where(F.assert_true(F.isnull("damage"), complaint).isNull()).select(
+        "page_id",
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint in hexadecimal, and the smallest id among its near copies."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a corpus folder, as it is stored."""
     return spark.read.parquet(SourceFolder(spark, data_dir).path(table))

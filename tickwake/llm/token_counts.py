@@ -5,6 +5,7 @@ and tokens. The tree is a column that can be stored with the document. An edit d
 character offset, encodes the segments it touches once more and corrects the sums above them.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -47,7 +48,7 @@ def count_tokens(
     given = (F.lit(None) if edits is None else edits).cast(EDITS)
     usable = F.filter(given, lambda edit: edit["start"].isNotNull() & edit["end"].isNotNull())
     result = per_row(
-        lambda: partial(_count, Encoder(vocabulary)),
+        lambda: partial(count_with_edits, Encoder(vocabulary)),
         _RESULT,
         whole_text(),
         (F.lit(None) if tree is None else tree).cast("binary"),
@@ -111,7 +112,8 @@ class SegmentTree:
             nodes[first : last + 1] = children[::2] + children[1::2]
 
 
-def _count(encoder: Encoder, text: str, stored: bytes | None, edits: np.ndarray) -> tuple:
+def count_with_edits(encoder: Encoder, text: str, stored: bytes | None, edits: Sequence) -> tuple:
+    """One document's new values for :func:`count_tokens`; its text only if there are edits."""
     tree = SegmentTree.from_bytes(stored) if stored else None
     if tree is None or tree.total(_CHARS) != len(text):
         tree = SegmentTree.over(_segments(encoder, text))
