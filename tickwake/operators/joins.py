@@ -46,7 +46,13 @@ def lookup_table(rows: DataFrame) -> DataFrame:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """Join ``rows``, of which any number may share a key, to a table with few rows per key.
 
@@ -54,19 +60,27 @@ def join_lookup(
     """
     stored, small = materialize_and_weigh(lookup)
     if small:
-        return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how, spread_by=spread_by)
+        return _join(rows, F.broadcast(stored), keys, how, nulls_match)
+    return salted_join(rows, stored, keys, how, spread_by=spread_by, nulls_match=nulls_match)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Column | str,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """An inner, left, semi or anti join that splits the frequent keys of ``rows`` itself.
 
-    The keys are counted first. The rows of a frequent one are dealt into parts by their column
+    The keys are counted first. The rows of a frequent one are dealt into parts by their value of
     ``spread_by``, and its few ``lookup`` rows are repeated for every part.
     """
-    key_hash = F.xxhash64(*keys)
+    # Equal values hash alike only if both sides hash them as the same type.
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
     parts = F.least(F.ceil(F.col("count") / _LEAST_ROWS_PER_PART), F.lit(_HOT_KEYS))
     hot_keys = (
         rows.groupBy(key_hash.alias("_hot_key"))
@@ -85,7 +99,7 @@ def salted_join(
     key_parts = F.coalesce("_parts", F.lit(1))
     dealt = salted(rows, F.pmod(F.xxhash64(spread_by), key_parts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), key_parts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _join(dealt, repeated, [*keys, "_salt"], how, nulls_match).drop("_salt")
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -114,3 +128,9 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     """A left outer join that stays parallel when one parent has most of the children."""
     childless = parents.join(children.select(key).distinct(), key, "left_anti")
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
+) -> DataFrame:
+    return join_groups(left, right, keys, how) if nulls_match else left.join(right, list(keys), how)
