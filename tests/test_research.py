@@ -2,6 +2,7 @@
 
 from datetime import date
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -14,11 +15,13 @@ from tests.compare import assert_matches, defined
 from tickwake.guidance.queries import approx_distinct_coverage
 from tickwake.plans.dataset import company_figures, compute_dataset
 from tickwake.quality.suspects import score_figures
+from tickwake.research import clusters as clustering
 from tickwake.research import queries
+from tickwake.research.bootstrap import bootstrap_means
 from tickwake.research.clipping import clipped_means
 from tickwake.research.clusters import PROFILE, cluster_profiles
 from tickwake.research.fixed_effects import within_slopes
-from tickwake.research.forecasts import predict_direction
+from tickwake.research.forecasts import predict_direction, predict_raises
 from tickwake.sources.files import SourceFolder
 from tickwake.workspace import materialize
 
@@ -132,6 +135,50 @@ def test_the_bootstrap_agrees_with_theory_and_with_itself(spark, folder):
         assert set(queries.bootstrap_sector_interval(spark, folder).collect()) == set(found)
 
 
+def test_the_smallest_groups_get_all_their_resamples(spark):
+    rows = [{"sector": "one", "x": 5}, {"sector": "two", "x": 1}, {"sector": "two", "x": 3}]
+    events = frame(spark, "id bigint, sector string, x decimal(10,6)", rows)
+    found = bootstrap_means(events, "sector", "id", "x")
+    assert values(found, "sector", "resamples", "mean", "ci_low", "ci_high") == [
+        ("one", 500, 5, 5, 5),
+        ("two", 500, 2, 1, 3),
+    ]
+
+
+def test_a_repeated_training_example_counts_again(spark):
+    schema = (
+        "metric_id bigint, ticker string, announcement_date date, revision_type string,"
+        " metric_type string, sector string, market_cap_usd decimal(20,2), source_type string,"
+        " pct_change decimal(10,4), window_days int, abnormal_return decimal(10,6)"
+    )
+
+    def example(day, kind, move):
+        known = {"announcement_date": day, "revision_type": kind, "abnormal_return": move}
+        return {"ticker": "A", "window_days": 1, **known}
+
+    def chance_after_a_raise(copies):
+        rows = [example("2024-01-02", "raised", 1)] * copies + [example("2024-01-02", "lowered", 1)]
+        rows += [example("2024-01-03", kind, -1) for kind in ("raised", "lowered")]
+        rows.append(example("2024-08-01", "raised", 1))
+        return predict_direction(frame(spark, schema, rows), date(2024, 7, 1)).first().probability
+
+    assert chance_after_a_raise(1) == pytest.approx(0.5, abs=1e-6)
+    assert chance_after_a_raise(9) > 0.5001
+
+
+def test_any_metric_type_learns_its_prior(spark):
+    schema = (
+        "metric_id bigint, company_id bigint, announcement_date date, metric_type string,"
+        " revision_type string"
+    )
+    rows = [
+        {"company_id": n, "announcement_date": day, "metric_type": "cash", "revision_type": "raised"}
+        for n, day in enumerate(["2024-01-02", "2024-01-03", "2024-08-01"])
+    ]
+    forecast = predict_raises(frame(spark, schema, rows), date(2024, 7, 1))
+    assert values(forecast, "earlier_count", "probability") == [(0, 0.8)]
+
+
 def test_the_direction_model_holds_up_on_later_figures(spark, sample_dir):
     examples = table("full_dataset", sample_dir).query("window_days == 1")
     later = examples[examples.announcement_date >= queries.HOLDOUT_FROM]
@@ -200,6 +247,35 @@ def test_few_or_wild_profiles_leave_no_cluster_empty(spark, levels, clusters):
     assert [cluster for _, cluster in found] == clusters
 
 
+def test_clustering_goes_on_until_it_has_settled_and_reseeds_empty_clusters(spark):
+    # Evenly spread profiles pass their borders along very slowly.
+    rows = [{"ticker": f"{n:04d}", **dict.fromkeys(PROFILE, float(n))} for n in range(900)]
+    schema = ", ".join(["ticker string", *(f"{name} double" for name in PROFILE)])
+    profiles = materialize(frame(spark, schema, rows).coalesce(1))
+    start = [[float(level)] * 4 for level in (0, 1, 2, 3, 4, 5, -1000)]
+    with patch.object(clustering, "_nearest", wraps=clustering._nearest) as steps:
+        found = clustering.settle_clusters(profiles, start, 7).toPandas()
+    means = found.groupby("cluster").raise_1.mean().to_numpy()
+    assert steps.call_count > 40 and len(means) == 7
+    distances = abs(found.raise_1.to_numpy()[:, None] - means)
+    assert (distances[found.index, found.cluster] == distances.min(axis=1)).all()
+
+
+def test_a_company_gains_weight_with_every_value(spark):
+    schema = (
+        "metric_id bigint, company_id bigint, ticker string, sector string, metric_type string,"
+        " fiscal_quarter int, announcement_date date, prior_value decimal(20,4),"
+        " new_value decimal(20,4)"
+    )
+    rows = [
+        {"company_id": n, "ticker": f"{n:02d}", "announcement_date": date(2024, 1, day), "new_value": n}
+        for n in range(1, 12)
+        for day in range(1, n + 1)
+    ]
+    weights = sorted(set(values(score_figures(frame(spark, schema, rows)), "ticker", "company_weight")))
+    assert [weight for _, weight in weights] == [n * n / (n * n + 1) for n in range(11)]
+
+
 def test_planted_errors_are_found_among_the_suspects(spark, sample_dir):
     figures = materialize(company_figures(SourceFolder(spark, sample_dir)))
     # Deliberate corruption, made up for this test: the decimal point of 60 figures is moved.

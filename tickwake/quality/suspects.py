@@ -2,7 +2,7 @@
 
 Such errors move the decimal point, so figures are compared by order of magnitude. What is usual
 is learnt per company, metric type and length of the guided period, with medians, which the errors
-themselves hardly shift. Where a company has few figures, its sector stands in.
+themselves hardly shift. The fewer figures a company has, the more it leans on its sector's.
 """
 
 from collections.abc import Sequence
@@ -10,16 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwake.operators.joins import join_groups
+from tickwake.operators.joins import join_lookup
 from tickwake.operators.quantiles import value_ranks
 from tickwake.workspace import materialize
 
 _OWN = ["company_id", "metric_type", "full_year"]
 _PEERS = ["sector", "metric_type", "full_year"]
 
-# Distinct values that a company needs before its own median can outvote an error.
-_ENOUGH_VALUES = 3
-_HANDFUL = 8
 # The least spread, in powers of ten, so that a very steady outlook can still move by a tenth.
 _LEAST_SPREAD = 0.05
 # Figures are quoted to about this precision, so smaller ones say little about magnitude.
@@ -37,9 +34,9 @@ def score_figures(figures: DataFrame) -> DataFrame:
 
     Of a figure's prior and new value, ``checked_column`` names the one further from
     ``usual_value``. ``score`` is that distance in robust standard deviations of the logarithm,
-    ``shift`` the same in whole powers of ten, and ``rank`` 1 has the highest score. ``basis``
-    tells whether the company or its sector set the standard. Figures without a non-zero value
-    score 0.
+    ``shift`` the same in whole powers of ten, and ``rank`` 1 has the highest score.
+    ``company_weight`` is the company's share in the standard, and the rest is its sector's.
+    Figures without a non-zero value score 0.
     """
     figures = materialize(
         figures.withColumn("full_year", F.isnull("fiscal_quarter")).select(
@@ -47,22 +44,30 @@ def score_figures(figures: DataFrame) -> DataFrame:
         )
     )
     # A value counts once per day, so a much-repeated capture does not become the standard.
-    levels = (
+    levels = materialize(
         figures.withColumn("value", F.explode(F.array("prior_value", "new_value")))
         .select("sector", *_OWN, "announcement_date", _level("value").alias("level"))
         .where(F.isnotnull("level"))
         .distinct()
     )
-    own = _standards(levels, _OWN, "own").where(F.col("own.values") >= _ENOUGH_VALUES)
-    compared = join_groups(figures, own, _OWN, "left")
-    compared = join_groups(compared, _standards(levels, _PEERS, "peers"), _PEERS, "left")
+    compared = figures
+    for keys, name in ((_PEERS, "peer"), (_OWN, "own")):
+        standards = _standards(levels, keys, name)
+        compared = join_lookup(
+            compared, standards, keys, "left", spread_by="metric_id", nulls_match=True
+        )
 
-    standard = F.coalesce("own", "peers")
-    prior_off = _level("prior_value") - standard["centre"]
-    new_off = _level("new_value") - standard["centre"]
+    # A lone value cannot vouch for itself. Two count half, three 80%, and ten 99%.
+    witnesses = F.pow(F.coalesce(F.col("own_values") - 1, F.lit(0)), 2)
+    weight = witnesses / (witnesses + 1)
+    centre, spread = (
+        weight * F.coalesce(f"own_{name}", F.lit(0)) + (1 - weight) * F.col(f"peer_{name}")
+        for name in ("centre", "spread")
+    )
+    prior_off, new_off = _level("prior_value") - centre, _level("new_value") - centre
     prior_is_worse = F.abs(prior_off) > F.coalesce(F.abs(new_off), F.lit(-1))
     off = F.col("off")
-    score = F.coalesce(F.abs(off) / standard["spread"], F.lit(0)).cast("decimal(8,4)")
+    score = F.coalesce(F.abs(off) / spread, F.lit(0)).cast("decimal(8,4)")
     scored = materialize(
         compared.withColumn("off", F.when(prior_is_worse, prior_off).otherwise(new_off)).select(
             "metric_id",
@@ -73,8 +78,8 @@ def score_figures(figures: DataFrame) -> DataFrame:
             F.when(prior_is_worse, "prior_value")
             .when(off.isNotNull(), "new_value")
             .alias("checked_column"),
-            (F.pow(10, standard["centre"]) - _QUOTED_PRECISION).alias("usual_value"),
-            F.when(F.isnull("own"), "sector").otherwise("company").alias("basis"),
+            (F.pow(10, centre) - _QUOTED_PRECISION).alias("usual_value"),
+            weight.alias("company_weight"),
             F.rint(off).cast("int").alias("shift"),
             score.alias("score"),
             ((score >= _SUSPECT_SCORE) & (F.abs(off) >= _SUSPECT_SHIFT)).alias("suspect"),
@@ -84,7 +89,8 @@ def score_figures(figures: DataFrame) -> DataFrame:
     ranks = value_ranks(scored.select("score"), [], "score").select(
         "score", (higher + 1).alias("rank")
     )
-    return join_groups(scored, ranks, ["score"]).withColumn("score", F.col("score").cast("double"))
+    ranked = join_lookup(scored, ranks, ["score"], spread_by="metric_id")
+    return ranked.select(*scored.columns, "rank").withColumn("score", F.col("score").cast("double"))
 
 
 def _level(column: str) -> Column:
@@ -94,15 +100,14 @@ def _level(column: str) -> Column:
 
 
 def _standards(levels: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per group, a struct with the ``centre`` and ``spread`` of its levels and their number."""
+    """Per group, ``<name>_centre`` and ``<name>_spread`` of its levels, and ``<name>_values``."""
     quartiles = F.percentile_approx("level", [0.25, 0.5, 0.75], _SKETCH_ACCURACY)
     low, centre, high = (quartiles[place] for place in range(3))
-    # Among a handful of values a wild one can be a quartile, so then the narrower half is doubled.
-    narrower_half = F.least(centre - low, high - centre)
-    width = F.when(F.count("*") < _HANDFUL, 2 * narrower_half).otherwise(high - low)
-    standard = F.struct(
-        centre.alias("centre"),
-        F.hypot(width / _NORMAL_IQR, F.lit(_LEAST_SPREAD)).alias("spread"),
-        F.count("*").alias("values"),
+    # Among few values a wild one can be a quartile. The harmonic mean of the box's two halves
+    # follows the narrower one, and for equal halves this is the plain interquartile range.
+    width = F.coalesce(F.try_divide(4 * (centre - low) * (high - centre), high - low), F.lit(0))
+    return levels.groupBy(*keys).agg(
+        centre.alias(f"{name}_centre"),
+        F.hypot(width / _NORMAL_IQR, F.lit(_LEAST_SPREAD)).alias(f"{name}_spread"),
+        F.count("*").alias(f"{name}_values"),
     )
-    return levels.groupBy(*keys).agg(standard.alias(name))

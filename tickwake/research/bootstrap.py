@@ -3,18 +3,18 @@
 Drawing ``n`` of ``n`` rows with replacement picks each row a Poisson(1) number of times. So every
 row draws its own multiplicity for each resample, from a hash of its id, and only sums per group
 and resample are shuffled (Chamandy et al., "Estimating uncertainty for massive data streams",
-2012). No group is ever gathered, and a rerun or a retried task draws the same numbers.
+2012). No group is ever gathered, and a rerun or a retried task draws the same numbers. A resample
+that picks no row takes the one with the highest draw, so every group gets all its resamples.
 """
 
 import math
-from itertools import accumulate
+from decimal import Decimal
+from itertools import accumulate, count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MILLIONTHS = 1_000_000
-# A row is picked more often than this less than once in ten billion resamples.
-_MOST_PICKS = 13
 
 
 def bootstrap_means(
@@ -26,7 +26,10 @@ def bootstrap_means(
     confidence: float = 0.95,
     seed: int = 0,
 ) -> DataFrame:
-    """Per ``group``: ``n``, ``mean``, and its ``std_error``, ``ci_low`` and ``ci_high``."""
+    """Per ``group``: ``n``, ``mean``, and its ``std_error``, ``ci_low`` and ``ci_high``.
+
+    ``resamples`` counts the resampled means that these rest on.
+    """
     spark = rows.sparkSession
     tasks = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -44,11 +47,14 @@ def bootstrap_means(
         tickets.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("draw", F.xxhash64("ticket", "resample"))
         .withColumn("picks", F.when(original, 1).otherwise(_poisson(F.col("draw"))))
-        .where("picks > 0")
         .groupBy(group, "resample")
-        .agg(F.sum("picks").alias("n"), F.sum(F.col("picks") * F.col("units")).alias("total"))
+        .agg(
+            F.sum("picks").alias("n"),
+            F.sum(F.col("picks") * F.col("units")).alias("total"),
+            F.max_by("units", "draw").alias("first_pick"),
+        )
     )
-    mean = F.col("total") / (F.col("n") * _MILLIONTHS)
+    mean = F.coalesce(F.try_divide("total", "n"), "first_pick") / _MILLIONTHS
     resampled = F.when(~original, mean)
     tail = (1 - confidence) / 2
     return sums.groupBy(group).agg(
@@ -57,14 +63,16 @@ def bootstrap_means(
         F.round(F.stddev_samp(resampled), 9).alias("std_error"),
         F.percentile(resampled, tail).alias("ci_low"),
         F.percentile(resampled, 1 - tail).alias("ci_high"),
+        F.count(resampled).alias("resamples"),
     )
 
 
 def _poisson(draw: Column) -> Column:
     """Turn a uniform 64-bit integer into a Poisson(1) count."""
-    chances = accumulate(math.exp(-1) / math.factorial(picks) for picks in range(_MOST_PICKS))
-    limits = [int((chance - 0.5) * 2**64) for chance in chances]
-    count = F.when(draw < limits[0], 0)
+    chances = accumulate(Decimal(-1).exp() / math.factorial(picks) for picks in count())
+    steps = (math.floor(chance * 2**64) - 2**63 for chance in chances)
+    limits = list(takewhile(lambda limit: limit < 2**63 - 1, steps))
+    drawn = F.when(draw < limits[0], 0)
     for picks, limit in enumerate(limits[1:], start=1):
-        count = count.when(draw < limit, picks)
-    return count.otherwise(_MOST_PICKS)
+        drawn = drawn.when(draw < limit, picks)
+    return drawn.otherwise(len(limits))

@@ -1,8 +1,10 @@
 """Group companies by how their stock responds to raises and cuts."""
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwake.plans.study import abnormal_at
@@ -17,8 +19,10 @@ PROFILE = {
 }
 PROFILE_WINDOWS = sorted({window for _, window in PROFILE.values()})
 
-_ATTEMPTS = 10
-_MAX_ITERATIONS = 40
+# Clustering ends once at most this share of the profiles is nearer to another cluster's mean.
+_UNSETTLED_SHARE = 0.001
+
+Centres = Sequence[Sequence[float]]
 
 
 def reaction_profiles(figures: DataFrame) -> DataFrame:
@@ -60,15 +64,44 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> D
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = VectorAssembler(inputCols=list(PROFILE), outputCol="features").transform(profiles)
-    for attempt in range(_ATTEMPTS):
-        # A wild profile can use up a whole seeding step, so there are more steps than clusters.
-        means = KMeans(
-            k=clusters, initSteps=clusters + 1, maxIter=_MAX_ITERATIONS, tol=0, seed=seed + attempt
-        )
-        assigned = means.fit(points).transform(points)
-        firsts = assigned.groupBy("prediction").agg(F.min("ticker").alias("ticker")).collect()
-        if len(firsts) == clusters:
-            order = [row.prediction for row in sorted(firsts, key=lambda row: row.ticker)]
-            number = F.array_position(F.lit(order), F.col("prediction")) - 1
-            return assigned.select(*profiles.columns, number.cast("int").alias("cluster"))
-    raise RuntimeError(f"k-means left a cluster empty in all of {_ATTEMPTS} attempts")
+    # A wild profile can use up a whole seeding step, so there are more steps than clusters.
+    start = KMeans(k=clusters, initSteps=clusters + 1, maxIter=40, tol=0, seed=seed).fit(points)
+    centres = [centre.tolist() for centre in start.clusterCenters()]
+    return settle_clusters(profiles, centres, clusters)
+
+
+def settle_clusters(profiles: DataFrame, centres: Centres, clusters: int) -> DataFrame:
+    """Continue k-means from any ``centres``, for as long as it takes to verify the result.
+
+    A missing or empty cluster is seeded with the profile that lies furthest from all means. Every
+    step lowers the sum of squares, so this ends. ``profiles`` should be stored or materialised.
+    """
+    profile = F.array(*PROFILE)
+    while True:
+        assigned = profiles.withColumn("cluster", _nearest(centres))
+        summary = F.min("ticker").alias("first"), F.array(*map(F.avg, PROFILE)).alias("mean")
+        groups = sorted(assigned.groupBy("cluster").agg(*summary).collect(), key=lambda g: g.first)
+        centres = [group.mean for group in groups]
+        distances = _squared_distances(centres)
+        if len(groups) < clusters:
+            furthest = F.max(F.struct(F.array_min(distances), profile.alias("profile")))
+            centres.append(profiles.agg(furthest["profile"]).first()[0])
+            continue
+        number = F.array_position(F.lit([group.cluster for group in groups]), F.col("cluster")) - 1
+        numbered = assigned.withColumn("cluster", number.cast("int"))
+        unsettled = F.array_min(distances) < F.get(distances, "cluster")
+        if numbered.agg(F.avg(unsettled.cast("int"))).first()[0] <= _UNSETTLED_SHARE:
+            return numbered
+
+
+def _squared_distances(centres: Centres) -> Column:
+    sums = [
+        " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(PROFILE, centre))
+        for centre in centres
+    ]
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _nearest(centres: Centres) -> Column:
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances))

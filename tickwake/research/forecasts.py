@@ -8,8 +8,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwake.domain import DEFAULT_WINDOW, METRIC_TYPES
+from tickwake.domain import DEFAULT_WINDOW
 from tickwake.functions.labels import cap_tier
+from tickwake.operators.joins import join_lookup
 from tickwake.plans.dataset import at_window
 from tickwake.plans.returns import COMPANY_DAY
 from tickwake.workspace import materialize
@@ -45,7 +46,7 @@ def predict_direction(
         .withColumns(
             {
                 "cap_tier": cap_tier(F.col("market_cap_usd")),
-                "size": size,
+                "size": F.rint(size),
                 "went_up": F.col("abnormal_return") > 0,
             }
         )
@@ -105,9 +106,10 @@ def predict_raises(figures: DataFrame, split: date) -> DataFrame:
         .fillna(0, list(record))
     )
     is_later = F.col("announcement_date") >= split
-    # At most one row for each of the three known metric types.
-    priors = _best_priors(days.where(~is_later & F.col("metric_type").isin(*METRIC_TYPES)))
-    forecasts = days.where(is_later).join(F.broadcast(priors), "metric_type", "left")
+    priors = _best_priors(days.where(~is_later))
+    forecasts = join_lookup(
+        days.where(is_later), priors, ["metric_type"], "left", spread_by="company_id"
+    )
     return (
         examples.where(is_later)
         .join(forecasts.fillna(_UNINFORMED_PRIOR), day)
@@ -117,12 +119,15 @@ def predict_raises(figures: DataFrame, split: date) -> DataFrame:
 
 
 def _training_cells(examples: DataFrame) -> DataFrame:
-    """Equal examples merged. Those of one company and day share an outcome, and one ``weight``."""
+    """All examples, with equal ones merged into a ``weight``.
+
+    Those of one company and day share an outcome, so they also share a weight of 1 equally.
+    """
     day = ["ticker", "announcement_date"]
     return (
-        examples.selectExpr(*day, *_CATEGORIES, "rint(size) AS size", "double(went_up) AS label")
-        .distinct()
-        .withColumn("weight", 1 / F.count("*").over(Window.partitionBy(*day)))
+        examples.groupBy(*day, *_CATEGORIES, "size", F.col("went_up").cast("double").alias("label"))
+        .count()
+        .withColumn("weight", F.col("count") / F.sum("count").over(Window.partitionBy(*day)))
         .groupBy(*_CATEGORIES, "size", "label")
         .agg(F.sum("weight").alias("weight"))
     )

@@ -45,7 +45,7 @@ def bootstrap_sector_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """A resampled standard error and 95% interval of each sector's mean day-1 reaction."""
     events = event_returns(_day_one(spark, data_dir), DEFAULT_WINDOW, "sector")
     intervals = bootstrap_means(events, "sector", "event_id", "abnormal_return")
-    return intervals.withColumnRenamed("mean", "avg_abnormal")
+    return intervals.withColumnRenamed("mean", "avg_abnormal").drop("resamples")
 
 
 def clipped_sector_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
