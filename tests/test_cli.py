@@ -9,6 +9,7 @@ from tickwake.catalog import all_queries
 from tickwake.cli import main
 
 SENT = {"message_id": 1, "sent_at": "2025-01-01"}
+FIGURE = {"metric_type": "revenue", "prior_value": 4, "new_value": 3}
 
 
 @pytest.fixture
@@ -24,7 +25,9 @@ def source(spark, tmp_path) -> str:
         price_history=[{"company_id": 1, "trade_date": "2024-01-02", "close": 50}],
         price_inbox=[{**SENT, "raw_line": "A,2024-01-03,,,,55,,"}],
         company_inbox=[{**SENT, "ticker": "B", "name": "B"}],
-        announcement_inbox=[{**SENT, "ticker": "B", "announcement_date": "2024-01-05"}],
+        announcement_inbox=[
+            {**SENT, "ticker": "B", "announcement_date": "2024-01-05", "figures": [FIGURE]}
+        ],
     )
 
 
@@ -59,6 +62,21 @@ def test_a_store_from_loading_to_dropping(run, source, store):
     assert not store.snapshot().tables
 
 
+def test_a_store_answers_queries_with_what_it_took_in(spark, run, source, tmp_path, capsys):
+    run("load", "--source", source)
+    run("study", "--price", "adj_close")
+    assert json.loads(*run("update", "--source", source))["metrics"] == 2
+
+    run("query", "kpi_cards", "--revision", "lowered", "--output", str(tmp_path / "cards"))
+    assert values(spark.read.parquet(str(tmp_path / "cards")), "value") == ["0.0%", "1", "1", "N/A"]
+    page = run("browse", "--where", "window_days = 5", "--sort", "pct_change", "--page", "1")
+    assert [line.split("|")[4].strip() for line in page if "2024" in line] == ["B", "A"]
+
+    other_rules = ["ingest", "price_inbox", "--source", source, "--price", "close"]
+    assert main([*other_rules, "--store", str(tmp_path / "store")]) == 1
+    assert "adj_close" in capsys.readouterr().err
+
+
 def test_a_query_is_written_to_a_new_folder(spark, source, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "normalize_metrics", "--source", source, "--output", output]) == 0

@@ -1,22 +1,30 @@
 """What the batch jobs leave in the store, and that they can be stopped and repeated."""
 
+import re
 from operator import itemgetter
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
-from tests.awkward import MISSING_PARENT
-from tests.builders import broadcast_limit, frame, values, write_folder
+from tests.awkward import MISSING_PARENT, awkward_tables
+from tests.builders import broadcast_limit, deliver, frame, plan_of, values, write_folder
 from tests.compare import assert_matches, assert_same_rows, connect, defined
+from tickwake.domain import StudyRules
 from tickwake.jobs import announcements, companies, event_study, load, prices, queries, refresh
-from tickwake.jobs.schema import create_tables, drop_tables, trial_store
+from tickwake.jobs.captures import REPLACED_IDS, merge_captures, merged_tables
+from tickwake.jobs.schema import compact_tables, create_tables, drop_tables, trial_store
+from tickwake.jobs.update import update_store
 from tickwake.plans.dataset import join_dataset
 from tickwake.quality.constraints import audit_tables
 from tickwake.quality.gate import InvalidDataset
 from tickwake.reports.filters import ReportFilter
+from tickwake.reports.stored import STORE_REPORTS, ReportOptions, store_report
 from tickwake.sources.files import SourceFolder
 from tickwake.sources.schemas import SOURCE_TABLES, STORE_TABLES
-from tickwake.sources.store import Append
+from tickwake.sources.store import Append, Replace
+from tickwake.streaming import feeds
 
 
 @pytest.fixture
@@ -35,11 +43,25 @@ def assert_unique_ids(rows):
     assert None not in ids and len(set(ids)) == len(ids)
 
 
-def assert_equals_a_full_run(snapshot):
+def assert_equals_a_full_run(snapshot, source, rules=None):
+    """The store equals a new one that studied the figures as supplied, once, on the final bars."""
+    supplied = source.read("guidance_metrics")
+    if announcements.FIGURE_ORIGINS in snapshot:
+        sent = announcements.figures_of(source.read("announcement_inbox").distinct()).drop("unit")
+        places = announcements.received_figures(snapshot).selectExpr(
+            "message_id", "figure_no", "metric_id AS id", "event_id", "unit"
+        )
+        received = sent.join(places, ["message_id", "figure_no"]).select(supplied.columns)
+        supplied = supplied.join(received, "id", "left_anti").unionByName(received)
+    context = ("guidance_events", "price_history", "benchmark_history")
+    fresh = trial_store(source).snapshot().stage(
+        Replace("guidance_metrics", supplied.join(snapshot.read("guidance_metrics"), "id", "semi")),
+        *(Replace(table, snapshot.read(table)) for table in context),
+    )
+    studied = event_study.stage_full_study(fresh, rules)
     assert_unique_ids(snapshot.read("event_windows"))
-    rerun = event_study.run_event_study(snapshot.store)
-    assert_same_rows(*(s.read("event_windows").drop("id").collect() for s in (snapshot, rerun)))
-    assert_unchanged(snapshot, rerun, ["guidance_metrics", event_study.QUARANTINE])
+    assert_same_rows(*(s.read("event_windows").drop("id").collect() for s in (snapshot, studied)))
+    assert_unchanged(studied, snapshot, ["guidance_metrics", event_study.QUARANTINE])
 
 
 def test_created_tables_have_the_columns_of_their_sources(spark, sample_dir):
@@ -110,7 +132,7 @@ def test_loading_again_adds_nothing(spark, awkward, store):
 def test_a_second_study_changes_nothing(awkward, filled):
     studied = event_study.run_event_study(filled)
     assert_matches(join_dataset(studied), "full_dataset", awkward.root)
-    assert_equals_a_full_run(studied)
+    assert_equals_a_full_run(event_study.run_event_study(filled), awkward)
 
 
 def test_quarantined_figures_are_kept_as_supplied(awkward, filled):
@@ -177,17 +199,92 @@ def test_an_increment_keeps_old_windows_and_ends_like_a_full_run(awkward, filled
     assert before.read("event_windows").exceptAll(after.read("event_windows")).isEmpty()
     repeated = announcements.study_announcements(filled, inbox)
     assert_unchanged(after, repeated)
-    assert_equals_a_full_run(repeated)
+    assert_equals_a_full_run(repeated, awkward)
 
 
 @pytest.mark.parametrize("limit", [-1, 10**7])
 def test_late_prices_end_like_a_full_run(spark, awkward, filled, limit):
     event_study.run_event_study(filled)
+    compact_tables(filled)
     with broadcast_limit(spark, limit):
         after = prices.refresh_windows(filled, awkward.read("price_inbox"))
     changes = set(values(after.read(prices.WINDOW_CHANGES), "change"))
     assert changes == {"inserted", "updated", "deleted"}
-    assert_equals_a_full_run(after)
+    assert_equals_a_full_run(after, awkward)
+
+
+def test_a_figure_that_enters_quarantine_shows_its_supplied_values_again(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        companies=[{"ticker": "T1"}],
+        guidance_events=[{"company_id": 1, "announcement_date": "2024-05-03"}],
+        guidance_metrics=[{"event_id": 1, "prior_low": 1, "prior_high": 3, "new_value": 3}],
+        price_history=[{"company_id": 1, "trade_date": "2024-05-03", "close": 1}],
+    )
+    store = trial_store(SourceFolder(spark, folder), list(SOURCE_TABLES))
+
+    def stored(snapshot):
+        return values(snapshot.read("guidance_metrics"), "prior_value", "new_value", "pct_change")
+
+    assert stored(event_study.run_event_study(store)) == [(2, 3, 50)]
+    assert stored(prices.refresh_windows(store, price_lines(spark, (1, 500)))) == [(None, 3, None)]
+    assert stored(prices.refresh_windows(store, price_lines(spark, (2, 2)))) == [(2, 3, 50)]
+
+
+def test_shuffled_price_deliveries_end_like_a_full_run(spark, awkward, tmp_path):
+    store, bars = trial_store(awkward, feeds.WINDOWS.static), awkward_tables()["price_history"]
+    for part in (2, 0, 1):
+        deliver(tmp_path, "price_history", bars[part::3])
+    streamed = feeds.WINDOWS.catch_up(SourceFolder(spark, str(tmp_path)), store, files_per_batch=1)
+    assert_equals_a_full_run(streamed, awkward)
+
+
+def test_a_live_store_keeps_its_rules_and_ids_through_streams_and_updates(awkward, store):
+    adjusted = StudyRules(price_column="adj_close")
+    load.load_tables(awkward, store)
+    studied = event_study.run_event_study(store, adjusted)
+    assert_unchanged(studied, feeds.WINDOWS.catch_up(awkward, store))
+
+    updated = update_store(store, awkward)
+    assert updated.version == studied.version + 2
+    assert_equals_a_full_run(updated, awkward, adjusted)
+    for table in STORE_TABLES:
+        assert_unique_ids(updated.read(table))
+    assert_unchanged(updated, update_store(store, awkward))
+    with pytest.raises(event_study.RulesMismatch, match="adj_close"):
+        prices.refresh_windows(store, awkward.read("price_inbox"), StudyRules())
+
+
+def test_a_loaded_store_holds_streamed_bars_to_its_constraints(spark, store, tmp_path):
+    bars = [{"company_id": c, "trade_date": "2024-01-02", "close": 5} for c in (1, 9, 1, 8)]
+    tables = {"companies": [{"ticker": "A", "name": "A"}], "price_history": bars[:2]}
+    load.load_tables(SourceFolder(spark, write_folder(tmp_path / "source", **tables)), store)
+    deliver(tmp_path, "price_history", bars)
+    streamed = feeds.WINDOWS.catch_up(SourceFolder(spark, str(tmp_path)), store)
+    assert values(streamed.read("price_history"), "id") == [1, 3]
+    assert values(streamed.read("rejected_price_history"), "id") == [2, 4]
+
+
+def test_store_reports_equal_their_queries_and_read_no_prices(awkward, filled):
+    studied = event_study.run_event_study(filled)
+    assert not re.search("price_history|benchmark_history", plan_of(ReportOptions().dataset(studied)))
+    for name in STORE_REPORTS.keys() - {"filtered_dataset"}:
+        assert_matches(store_report(studied, name), name, awkward.root)
+    assert filled.snapshot() == studied
+
+
+def test_merged_captures_lose_no_row_unrecorded_and_stay_merged(awkward, store):
+    once = merge_captures(awkward, store)
+    merged = merged_tables(awkward, once)
+    tables = ["guidance_events", "guidance_metrics", "source_documents"]
+    for table in tables:
+        kept = values(merged.read(table), "id")
+        log = once.read(REPLACED_IDS).where(F.col("table_name") == table)
+        assert sorted(kept + values(log, "id")) == values(awkward.read(table), "id")
+        assert set(values(log, "replaced_by")) <= set(kept)
+    twice = merge_captures(merged, store)
+    assert_unchanged(once, twice, [f"merged_{table}" for table in tables])
+    assert not once.read(REPLACED_IDS).isEmpty() and twice.read(REPLACED_IDS).isEmpty()
 
 
 def price_lines(spark, *lines):
@@ -206,6 +303,33 @@ def test_a_late_price_leaves_other_companies_windows_as_they_are(spark, filled):
     assert set(values(affected, "ticker")) == {"T1"}
 
 
+def test_a_one_day_correction_reads_only_nearby_months_and_rewrites_one(spark, awkward, store):
+    def months(paths) -> set[int]:
+        """The months of bars among ``paths``, counted from January 2024."""
+        bars = [path for path in paths if "/price_history/" in path]
+        return {int(re.search(r"_month=(\d+)", path)[1]) - 2024 * 12 + 1 for path in bars}
+
+    load.load_tables(awkward, store)
+    before = set(event_study.run_event_study(store).read("price_history").inputFiles())
+    read = DataFrameReader.parquet
+    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as reads:
+        after = prices.refresh_windows(store, price_lines(spark, (1, 44)))
+    assert months(set(after.read("price_history").inputFiles()) ^ before) == {5}
+    nearby = months(path for call in reads.call_args_list for path in call.args[1:])
+    assert {5} <= nearby <= {3, 4, 5, 6, 7} and len(months(before) - nearby) > 1
+
+
+def test_a_refused_price_line_is_taken_once_its_company_exists(spark, store):
+    create_tables(store)
+    refused = prices.merge_price_lines(store, price_lines(spark, (1, 41)))
+    assert values(refused.read(prices.REJECTED), "reason") == ["unknown_company"]
+    record = {"message_id": 1, "sent_at": "2025-01-01", "ticker": "T1", "name": "New"}
+    companies.merge_companies(store, frame(spark, "company_inbox", [record]))
+    after = prices.merge_price_lines(store, price_lines(spark, (1, 41)))
+    assert after.read(prices.REJECTED).isEmpty()
+    assert values(after.read("price_history"), "close") == [41]
+
+
 def test_an_older_line_in_a_later_delivery_does_not_win(spark, filled):
     first = prices.merge_price_lines(filled, price_lines(spark, (2, 42)))
     assert_unchanged(first, prices.merge_price_lines(filled, price_lines(spark, (1, 41), (2, 42))))

@@ -9,7 +9,7 @@ from tests.builders import plan_of, settings
 from tickwake.catalog import all_queries
 from tickwake.guidance.announcements import with_documents
 from tickwake.plans.dataset import compute_dataset, event_returns
-from tickwake.quality.constraints import repeated_bars
+from tickwake.quality.constraints import audit_bars
 from tickwake.sources.files import Overlay, SourceFolder
 
 QUERIES = all_queries()
@@ -53,6 +53,12 @@ def test_the_study_reads_four_price_columns_once_and_combines_before_shuffling(s
     assert "EqualTo(index_name,SPY)" in scans_of(plan, "benchmark_history")[0]
 
 
+@pytest.mark.parametrize("name, scans", [("constraint_violations", 3), ("event_time_curve", 1)])
+def test_prices_are_scanned_no_more_often_than_needed(spark, sample_dir, name, scans):
+    with settings(spark, AS_IF_LARGE):
+        assert len(scans_of(plan_of(QUERIES[name](spark, sample_dir)), "price_history")) == scans
+
+
 def test_a_slice_pushes_company_and_dates_to_the_scan(spark, sample_dir):
     (prices,) = scans_of(plan_of(QUERIES["series_slice"](spark, sample_dir)), "price_history")
     assert "EqualTo(company_id," in prices and "GreaterThanOrEqual(trade_date," in prices
@@ -97,5 +103,4 @@ def test_an_announcement_with_most_filings_is_split(with_hot_key):
 
 
 def test_a_bar_with_most_versions_is_split(with_hot_key):
-    prices = with_hot_key("price_history").read("price_history")
-    assert_hot_key_is_split(repeated_bars(prices, "company_id"))
+    assert_hot_key_is_split(audit_bars(with_hot_key("price_history"), "price_history"))

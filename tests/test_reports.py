@@ -1,5 +1,6 @@
 """Report behaviour beyond the main results: labels, side datasets, paging, samples, exports."""
 
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -7,14 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, settings, values
+from tests.builders import broadcast_limit, frame, plan_of, settings, values
 from tests.compare import assert_matches, assert_same_rows, defined
 from tickwake.domain import REVISION_TYPES
 from tickwake.functions.labels import count_label, percent_label
 from tickwake.plans.dataset import DATASET_COLUMNS, compute_dataset, distinct_figures
 from tickwake.reports import detail, overview, queries, reactions
-from tickwake.reports.filters import ReportFilter, match_requests
-from tickwake.reports.tabs import TABS, stage_tabs
+from tickwake.reports.filters import ReportFilter, RequestMatcher
+from tickwake.reports.tabs import ANSWERS, TABS, stage_tabs
 from tickwake.sources.store import Store
 from tickwake.workspace import materialize
 
@@ -67,11 +68,19 @@ def test_the_extent_of_a_dataset(awkward, dataset):
         ReportFilter(["steel"], revision_type="lowered"),
     ],
 )
-def test_a_filter_keeps_the_same_rows_as_its_request(spark, dataset, choice):
-    requested = match_requests(dataset, choice.as_request(spark, "data"))
+@pytest.mark.parametrize("limit", [-1, 10**7])
+def test_a_filter_keeps_the_same_rows_as_its_request(spark, dataset, choice, limit):
     kept = choice.apply(dataset).collect()
     assert kept
-    assert_same_rows(requested.select(dataset.columns).collect(), kept)
+    with broadcast_limit(spark, limit):
+        requested = RequestMatcher(choice.as_request(spark, "data")).match(dataset)
+        assert_same_rows(requested.select(dataset.columns).collect(), kept)
+
+
+def test_requests_are_matched_without_a_shuffle(spark, awkward, dataset):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        requested = RequestMatcher(awkward.read("report_requests")).match(dataset)
+        assert not re.search("hashpartitioning.*any_sector", plan_of(requested))
 
 
 def test_window_zero_is_a_choice(dataset):
@@ -115,7 +124,26 @@ def test_requests_without_data_are_reported(tabs, awkward, tab):
     asked = set(values(awkward.read("report_requests").where(F.col("tab") == tab), "request_id"))
     served = {row["request_id"] for row in defined(f"report_{tab}_tab", awkward.root)}
     assert served and asked - served
-    assert set(values(tabs.read(f"{tab}_unmatched"), "request_id")) == asked - served
+    unmatched = tabs.read(ANSWERS).where(f"tab = '{tab}' AND status IN ('no_rows', 'empty_chart')")
+    assert set(values(unmatched, "request_id")) == asked - served
+
+
+def test_only_an_empty_chart_leaves_a_request_its_other_datasets(tabs):
+    boxed = tabs.read(ANSWERS).join(tabs.read("revisions_boxes"), "request_id", "left_semi")
+    assert set(values(boxed, "status")) == {"ok", "empty_chart"}
+
+
+def test_serving_one_tab_again_keeps_the_other_tabs_answers(awkward, dataset, tabs):
+    again = stage_tabs(tabs, dataset, awkward.read("report_requests"), ["data"])
+    assert_matches(again.read(ANSWERS).drop("tab"), "report_request_answers", awkward.root)
+
+
+def test_one_page_is_that_page_of_all(spark, dataset):
+    request = ReportFilter(["Steel"]).as_request(spark, "data")
+    asked = (dataset, request, ["window_days = 1"], "ticker")
+    second = detail.browse_details(*asked, size=7).where("page = 2").collect()
+    assert sorted(row.position for row in second) == list(range(8, 15))
+    assert_same_rows(detail.browse_details(*asked, page=2, size=7).collect(), second)
 
 
 def test_early_and_deep_pages_hold_every_row_once(spark):

@@ -55,6 +55,30 @@ def test_upserts_appends_and_deletes_apply_in_order(store, pairs):
     assert content(store) == expected
 
 
+def test_notes_are_hidden_and_survive_merging_and_compaction(store, pairs):
+    noted = pairs(("b", 3)).withColumn("_why", F.lit("late"))
+    first = store.snapshot().stage(Replace("t", pairs(("a", 1), ("b", 2))))
+    first.stage(Upsert("t", noted, ["key"])).merge_increments("t").publish()
+    compacted = compact_tables(store)
+    assert compacted.read("t").columns == ["key", "value"]
+    assert values(compacted.read("t", notes=True), "key", "_why") == [("a", None), ("b", "late")]
+
+
+def test_bars_are_read_and_replaced_by_month(spark, store):
+    def bars(*rows):
+        return frame(spark, "price_history", [{"id": n, "trade_date": day} for n, day in rows])
+
+    january, february = 2024 * 12, 2024 * 12 + 1
+    stored = store.snapshot().stage(Append("price_history", bars((1, "2024-01-31"), (2, None))))
+    stored = stored.stage(Append("price_history", bars((3, "2024-02-01"))))
+    assert values(stored.read("price_history", [january]), "id") == [1]
+    noted = stored.with_highest_id("price_history", 3)
+    replaced = noted.stage(Replace("price_history", bars((7, "2024-02-09")), [february]))
+    assert values(replaced.read("price_history"), "id") == [1, 2, 7]
+    assert len(replaced.tables["price_history"].folders) == 2
+    assert replaced.highest_id("price_history") == 7
+
+
 def test_an_earlier_snapshot_stays_as_it_was(store, pairs):
     first = store.snapshot().stage(Replace("t", pairs(("a", 1)))).publish()
     first.stage(Replace("t", pairs(("a", 2)))).publish().emptied().publish()

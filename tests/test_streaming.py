@@ -12,6 +12,7 @@ from tickwake.jobs.schema import drop_tables
 from tickwake.sources.files import SourceFolder
 from tickwake.sources.store import Snapshot
 from tickwake.streaming import feeds, queries
+from tickwake.streaming.announcements import WAITING_FILINGS
 
 FEED_OF_QUERY = {
     "stream_announcement_intake": feeds.INTAKE,
@@ -97,6 +98,19 @@ def test_a_long_stream_does_not_pile_up_folders(source, store, tmp_path):
     assert_matches(published.read(feeds.FILINGS.table), "stream_event_documents", source.root)
 
 
+def test_waiting_filings_are_not_written_again(spark, source, store, tmp_path):
+    noon = "2024-01-02 12:00:00"
+    deliver(tmp_path, "guidance_events", [])
+    deliver(tmp_path, "source_documents", [{"event_id": n, "retrieved_at": noon} for n in (1, 2, 3)])
+    backlog = feeds.FILINGS.catch_up(source, store).read(WAITING_FILINGS).inputFiles()
+    deliver(tmp_path, "guidance_events", [{"company_id": 1, "created_at": noon}])
+    published = feeds.FILINGS.catch_up(source, store)
+    waiting = published.read(WAITING_FILINGS)
+    assert values(published.read(feeds.FILINGS.table), "document_id") == [1]
+    assert values(waiting, "document_id") == [2, 3]
+    assert values(spark.read.parquet(*{*waiting.inputFiles()} - {*backlog}), "document_id") == [1]
+
+
 def test_a_stream_starts_over_after_the_store_was_dropped(source, store, tmp_path):
     announce(tmp_path, 1, 2)
     feeds.BURSTS.catch_up(source, store)

@@ -5,14 +5,20 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from tickwake.catalog import all_queries
-from tickwake.domain import STANDARD_RULES, StudyRules
+from tickwake.domain import StudyRules
 from tickwake.jobs import announcements, companies, event_study, load, prices, refresh, schema
+from tickwake.jobs.captures import merge_captures
+from tickwake.jobs.update import update_store
+from tickwake.plans.dataset import join_dataset
 from tickwake.quality.gate import InvalidDataset
+from tickwake.reports.detail import DETAIL_COLUMNS, PAGE_SIZE, browse_details
 from tickwake.reports.filters import ReportFilter
+from tickwake.reports.stored import STORE_REPORTS, ReportOptions, store_overview, store_report
 from tickwake.session import start_session
 from tickwake.sources.database import URL_SETTING, Database
 from tickwake.sources.files import SchemaMismatch, SourceFolder, Tables
@@ -21,6 +27,14 @@ from tickwake.sources.store import MissingTable, Store
 from tickwake.streaming.feeds import FEEDS
 from tickwake.workspace import new_work_folder
 
+_EXPECTED_ERRORS = (
+    ConcurrentPublish,
+    InvalidDataset,
+    MissingTable,
+    SchemaMismatch,
+    event_study.RulesMismatch,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Summaries are printed as JSON lines."""
@@ -29,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tickwake").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (ConcurrentPublish, InvalidDataset, MissingTable, SchemaMismatch) as error:
+    except _EXPECTED_ERRORS as error:
         print(f"tickwake: {error}", file=sys.stderr)
         return 1
     return 0
@@ -68,8 +82,7 @@ def _report(args: Namespace) -> None:
     if args.requests:
         requests = SourceFolder(store.spark, args.requests).read("report_requests")
     else:
-        choice = ReportFilter(args.sector, args.metric, args.window, args.revision)
-        requests = refresh.every_tab(store.spark, choice)
+        requests = refresh.every_tab(store.spark, _choice(args))
     refresh.publish_reports(store, requests)
 
 
@@ -91,6 +104,18 @@ def _ingest(args: Namespace) -> None:
         companies.merge_companies(store, inbox)
 
 
+def _update(args: Namespace) -> None:
+    """Take in the company, announcement and price inboxes, and publish them together."""
+    store = _store(args)
+    published = update_store(store, SourceFolder(store.spark, args.source))
+    _print_summary(event_study.summarize_run(published))
+
+
+def _merge_captures(args: Namespace) -> None:
+    """Publish copies of the announcement tables in which repeated captures are merged."""
+    merge_captures(_checked_source(args), _store(args))
+
+
 def _stream(args: Namespace) -> None:
     """Keep a table current as files arrive; resumes where the last run stopped."""
     store, feed = _store(args), FEEDS[args.table]
@@ -111,8 +136,26 @@ def _show(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a ready-made query over a folder of tables."""
-    _deliver(all_queries()[args.name](start_session(args.master), args.source), args)
+    """Run a ready-made query over a folder of tables, or a report on a store's windows."""
+    options = ReportOptions(_choice(args), args.bins)
+    if args.source:
+        if options != ReportOptions():
+            args.refuse("the report filters and --bins apply only with --store")
+        _deliver(all_queries()[args.name](start_session(args.master), args.source), args)
+    elif args.name == "store_analytics":
+        _deliver(store_overview(_store(args).snapshot(), options), args)
+    elif args.name in STORE_REPORTS:
+        _deliver(store_report(_store(args).snapshot(), args.name, options), args)
+    else:
+        args.refuse(f"a store answers only store_analytics, {', '.join(STORE_REPORTS)}")
+
+
+def _browse(args: Namespace) -> None:
+    """Filter, sort and page the detail table of a store."""
+    store = _store(args)
+    dataset, request = join_dataset(store.snapshot()), _choice(args).as_request(store.spark, "data")
+    rows = browse_details(dataset, request, args.where, args.sort, args.descending, args.page)
+    _deliver(rows.drop("request_id").orderBy("position"), args)
 
 
 def _queries(args: Namespace) -> None:
@@ -126,7 +169,14 @@ def _store(args: Namespace) -> Store:
 
 
 def _rules(args: Namespace) -> StudyRules:
-    return StudyRules(index_name=args.index, price_column=args.price)
+    """The store's rules, with those that the command names in their place."""
+    named = {"index_name": args.index, "price_column": args.price}
+    rules = event_study.stored_rules(_store(args).snapshot())
+    return replace(rules, **{name: value for name, value in named.items() if value})
+
+
+def _choice(args: Namespace) -> ReportFilter:
+    return ReportFilter(args.sector, args.metric, args.window, args.revision)
 
 
 def _checked_source(args: Namespace) -> Tables:
@@ -151,19 +201,22 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    store, folder, source, rules, output = (ArgumentParser(add_help=False) for _ in range(5))
+    shared_parsers = [ArgumentParser(add_help=False) for _ in range(6)]
+    store, folder, source, rules, choice, output = shared_parsers
     folder_help = "folder with the tables as <table>.parquet"
     store.add_argument("--store", required=True, help="the store's folder")
     folder.add_argument("--source", required=True, help=folder_help)
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--source", help=folder_help)
     either.add_argument("--database", action="store_true", help=f"read from {URL_SETTING}")
-    rules.add_argument("--index", default=STANDARD_RULES.index_name, help="the benchmark index")
-    rules.add_argument(
-        "--price", default=STANDARD_RULES.price_column, choices=["close", "adj_close"]
-    )
+    rules.add_argument("--index", help="the benchmark index; at first SPY, then as last studied")
+    rules.add_argument("--price", choices=["close", "adj_close"], help="at first close, likewise")
+    choice.add_argument("--sector", action="append", help="a sector to keep; can be repeated")
+    choice.add_argument("--metric", help="the metric type to chart")
+    choice.add_argument("--window", type=int, help="the window to chart, in trading days")
+    choice.add_argument("--revision", help="the revision type to keep")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
-    output.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    output.add_argument("--rows", type=int, default=PAGE_SIZE, help="rows to show without --output")
 
     parser = ArgumentParser(prog="tickwake", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -171,19 +224,17 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
+        added.set_defaults(run=run, refuse=added.error)
         return added
 
     command("refresh", _refresh, store, source, rules)
     command("create", _create, store)
     command("load", _load, store, source)
     command("study", _study, store, rules)
-    report = command("report", _report, store)
+    report = command("report", _report, store, choice)
     report.add_argument("--requests", help="folder with report_requests.parquet to serve")
-    report.add_argument("--sector", action="append", help="a sector to keep; can be repeated")
-    report.add_argument("--metric", help="the metric type to chart")
-    report.add_argument("--window", type=int, help="the window to chart, in trading days")
-    report.add_argument("--revision", help="the revision type to keep")
+    command("update", _update, store, folder)
+    command("merge-captures", _merge_captures, store, source)
     ingest = command("ingest", _ingest, store, folder, rules)
     ingest.add_argument("inbox", choices=["announcement_inbox", "price_inbox", "company_inbox"])
     stream = command("stream", _stream, store, folder)
@@ -193,7 +244,16 @@ def _parser() -> ArgumentParser:
     command("show", _show, store, output).add_argument("table", nargs="?")
     command("compact", _compact, store)
     command("drop", _drop, store)
-    query = command("query", _query, folder, output)
+    browse = command("browse", _browse, store, choice, output)
+    browse.add_argument("--where", action="append", default=[], help="a condition in Spark SQL")
+    browse.add_argument("--sort", choices=DETAIL_COLUMNS, default="announcement_date")
+    browse.add_argument("--descending", action="store_true")
+    browse.add_argument("--page", type=int, help="the page to deliver, from 1; by default all")
+    query = command("query", _query, choice, output)
+    asked_of = query.add_mutually_exclusive_group(required=True)
+    asked_of.add_argument("--source", help=folder_help)
+    asked_of.add_argument("--store", help="a store that has been studied")
+    query.add_argument("--bins", type=int, default=ReportOptions.bins, help="magnitude buckets")
     query.add_argument("name", choices=all_queries(), metavar="name")
     command("queries", _queries)
     return parser

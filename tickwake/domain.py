@@ -1,6 +1,7 @@
 """The vocabulary of guidance revisions and the rules of the event study."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from decimal import Decimal
 
 # The allowed categories, in display order.
@@ -48,5 +49,16 @@ class StudyRules:
         """Calendar days after an announcement beyond which no stock price affects it."""
         return max(self.windows) + self.buffer_days
 
+    def to_json(self) -> str:
+        """The rules as text, to be kept with the results."""
+        return json.dumps(asdict(self), default=str)
+
+    @classmethod
+    def from_json(cls, text: str) -> "StudyRules":
+        """The rules that :meth:`to_json` wrote."""
+        saved = json.loads(text)
+        saved.update(windows=tuple(saved["windows"]), reaffirm_band=Decimal(saved["reaffirm_band"]))
+        return cls(**saved)
+
 
 STANDARD_RULES = StudyRules()

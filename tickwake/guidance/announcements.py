@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickwake.domain import STANDARD_RULES
 from tickwake.functions.dates import month_label, month_number
 from tickwake.operators.components import connected_components
-from tickwake.operators.joins import join_groups, left_join_children
+from tickwake.operators.joins import join_lookup, left_join_children
 from tickwake.plans.dataset import events_with_figures
 from tickwake.plans.returns import COMPANY_DAY, per_event
 from tickwake.workspace import materialize
@@ -42,7 +42,7 @@ def filing_groups(events: DataFrame, documents: DataFrame) -> DataFrame:
         .where("first_citer < last_citer")
     )
     links = (
-        join_groups(citations, shared, ["url"])
+        join_lookup(citations, shared, ["url"], spread_by="id")
         .select("event_id", "first_citer")
         .where("event_id != first_citer")
         .distinct()
@@ -51,7 +51,8 @@ def filing_groups(events: DataFrame, documents: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         F.min("event_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return event_ids.join(join_groups(members, groups, ["leader"]), "event_id", "left").select(
+    grouped = join_lookup(members, groups, ["leader"], spread_by="event_id")
+    return event_ids.join(grouped, "event_id", "left").select(
         "event_id",
         F.coalesce("group_id", "event_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

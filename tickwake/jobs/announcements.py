@@ -7,8 +7,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwake.domain import STANDARD_RULES, StudyRules
+from tickwake.domain import StudyRules
 from tickwake.functions.revisions import default_unit
+from tickwake.jobs.companies import with_company_ids
 from tickwake.jobs.event_study import stage_partial_study
 from tickwake.operators.versions import new_ids
 from tickwake.quality.rules import names_where, value_checks
@@ -47,11 +48,8 @@ def screen_announcements(messages: DataFrame, companies: DataFrame) -> DataFrame
         "bad_category": breaks("category"),
         "too_long": breaks("length"),
     }
-    return (
-        messages.dropDuplicates(["message_id"])
-        .join(companies.selectExpr("ticker", "id AS company_id"), "ticker", "left")
-        .withColumn("rules", names_where(rules))
-    )
+    identified = with_company_ids(messages.dropDuplicates(["message_id"]), companies)
+    return identified.withColumn("rules", names_where(rules))
 
 
 def unseen_messages(snapshot: Snapshot, messages: DataFrame, log: str) -> DataFrame:
@@ -134,7 +132,7 @@ def append_announcements(store: Store, inbox: DataFrame) -> Snapshot:
 
 
 def study_announcements(
-    store: Store, inbox: DataFrame, rules: StudyRules = STANDARD_RULES
+    store: Store, inbox: DataFrame, rules: StudyRules | None = None
 ) -> Snapshot:
     """Add an inbox of announcements and study only them, publishing both together."""
     staged, events = stage_announcements(store.snapshot(), inbox)

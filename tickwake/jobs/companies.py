@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.jobs.merge_log import MergeLog
+from tickwake.operators.joins import join_lookup
 from tickwake.operators.versions import new_ids
 from tickwake.quality.rules import reasons, value_checks
 from tickwake.sources.schemas import COMPANY
@@ -14,13 +15,23 @@ REJECTED = "rejected_company_messages"
 MERGES = MergeLog("company_merges", ("ticker",))
 
 
+def with_company_ids(messages: DataFrame, companies: DataFrame) -> DataFrame:
+    """Add the ``company_id`` of each message's exact ``ticker``, or null if it has none."""
+    tickers = companies.selectExpr("ticker", "id AS company_id")
+    return join_lookup(messages, tickers, ["ticker"], "left", spread_by="message_id")
+
+
 def merge_companies(store: Store, inbox: DataFrame) -> Snapshot:
+    """Merge an inbox of company records into the store. Merging it again changes nothing."""
+    return stage_companies(store.snapshot(), inbox).publish()
+
+
+def stage_companies(snapshot: Snapshot, inbox: DataFrame) -> Snapshot:
     """Merge full company records by exact ticker; the latest valid message wins.
 
     A known company keeps its ``id`` and ``created_at``. Invalid messages are set aside with
     their ``reasons``.
     """
-    snapshot = store.snapshot()
     companies = snapshot.read("companies")
     screened = inbox.withColumn("reasons", reasons(value_checks(COMPANY)))
     valid, known = F.size("reasons") == 0, F.isnotnull("stored_id")
@@ -38,4 +49,4 @@ def merge_companies(store: Store, inbox: DataFrame) -> Snapshot:
         Upsert("companies", merged, ["id"]),
         MERGES.record(merged, known),
         Upsert(REJECTED, screened.where(~valid).distinct(), ["message_id"]),
-    ).publish()
+    )

@@ -10,28 +10,53 @@ from tickwake.plans.normalize import FILLED_COLUMNS
 from tickwake.plans.returns import COMPANY_DAY, RETURN_COLUMNS, reactions, window_prices
 from tickwake.plans.scope import around_events
 from tickwake.plans.study import explode_windows, study_figures
-from tickwake.sources.files import Tables
+from tickwake.sources.files import Overlay, Tables
 from tickwake.sources.schemas import FIGURE, names_of
 from tickwake.sources.store import Change, Replace, Snapshot, Store, Upsert
-from tickwake.workspace import materialize
+from tickwake.workspace import materialize_columns
 
 QUARANTINE = "quarantined_metrics"
 
 _METRIC_COLUMNS = ["metric_id", "event_id", *names_of(FIGURE)]
+_RULES_SETTING = "study_rules"
+# A note on each stored metric: one bit for every column that the study, not the issuer, filled.
+_DERIVED = "_derived"
 
 
-def run_event_study(store: Store, rules: StudyRules = STANDARD_RULES) -> Snapshot:
-    """Study every figure and publish metrics, windows and quarantine together.
+class RulesMismatch(ValueError):
+    """An increment was asked to follow other rules than those of the stored windows."""
 
-    Earlier windows are replaced, so running again, also after a stop, never doubles them.
+
+def stored_rules(snapshot: Snapshot, expected: StudyRules | None = None) -> StudyRules:
+    """The rules of the stored windows, which must be the ``expected`` ones if any are given."""
+    if _RULES_SETTING not in snapshot.settings:
+        return expected or STANDARD_RULES
+    rules = StudyRules.from_json(snapshot.settings[_RULES_SETTING])
+    if expected not in (None, rules):
+        raise RulesMismatch(f"the stored windows follow {rules}; only a full study changes that")
+    return rules
+
+
+def run_event_study(store: Store, rules: StudyRules | None = None) -> Snapshot:
+    """Study every figure and publish metrics, windows, quarantine and the rules together.
+
+    Earlier windows are replaced, so running again, also after a stop, never doubles them. Without
+    ``rules``, those of the last study apply.
     """
-    snapshot = store.snapshot()
-    return snapshot.stage(*full_study_changes(snapshot, rules)).publish()
+    return stage_full_study(store.snapshot(), rules).publish()
+
+
+def stage_full_study(snapshot: Snapshot, rules: StudyRules | None = None) -> Snapshot:
+    """Study all announcements, each figure from the values that were supplied for it."""
+    rules = rules or stored_rules(snapshot)
+    staged = snapshot.stage(*full_study_changes(snapshot, rules))
+    return staged.with_setting(_RULES_SETTING, rules.to_json())
 
 
 def full_study_changes(snapshot: Snapshot, rules: StudyRules = STANDARD_RULES) -> list[Change]:
     """The writes of a study of all announcements."""
-    studied = _study(snapshot, rules)
+    noted = {"guidance_metrics": snapshot.read("guidance_metrics", notes=True)}
+    studied = _study(Overlay(snapshot, noted), rules)
     return [
         Replace("event_windows", _windows(studied, F.monotonically_increasing_id() + 1)),
         Replace(QUARANTINE, _quarantined(studied)),
@@ -40,12 +65,13 @@ def full_study_changes(snapshot: Snapshot, rules: StudyRules = STANDARD_RULES) -
 
 
 def stage_partial_study(
-    snapshot: Snapshot, events: DataFrame, rules: StudyRules = STANDARD_RULES
+    snapshot: Snapshot, events: DataFrame, rules: StudyRules | None = None
 ) -> tuple[Snapshot, DataFrame]:
-    """Study only ``events``, replacing their figures' windows and leaving all others alone.
+    """Study only ``events`` by the :func:`stored_rules`, leaving all other windows alone.
 
     Returns the staged snapshot and the ``metric_id`` of every figure that was studied.
     """
+    rules = stored_rules(snapshot, rules)
     studied = _study(around_events(snapshot, events.select("id", *COMPANY_DAY), rules), rules)
     key, covered = ["metric_id"], studied.select("metric_id")
     windows = _windows(studied, new_ids(snapshot.read("event_windows").select("id")))
@@ -54,7 +80,7 @@ def stage_partial_study(
         Upsert(QUARANTINE, _quarantined(studied), key, covered),
         _write_back(studied),
     )
-    return staged, covered
+    return staged.with_setting(_RULES_SETTING, rules.to_json()), covered
 
 
 def events_reached_by(
@@ -70,12 +96,16 @@ def events_reached_by(
         return F.floor(F.unix_date(column) / (rules.reach_days + 1))
 
     touched = (
-        bars.select("company_id", period("trade_date").alias("period"))
-        .distinct()
+        bars.groupBy(F.col("company_id").alias("company"), period("trade_date").alias("period"))
+        .agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
         .withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
     )
-    dated = events.withColumn("period", period("announcement_date"))
-    return dated.join(touched, ["company_id", "period"], "left_semi").drop("period")
+    reached = [
+        F.col("company_id") == F.col("company"),
+        period("announcement_date") == F.col("period"),
+        F.col("announcement_date").between(F.date_sub("first", rules.reach_days), F.col("last")),
+    ]
+    return events.join(touched, reached, "left_semi")
 
 
 def summarize_run(snapshot: Snapshot) -> DataFrame:
@@ -83,7 +113,7 @@ def summarize_run(snapshot: Snapshot) -> DataFrame:
     windows = snapshot.read("event_windows")
     return row_counts(
         events=snapshot.read("guidance_events"),
-        metrics=windows.select("metric_id").distinct(),
+        metrics=windows.where(F.col("window_days") == stored_rules(snapshot).windows[0]),
         windows=windows,
         skipped=snapshot.read(QUARANTINE),
     )
@@ -119,13 +149,22 @@ def rehearse_restart(store: Store, writes_before_stop: int = 1) -> Snapshot:
 def _study(tables: Tables, rules: StudyRules) -> DataFrame:
     """The studied figures, computed once for the three tables that are cut from them."""
     events, metrics = tables.read("guidance_events"), tables.read("guidance_metrics")
-    gaps = sum(F.isnull(name).cast("int") for name in FILLED_COLUMNS)
+    bits = {name: 1 << place for place, name in enumerate(FILLED_COLUMNS)}
+    gaps = F.expr(" + ".join(f"IF({name} IS NULL, {bit}, 0)" for name, bit in bits.items()))
+    derived = F.col("supplied_gaps") - gaps
+    changed = derived != 0
+    if _DERIVED in metrics.columns:
+        supplied = {
+            name: F.expr(f"IF({_DERIVED} & {bit} > 0, NULL, {name})") for name, bit in bits.items()
+        }
+        metrics = metrics.withColumns({"stored_type": F.col("revision_type"), **supplied})
+        # Of all derived values, only the type can differ between two studies, by their rules.
+        same_type = F.col("revision_type").eqNullSafe(F.col("stored_type"))
+        changed = (derived != F.coalesce(_DERIVED, F.lit(0))) | ~same_type
     market = reactions(window_prices(tables, rules))
     figures = study_figures(metrics.withColumn("supplied_gaps", gaps), events, market, rules)
-    filled_in = gaps < F.col("supplied_gaps")
-    return materialize(
-        figures.select(*_METRIC_COLUMNS, "windows", "reason", filled_in.alias("filled_in"))
-    )
+    outcome = ("windows", "reason", derived.alias("derived"), changed.alias("changed"))
+    return materialize_columns(figures.select(*_METRIC_COLUMNS, *outcome), "study")
 
 
 def _windows(studied: DataFrame, ids: Column) -> DataFrame:
@@ -137,5 +176,5 @@ def _quarantined(studied: DataFrame) -> DataFrame:
 
 
 def _write_back(studied: DataFrame) -> Upsert:
-    changed = studied.where("filled_in").withColumnRenamed("metric_id", "id")
+    changed = studied.where("changed").withColumnsRenamed({"metric_id": "id", "derived": _DERIVED})
     return Upsert("guidance_metrics", changed, ["id"])

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tickwake.concurrency import side_by_side
 from tickwake.jobs.schema import with_store_tables
 from tickwake.operators.counts import row_counts
-from tickwake.operators.joins import join_groups, lookup_table
+from tickwake.operators.joins import join_groups, join_lookup, lookup_table
 from tickwake.quality.constraints import broken_constraints, findings
-from tickwake.sources.files import Tables
+from tickwake.sources.files import Overlay, Tables
 from tickwake.sources.schemas import SOURCE_TABLES, STORE_TABLES
 from tickwake.sources.store import Append, Replace, Snapshot, Store
 
@@ -27,13 +27,31 @@ def load_tables(source: Tables, store: Store) -> Snapshot:
     changes = []
     for table in SOURCE_TABLES:
         rows = source.read(table)
-        valid = join_groups(rows, verdicts[table], ["id"], "left_anti")
-        new = valid.join(snapshot.read(table), "id", "left_anti")
+        new = join_groups(rows, verdicts[table], ["id"], "left_anti")
+        if snapshot.tables[table].folders:
+            unseen = new.select("id").join(snapshot.read(table), "id", "left_anti")
+            new = rows.join(lookup_table(unseen), "id", "left_semi")
         if "created_at" in new.columns:
             new = new.withColumn("created_at", F.coalesce("created_at", F.localtimestamp()))
         rejected = join_groups(rows, verdicts[table], ["id"])
         changes += [Append(table, new), Replace(f"rejected_{table}", rejected)]
-    return snapshot.stage(*changes).publish()
+    staged = snapshot.stage(*changes)
+    return staged.with_highest_id("price_history", staged.highest_id("price_history")).publish()
+
+
+def screen_arrivals(snapshot: Snapshot, table: str, rows: DataFrame) -> tuple[Snapshot, DataFrame]:
+    """Hold later rows of a loaded table to the load's constraints; other tables take any row.
+
+    Returns the snapshot with the refused rows set aside, and the rows that may be stored. What was
+    rejected before stays out.
+    """
+    rejected = f"rejected_{table}"
+    if rejected not in snapshot:
+        return snapshot, rows
+    rows = join_groups(rows, snapshot.read(rejected), ["id"], "left_anti")
+    verdicts = lookup_table(_reasons(broken_constraints(Overlay(snapshot, {table: rows}), table)))
+    staged = snapshot.stage(Append(rejected, join_groups(rows, verdicts, ["id"])))
+    return staged, join_groups(rows, verdicts, ["id"], "left_anti")
 
 
 def summarize_load(source: Tables, snapshot: Snapshot) -> DataFrame:
@@ -73,8 +91,14 @@ def _rejections(source: Tables, table: str, earlier: Mapping[str, DataFrame]) ->
     for field in SOURCE_TABLES[table]:
         if field.parent:
             parents = earlier[field.parent].select(F.col("id").alias(field.name))
-            children = source.read(table).join(parents, field.name, "left_semi")
+            children = join_lookup(
+                source.read(table), parents, [field.name], "left_semi", spread_by="id"
+            )
             found = found.unionByName(findings(children, field.name, "rejected_parent"))
+    return _reasons(found)
+
+
+def _reasons(found: DataFrame) -> DataFrame:
     reasons = F.sort_array(F.collect_set(F.concat_ws(": ", "column_name", "rule")))
     return found.groupBy(F.col("row_id").alias("id")).agg(
         F.array_join(reasons, "; ").alias("reasons")

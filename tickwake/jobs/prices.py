@@ -3,67 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwake.domain import STANDARD_RULES, StudyRules
-from tickwake.jobs.event_study import events_reached_by, stage_partial_study
-from tickwake.jobs.merge_log import MergeLog
-from tickwake.operators.joins import narrow_to
-from tickwake.operators.versions import new_ids
-from tickwake.plans.returns import RETURN_COLUMNS, price_bars
+from tickwake.domain import StudyRules
+from tickwake.jobs.companies import with_company_ids
+from tickwake.jobs.event_study import events_reached_by, stage_partial_study, stored_rules
+from tickwake.operators.versions import latest_messages, latest_versions
+from tickwake.plans.returns import RETURN_COLUMNS
 from tickwake.sources.price_lines import parse_price_lines
 from tickwake.sources.schemas import BAR, names_of
-from tickwake.sources.store import Change, Replace, Snapshot, Store, Upsert
+from tickwake.sources.store import Change, Replace, Snapshot, Store, Upsert, trade_month
 from tickwake.workspace import materialize
 
 BAR_KEY = ["company_id", "trade_date"]
 REJECTED = "rejected_price_lines"
 WINDOW_CHANGES = "window_changes"
-MERGES = MergeLog("price_merges", BAR_KEY)
+
+# Notes on a stored bar: the line that it came from, and whether that line found no bar before it.
+_LINE_NOTES = {"sent_at": "_sent_at", "message_id": "_message_id"}
+_INSERTED = "_inserted"
 
 
 def screen_price_lines(inbox: DataFrame, companies: DataFrame) -> DataFrame:
     """Each line parsed, with its ``company_id``, and the ``reason`` if it cannot become a bar."""
     unknown = F.when(F.isnull("company_id"), "unknown_company")
-    return (
-        parse_price_lines(inbox)
-        .join(companies.selectExpr("ticker", "id AS company_id"), "ticker", "left")
-        .withColumn("reason", F.coalesce("reason", unknown))
-    )
+    lines = with_company_ids(parse_price_lines(inbox), companies)
+    return lines.withColumn("reason", F.coalesce("reason", unknown))
 
 
 def set_bad_lines_aside(screened: DataFrame) -> Change:
-    """Keep each bad line once, as it was sent, with its reason."""
+    """Keep each bad line once, as it was sent, with its reason. One that passes now leaves."""
     bad = screened.where(F.isnotnull("reason"))
     lines = bad.select("message_id", "sent_at", "file_name", "raw_line", "reason").distinct()
-    return Upsert(REJECTED, lines, ["message_id"])
-
-
-def consolidate_prices(store: Store) -> Snapshot:
-    """Keep only the latest version of every bar. Results stay the same and come faster."""
-    snapshot = store.snapshot()
-    bars = price_bars(snapshot.read("price_history"), ["id", *names_of(BAR)])
-    return snapshot.stage(Replace("price_history", bars)).publish()
+    return Upsert(REJECTED, lines, ["message_id"], covering=screened)
 
 
 def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Merge vendor lines into the prices. Returns the staged snapshot and the bars written.
 
-    The latest valid line of a company and day replaces that whole bar. Only those bars are
-    written; of the stored ones, only keys and ids are read.
+    The latest valid line of a company and day replaces that whole bar, across runs as well. Only
+    the months that have such lines are read. Their bars meet the lines in one aggregate on the
+    bar's key, and are written again without their superseded versions.
     """
-    prices = snapshot.read("price_history")
     screened = materialize(screen_price_lines(inbox, snapshot.read("companies")))
-    valid = screened.where(F.isnull("reason")).select(
-        *BAR_KEY, *names_of(BAR), "sent_at", "message_id"
-    )
-    bars = materialize(MERGES.winners(snapshot, valid))
-    existing = narrow_to(prices.select(BAR_KEY), bars.select(BAR_KEY)).distinct()
-    compared = bars.join(existing.withColumn("existed", F.lit(True)), BAR_KEY, "left")
-    staged = snapshot.stage(
-        Upsert("price_history", bars.withColumn("id", new_ids(prices.select("id"))), BAR_KEY),
-        MERGES.record(compared, F.col("existed")),
-        set_bad_lines_aside(screened),
+    valid = screened.where(F.isnull("reason")).select(*BAR_KEY, *names_of(BAR), *_LINE_NOTES)
+    highest = snapshot.highest_id("price_history")
+    lines = materialize(
+        latest_messages(valid, BAR_KEY)
+        .withColumnsRenamed(_LINE_NOTES)
+        .withColumn("id", F.monotonically_increasing_id() + (highest + 1))
     )
-    return staged, bars
+    touched, last_id = lines.agg(F.collect_set(trade_month()), F.max("id")).first()
+    # Prices that are linked from their source move into the store as a whole.
+    months = touched if snapshot.tables["price_history"].by_month else None
+    merged = _merged_bars(snapshot.read("price_history", months, notes=True), lines, highest)
+    staged = snapshot.stage(Replace("price_history", merged, months), set_bad_lines_aside(screened))
+    written = staged.read("price_history", touched).where(F.col("id") > highest)
+    return staged.with_highest_id("price_history", last_id or highest), written
+
+
+def bars_with_actions(snapshot: Snapshot) -> DataFrame:
+    """The stored bars, each ``inserted`` or ``updated`` by its last line, or else ``kept``."""
+    inserted = F.col(_INSERTED)
+    action = F.when(inserted, "inserted").when(~inserted, "updated").otherwise("kept")
+    bars = snapshot.read("price_history", notes=True)
+    return bars.select(*BAR_KEY, *names_of(BAR), action.alias("action"))
 
 
 def merge_price_lines(store: Store, inbox: DataFrame) -> Snapshot:
@@ -72,12 +74,13 @@ def merge_price_lines(store: Store, inbox: DataFrame) -> Snapshot:
     return staged.publish()
 
 
-def refresh_windows(store: Store, inbox: DataFrame, rules: StudyRules = STANDARD_RULES) -> Snapshot:
+def refresh_windows(store: Store, inbox: DataFrame, rules: StudyRules | None = None) -> Snapshot:
     """Merge vendor lines and study again only the announcements that they can affect.
 
     The windows end up as after a full run. The table ``window_changes`` reports the differences.
     """
     before = store.snapshot()
+    rules = stored_rules(before, rules)
     merged, bars = stage_price_lines(before, inbox)
     events = events_reached_by(merged.read("guidance_events"), bars, rules)
     after, studied = stage_partial_study(merged, events, rules)
@@ -104,3 +107,17 @@ def window_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         "new.stock_return",
         "new.abnormal_return",
     )
+
+
+def _merged_bars(stored: DataFrame, lines: DataFrame, highest_stored: int) -> DataFrame:
+    """The current bar of each company and day. A line outranks stored bars by its higher id."""
+    if _INSERTED in stored.columns:
+        sent = F.struct(*_LINE_NOTES.values())
+        earlier = stored.where(F.isnotnull(_INSERTED)).select(*BAR_KEY, sent.alias("merged"))
+        is_news = F.isnull("merged") | (sent > F.col("merged"))
+        lines = lines.join(earlier, BAR_KEY, "left").where(is_news).drop("merged")
+    versions = stored.unionByName(lines.withColumn(_INSERTED, F.lit(True)), allowMissingColumns=True)
+    from_line, only_line = (extreme("id") > highest_stored for extreme in (F.max, F.min))
+    inserted = F.when(from_line, only_line).otherwise(F.max_by(_INSERTED, "id"))
+    columns = ["id", *names_of(BAR), *_LINE_NOTES.values()]
+    return latest_versions(versions, BAR_KEY, columns, inserted.alias(_INSERTED))

@@ -7,8 +7,19 @@ back from the tables that the job has published.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwake.jobs import announcements, companies, event_study, load, prices, refresh, schema
+from tickwake.jobs import (
+    announcements,
+    captures,
+    companies,
+    event_study,
+    load,
+    prices,
+    refresh,
+    schema,
+    update,
+)
 from tickwake.plans.returns import RETURN_COLUMNS
+from tickwake.reports.stored import store_overview
 from tickwake.sources.files import SourceFolder
 from tickwake.sources.store import Snapshot, Store
 from tickwake.workspace import new_work_folder
@@ -26,6 +37,13 @@ def _full_run(spark: SparkSession, data_dir: str, *more_tables: str) -> Snapshot
     return event_study.run_event_study(store)
 
 
+def _updated_store(spark: SparkSession, data_dir: str) -> Snapshot:
+    source, store = SourceFolder(spark, data_dir), _empty_store(spark)
+    load.load_tables(source, store)
+    event_study.run_event_study(store)
+    return update.update_store(store, source)
+
+
 def schema_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the sources' schemas, create the seven tables, drop them and create them again.
 
@@ -148,9 +166,7 @@ def price_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge vendor price lines into a stored bar table; return every bar and what became of it."""
     source = SourceFolder(spark, data_dir)
     store = schema.trial_store(source, ["companies", "price_history"])
-    prices.consolidate_prices(store)
-    published = prices.merge_price_lines(store, source.read("price_inbox"))
-    return prices.MERGES.with_action(published, published.read("price_history").drop("id"))
+    return prices.bars_with_actions(prices.merge_price_lines(store, source.read("price_inbox")))
 
 
 def late_price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +182,19 @@ def company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     store = schema.trial_store(source, copied=["companies"])
     published = companies.merge_companies(store, source.read("company_inbox"))
     return companies.MERGES.with_action(published, published.read("companies").drop("created_at"))
+
+
+def daily_store_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load and a full run, take in all three inboxes; return every figure as stored."""
+    return update.figure_states(_updated_store(spark, data_dir))
+
+
+def store_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report sectors, magnitudes, size tiers and filter options from an updated store."""
+    return store_overview(_updated_store(spark, data_dir))
+
+
+def merge_repeated_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the repeated captures of each announcement; count what it keeps and loses."""
+    published = captures.merge_captures(SourceFolder(spark, data_dir), _empty_store(spark))
+    return captures.summarize_merge(published)

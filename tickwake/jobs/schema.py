@@ -50,7 +50,8 @@ def compact_tables(store: Store) -> Snapshot:
     """Rewrite the tables that have had appends or upserts, which makes reading them cheaper."""
     current = store.snapshot()
     pieced = [name for name, stored in current.tables.items() if len(stored.folders) > 1]
-    return current.stage(*(Replace(name, current.read(name)) for name in pieced)).publish()
+    rewritten = [Replace(name, current.read(name, notes=True)) for name in pieced]
+    return current.stage(*rewritten).publish()
 
 
 def describe_tables(snapshot: Snapshot) -> DataFrame:

@@ -19,9 +19,10 @@ from tickwake.plans.returns import (
     window_end,
     window_legs,
 )
+from tickwake.workspace import materialize
 
 # Vendors fill unknown closes with 0 or 0.0001, which is one tick.
-_PLACEHOLDER_TICKS = 1
+PLACEHOLDER_TICKS = 1
 
 
 def trading_activity(events: DataFrame, prices: DataFrame, days: int = 28) -> DataFrame:
@@ -85,7 +86,7 @@ def market_model(
 
     usable = F.datediff("announcement_date", "bar.trade_date") <= estimation_days
     for close in ("previous.close", "bar.close", "previous.index", "bar.index"):
-        usable &= F.col(close) > _PLACEHOLDER_TICKS
+        usable &= F.col(close) > PLACEHOLDER_TICKS
     observations = steps.withColumns(
         {"y": F.when(usable, _step_move("close")), "x": F.when(usable, _step_move("index"))}
     )
@@ -112,7 +113,7 @@ def peer_comparison(
     """Each announcer's next-day return beside the mean of its sector's other companies that day.
 
     Peers are never paired with announcers: each sector and day is summed once, and the
-    announcer's own share is taken out again.
+    announcer's own share is taken out again. Both come from a single pass over the bars.
     """
 
     def forward_return(bar: Column, following: Column) -> Column:
@@ -121,25 +122,34 @@ def peer_comparison(
         return F.when(soon & (F.abs(move) < RETURN_LIMIT), move)
 
     sectors = company_profiles(companies).select("company_id", "sector").dropna()
-    bars, bar = price_bars(prices), F.struct("trade_date", "close")
-    series = Window.partitionBy("company_id").orderBy("trade_date")
-    sector_days = (
-        bars.withColumn("following", F.lead(bar).over(series))
+    days = events.select(*COMPANY_DAY, F.col("announcement_date").alias("trade_date")).distinct()
+    is_bar, bar = F.isnull("announcement_date"), F.struct("trade_date", "close")
+    # Backwards in time, the bar last seen is a bar's successor and an announcement's anchor.
+    backwards = (
+        Window.partitionBy("company_id")
+        .orderBy(F.desc("trade_date"), "announcement_date")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+    def of_next_bar(value: Column) -> Column:
+        return F.last(F.when(is_bar, value), ignorenulls=True).over(backwards)
+
+    move = F.struct("trade_date", "forward")
+    # A row is either a sector's day or, with a company, one announcer's.
+    summary = materialize(
+        price_bars(prices)
+        .unionByName(days, allowMissingColumns=True)
+        .withColumn("following", of_next_bar(bar))
         .withColumn("forward", forward_return(bar, F.col("following")))
+        .withColumn("anchor", F.when(is_bar, move).otherwise(of_next_bar(move)))
         .join(sectors, "company_id")
-        .groupBy("sector", F.col("trade_date").alias("anchor_date"))
-        .agg(F.count("forward").alias("movers"), F.sum("forward").alias("total"))
+        .withColumn("company_id", F.when(~is_bar, F.col("company_id")))
+        .groupBy("sector", F.col("anchor.trade_date").alias("anchor_date"), *COMPANY_DAY)
+        .agg(F.count("anchor.forward").alias("movers"), F.sum("anchor.forward").alias("total"))
     )
-    anchor = F.get("ahead", 0)
-    announcers = (
-        surrounding_bars(events, bars, "company_id", ahead=2)
-        .select(
-            *COMPANY_DAY,
-            anchor["trade_date"].alias("anchor_date"),
-            forward_return(anchor, F.get("ahead", 1)).alias("own_return"),
-        )
-        .where(F.datediff("anchor_date", "announcement_date") <= buffer_days)
-        .join(sectors, "company_id")
+    sector_days = summary.where(is_bar).drop(*COMPANY_DAY)
+    announcers = summary.where(F.datediff("anchor_date", "announcement_date") <= buffer_days).select(
+        *COMPANY_DAY, "sector", "anchor_date", F.col("total").alias("own_return")
     )
     peers = F.col("movers") - F.isnotnull("own_return").cast("int")
     peer_total = F.col("total") - F.coalesce("own_return", F.lit(0.0))

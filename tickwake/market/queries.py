@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES
-from tickwake.market import context, moves, series
+from tickwake.market import context, moves, portfolios, series
+from tickwake.plans.normalize import announced_figures
 from tickwake.sources.files import read_tables
 
 _EVENTS_AND_PRICES = ("guidance_events", "price_history")
@@ -54,6 +55,14 @@ def sector_peer_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.peer_comparison(*read_tables(spark, data_dir, "companies", *_EVENTS_AND_PRICES))
 
 
+def revision_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily returns and levels of holding the stocks that recently raised, or cut."""
+    events, metrics, *market = read_tables(
+        spark, data_dir, "guidance_events", "guidance_metrics", "price_history", "benchmark_history"
+    )
+    return portfolios.follow_revisions(announced_figures(events, metrics), *market)
+
+
 def trading_day_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with the closes 1, 3, 5 and 20 trading days ahead."""
     steps = [window for window in STANDARD_RULES.windows if window > 0]

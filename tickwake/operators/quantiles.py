@@ -29,11 +29,16 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, *measures: Col
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    copies: str | None = None,
 ) -> DataFrame:
     """One row per group that has values, with a decimal column for each named level.
 
     Level ``p`` is interpolated linearly at the zero-based sorted position ``p * (n - 1)``.
+    ``copies`` names a column that tells how many equal values each row stands for.
     ``rows`` is read twice, so it should be stored or materialised. Only bucket counts and the
     values of the few buckets that hold a quantile are shuffled.
     """
@@ -42,7 +47,7 @@ def exact_quantiles(
     holds_a_quantile = reduce(
         or_, [(first <= F.ceil(spot)) & (F.floor(spot) <= last) for spot in spots.values()]
     )
-    bucketed = _bucketed(rows, value)
+    bucketed = _bucketed(rows, value, copies)
     ranks = _ranks_in(bucketed, _buckets(bucketed, keys).where(holds_a_quantile), keys, value, ())
 
     def interpolate(spot: Column) -> Column:
@@ -54,18 +59,19 @@ def exact_quantiles(
     return ranks.groupBy(*keys, "total").agg(*quantiles).drop("total")
 
 
-def _bucketed(rows: DataFrame, value: str) -> DataFrame:
+def _bucketed(rows: DataFrame, value: str, copies: str | None = None) -> DataFrame:
     decimal = rows.schema[value].dataType
     width = 10.0 ** (decimal.precision // 2 - decimal.scale)
     bucket = F.floor(F.col(value).cast("double") / width)
-    return rows.where(F.col(value).isNotNull()).withColumn("bucket", bucket)
+    weight = F.col(copies) if copies else F.lit(1)
+    return rows.where(F.col(value).isNotNull()).withColumns({"bucket": bucket, "weight": weight})
 
 
 def _buckets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each bucket's ``size``, the rows before it (``offset``) and the group's ``total``."""
     group = Window.partitionBy(*keys).orderBy("bucket")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sizes = bucketed.groupBy(*keys, "bucket").agg(F.count("*").alias("size"))
+    sizes = bucketed.groupBy(*keys, "bucket").agg(F.sum("weight").alias("size"))
     return sizes.withColumns(
         {
             "offset": F.sum("size").over(group) - F.col("size"),
@@ -84,7 +90,7 @@ def _ranks_in(
     tallies = (
         join_groups(bucketed, lookup_table(buckets), [*keys, "bucket"])
         .groupBy(*keys, "bucket", "offset", "total", value)
-        .agg(F.count("*").alias("copies"), *measures)
+        .agg(F.sum("weight").alias("copies"), *measures)
     )
     up_to_here = F.sum("copies").over(Window.partitionBy(*keys, "bucket").orderBy(value))
     below = F.col("offset") + up_to_here - F.col("copies")

@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
-from tickwake.plans.normalize import announced_figures
-from tickwake.plans.returns import RETURN_COLUMNS, reactions, window_prices
+from tickwake.operators.joins import join_groups
+from tickwake.plans.normalize import announced_figures, fill_derived_values, with_derived_values
+from tickwake.plans.returns import (
+    COMPANY_DAY,
+    RETURN_COLUMNS,
+    overflowing_days,
+    reactions,
+    window_prices,
+)
 from tickwake.plans.study import explode_windows, study_figures
 from tickwake.sources.files import Tables
 
@@ -41,11 +48,30 @@ def events_with_figures(events: DataFrame, metrics: DataFrame) -> DataFrame:
     return events.withColumnRenamed("id", "event_id").join(counts, "event_id")
 
 
-def company_figures(tables: Tables) -> DataFrame:
+def company_figures(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame:
     """Normalised figures with their announcement and company; prices play no part."""
     profiles = company_profiles(tables.read("companies"))
     events = tables.read("guidance_events").join(profiles, "company_id")
-    return announced_figures(events, tables.read("guidance_metrics"))
+    return announced_figures(events, tables.read("guidance_metrics"), rules)
+
+
+def classified_figures(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame:
+    """The figures of :func:`compute_figures`, with ``quarantined`` in place of their windows.
+
+    This is for reports that show no returns: it studies only the few prices that could overflow.
+    """
+    overflowing = overflowing_days(tables, rules).withColumn("return_overflow", F.lit(True))
+    events = (
+        tables.read("guidance_events")
+        .withColumnRenamed("id", "event_id")
+        .join(company_profiles(tables.read("companies")), "company_id")
+        .join(overflowing, COMPANY_DAY, "left")
+    )
+    metrics = tables.read("guidance_metrics").withColumnRenamed("id", "metric_id")
+    judged = with_derived_values(join_groups(metrics, events, ["event_id"]), rules).selectExpr(
+        "*", "overflow OR return_overflow IS NOT NULL AS quarantined"
+    )
+    return fill_derived_values(judged, "NOT quarantined").selectExpr(*FIGURE_COLUMNS, "quarantined")
 
 
 def compute_figures(

@@ -68,7 +68,9 @@ def normalize(figures: DataFrame, rules: StudyRules = STANDARD_RULES) -> DataFra
     return fill_derived_values(with_derived_values(figures, rules))
 
 
-def announced_figures(events: DataFrame, metrics: DataFrame) -> DataFrame:
+def announced_figures(
+    events: DataFrame, metrics: DataFrame, rules: StudyRules = STANDARD_RULES
+) -> DataFrame:
     """The normalised metrics that have an event, with its columns; prices play no part."""
-    figures = normalize(metrics.withColumnRenamed("id", "metric_id"))
+    figures = normalize(metrics.withColumnRenamed("id", "metric_id"), rules)
     return join_groups(figures, events.withColumnRenamed("id", "event_id"), ["event_id"])

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.functions.arithmetic import rounded_ratio
 from tickwake.operators.asof import surrounding_bars
+from tickwake.operators.joins import narrow_to
 from tickwake.operators.versions import latest_versions
-from tickwake.sources.files import Tables
+from tickwake.sources.files import Overlay, Tables
 from tickwake.sources.schemas import RETURN
 
 COMPANY_DAY = ["company_id", "announcement_date"]
@@ -109,32 +110,64 @@ def reactions(priced: DataFrame, keep: Sequence[int] | None = None) -> DataFrame
     three returns, computed exactly and rounded last. ``return_overflow`` tells whether a return
     of any window, kept or not, is too large to store.
     """
-    p0, p1, b0, b1 = map(F.col, ("stock_start", "stock_end", "index_start", "index_end"))
     kept = F.lit(True)
     if keep is not None:
         kept = F.col("window_days").isin(*keep)
         priced = priced.where(kept | _may_overflow("stock") | _may_overflow("index"))
-    returns = priced.withColumns(
-        {
-            "stock_return": rounded_ratio((p1 - p0) * 100, p0),
-            "benchmark_return": rounded_ratio((b1 - b0) * 100, b0),
-            "abnormal_return": rounded_ratio((p1 * b0 - b1 * p0) * 100, p0 * b0),
-        }
-    )
     stored = [F.col(name).try_cast(RETURN.simpleString()).alias(name) for name in RETURN_COLUMNS]
     window = F.when(kept, F.struct("window_days", *stored))
     largest = F.greatest(*map(F.abs, RETURN_COLUMNS), F.lit(0))
-    return returns.groupBy(*COMPANY_DAY).agg(
-        F.sort_array(F.collect_list(window)).alias("windows"),
-        F.bool_or(largest >= RETURN_LIMIT).alias("return_overflow"),
+    return (
+        priced.withColumns(_rounded_returns())
+        .groupBy(*COMPANY_DAY)
+        .agg(
+            F.sort_array(F.collect_list(window)).alias("windows"),
+            F.bool_or(largest >= RETURN_LIMIT).alias("return_overflow"),
+        )
     )
 
 
+def window_overflows() -> Column:
+    """Whether a row of :func:`window_prices` has a return that is too large to store."""
+    largest = F.greatest(*map(F.abs, _rounded_returns().values()), F.lit(0))
+    possible = _may_overflow("stock") | _may_overflow("index")
+    return F.when(possible, largest >= RETURN_LIMIT).otherwise(False)
+
+
+def overflowing_days(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame:
+    """The companies and announcement dates with a return that is too large to store.
+
+    A series whose largest close is a small multiple of its smallest cannot cause one. That rules
+    out most companies by one row each, so only the others' prices are shuffled and studied.
+    """
+
+    def swings(column: str) -> Column:
+        size = f"abs(double({column}))"
+        return F.expr(f"max({size}) > min(nullif({size}, 0)) * {_SAFE_GROWTH}").alias("swings")
+
+    index = tables.read("benchmark_history").where(F.col("index_name") == rules.index_name)
+    if not index.agg(swings("close")).first().swings:
+        ranges = tables.read("price_history").groupBy("company_id").agg(swings(rules.price_column))
+        suspects = ranges.where("swings").select("company_id")
+        prices = narrow_to(tables.read("price_history"), suspects)
+        tables = Overlay(tables, {"price_history": prices})
+    return window_prices(tables, rules).where(window_overflows()).select(COMPANY_DAY).distinct()
+
+
 def per_event(events: DataFrame, by_company_day: DataFrame) -> DataFrame:
     """Hand results per company and date to the announcements, as ``event_id`` and the results."""
     keyed = events.select(F.col("id").alias("event_id"), *COMPANY_DAY)
     return keyed.join(by_company_day, COMPANY_DAY).drop(*COMPANY_DAY)
 
 
+def _rounded_returns() -> dict[str, Column]:
+    p0, p1, b0, b1 = map(F.col, ("stock_start", "stock_end", "index_start", "index_end"))
+    return {
+        "stock_return": rounded_ratio((p1 - p0) * 100, p0),
+        "benchmark_return": rounded_ratio((b1 - b0) * 100, b0),
+        "abnormal_return": rounded_ratio((p1 * b0 - b1 * p0) * 100, p0 * b0),
+    }
+
+
 def _may_overflow(side: str) -> Column:
     return F.expr(f"abs(double({side}_end)) > abs(double({side}_start)) * {_SAFE_GROWTH}")

@@ -1,23 +1,31 @@
-"""Limit a study to some announcements, so that an increment shuffles only what they need."""
+"""Limit a study to some announcements, so that an increment reads only what they need."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
+from tickwake.functions.dates import month_number
 from tickwake.operators.joins import materialize_and_weigh
 from tickwake.sources.files import Overlay, Tables
+from tickwake.sources.store import Snapshot
 
 
-def around_events(tables: Tables, events: DataFrame, rules: StudyRules = STANDARD_RULES) -> Tables:
+def around_events(
+    tables: Snapshot, events: DataFrame, rules: StudyRules = STANDARD_RULES
+) -> Tables:
     """``tables`` with only ``events`` as announcements, and without rows that these cannot need.
 
-    The dates always reach the price scan as a filter. If the announcements are few enough to
-    broadcast, other companies' prices and other figures are dropped before any shuffle, too.
+    Only the months of prices that some announcement reaches are read, however far apart they lie.
+    If the announcements are few enough to broadcast, other companies' prices and other figures
+    are dropped before any shuffle, too. Figures come with their notes.
     """
     events, few = materialize_and_weigh(events.drop("source_url"))
-    first, last = events.agg(F.min("announcement_date"), F.max("announcement_date")).first()
-    in_reach = F.col("trade_date").between(F.lit(first), F.date_add(F.lit(last), rules.reach_days))
-    prices, metrics = tables.read("price_history").where(in_reach), tables.read("guidance_metrics")
+    start, end = F.col("announcement_date"), F.date_add("announcement_date", rules.reach_days)
+    reached = F.flatten(F.collect_set(F.sequence(month_number(start), month_number(end))))
+    first, last, months = events.agg(F.min(start), F.max(end), F.array_distinct(reached)).first()
+    in_reach = F.col("trade_date").between(F.lit(first), F.lit(last))
+    prices = tables.read("price_history", months).where(in_reach)
+    metrics = tables.read("guidance_metrics", notes=True)
     if few:
         keys = F.broadcast(events.selectExpr("company_id", "id AS event_id"))
         prices = prices.join(keys, "company_id", "left_semi")

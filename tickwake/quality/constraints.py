@@ -1,19 +1,21 @@
 """What a database would enforce on every insert, checked over whole tables.
 
 Findings have the columns ``row_id``, ``column_name`` and ``rule``. Each check reads only the
-columns that it is about, so the wide rows are never shuffled.
+columns that it is about, so the wide rows are never shuffled. References are looked up once per
+distinct value, so a parent with most of the children makes no hot key.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwake.operators.joins import join_groups
-from tickwake.quality.rules import value_checks
+from tickwake.concurrency import side_by_side
+from tickwake.operators.joins import join_groups, join_lookup
+from tickwake.quality.rules import Check, value_checks
 from tickwake.sources.files import Tables
-from tickwake.sources.schemas import SERIES_COLUMNS, SOURCE_TABLES, STORE_TABLES
+from tickwake.sources.schemas import SERIES_COLUMNS, SOURCE_TABLES, STORE_TABLES, Field
 
 
 def findings(rows: DataFrame, column: str, rule: str) -> DataFrame:
@@ -24,46 +26,61 @@ def findings(rows: DataFrame, column: str, rule: str) -> DataFrame:
 def broken_constraints(tables: Tables, table: str) -> DataFrame:
     """A table's findings under the rules on values, ``unique`` and ``foreign_key``."""
     rows, fields = tables.read(table), STORE_TABLES[table]
-    checks = list(value_checks(fields))
+    marked, checks = rows, []
+    for field in _references(fields):
+        check = _orphan_check(field)
+        distinct = _mark_orphans(rows.select(field.name).distinct(), field, tables)
+        unknown = distinct.where(check.broken)
+        marked = join_lookup(marked, unknown, [field.name], "left", spread_by="id")
+        checks.append(check)
+    return _findings_under(checks, marked, rows, fields)
+
+
+def audit_bars(tables: Tables, table: str) -> DataFrame:
+    """The :func:`broken_constraints` of daily bars, and every version of a bar but the latest.
+
+    The table is scanned three times: for its ids, for its days, and to name the rows at fault.
+    """
+    rows, fields = tables.read(table), STORE_TABLES[table]
+    key = [SERIES_COLUMNS[table], "trade_date"]
+    days = rows.groupBy(*key).agg(F.max("id").alias("latest_id"), F.count("*").alias("versions"))
+    doubtful = F.col("versions") > 1
+    checks = [Check("trade_date", "repeated_bar", F.col("id") < F.col("latest_id"))]
+    for field in _references(fields):
+        days = _mark_orphans(days, field, tables)
+        checks.append(_orphan_check(field))
+        doubtful |= checks[-1].broken
+    marked = join_groups(rows, days.where(doubtful), key, "left")
+    return _findings_under(checks, marked, rows, fields)
+
+
+def audit_tables(tables: Tables, names: Sequence[str] = tuple(SOURCE_TABLES)) -> DataFrame:
+    """All findings of the named tables, repeated bars included, with their ``table_name``."""
+
+    def audit(table: str) -> DataFrame:
+        found = (audit_bars if table in SERIES_COLUMNS else broken_constraints)(tables, table)
+        return found.select(F.lit(table).alias("table_name"), "*")
+
+    spark = tables.read(names[0]).sparkSession
+    return reduce(DataFrame.unionByName, side_by_side(spark, audit, names))
+
+
+def _findings_under(
+    checks: Sequence[Check], marked: DataFrame, rows: DataFrame, fields: Sequence[Field]
+) -> DataFrame:
+    """The findings of ``checks`` and the rules on values, in one pass, and those of ``unique``."""
+    checks = [*value_checks(fields), *checks]
     verdicts = [
         F.when(broken, F.expr(f"struct('{column}' AS column_name, '{rule}' AS rule)"))
         for column, rule, broken in checks
     ]
-    parts = [
-        rows.where(F.greatest(F.lit(False), *(check.broken for check in checks)))
+    found = (
+        marked.where(F.greatest(F.lit(False), *(check.broken for check in checks)))
         .select(F.expr("id AS row_id"), F.inline(F.array(*verdicts)))
         .where("rule IS NOT NULL")
-    ]
-    for field in fields:
-        if field.unique:
-            parts.append(findings(_sharing(rows, field.name), field.name, "unique"))
-        if field.parent:
-            orphans = _orphans(rows, field.name, tables.read(field.parent))
-            parts.append(findings(orphans, field.name, "foreign_key"))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def repeated_bars(rows: DataFrame, series: str) -> DataFrame:
-    """Findings for every version of a daily bar but the latest."""
-    key = [series, "trade_date"]
-    repeated = (
-        rows.groupBy(*key)
-        .agg(F.max("id").alias("latest_id"), F.count("*").alias("versions"))
-        .where("versions > 1")
     )
-    superseded = join_groups(rows, repeated, key).where("id < latest_id")
-    return findings(superseded, "trade_date", "repeated_bar")
-
-
-def audit_tables(tables: Tables, names: Iterable[str] = SOURCE_TABLES) -> DataFrame:
-    """All findings of the named tables, repeated bars included, with their ``table_name``."""
-    parts = []
-    for table in names:
-        found = broken_constraints(tables, table)
-        if table in SERIES_COLUMNS:
-            found = found.unionByName(repeated_bars(tables.read(table), SERIES_COLUMNS[table]))
-        parts.append(found.select(F.lit(table).alias("table_name"), "*"))
-    return reduce(DataFrame.unionByName, parts)
+    shared = [findings(_sharing(rows, f.name), f.name, "unique") for f in fields if f.unique]
+    return reduce(DataFrame.unionByName, shared, found)
 
 
 def _sharing(rows: DataFrame, column: str) -> DataFrame:
@@ -74,6 +91,17 @@ def _sharing(rows: DataFrame, column: str) -> DataFrame:
     return shared if column == "id" else join_groups(filled, shared, [column], "left_semi")
 
 
-def _orphans(rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    known = parents.select(F.col("id").alias(column))
-    return rows.where(F.isnotnull(column)).join(known, column, "left_anti")
+def _references(fields: Sequence[Field]) -> list[Field]:
+    return [field for field in fields if field.parent]
+
+
+def _mark_orphans(keys: DataFrame, field: Field, tables: Tables) -> DataFrame:
+    """Add ``<field>_unknown``, which tells whether the value has no parent."""
+    known = tables.read(field.parent).selectExpr(f"id AS {field.name}", "true AS known").distinct()
+    unknown = F.isnotnull(field.name) & F.isnull("known")
+    joined = keys.join(known, field.name, "left")
+    return joined.withColumn(f"{field.name}_unknown", unknown).drop("known")
+
+
+def _orphan_check(field: Field) -> Check:
+    return Check(field.name, "foreign_key", F.col(f"{field.name}_unknown"))

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwake.operators.joins import join_lookup
 from tickwake.operators.ordered_files import read_in_order, sort_for_files
 from tickwake.operators.ranking import with_position
 from tickwake.plans.dataset import DATASET_COLUMNS
 from tickwake.plans.study import explode_windows
+from tickwake.reports.filters import RequestMatcher
 from tickwake.workspace import new_work_folder
 
 # The detail table's columns, in display order.
@@ -28,10 +30,10 @@ PAGE_SIZE = 25
 _TOP_ROWS_LIMIT = 10_000
 
 
-def detail_rows(dataset: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def detail_rows(dataset: DataFrame) -> DataFrame:
     """The distinct :data:`DETAIL_COLUMNS`, with returns then rounded half to even to 4 places."""
     rounded = F.bround("abnormal_return", 4).cast("decimal(10,4)")
-    return dataset.select(*by, *DETAIL_COLUMNS).distinct().withColumn("abnormal_return", rounded)
+    return dataset.select(*DETAIL_COLUMNS).distinct().withColumn("abnormal_return", rounded)
 
 
 def filter_details(details: DataFrame, conditions: Sequence[Column | str]) -> DataFrame:
@@ -48,23 +50,48 @@ def page_of_details(
 
     The other columns break ties, so the pages together hold every row once. Nulls come last.
     """
-    if sort_by not in details.columns:
-        raise ValueError(f"cannot sort by {sort_by!r}; the columns are {details.columns}")
-    if page < 1 or size < 1:
-        raise ValueError(f"page and size start at 1, got {page} and {size}")
-    order = [F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by)]
-    order += [F.asc_nulls_last(name) for name in details.columns if name != sort_by]
+    order = _order(details.columns, sort_by, descending, page, size)
     last = page * size
     if last <= _TOP_ROWS_LIMIT:
         numbered = with_position(details.orderBy(*order).limit(last), [], order)
     else:
-        folder = new_work_folder(details.sparkSession, "sorted-details")
-        sort_for_files(details, order).write.parquet(folder)
-        numbered = read_in_order(details.sparkSession, folder, details.schema)
+        numbered = _numbered(details, order)
     on_page = F.col("position").between(last - size + 1, last)
     return numbered.where(on_page).select(F.col("position").cast("bigint"), *details.columns)
 
 
+def browse_details(
+    dataset: DataFrame,
+    requests: DataFrame,
+    conditions: Sequence[Column | str],
+    sort_by: str,
+    descending: bool = False,
+    page: int | None = None,
+    size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Filter, sort and page the detail table for each of ``requests``, in one call.
+
+    Rows that pass a request's sector and revision filters and all ``conditions`` are ordered as
+    by :func:`page_of_details`. Each has its ``position`` and ``page`` within the request, and the
+    request's number of ``pages``. Without ``page``, all are returned. They are sorted once, in
+    parallel, into files, so picking further pages from that result sorts nothing again.
+    """
+    order = _order(DETAIL_COLUMNS, sort_by, descending, 1 if page is None else page, size)
+    details = RequestMatcher(requests).match(filter_details(detail_rows(dataset), conditions))
+    numbered = _numbered(details.select("request_id", *DETAIL_COLUMNS), ["request_id", *order])
+    extents = numbered.groupBy("request_id").agg(
+        F.min("position").alias("first"), F.max("position").alias("last")
+    )
+    paged = join_lookup(numbered, extents, ["request_id"], spread_by="position").selectExpr(
+        "request_id",
+        "position - first + 1 AS position",
+        f"(position - first) div {size:d} + 1 AS page",
+        f"(last - first) div {size:d} + 1 AS pages",
+        *DETAIL_COLUMNS,
+    )
+    return paged if page is None else paged.where(F.col("page") == page)
+
+
 def export_dataset(figures: DataFrame, folder: str) -> DataFrame:
     """Write the wide dataset to a new folder, newest announcement first, and read it back.
 
@@ -75,3 +102,20 @@ def export_dataset(figures: DataFrame, folder: str) -> DataFrame:
     dataset = explode_windows(ordered).select(*DATASET_COLUMNS)
     dataset.write.parquet(folder)
     return read_in_order(figures.sparkSession, folder, dataset.schema)
+
+
+def _order(
+    columns: Sequence[str], sort_by: str, descending: bool, page: int, size: int
+) -> list[Column]:
+    if sort_by not in columns:
+        raise ValueError(f"cannot sort by {sort_by!r}; the columns are {columns}")
+    if page < 1 or size < 1:
+        raise ValueError(f"page and size start at 1, got {page} and {size}")
+    first = F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by)
+    return [first, *(F.asc_nulls_last(name) for name in columns if name != sort_by)]
+
+
+def _numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    folder = new_work_folder(rows.sparkSession, "sorted-details")
+    sort_for_files(rows, order).write.parquet(folder)
+    return read_in_order(rows.sparkSession, folder, rows.schema)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwake.operators.joins import materialize_and_weigh, salted_join
 from tickwake.sources.files import conform
 from tickwake.sources.schemas import schema_of
 
@@ -41,27 +42,40 @@ class ReportFilter:
         return conform(row, schema_of("report_requests"))
 
 
-def match_requests(dataset: DataFrame, requests: DataFrame) -> DataFrame:
-    """Serve many requests in one pass: each dataset row once for every request that keeps it.
-
-    The sector and revision filters are applied here, as they hold for every chart. The request's
-    other choices come along as ``chosen_metric`` and ``chosen_window``, null where there is none.
+class RequestMatcher:
+    """Serves many report requests in one pass over the rows.
 
     A request is listed under each of its sectors, or under "any sector", and a row looks under
-    both its own sector and "any sector". That makes this an equi-join.
+    both its own sector and "any sector". The listings are measured once and broadcast, so the rows
+    are not shuffled. Only if they are too many for that do they meet the rows in a salted join.
     """
-    listings = requests.selectExpr("*", "coalesce(array_size(sectors), 0) = 0 AS any_sector")
-    listings = listings.selectExpr(
-        "request_id",
-        "any_sector",
-        "explode(if(any_sector, array(''), array_distinct(sectors))) AS sector_key",
-        f"nullif(nullif(revision_type, ''), '{ALL_REVISIONS}') AS chosen_revision",
-        "nullif(metric_type, '') AS chosen_metric",
-        "window_days AS chosen_window",
-    )
-    return (
-        dataset.selectExpr("*", "stack(2, true, '', false, sector) AS (any_sector, sector_key)")
-        .join(listings, ["any_sector", "sector_key"])
-        .where("chosen_revision IS NULL OR chosen_revision = revision_type")
-        .drop("any_sector", "sector_key", "chosen_revision")
-    )
+
+    def __init__(self, requests: DataFrame) -> None:
+        listings = requests.selectExpr("*", "coalesce(array_size(sectors), 0) = 0 AS any_sector")
+        listings = listings.selectExpr(
+            "request_id",
+            "tab",
+            "any_sector",
+            "explode(if(any_sector, array(''), array_distinct(sectors))) AS sector_key",
+            f"nullif(nullif(revision_type, ''), '{ALL_REVISIONS}') AS chosen_revision",
+            "nullif(metric_type, '') AS chosen_metric",
+            "window_days AS chosen_window",
+        )
+        self._listings, self._few = materialize_and_weigh(listings)
+
+    def match(self, rows: DataFrame, tab: str | None = None) -> DataFrame:
+        """Each row once for every request, or every request for ``tab``, that keeps it.
+
+        The sector and revision filters are applied here, as they hold for every chart, so ``rows``
+        can be any summary that keeps these two columns. The request's other choices come along as
+        ``chosen_metric`` and ``chosen_window``, null where there is none.
+        """
+        listings = self._listings.where(F.col("tab") == tab) if tab else self._listings
+        keys = ["any_sector", "sector_key"]
+        looking = rows.selectExpr("*", "stack(2, true, '', false, sector) AS (any_sector, sector_key)")
+        if self._few:
+            paired = looking.join(F.broadcast(listings), keys)
+        else:
+            paired = salted_join(looking, listings, keys, spread_by=F.struct(*rows.columns))
+        kept = paired.where("chosen_revision IS NULL OR chosen_revision = revision_type")
+        return kept.drop(*keys, "tab", "chosen_revision")

@@ -3,9 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwake.domain import DEFAULT_METRIC, DEFAULT_WINDOW
+from tickwake.domain import DEFAULT_METRIC, DEFAULT_WINDOW, STANDARD_RULES
 from tickwake.plans.dataset import (
+    classified_figures,
     company_profiles,
     compute_dataset,
     compute_figures,
@@ -14,9 +16,9 @@ from tickwake.plans.dataset import (
 from tickwake.plans.study import explode_windows
 from tickwake.reports import cube, detail, overview, reactions
 from tickwake.reports.filters import ReportFilter
-from tickwake.reports.tabs import stage_tabs
+from tickwake.reports.tabs import ANSWERS, TABS, stage_tabs
 from tickwake.sources.files import SourceFolder, read_tables
-from tickwake.sources.store import Store
+from tickwake.sources.store import Snapshot, Store
 from tickwake.workspace import materialize, new_work_folder
 
 # Cuts in 2024 that the market still rewarded a week later.
@@ -28,6 +30,9 @@ REWARDED_CUTS = (
     "contains(sector, 'e')",
 )
 
+# Revisions after which the stock trailed the market for three trading days or more.
+LASTING_LOSSES = ("window_days >= 3", "abnormal_return < 0")
+
 # Cuts to earnings guidance, with the reaction after a week.
 EARNINGS_CUTS = ReportFilter(metric_type="eps", window_days=5, revision_type="lowered")
 
@@ -50,20 +55,12 @@ def _one_window(spark: SparkSession, data_dir: str, window_days: int = DEFAULT_W
     return compute_dataset(SourceFolder(spark, data_dir), [window_days])
 
 
-def _publish_tab(
-    spark: SparkSession,
-    data_dir: str,
-    store_dir: str | None,
-    tab: str,
-    main: str,
-    windows: Sequence[int] | None = None,
-) -> DataFrame:
-    """Publish all datasets of a tab, to a new store by default, and return its main one."""
+def _publish_tabs(spark: SparkSession, data_dir: str, store_dir: str | None, *tabs: str) -> Snapshot:
+    """Publish all datasets of some tabs and their requests' answers, by default to a new store."""
     source = SourceFolder(spark, data_dir)
-    dataset = explode_windows(materialize(compute_figures(source, windows).select(*_TAB_COLUMNS)))
-    store = Store(spark, store_dir or new_work_folder(spark, f"{tab}-report"))
-    staged = stage_tabs(store.snapshot(), dataset, source.read("report_requests"), [tab])
-    return staged.publish().read(f"{tab}_{main}")
+    dataset = explode_windows(materialize(compute_figures(source).select(*_TAB_COLUMNS)))
+    store = Store(spark, store_dir or new_work_folder(spark, "report"))
+    return stage_tabs(store.snapshot(), dataset, source.read("report_requests"), tabs).publish()
 
 
 def sector_reaction(
@@ -84,12 +81,12 @@ def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revision_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guided figures by direction of the revision."""
-    return overview.revision_mix(_one_window(spark, data_dir))
+    return overview.revision_mix(classified_figures(SourceFolder(spark, data_dir)))
 
 
 def revision_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revisions per month and direction."""
-    return overview.monthly_revisions(_one_window(spark, data_dir))
+    return overview.monthly_revisions(classified_figures(SourceFolder(spark, data_dir)))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +101,10 @@ def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sectors, metric types and windows that reports can be filtered by."""
-    return overview.available_filters(compute_dataset(SourceFolder(spark, data_dir)))
+    figures = classified_figures(SourceFolder(spark, data_dir))
+    kinds = figures.select("sector", "metric_type", "quarantined").distinct()
+    windows = F.when(~F.col("quarantined"), F.lit(list(STANDARD_RULES.windows)))
+    return overview.available_filters(kinds.withColumn("window_days", F.explode_outer(windows)))
 
 
 def reaction_by_magnitude(
@@ -139,7 +139,7 @@ def reaction_distribution(
 ) -> DataFrame:
     """Box-plot statistics of the abnormal return in each window."""
     chosen = choice.apply(compute_dataset(SourceFolder(spark, data_dir)))
-    return reactions.box_statistics(materialize(chosen.select("window_days", "abnormal_return")))
+    return reactions.box_statistics(reactions.return_tallies(chosen))
 
 
 def sector_revision_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +192,28 @@ def detail_page(
     sort_by: str = "abnormal_return",
     descending: bool = True,
     page: int = 3,
+    choice: ReportFilter = ReportFilter(),
+    conditions: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """One page of the detail table, sorted by a chosen column."""
-    return detail.page_of_details(detail_table(spark, data_dir), sort_by, descending, page)
+    """One page of the detail table, sorted by a chosen column, under any filters and conditions."""
+    details = detail.detail_rows(filtered_dataset(spark, data_dir, choice))
+    chosen = detail.filter_details(details, conditions)
+    return detail.page_of_details(chosen, sort_by, descending, page)
+
+
+def detail_browse(
+    spark: SparkSession,
+    data_dir: str,
+    conditions: Sequence[Column | str] = LASTING_LOSSES,
+    sort_by: str = "pct_change",
+    descending: bool = True,
+    page: int | None = None,
+) -> DataFrame:
+    """Each data request's detail rows under column conditions, sorted and cut into pages."""
+    source = SourceFolder(spark, data_dir)
+    requests = source.read("report_requests").where("tab = 'data'")
+    dataset = compute_dataset(source)
+    return detail.browse_details(dataset, requests, conditions, sort_by, descending, page)
 
 
 def sorted_dataset_export(
@@ -212,30 +231,37 @@ def report_overview_tab(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish each request's headlines, revision mix and timeline; return the headlines."""
-    return _publish_tab(spark, data_dir, store_dir, "overview", "headlines", [DEFAULT_WINDOW])
+    return _publish_tabs(spark, data_dir, store_dir, "overview").read("overview_headlines")
 
 
 def report_revisions_tab(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish each request's revision-against-reaction points and box plots; return the points."""
-    return _publish_tab(spark, data_dir, store_dir, "revisions", "points")
+    return _publish_tabs(spark, data_dir, store_dir, "revisions").read("revisions_points")
 
 
 def report_reactions_tab(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish and return each request's box-plot statistics of abnormal returns per window."""
-    return _publish_tab(spark, data_dir, store_dir, "reactions", "boxes")
+    return _publish_tabs(spark, data_dir, store_dir, "reactions").read("reactions_boxes")
 
 
 def report_sectors_tab(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Publish each request's sector ranking and sector-by-revision grid; return the ranking."""
-    return _publish_tab(spark, data_dir, store_dir, "sectors", "ranking")
+    return _publish_tabs(spark, data_dir, store_dir, "sectors").read("sectors_ranking")
 
 
 def report_data_tab(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Publish and return each request's detail table."""
-    return _publish_tab(spark, data_dir, store_dir, "data", "details")
+    return _publish_tabs(spark, data_dir, store_dir, "data").read("data_details")
+
+
+def report_request_answers(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Publish all tabs; return each request's status, with its cards or why nothing is shown."""
+    return _publish_tabs(spark, data_dir, store_dir, *TABS).read(ANSWERS).drop("tab")

@@ -146,15 +146,18 @@ def sample_points(points: DataFrame, per_type: int = 500, seed: int = 0) -> Data
     return join_groups(drawn, sizes, ["revision_type"])
 
 
-def box_statistics(dataset: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact box-plot statistics of the returns in each window.
+def return_tallies(dataset: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each distinct window and return with its number of ``copies``, materialised."""
+    groups = dataset.groupBy(*by, "window_days", "abnormal_return")
+    return materialize(groups.agg(F.count("*").alias("copies")))
 
-    ``dataset`` is read three times, so it should be stored or materialised.
-    """
+
+def box_statistics(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact box-plot statistics of the returns in each window, from :func:`return_tallies`."""
     keys, value = [*by, "window_days"], F.col("abnormal_return")
-    returns = dataset.where(value.isNotNull()).select(*keys, value)
+    returns = tallies.where(value.isNotNull()).select(*keys, value, "copies")
     levels = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    quartiles = lookup_table(exact_quantiles(returns, keys, "abnormal_return", levels))
+    quartiles = lookup_table(exact_quantiles(returns, keys, "abnormal_return", levels, "copies"))
     reach = (F.col("q3") - F.col("q1")) * F.lit(_WHISKER_REACH)
     inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
     edges = {
@@ -169,9 +172,9 @@ def box_statistics(dataset: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .withColumn("inside", inside)
         .groupBy(*keys)
         .agg(
-            F.count("*").alias("n"),
+            F.sum("copies").alias("n"),
             *(edge.cast("double").alias(name) for name, edge in edges.items()),
-            F.count_if(~F.col("inside")).alias("outliers"),
+            F.sum(F.when(F.col("inside"), 0).otherwise(F.col("copies"))).alias("outliers"),
         )
     )
 

@@ -1,10 +1,12 @@
 """The five report tabs. Each turns the rows that its requests keep into named datasets.
 
 Sector and revision filters reach every dataset. A request's metric type and window reach only
-the charts that show a single one.
+the charts that show a single one. Where a chart allows it, rows are counted or made distinct
+first, and only that summary is copied for the requests.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
+from functools import partial, reduce
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -14,52 +16,65 @@ from tickwake.concurrency import side_by_side
 from tickwake.domain import DEFAULT_METRIC, DEFAULT_WINDOW
 from tickwake.plans.dataset import figures_at
 from tickwake.reports import overview, reactions
-from tickwake.reports.detail import detail_rows
-from tickwake.reports.filters import match_requests
+from tickwake.reports.detail import DETAIL_COLUMNS, detail_rows
+from tickwake.reports.filters import RequestMatcher
 from tickwake.sources.store import Replace, Snapshot
 
+ANSWERS = "request_answers"
+
 _REQUEST = ["request_id"]
+_FILTERED_BY = ["sector", "revision_type"]
+# The headline cards, in display order, and what a request is told if nothing can be shown.
+_CARDS = ("events_card", "companies_card", "raised_card", "day1_card")
+_MESSAGES = {"no_rows": "No data matches the current filters.", "unknown_tab": "Unknown tab"}
+
+# Gives each row of the dataset, or of a summary of it, once per request that keeps it.
+Requested = Callable[[DataFrame], DataFrame]
 
 
 def _chosen_window() -> Column:
     return F.coalesce("chosen_window", F.lit(DEFAULT_WINDOW))
 
 
-def _overview(kept: DataFrame) -> dict[str, DataFrame]:
-    figures = figures_at(kept, DEFAULT_WINDOW)
+def _overview(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
+    figures = requested(figures_at(dataset, DEFAULT_WINDOW))
     return {
         "headlines": overview.headline_figures(figures, _REQUEST),
+        "cards": overview.headline_cards(figures, _REQUEST),
         "revision_mix": overview.revision_mix(figures, _REQUEST),
         "timeline": overview.monthly_revisions(figures, _REQUEST),
     }
 
 
-def _revisions(kept: DataFrame) -> dict[str, DataFrame]:
-    metric_type = F.coalesce("chosen_metric", F.lit(DEFAULT_METRIC))
+def _revisions(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
+    metric = F.coalesce("chosen_metric", F.lit(DEFAULT_METRIC))
+    tallies = requested(reactions.return_tallies(dataset, _FILTERED_BY))
     return {
-        "points": reactions.scatter_points(kept, metric_type, _chosen_window(), _REQUEST),
-        "boxes": reactions.box_statistics(kept, _REQUEST),
+        "points": reactions.scatter_points(requested(dataset), metric, _chosen_window(), _REQUEST),
+        "boxes": reactions.box_statistics(tallies, _REQUEST),
     }
 
 
-def _reactions(kept: DataFrame) -> dict[str, DataFrame]:
-    chosen = kept.where("chosen_metric IS NULL OR chosen_metric = metric_type")
+def _reactions(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
+    tallies = requested(reactions.return_tallies(dataset, [*_FILTERED_BY, "metric_type"]))
+    chosen = tallies.where("chosen_metric IS NULL OR chosen_metric = metric_type")
     return {"boxes": reactions.box_statistics(chosen, _REQUEST)}
 
 
-def _sectors(kept: DataFrame) -> dict[str, DataFrame]:
+def _sectors(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
+    kept = requested(dataset)
     return {
         "ranking": reactions.sector_ranking(kept, _chosen_window(), _REQUEST),
         "grid": reactions.sector_grid(kept, _chosen_window(), _REQUEST),
     }
 
 
-def _data(kept: DataFrame) -> dict[str, DataFrame]:
-    return {"details": detail_rows(kept, _REQUEST)}
+def _data(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
+    return {"details": requested(detail_rows(dataset)).select(*_REQUEST, *DETAIL_COLUMNS)}
 
 
 # A tab's first dataset is its main one.
-TABS: dict[str, Callable[[DataFrame], dict[str, DataFrame]]] = {
+TABS: dict[str, Callable[[DataFrame, Requested], dict[str, DataFrame]]] = {
     "overview": _overview,
     "revisions": _revisions,
     "reactions": _reactions,
@@ -69,24 +84,58 @@ TABS: dict[str, Callable[[DataFrame], dict[str, DataFrame]]] = {
 
 
 def stage_tabs(
-    snapshot: Snapshot, dataset: DataFrame, requests: DataFrame, tabs: Iterable[str] = TABS
+    snapshot: Snapshot, dataset: DataFrame, requests: DataFrame, tabs: Collection[str] = TABS
 ) -> Snapshot:
     """Write each tab's datasets, for all requests that ask for it, as tables ``<tab>_<dataset>``.
 
-    ``<tab>_unmatched`` lists the requests for which the main dataset has no row. ``dataset`` is
-    read several times, so it should be stored or materialised.
+    ``request_answers`` gives these requests, and those for unknown tabs, their ``kept_rows`` and
+    the first ``status`` that applies: ``no_rows``, ``unknown_tab``, ``empty_chart`` (the main
+    dataset has no row, though the others may) or ``ok``. With it come a ``message`` for the first
+    two and the overview's cards. ``dataset`` is read several times, so it should be stored or
+    materialised.
     """
-    asked = {tab: requests.where(F.col("tab") == tab) for tab in tabs}
+    matcher = RequestMatcher(requests)
 
     def changes_of(tab: str) -> list[Replace]:
-        datasets = TABS[tab](match_requests(dataset, asked[tab]))
+        datasets = TABS[tab](dataset, partial(matcher.match, tab=tab))
         return [Replace(f"{tab}_{name}", rows) for name, rows in datasets.items()]
 
-    changes = side_by_side(dataset.sparkSession, changes_of, asked)
+    changes = side_by_side(dataset.sparkSession, changes_of, tabs)
     staged = snapshot.stage(*chain.from_iterable(changes))
-    unmatched = []
-    for tab, (main, *_) in zip(asked, changes):
-        served = staged.read(main.table).select(_REQUEST).distinct()
-        left_out = asked[tab].join(served, _REQUEST, "left_anti")
-        unmatched.append(Replace(f"{tab}_unmatched", left_out))
-    return staged.stage(*unmatched)
+    sizes = matcher.match(dataset.groupBy(*_FILTERED_BY).count()).select(*_REQUEST, "count")
+    charts = [
+        staged.read(main.table).selectExpr(*_REQUEST, "true AS drawn").distinct()
+        for main, *_ in changes
+    ]
+    cards = [staged.read("overview_cards")] if "overview" in tabs else []
+
+    other_tab = F.coalesce(F.col("tab").isin(*(TABS.keys() - tabs)), F.lit(False))
+    answers = _answers(requests, [sizes, *charts, *cards]).where(~other_tab)
+    if ANSWERS in snapshot:
+        answers = answers.unionByName(snapshot.read(ANSWERS).where(other_tab))
+    return staged.stage(Replace(ANSWERS, answers))
+
+
+def _answers(requests: DataFrame, evidence: list[DataFrame]) -> DataFrame:
+    """Condense row counts, rows of main datasets and cards to one answer per request."""
+    asked = requests.selectExpr(*_REQUEST, "tab", "int(NULL) AS position", "string(NULL) AS value")
+    known = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), evidence, asked)
+    tab, kept_rows = F.max("tab"), F.coalesce(F.sum("count"), F.lit(0))
+    status = (
+        F.when(kept_rows == 0, "no_rows")
+        .when(F.isnull(tab) | ~tab.isin(*TABS), "unknown_tab")
+        .when(F.bool_or("drawn"), "ok")
+        .otherwise("empty_chart")
+    )
+    message = F.coalesce(*(F.when(status == name, text) for name, text in _MESSAGES.items()))
+    cards = [
+        F.max(F.when(F.col("position") == place, F.col("value"))).alias(name)
+        for place, name in enumerate(_CARDS, start=1)
+    ]
+    return known.groupBy(*_REQUEST).agg(
+        tab.alias("tab"),
+        kept_rows.alias("kept_rows"),
+        status.alias("status"),
+        message.alias("message"),
+        *cards,
+    )

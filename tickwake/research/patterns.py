@@ -9,8 +9,8 @@ from tickwake.domain import DEFAULT_WINDOW, STANDARD_RULES, StudyRules
 from tickwake.functions.arithmetic import mean, price_return
 from tickwake.operators.joins import lookup_table
 from tickwake.operators.quantiles import value_ranks
-from tickwake.plans.dataset import compute_figures
-from tickwake.plans.returns import COMPANY_DAY, window_prices
+from tickwake.plans.dataset import company_figures
+from tickwake.plans.returns import COMPANY_DAY, window_overflows, window_prices
 from tickwake.plans.study import abnormal_at
 from tickwake.sources.files import Tables
 from tickwake.workspace import materialize
@@ -22,8 +22,8 @@ def daily_curve(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame
     A day's return is computed once per company and date and weighted by the figures it stands for.
     """
     weights = (
-        compute_figures(tables, rules.windows[:1], rules)
-        .where("windows IS NOT NULL AND revision_type IS NOT NULL")
+        company_figures(tables, rules)
+        .where("NOT overflow AND revision_type IS NOT NULL")
         .groupBy(*COMPANY_DAY, "revision_type")
         .agg(F.count("*").alias("figures"))
     )
@@ -31,8 +31,12 @@ def daily_curve(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame
     stock, index = (
         price_return(F.col(f"{side}_start"), F.col(f"{side}_end")) for side in ("stock", "index")
     )
-    days = window_prices(tables, every_day).select(
-        *COMPANY_DAY, "window_days", (stock - index).alias("abnormal")
+    too_large = F.col("window_days").isin(*rules.windows) & window_overflows()
+    days = (
+        window_prices(tables, every_day)
+        .withColumn("quarantined", F.bool_or(too_large).over(Window.partitionBy(*COMPANY_DAY)))
+        .where("NOT quarantined")
+        .select(*COMPANY_DAY, "window_days", (stock - index).alias("abnormal"))
     )
     n = F.sum(F.when(F.isnull("abnormal"), 0).otherwise(F.col("figures")))
     total = F.sum(F.col("abnormal") * F.col("figures"))

@@ -5,25 +5,37 @@ that says which folders make up each table. Readers follow the newest manifest,
 failed or stopped job has written stays invisible::
 
     store.snapshot().stage(Replace("event_windows", windows), ...).publish()
+
+Tables of daily bars are partitioned by month and sorted by company, so that an increment reads
+and writes only the months it touches. Columns whose names begin with an underscore are a job's
+notes on a row: any change may add them, and readers see them only on request.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwake.concurrency import side_by_side
+from tickwake.functions.dates import month_number
 from tickwake.sources.files import conform, no_rows
 from tickwake.sources.manifests import ManifestLog
 
 # Written with every row: the staging step that wrote it. An upsert hides rows of earlier steps.
 _STEP = T.StructField("_step", T.LongType())
+_MONTH = "_month"
+_MONTHLY_TABLES = ("price_history", "current_bars")
+
+
+def trade_month() -> Column:
+    """The month that a bar is stored under; -1 if it has no date."""
+    return F.coalesce(month_number(F.col("trade_date")), F.lit(-1))
 
 
 class MissingTable(LookupError):
@@ -32,10 +44,11 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole content of a table."""
+    """Make ``rows`` the whole content of a table, or of some ``months`` of a table of bars."""
 
     table: str
     rows: DataFrame
+    months: Collection[int] | None = None
 
 
 @dataclass(frozen=True)
@@ -65,18 +78,41 @@ Change = Replace | Append | Upsert
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's entry in the manifest. ``replaced_keys`` are the folders of its upserted keys."""
+    """A table's entry in the manifest.
+
+    ``replaced_keys`` are the folders of its upserted keys, and ``months`` the partitions still in
+    use of each partitioned folder. ``highest_id`` is known only until the table's next change.
+    """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     replaced_keys: list[str] = field(default_factory=list)
+    months: dict[str, list[int]] = field(default_factory=dict)
+    highest_id: int | None = None
 
     @property
     def struct(self) -> T.StructType:
         """The table's Spark schema."""
         return T.StructType.fromJson(self.schema)
 
+    @property
+    def by_month(self) -> bool:
+        """Whether all rows lie in monthly partitions. Those of a linked source do not."""
+        return self.months.keys() >= set(self.folders)
+
+    def without_months(self, dropped: Collection[int]) -> StoredTable:
+        """The entry without these partitions, and without the folders that then have none."""
+        if not self.by_month:
+            raise ValueError("the table is not partitioned by month")
+        left = {folder: sorted({*months} - {*dropped}) for folder, months in self.months.items()}
+        return replace(
+            self,
+            folders=list(filter(left.get, self.folders)),
+            replaced_keys=list(filter(left.get, self.replaced_keys)),
+            months={folder: months for folder, months in left.items() if months},
+        )
+
 
 class Store:
     """A folder of tables, on any file system that Hadoop can reach."""
@@ -106,6 +142,7 @@ class Snapshot:
         step: How many sets of changes have been staged.
         tables: The tables by name.
         batches: The last micro-batch that each stream has applied.
+        settings: What jobs have recorded about how the tables were made.
     """
 
     store: Store
@@ -114,23 +151,40 @@ class Snapshot:
     step: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     batches: Mapping[str, int] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def __contains__(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of ``table`` in this snapshot."""
+    def read(
+        self, table: str, months: Collection[int] | None = None, notes: bool = False
+    ) -> DataFrame:
+        """The rows of ``table``, or its bars of some ``months``, on request with their notes."""
         if table not in self:
             raise MissingTable(f"the store has no table {table!r}")
         stored = self.tables[table]
-        rows = self._scan(stored.folders, stored.struct.fields)
+        fields = [column for column in stored.struct if notes or not column.name.startswith("_")]
+        rows = self._scan(stored, stored.folders, fields, months)
         if stored.replaced_keys:
-            keys = self._replaced_keys(stored)
+            keys = self._replaced_keys(stored, months)
             same_key = [rows[name].eqNullSafe(keys[name]) for name in stored.key]
             later = F.coalesce(rows[_STEP.name], F.lit(0)) < keys[_STEP.name]
             rows = rows.join(keys, [*same_key, later], "left_anti")
         return rows.drop(_STEP.name)
 
+    def highest_id(self, table: str) -> int:
+        """An id, at least 0, that no row exceeds: as last noted, or else from a scan."""
+        ids, noted = self.read(table), self.tables[table].highest_id
+        return max(ids.agg(F.max("id")).first()[0] or 0, 0) if noted is None else noted
+
+    def with_highest_id(self, table: str, highest_id: int) -> Snapshot:
+        """Note a table's highest id, so that numbering its next rows takes no scan."""
+        return self._with_table(table, replace(self.tables[table], highest_id=highest_id))
+
+    def with_setting(self, name: str, value: str) -> Snapshot:
+        """Record a setting, to be published with the tables."""
+        return replace(self, settings={**self.settings, name: value})
+
     def create(self, table: str, schema: T.StructType, source: str | None = None) -> Snapshot:
         """Add ``table`` if it is missing: empty, or starting from Parquet that stays in place."""
         if table in self:
@@ -140,7 +194,7 @@ class Snapshot:
 
     def emptied(self) -> Snapshot:
         """Forget all tables and streams. Their files stay, for readers of earlier snapshots."""
-        return replace(self, generation=self.generation + 1, tables={}, batches={})
+        return replace(self, generation=self.generation + 1, tables={}, batches={}, settings={})
 
     def stage(self, *changes: Change) -> Snapshot:
         """Write the changes, side by side, and return the snapshot that includes them."""
@@ -155,8 +209,9 @@ class Snapshot:
         """Stage all of a table's appends and upserts as one. Its first, large folder stays."""
         stored = self.tables[table]
         first, *later = stored.folders
-        rows = self._with_table(table, replace(stored, folders=later)).read(table)
-        base = self._with_table(table, StoredTable(stored.schema, [first]))
+        rows = self._with_table(table, replace(stored, folders=later)).read(table, notes=True)
+        months = {first: stored.months[first]} if first in stored.months else {}
+        base = self._with_table(table, StoredTable(stored.schema, [first], months=months))
         if not stored.replaced_keys:
             return base.stage(Append(table, rows))
         keys = self._replaced_keys(stored).select(stored.key).distinct()
@@ -172,6 +227,7 @@ class Snapshot:
             "generation": self.generation,
             "step": self.step,
             "batches": self.batches,
+            "settings": self.settings,
             "tables": {name: asdict(stored) for name, stored in self.tables.items()},
         }
         self.store.log.add(self.version + 1, json.dumps(manifest))
@@ -180,36 +236,66 @@ class Snapshot:
     def _with_table(self, table: str, stored: StoredTable) -> Snapshot:
         return replace(self, tables={**self.tables, table: stored})
 
-    def _replaced_keys(self, stored: StoredTable) -> DataFrame:
-        return self._scan(stored.replaced_keys, [stored.struct[name] for name in stored.key])
-
-    def _scan(self, folders: Sequence[str], fields: Sequence[T.StructField]) -> DataFrame:
-        schema = T.StructType([*fields, _STEP])
-        if not folders:
+    def _replaced_keys(
+        self, stored: StoredTable, months: Collection[int] | None = None
+    ) -> DataFrame:
+        fields = [stored.struct[name] for name in stored.key]
+        return self._scan(stored, stored.replaced_keys, fields, months)
+
+    def _scan(
+        self,
+        stored: StoredTable,
+        folders: Sequence[str],
+        fields: Sequence[T.StructField],
+        months: Collection[int] | None,
+    ) -> DataFrame:
+        schema, paths = T.StructType([*fields, _STEP]), []
+        for folder in folders:
+            path = self.store.log.resolve(folder)
+            if folder in stored.months:
+                wanted = [m for m in stored.months[folder] if months is None or m in months]
+                paths += [f"{path}/{_MONTH}={month}" for month in wanted]
+            else:
+                paths.append(path)
+        if not paths:
             return no_rows(self.store.spark, schema)
-        return self.store.spark.read.schema(schema).parquet(*map(self.store.log.resolve, folders))
+        rows = self.store.spark.read.schema(schema).parquet(*paths)
+        return rows if months is None or stored.by_month else rows.where(trade_month().isin(*months))
 
     def _write(self, change: Change) -> StoredTable:
         stored, rows = self.tables.get(change.table), change.rows
-        if stored is None:
-            stored = StoredTable(rows.schema.jsonValue())
-        else:
-            rows = conform(rows, stored.struct)
-        folder = self._write_folder(change.table, rows)
-        if isinstance(change, Replace) or not stored.folders:
-            return StoredTable(stored.schema, [folder])
+        schema = rows.schema
+        if stored:
+            notes = [f for f in schema if f.name[0] == "_" and f.name not in stored.struct.names]
+            schema = T.StructType([*stored.struct, *notes])
+            rows = conform(rows, schema)
+        if isinstance(change, Replace) and stored:
+            stored = None if change.months is None else stored.without_months(change.months)
+        before = replace(stored or StoredTable({}), schema=schema.jsonValue(), highest_id=None)
+        folder, stored = self._write_folder(change.table, rows, before)
         stored = replace(stored, folders=[*stored.folders, folder])
-        if isinstance(change, Append):
+        if not isinstance(change, Upsert) or not before.folders:
             return stored
         key = list(change.key)
         if stored.key not in ([], key):
             raise ValueError(f"{change.table} is upserted by {stored.key}, not by {key}")
         if change.covering is not None:
-            folder = self._write_folder(change.table, change.covering.select(key))
+            folder, stored = self._write_folder(change.table, change.covering.select(key), stored)
         return replace(stored, key=key, replaced_keys=[*stored.replaced_keys, folder])
 
-    def _write_folder(self, table: str, rows: DataFrame) -> str:
+    def _write_folder(
+        self, table: str, rows: DataFrame, stored: StoredTable
+    ) -> tuple[str, StoredTable]:
+        """Write a new folder. Returns its name, and ``stored`` with its partitions listed."""
         folder = f"{table}/{self.step:08d}-{uuid.uuid4().hex}"
+        path = self.store.log.resolve(folder)
         stamped = rows.withColumn(_STEP.name, F.lit(self.step).cast("bigint"))
-        stamped.write.parquet(self.store.log.resolve(folder))
-        return folder
+        if table not in _MONTHLY_TABLES:
+            stamped.write.parquet(path)
+            return folder, stored
+        # Rebalancing gives each month files of a good size, and splits a month that is large.
+        dealt = stamped.withColumn(_MONTH, trade_month()).hint("rebalance", _MONTH)
+        ordered = dealt.sortWithinPartitions(_MONTH, "company_id", "trade_date")
+        ordered.write.partitionBy(_MONTH).parquet(path)
+        written = self.store.log.partitions(folder, _MONTH)
+        return folder, replace(stored, months={**stored.months, folder: written})

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwake.jobs import announcements
-from tickwake.operators.joins import narrow_to
+from tickwake.operators.joins import lookup_table, narrow_to
 from tickwake.plans.normalize import normalize
-from tickwake.sources.store import Append, Replace, Snapshot, Upsert
+from tickwake.sources.store import Append, Snapshot, Upsert
 from tickwake.workspace import materialize
 
 INTAKE_FIGURES = "intake_figures"
@@ -76,24 +76,26 @@ def match_filings(
     """Append the filings that were fetched around the time their announcement was stored.
 
     Either side can come first. A filing waits until its announcement is seen and is judged then,
-    once.
+    once. A batch writes only the filings that begin to wait and the ids of those that cease to.
     """
     new_events = batch.where("document_id IS NULL").select("event_id", "company_id", "created_at")
     filings = batch.where("document_id IS NOT NULL AND retrieved_at IS NOT NULL").select(
         "document_id", "event_id", "doc_type", "retrieved_at"
     )
-    events = new_events
+    events, released = new_events, None
     if SEEN_EVENTS in snapshot:
-        filings = filings.unionByName(snapshot.read(WAITING_FILINGS))
         seen = narrow_to(snapshot.read(SEEN_EVENTS), filings.select("event_id"))
-        events = events.unionByName(seen)
+        arrived = lookup_table(new_events.select("event_id"))
+        released = snapshot.read(WAITING_FILINGS).join(arrived, "event_id", "left_semi")
+        events, filings = events.unionByName(seen), filings.unionByName(released)
     paired = materialize(filings.join(events, "event_id", "left"))
     timely = paired.where(
         f"retrieved_at BETWEEN created_at - INTERVAL {hours_before:d} HOURS"
         f" AND created_at + INTERVAL {hours_after:d} HOURS"
     ).select("document_id", "event_id", "company_id", "doc_type", "retrieved_at")
+    waiting = paired.where("company_id IS NULL").select(filings.columns)
     return snapshot.stage(
         Append(TIMELY_FILINGS, timely),
         Append(SEEN_EVENTS, new_events),
-        Replace(WAITING_FILINGS, paired.where("company_id IS NULL").select(filings.columns)),
+        Upsert(WAITING_FILINGS, waiting, ["document_id"], covering=released),
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwake.domain import STANDARD_RULES, StudyRules
+from tickwake.domain import StudyRules
 from tickwake.jobs import event_study
+from tickwake.jobs.load import screen_arrivals
 from tickwake.jobs.prices import BAR_KEY
 from tickwake.operators.joins import narrow_to
 from tickwake.operators.versions import latest_versions
 from tickwake.sources.schemas import BAR, names_of, schema_of
-from tickwake.sources.store import Append, Snapshot, Upsert
+from tickwake.sources.store import Append, Snapshot, Upsert, trade_month
 from tickwake.workspace import materialize
 
 CURRENT_BARS = "current_bars"
@@ -20,9 +21,8 @@ def upsert_bars(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
     columns = ["id", *names_of(BAR)]
     bars = latest_versions(batch, BAR_KEY, columns, F.count("*").alias("versions"))
     if CURRENT_BARS in snapshot:
-        bars, day = materialize(bars), F.col("trade_date")
-        first, last = bars.agg(F.min(day), F.max(day)).first()
-        nearby = snapshot.read(CURRENT_BARS).where(day.between(first, last))
+        bars = materialize(bars)
+        nearby = snapshot.read(CURRENT_BARS, bars.agg(F.collect_set(trade_month())).first()[0])
         stored = narrow_to(nearby, bars.select(BAR_KEY)).join(bars, BAR_KEY, "left_semi")
         versions = F.sum("versions").alias("versions")
         bars = latest_versions(bars.unionByName(stored), BAR_KEY, columns, versions)
@@ -30,17 +30,26 @@ def upsert_bars(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
 
 
 def revise_windows(
-    snapshot: Snapshot, batch: DataFrame, rules: StudyRules = STANDARD_RULES
+    snapshot: Snapshot, batch: DataFrame, rules: StudyRules | None = None
 ) -> Snapshot:
-    """Add the versions to ``price_history`` and study again the announcements that they reach.
+    """Add new versions to ``price_history`` and study again the announcements that they reach.
 
-    The first batch studies all announcements, so that those whose bars never come have their
-    windows too.
+    Versions that the store has already are skipped, and a loaded store holds the rest to its
+    constraints. If there was no study yet, all announcements are studied, so that those whose bars
+    never come have their windows too.
     """
-    prepared = snapshot.create("event_windows", schema_of("event_windows"))
-    staged = prepared.stage(Append("price_history", batch))
+    rules = event_study.stored_rules(snapshot, rules)
+    for table in ("price_history", "event_windows"):
+        snapshot = snapshot.create(table, schema_of(table))
+    months, last_id = batch.agg(F.collect_set(trade_month()), F.max("id")).first()
+    highest = max(snapshot.highest_id("price_history"), last_id or 0)
+    version = ["id", *BAR_KEY]
+    stored = narrow_to(snapshot.read("price_history", months).select(version), batch.select("id"))
+    unseen = materialize(batch.join(stored, version, "left_anti").distinct())
+    screened, bars = screen_arrivals(snapshot, "price_history", unseen)
+    staged = screened.stage(Append("price_history", bars)).with_highest_id("price_history", highest)
     if event_study.QUARANTINE not in snapshot:
-        return staged.stage(*event_study.full_study_changes(staged, rules))
-    events = event_study.events_reached_by(staged.read("guidance_events"), batch, rules)
+        return event_study.stage_full_study(staged, rules)
+    events = event_study.events_reached_by(staged.read("guidance_events"), bars, rules)
     studied, _ = event_study.stage_partial_study(staged, events, rules)
     return studied
