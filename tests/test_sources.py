@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import settings, values
 from tests.compare import assert_same_rows
-from tickwake.sources.database import URL_SETTING, Database
+from tickwake.sources.database import URL_SETTING, Database, supplied_figures
 from tickwake.sources.files import SchemaMismatch, SourceFolder
 from tickwake.sources.schemas import schema_of
 from tickwake.workspace import SHARED_FOLDER_SETTING, new_work_folder, shared_folder
@@ -36,12 +36,12 @@ def test_missing_and_mistyped_columns_are_all_named(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def database(spark, awkward, tmp_path_factory) -> Database:
-    """An in-memory database inside Spark's own process, holding two of the awkward tables."""
+    """An in-memory database inside Spark's own process, holding three of the awkward tables."""
     log = tmp_path_factory.mktemp("derby") / "derby.log"
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
     with settings(spark, {URL_SETTING: f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"}):
         database = Database.from_settings(spark)
-    for table in ("companies", "guidance_events"):
+    for table in ("companies", "guidance_events", "guidance_metrics"):
         database.append(table, awkward.read(table))
     return database
 
@@ -55,6 +55,20 @@ def test_a_table_survives_the_database_unchanged(spark, awkward, database, table
     assert_same_rows(read.collect(), awkward.read(table).collect())
 
 
+def test_supplied_figures_are_those_with_an_announcement_and_a_company(awkward, database):
+    companies, events, metrics = (
+        {row.id: row for row in awkward.read(table).collect()}
+        for table in ("companies", "guidance_events", "guidance_metrics")
+    )
+    expected = [
+        (m.id, e.id, e.announcement_date, e.filing_timestamp, c.ticker, c.sector, *m[2:5])
+        for m in metrics.values()
+        if (e := events.get(m.event_id)) and (c := companies.get(e.company_id))
+    ]
+    assert 0 < len(expected) < len(metrics)
+    assert_same_rows(supplied_figures(database).collect(), expected)
+
+
 def test_an_extract_can_be_read_as_a_source(awkward, database, tmp_path):
     copy = database.extract(str(tmp_path), ["companies"])
     copy.check_schemas(["companies"])
