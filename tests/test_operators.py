@@ -126,7 +126,8 @@ def test_runs_are_joined_across_blocks(spark):
     assert values(found, *found.columns) == expected
 
 
-def test_components_of_chains_stars_and_scattered_links(spark):
+@pytest.mark.parametrize("links_per_task", [100, 10**6])
+def test_components_of_chains_stars_and_scattered_links(spark, links_per_task):
     chance = Random(4)
     shuffled = chance.sample(range(10_000, 12_000), 2_000)
     links = [
@@ -143,7 +144,8 @@ def test_components_of_chains_stars_and_scattered_links(spark):
             groups.update(dict.fromkeys(smaller, larger))
 
     rows = frame(spark, "a bigint, b bigint", [{"a": a, "b": b} for a, b in links])
-    found = connected_components(rows).groupBy("leader").agg(F.collect_list("node")).collect()
+    labels = connected_components(rows, links_per_task)
+    found = labels.groupBy("leader").agg(F.collect_list("node")).collect()
     expected = {id(group): sorted(group) for group in groups.values()}
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(expected.values())
 

@@ -4,9 +4,11 @@ In each pass every task joins up the nodes of the links it was dealt and names o
 piece. A node that got different leaders in different tasks links those leaders, and these far
 fewer links are the next pass's graph. Leaders are picked in a scrambled order that changes from
 pass to pass, so even a long chain shrinks geometrically (Bögeholz, Brand and Todor, "In-database
-connected component analysis", 2020).
+connected component analysis", 2020). A pass has as many tasks as its links call for, so the last
+one has a single task and leaves nothing to reconcile.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -25,9 +27,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Arrow batches that a task contracts at a time; this bounds its memory, not the result.
 _BATCHES_AT_A_TIME = 256
+_LABELS = "node bigint, leader bigint"
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1 << 18) -> DataFrame:
     """Label the nodes of an undirected graph, given as two bigint columns, by component.
 
     Returns ``node`` and ``leader``, one arbitrary node of its component, for every node that
@@ -37,19 +40,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.toDF("node", "neighbour")
     passes = []
     for number in count():
+        links = materialize(links)
+        tasks = math.ceil(links.count() / links_per_task)
+        if tasks <= 1:
+            break
         lowest = F.min_by("leader", F.xxhash64("leader", F.lit(number)))
         leaders = materialize(
-            _local_leaders(links, number).withColumn(
+            _local_leaders(links, tasks, number).withColumn(
                 "chosen", lowest.over(Window.partitionBy("node"))
             )
         )
         passes.append(leaders.where("leader = chosen").select("node", "leader"))
         disputes = leaders.where("leader != chosen")
-        if disputes.isEmpty():
-            break
         links = disputes.select("leader", "chosen").distinct().toDF("node", "neighbour")
 
-    labels = passes.pop()
+    labels = links.coalesce(1).mapInArrow(partial(_contract, seed=number, at_a_time=None), _LABELS)
     for earlier in reversed(passes):
         later = labels.toDF("leader", "final_leader")
         labels = earlier.join(later, "leader", "left").select(
@@ -58,20 +63,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _local_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _local_leaders(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Distinct ``node`` and ``leader`` pairs; a node has at most one per contracted piece."""
     both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
-    dealt = both_ways.repartitionByRange("node", "neighbour")
+    dealt = both_ways.repartitionByRange(tasks, "node", "neighbour")
     return (
         # A retried task must cut its links into the same pieces as the lost attempt did.
         dealt.sortWithinPartitions("node", "neighbour")
-        .mapInArrow(partial(_contract, seed=seed), "node bigint, leader bigint")
+        .mapInArrow(partial(_contract, seed=seed, at_a_time=_BATCHES_AT_A_TIME), _LABELS)
         .distinct()
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_AT_A_TIME)):
+def _contract(
+    batches: Iterator[pa.RecordBatch], seed: int, at_a_time: int | None
+) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, at_a_time)):
         ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(chunk).columns])
         nodes, places = np.unique(ends, return_inverse=True)
         order = np.argsort(_scrambled(nodes, seed))
