@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tickwake.llm.columns import per_row, text_bytes
 from tickwake.operators.components import connected_components, lowest_reachable
 from tickwake.operators.joins import join_lookup, salted_join
-from tickwake.workspace import materialize, materialize_columns
+from tickwake.workspace import materialize_columns
 
 _SEED = 42
 _CODE_BITS, _PARITY_BITS, _COVERING_RADIUS = 31, 5, 1
@@ -130,7 +130,7 @@ def _grouped(documents: DataFrame, key: Column, shingle_words: int, distance: in
         documents.select(key.alias("key"), fingerprint(shingle_words).alias("fingerprint")),
         "fingerprints",
     )
-    links = materialize(hamming_links(rows.select("fingerprint").distinct(), distance))
+    links = hamming_links(rows.select("fingerprint").distinct(), distance)
     leaders = connected_components(links).where("node != leader").toDF("fingerprint", "leader")
     return join_lookup(rows, leaders, ["fingerprint"], "left", spread_by="key").select(
         "key", "fingerprint", F.coalesce("leader", "fingerprint").alias("group")
