@@ -7,6 +7,7 @@ the tasks, and documents are scored where they are read.
 import string
 from collections import Counter
 from collections.abc import Iterable
+from operator import eq
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ FEATURES = (
     *_BYTE_CLASSES,
     *("byte_entropy", "bytes", "words", "mean_word_length", "word_length_spread"),
     *("single_characters", "short_words", "long_words", "plain_words"),
-    *("distinct_words", "commonest_word", "distinct_trigrams", "distinct_lines"),
+    *("distinct_words", "commonest_word", "doubled_words", "distinct_trigrams", "distinct_lines"),
 )
 
 
@@ -114,6 +115,7 @@ def _word_features(text: bytes) -> list[float]:
         sum(map(bytes.isalpha, words)) / total,
         len(uses) / total,
         max(uses.values(), default=0) / total,
+        sum(map(eq, words, words[1:])) / total,
         len(set(zip(words, words[1:], words[2:]))) / (len(words) - 2) if len(words) > 2 else 1,
         len(set(lines)) / len(lines) if lines else 1,
     ]
