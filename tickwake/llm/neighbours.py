@@ -56,7 +56,8 @@ def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
     null or non-finite component. Repeated rows are indexed as often as they occur.
     """
     blocks = _usable(vectors).mapInArrow(partial(_encode, seed), _BLOCK)
-    return VectorIndex(materialize_columns(blocks, "vector-index"), seed)
+    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
+    return VectorIndex(materialize_columns(numbered, "vector-index"), seed)
 
 
 def nearest_neighbours(
@@ -66,7 +67,7 @@ def nearest_neighbours(
     confidence: float = 2.5,
     tile_values: int = 1 << 20,
 ) -> DataFrame:
-    """The ``k`` nearest rows found for each query: ``query_id``, ``rank``, ``vec_id``, ``distance``.
+    """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``distance``.
 
     Distances are Euclidean and exact, and ties go to the smaller id. A vector is measured unless
     its estimate is ``confidence`` standard errors too far. A tile holds about ``tile_values``
@@ -86,7 +87,7 @@ def nearest_neighbours(
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     tile = ("dimensions", "shard", "query_block")
-    blocks = index.blocks.withColumn("shard", F.pmod(F.hash("ids"), F.lit(shards)))
+    blocks = index.blocks.withColumn("shard", F.pmod(F.hash("block"), F.lit(shards)))
     asked = asked.withColumn("query_block", F.pmod(F.hash("vec_id"), F.lit(query_blocks)))
     found = (
         blocks.withColumn("query_block", every(query_blocks))
