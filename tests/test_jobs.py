@@ -267,7 +267,7 @@ def test_a_loaded_store_holds_streamed_bars_to_its_constraints(spark, store, tmp
 
 def test_store_reports_equal_their_queries_and_read_no_prices(awkward, filled):
     studied = event_study.run_event_study(filled)
-    assert not re.search("price_history|benchmark_history", plan_of(ReportOptions().dataset(studied)))
+    assert "_history" not in plan_of(ReportOptions().dataset(studied))
     for name in STORE_REPORTS.keys() - {"filtered_dataset"}:
         assert_matches(store_report(studied, name), name, awkward.root)
     assert filled.snapshot() == studied
@@ -316,7 +316,7 @@ def test_a_one_day_correction_reads_only_nearby_months_and_rewrites_one(spark, a
         after = prices.refresh_windows(store, price_lines(spark, (1, 44)))
     assert months(set(after.read("price_history").inputFiles()) ^ before) == {5}
     nearby = months(path for call in reads.call_args_list for path in call.args[1:])
-    assert {5} <= nearby <= {3, 4, 5, 6, 7} and len(months(before) - nearby) > 1
+    assert {5} <= nearby <= {4, 5, 6} and len(months(before) - nearby) > 1
 
 
 def test_a_refused_price_line_is_taken_once_its_company_exists(spark, store):

@@ -175,7 +175,14 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, limit, broadcast
         joined = spark.range(10**6).join(lookup_table(lookup), "id")
         assert ("BroadcastHashJoin" in plan_of(joined)) == broadcast
         assert joined.count() == 1
-        assert narrow_to(spark.range(20), spark.range(10)).count() == (10 if broadcast else 20)
+        assert narrow_to(spark.range(20), spark.range(10)).count() == 10
+
+
+def test_narrowing_keeps_every_match_and_few_others_however_many_the_keys(spark):
+    keys = spark.range(10**6).selectExpr("int(id) AS id")
+    narrowed = narrow_to(spark.range(2 * 10**6), keys)
+    matches, others = narrowed.selectExpr("count_if(id < 1e6)", "count_if(id >= 1e6)").first()
+    assert matches == 10**6 and others < 20_000
 
 
 def test_new_ids_are_unique_and_above_all_used_ones(spark):

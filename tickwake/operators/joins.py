@@ -6,6 +6,7 @@ The helpers here avoid these cases, or split the hot keys themselves.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ _BYTES_PER_FIELD = 24
 # other key, and no part, then holds more than about a thousandth of the rows.
 _HOT_KEYS = 1024
 _LEAST_ROWS_PER_PART = 128
+# The 64-bit words of a Bloom filter. With a million keys, about 1% of other rows get through.
+_FILTER_WORDS = 1 << 18
 
 
 def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -78,9 +81,7 @@ def salted_join(
     The keys are counted first. The rows of a frequent one are dealt into parts by their value of
     ``spread_by``, and its few ``lookup`` rows are repeated for every part.
     """
-    # Equal values hash alike only if both sides hash them as the same type.
-    common = rows.select(*keys).union(lookup.select(*keys)).schema
-    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+    key_hash = _key_hash(rows, lookup, keys)
     parts = F.least(F.ceil(F.col("count") / _LEAST_ROWS_PER_PART), F.lit(_HOT_KEYS))
     hot_keys = (
         rows.groupBy(key_hash.alias("_hot_key"))
@@ -103,12 +104,19 @@ def salted_join(
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Skip the ``rows`` that match none of ``keys``, where that can be done without a shuffle.
+    """Skip most of the ``rows`` that match none of ``keys``, without shuffling them.
 
-    This only saves work: if the keys are too many to broadcast, all rows are returned.
+    This only saves work. The keys are broadcast as a Bloom filter of bounded size, so the more of
+    them there are, the more other rows get through.
     """
-    stored, small = materialize_and_weigh(keys.distinct())
-    return rows.join(F.broadcast(stored), keys.columns, "left_semi") if small else rows
+    key_hash = _key_hash(rows, keys, keys.columns)
+    word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
+    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def join_groups(
@@ -130,6 +138,12 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
+def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of ``keys`` that is the same on both sides, even if their types differ."""
+    common = left.select(*keys).union(right.select(*keys)).schema
+    return F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.functions.dates import month_number
-from tickwake.operators.joins import materialize_and_weigh
+from tickwake.operators.joins import narrow_to
 from tickwake.sources.files import Overlay, Tables
 from tickwake.sources.store import Snapshot
+from tickwake.workspace import materialize
 
 
 def around_events(
@@ -16,20 +17,18 @@ def around_events(
     """``tables`` with only ``events`` as announcements, and without rows that these cannot need.
 
     Only the months of prices that some announcement reaches are read, however far apart they lie.
-    If the announcements are few enough to broadcast, other companies' prices and other figures
-    are dropped before any shuffle, too. Figures come with their notes.
+    Other companies' prices and other figures are mostly dropped before any shuffle, too. Figures
+    come with their notes.
     """
-    events, few = materialize_and_weigh(events.drop("source_url"))
+    events = materialize(events.drop("source_url"))
     start, end = F.col("announcement_date"), F.date_add("announcement_date", rules.reach_days)
     reached = F.flatten(F.collect_set(F.sequence(month_number(start), month_number(end))))
     first, last, months = events.agg(F.min(start), F.max(end), F.array_distinct(reached)).first()
     in_reach = F.col("trade_date").between(F.lit(first), F.lit(last))
     prices = tables.read("price_history", months).where(in_reach)
     metrics = tables.read("guidance_metrics", notes=True)
-    if few:
-        keys = F.broadcast(events.selectExpr("company_id", "id AS event_id"))
-        prices = prices.join(keys, "company_id", "left_semi")
-        metrics = metrics.join(keys, "event_id", "left_semi")
+    prices = narrow_to(prices, events.select("company_id"))
+    metrics = narrow_to(metrics, events.selectExpr("id AS event_id"))
     return Overlay(
         tables, {"guidance_events": events, "guidance_metrics": metrics, "price_history": prices}
     )

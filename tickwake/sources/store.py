@@ -174,8 +174,9 @@ class Snapshot:
 
     def highest_id(self, table: str) -> int:
         """An id, at least 0, that no row exceeds: as last noted, or else from a scan."""
-        ids, noted = self.read(table), self.tables[table].highest_id
-        return max(ids.agg(F.max("id")).first()[0] or 0, 0) if noted is None else noted
+        if table in self and (noted := self.tables[table].highest_id) is not None:
+            return noted
+        return max(self.read(table).agg(F.max("id")).first()[0] or 0, 0)
 
     def with_highest_id(self, table: str, highest_id: int) -> Snapshot:
         """Note a table's highest id, so that numbering its next rows takes no scan."""
@@ -260,7 +261,8 @@ class Snapshot:
         if not paths:
             return no_rows(self.store.spark, schema)
         rows = self.store.spark.read.schema(schema).parquet(*paths)
-        return rows if months is None or stored.by_month else rows.where(trade_month().isin(*months))
+        already_chosen = months is None or stored.by_month
+        return rows if already_chosen else rows.where(trade_month().isin(*months))
 
     def _write(self, change: Change) -> StoredTable:
         stored, rows = self.tables.get(change.table), change.rows
