@@ -45,7 +45,8 @@ def unevenness(spark):
 def test_a_salted_join_equals_a_plain_one(spark, how, nulls_match):
     left = spark.range(1500).selectExpr("nullif(IF(id < 1200, id % 3, id), 1) AS key", "id")
     right = spark.range(8).selectExpr("array(0, NULL, 1300, 7)[id % 4] AS key", "id AS value")
-    plain = joins.join_groups(left, right, ["key"], how) if nulls_match else left.join(right, "key", how)
+    join = joins.join_groups if nulls_match else type(left).join
+    plain = join(left, right, ["key"], how)
     salted = joins.salted_join(left, right, ["key"], how, spread_by="id", nulls_match=nulls_match)
     assert_same_rows(salted.collect(), plain.collect())
 

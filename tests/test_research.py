@@ -171,8 +171,9 @@ def test_any_metric_type_learns_its_prior(spark):
         "metric_id bigint, company_id bigint, announcement_date date, metric_type string,"
         " revision_type string"
     )
+    raise_of_cash = {"metric_type": "cash", "revision_type": "raised"}
     rows = [
-        {"company_id": n, "announcement_date": day, "metric_type": "cash", "revision_type": "raised"}
+        {"company_id": n, "announcement_date": day, **raise_of_cash}
         for n, day in enumerate(["2024-01-02", "2024-01-03", "2024-08-01"])
     ]
     forecast = predict_raises(frame(spark, schema, rows), date(2024, 7, 1))
@@ -268,11 +269,12 @@ def test_a_company_gains_weight_with_every_value(spark):
         " new_value decimal(20,4)"
     )
     rows = [
-        {"company_id": n, "ticker": f"{n:02d}", "announcement_date": date(2024, 1, day), "new_value": n}
+        {"company_id": n, "ticker": "T" * n, "announcement_date": date(2024, 1, d), "new_value": n}
         for n in range(1, 12)
-        for day in range(1, n + 1)
+        for d in range(1, n + 1)
     ]
-    weights = sorted(set(values(score_figures(frame(spark, schema, rows)), "ticker", "company_weight")))
+    scored = score_figures(frame(spark, schema, rows))
+    weights = sorted(set(values(scored, "ticker", "company_weight")))
     assert [weight for _, weight in weights] == [n * n / (n * n + 1) for n in range(11)]
 
 

@@ -101,7 +101,8 @@ def test_a_long_stream_does_not_pile_up_folders(source, store, tmp_path):
 def test_waiting_filings_are_not_written_again(spark, source, store, tmp_path):
     noon = "2024-01-02 12:00:00"
     deliver(tmp_path, "guidance_events", [])
-    deliver(tmp_path, "source_documents", [{"event_id": n, "retrieved_at": noon} for n in (1, 2, 3)])
+    filings = [{"event_id": event_id, "retrieved_at": noon} for event_id in (1, 2, 3)]
+    deliver(tmp_path, "source_documents", filings)
     backlog = feeds.FILINGS.catch_up(source, store).read(WAITING_FILINGS).inputFiles()
     deliver(tmp_path, "guidance_events", [{"company_id": 1, "created_at": noon}])
     published = feeds.FILINGS.catch_up(source, store)

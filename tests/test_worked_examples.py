@@ -56,7 +56,8 @@ def test_the_market_model_recovers_an_exact_line(answer):
         benchmark_history=index([80, 100] * 16 + [80, 100, 110], first=-33),
     )
     surprise = 60 - 50 / 3 - 10 / 3 * 10
-    assert_same_rows(fitted.collect(), [(1, 32, 50 / 3, 10 / 3, surprise), (2, 28, None, None, None)])
+    expected = [(1, 32, 50 / 3, 10 / 3, surprise), (2, 28, None, None, None)]
+    assert_same_rows(fitted.collect(), expected)
 
 
 def test_peers_are_the_rest_of_the_sector_on_the_anchor_day(answer):
@@ -101,7 +102,11 @@ def test_an_outlook_holds_until_the_next_one(answer):
     )
     assert_same_rows(
         history["metric_id", "valid_from", "valid_to", "guided_value", "prior_mismatch"].collect(),
-        [(2, day(0), day(10), 5, None), (3, day(10), day(30), 6, False), (4, day(30), None, 8, True)],
+        [
+            (2, day(0), day(10), 5, None),
+            (3, day(10), day(30), 6, False),
+            (4, day(30), None, 8, True),
+        ],
     )
 
 
@@ -115,8 +120,9 @@ def test_the_cube_tells_subtotals_from_null_groups(answer):
         benchmark_history=index([100, 101]),
     )
     cells = cube.where("window_days = 1 AND rolled_up IN (7, 14, 15)")
+    columns = ("rolled_up", "sector", "revision_type", "metrics", "events", "avg_abnormal")
     assert_same_rows(
-        cells["rolled_up", "sector", "revision_type", "metrics", "events", "avg_abnormal"].collect(),
+        cells[columns].collect(),
         [
             (15, None, None, 3, 2, 2.0),
             (7, "Steel", None, 2, 1, 4.0),

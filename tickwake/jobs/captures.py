@@ -8,7 +8,7 @@ looked up, and never gathered.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.concurrency import side_by_side
@@ -64,28 +64,31 @@ def merge_captures(source: Tables, store: Store) -> Snapshot:
 
 def merged_tables(source: Tables, snapshot: Snapshot) -> Tables:
     """``source`` with the merged copies in place of its three tables, for studies and reports."""
-    return Overlay(source, {name: snapshot.read(f"merged_{name}") for name in (_EVENTS, *_CHILDREN)})
+    copies = {table: snapshot.read(f"merged_{table}") for table in (_EVENTS, *_CHILDREN)}
+    return Overlay(source, copies)
 
 
 def summarize_merge(snapshot: Snapshot) -> DataFrame:
     """Per surviving announcement: its captures, and the figures and filings kept and removed."""
     events = snapshot.read(f"merged_{_EVENTS}").withColumn("event_id", F.col("id"))
     kept = {_EVENTS: events, **{table: snapshot.read(f"merged_{table}") for table in _CHILDREN}}
-    rows = [part.selectExpr(f"'{name}' AS table_name", "id", "event_id") for name, part in kept.items()]
+    rows = [kept[name].selectExpr(f"'{name}' AS table_name", "id", "event_id") for name in kept]
     absorbed = snapshot.read(REPLACED_IDS).groupBy("table_name", F.col("replaced_by").alias("id"))
     is_event, is_metric, is_document = (F.col("table_name") == table for table in kept)
-    removed = [F.when(kind, F.col("count")).otherwise(0) for kind in (is_event, is_metric, is_document)]
+
+    def removed(kind: Column) -> Column:
+        return F.coalesce(F.sum(F.when(kind, F.col("count"))), F.lit(0))
+
     counts = (
         reduce(DataFrame.union, rows)
         .join(absorbed.count(), ["table_name", "id"], "left")
-        .fillna(0, "count")
         .groupBy("event_id")
         .agg(
-            (F.sum(removed[0]) + 1).alias("captures"),
+            (removed(is_event) + 1).alias("captures"),
             F.count_if(is_metric).alias("metrics"),
             F.count_if(is_document).alias("documents"),
-            F.sum(removed[1]).alias("metrics_removed"),
-            F.sum(removed[2]).alias("documents_removed"),
+            removed(is_metric).alias("metrics_removed"),
+            removed(is_document).alias("documents_removed"),
         )
     )
     described = events.select("event_id", "source_type", "source_url", "filing_timestamp")
@@ -95,7 +98,7 @@ def summarize_merge(snapshot: Snapshot) -> DataFrame:
 def _replacements(
     rows: DataFrame, content: Sequence[str], parents: DataFrame | None = None
 ) -> DataFrame:
-    """The ``id`` of each row that repeats ``content``, and the lowest id that it is ``replaced_by``.
+    """The ``id`` of each row that repeats ``content``, ``replaced_by`` the lowest such id.
 
     With ``parents``, only rows whose ``event_id`` is among them count.
     """

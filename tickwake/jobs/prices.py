@@ -116,7 +116,8 @@ def _merged_bars(stored: DataFrame, lines: DataFrame, highest_stored: int) -> Da
         earlier = stored.where(F.isnotnull(_INSERTED)).select(*BAR_KEY, sent.alias("merged"))
         is_news = F.isnull("merged") | (sent > F.col("merged"))
         lines = lines.join(earlier, BAR_KEY, "left").where(is_news).drop("merged")
-    versions = stored.unionByName(lines.withColumn(_INSERTED, F.lit(True)), allowMissingColumns=True)
+    noted = lines.withColumn(_INSERTED, F.lit(True))
+    versions = stored.unionByName(noted, allowMissingColumns=True)
     from_line, only_line = (extreme("id") > highest_stored for extreme in (F.max, F.min))
     inserted = F.when(from_line, only_line).otherwise(F.max_by(_INSERTED, "id"))
     columns = ["id", *names_of(BAR), *_LINE_NOTES.values()]

@@ -35,12 +35,12 @@ def figure_states(snapshot: Snapshot, windows: tuple[int, ...] = (1, 20)) -> Dat
 
     A ``loaded`` figure is named by its id, and one from the ``inbox`` by its message and place.
     """
-    day = F.col("window_days")
+    day, value = F.col("window_days"), F.col("abnormal_return")
     returns = (
         snapshot.read("event_windows")
         .where(day.isin(*windows))
         .groupBy("metric_id")
-        .agg(*(F.max(F.when(day == n, F.col("abnormal_return"))).alias(f"abnormal_{n}") for n in windows))
+        .agg(*(F.max(F.when(day == n, value)).alias(f"abnormal_{n}") for n in windows))
     )
     events = snapshot.read("guidance_events").selectExpr("id AS event_id", "company_id")
     issuers = events.join(company_profiles(snapshot.read("companies")), "company_id")

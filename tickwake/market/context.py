@@ -148,7 +148,8 @@ def peer_comparison(
         .agg(F.count("anchor.forward").alias("movers"), F.sum("anchor.forward").alias("total"))
     )
     sector_days = summary.where(is_bar).drop(*COMPANY_DAY)
-    announcers = summary.where(F.datediff("anchor_date", "announcement_date") <= buffer_days).select(
+    anchored = F.datediff("anchor_date", "announcement_date") <= buffer_days
+    announcers = summary.where(anchored).select(
         *COMPANY_DAY, "sector", "anchor_date", F.col("total").alias("own_return")
     )
     peers = F.col("movers") - F.isnotnull("own_return").cast("int")

@@ -72,7 +72,7 @@ class RequestMatcher:
         """
         listings = self._listings.where(F.col("tab") == tab) if tab else self._listings
         keys = ["any_sector", "sector_key"]
-        looking = rows.selectExpr("*", "stack(2, true, '', false, sector) AS (any_sector, sector_key)")
+        looking = rows.select("*", F.expr("stack(2, true, '', false, sector)").alias(*keys))
         if self._few:
             paired = looking.join(F.broadcast(listings), keys)
         else:

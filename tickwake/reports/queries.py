@@ -55,7 +55,9 @@ def _one_window(spark: SparkSession, data_dir: str, window_days: int = DEFAULT_W
     return compute_dataset(SourceFolder(spark, data_dir), [window_days])
 
 
-def _publish_tabs(spark: SparkSession, data_dir: str, store_dir: str | None, *tabs: str) -> Snapshot:
+def _publish_tabs(
+    spark: SparkSession, data_dir: str, store_dir: str | None, *tabs: str
+) -> Snapshot:
     """Publish all datasets of some tabs and their requests' answers, by default to a new store."""
     source = SourceFolder(spark, data_dir)
     dataset = explode_windows(materialize(compute_figures(source).select(*_TAB_COLUMNS)))
