@@ -32,7 +32,9 @@ def find(spark, rows, items, rule=Containment()):
     return find_contamination(*given, rule)
 
 
-@pytest.mark.parametrize("shortest, rule", [(40, Containment()), (5, Containment(broadcast_values=0))])
+@pytest.mark.parametrize(
+    "shortest, rule", [(40, Containment()), (5, Containment(broadcast_values=0))]
+)
 def test_whole_and_partial_passages_are_found_at_every_document_size(spark, shortest, rule):
     draw = random.Random(11)
     items = [(n, prose(1000 + n, shortest + 3 * n)) for n in range(30)]
@@ -41,7 +43,8 @@ def test_whole_and_partial_passages_are_found_at_every_document_size(spark, shor
         words = items[0 if n % 2 else n % 30][1].split()
         passage = " ".join(words[: round(len(words) * draw.uniform(0.7, 1.1))])
         passage = passage.upper().replace(" ", ",\n") if n % 5 == 0 else passage
-        rows.append((n, f"{prose(n, 60_000 if n == 1 else 2 ** (n % 11))} {passage} {prose(-n, 3)}"))
+        before = prose(n, 60_000 if n == 1 else 2 ** (n % 11))
+        rows.append((n, f"{before} {passage} {prose(-n, 3)}"))
     expected = all_pairs(rows, items)
     assert 100 < len(expected) < 400 and any(match[-1] < 0.85 for match in expected)
     assert_same_rows(find(spark, rows, items, rule).collect(), expected)
@@ -62,7 +65,8 @@ def test_items_with_stock_wording_are_still_found(spark):
 
 def test_odd_rows_and_empty_tables(spark):
     passage = prose(12, 20)
-    items = [(0, passage), (0, passage), (1, passage), (None, passage), (2, None), (3, "?"), (4, "X")]
+    items = [(0, passage), (0, passage), (1, passage), (None, passage)]
+    items += [(2, None), (3, "?"), (4, "X")]
     rows = [*enumerate(ODD_TEXTS), (None, passage), (20, passage), (20, passage), (20, "x y z")]
     assert_same_rows(find(spark, rows, items).collect(), all_pairs(rows, items))
     assert find(spark, [], items).collect() == find(spark, rows, []).collect() == []

@@ -18,13 +18,14 @@ def by_counting(rows, target, order, size, smoothing=256.0) -> list[tuple]:
     texts = [(text or "").lower().split() for _, text in rows]
     uses = Counter(word for words in texts for word in words if len(word.encode()) <= 64)
     known = sorted((word for word in uses if uses[word] > 1), key=lambda w: (-uses[w], w))[:size]
-    texts = [["$"] * (order - 1) + [w if w in known else "?" for w in text] + ["$"] for text in texts]
+    texts = [[word if word in known else "?" for word in text] for text in texts]
+    texts = [["$"] * (order - 1) + text + ["$"] for text in texts]
 
     def events(text):
         return [tuple(text[at - order : at]) for at in range(order, len(text) + 1)]
 
     def entropy(text, training, scale):
-        seen = [event[-n:] for other in training for event in events(other) for n in range(1, order + 1)]
+        seen = [event[n:] for other in training for event in events(other) for n in range(order)]
         ngrams, contexts = Counter(seen), Counter(ngram[:-1] for ngram in seen)
         bits = 0
         for event in events(text):
@@ -48,9 +49,11 @@ def by_counting(rows, target, order, size, smoothing=256.0) -> list[tuple]:
 
 
 @pytest.mark.parametrize("order, block_bytes", [(1, 1 << 22), (2, 300), (3, 1000)])
-def test_scores_equal_those_of_models_without_the_document(spark, order, block_bytes):
+def test_scores_equal_those_of_models_without_the_document(spark, monkeypatch, order, block_bytes):
+    monkeypatch.setattr("tickwake.llm.language_models._NGRAMS_PER_SHARD", 40)
     rows = [(n, prose(n, 10 + 5 * n)) for n in range(20)]
-    rows += [(20, None), (21, ""), (22, " \n"), (None, "THE of"), rows[0], (23, ("é" * 40 + " ") * 3)]
+    rows += [(20, None), (21, ""), (22, " \n"), (None, "THE of"), rows[0]]
+    rows.append((23, ("é" * 40 + " ") * 3))
     target = [0, 1, 1, 2, 3, 5, 8, 20, 99, None]
     scored = cross_entropy_difference(
         with_clashes(table(spark, rows)), ids(spark, target), order, 30, block_bytes=block_bytes

@@ -36,7 +36,8 @@ def by_patterns(text: str | None) -> list[tuple]:
 
 def test_anchors_find_what_scanning_with_patterns_finds(spark):
     draw = random.Random(4)
-    pieces = [*"a@..+- ()0179é🙂İ٣", "255", "256", "0001", "1.2.3", "x.org", "+49 30", "4111" + "1" * 12]
+    pieces = [*"a@..+- ()0179é🙂İ٣", "255", "256", "0001", "1.2.3", "x.org", "+49 30"]
+    pieces.append("4111111111111111")
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(3000)]
     texts += [*ODD_TEXTS, texts[0], prose(4, 50_000) + " last@example.org"]
     rows = in_id_order(find_personal_data(documents(spark, texts)))

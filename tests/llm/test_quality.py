@@ -48,7 +48,8 @@ def test_held_out_documents_are_told_apart_and_odd_ones_are_scored(spark):
     texts = [junk(n) if n % 4 == 0 else prose(n, 40 + n % 200) for n in range(600)]
     corpus = documents(spark, [*texts, *ODD_TEXTS, texts[-1]])
     labels = table(spark, [(n, int(n % 4 > 0)) for n in range(400)], LABELS)
-    scores = [row.score for row in in_id_order(score_quality(corpus, train_quality_model(corpus, labels)))]
+    model = train_quality_model(corpus, labels)
+    scores = [row.score for row in in_id_order(score_quality(corpus, model))]
     assert [score > 0.5 for score in scores[400:600]] == [n % 4 > 0 for n in range(400, 600)]
     assert all(0 <= score <= 1 for score in scores)
     assert scores[600] == scores[601] and scores[-1] == scores[599]
@@ -64,5 +65,6 @@ def test_only_sound_labels_within_the_sample_bound_are_learnt(spark):
 
 def test_with_nothing_to_learn_every_text_scores_one_half(spark):
     model = train_quality_model(documents(spark, []), table(spark, [], LABELS))
-    assert {row.score for row in score_quality(documents(spark, ODD_TEXTS), model).collect()} == {0.5}
+    scored = score_quality(documents(spark, ODD_TEXTS), model)
+    assert {row.score for row in scored.collect()} == {0.5}
     assert score_quality(documents(spark, []), model).collect() == []

@@ -106,11 +106,12 @@ def test_token_counts(spark, sample_dir, texts):
         text = texts[row.doc_id]
         for kind, start, end in reversed(by_patterns(text)):
             text = f"{text[:start]}[{kind.upper()}]{text[end:]}"
-        assert row.n_tokens_edited == (len(expected_ids(WORDS, text)) if row.n_edits else row.n_tokens)
+        assert row.n_tokens_edited == len(expected_ids(WORDS, text))
 
 
 def test_warc_round_trip(spark, sample_dir):
-    pages = [(n, (html or "").encode()) for n, html in stored(sample_dir, "pages", "page_id", "html")]
+    rows = stored(sample_dir, "pages", "page_id", "html")
+    pages = [(page_id, (html or "").encode()) for page_id, html in rows]
     last = {payload: page_id for page_id, payload in pages}
     expected = [
         (n, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode())
@@ -122,5 +123,6 @@ def test_warc_round_trip(spark, sample_dir):
 
 def test_simhash_components(spark, sample_dir, texts):
     ids, values = list(texts), [plain_fingerprint(text) for text in texts.values()]
-    expected = [(n, f"{v:016x}", ids[first]) for n, v, first in zip(ids, values, components(values, 4))]
+    firsts = [ids[place] for place in components(values, 4)]
+    expected = list(zip(ids, map("{:016x}".format, values), firsts))
     assert in_id_order(queries.simhash_components(spark, sample_dir)) == expected

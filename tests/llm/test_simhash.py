@@ -30,7 +30,8 @@ def lowest_linked(size: int, links) -> list[int]:
 
 def components(values: list[int], distance: int) -> list[int]:
     bits = np.array(values, np.uint64)
-    return lowest_linked(len(bits), np.argwhere(np.bitwise_count(bits[:, None] ^ bits) <= distance).tolist())
+    close = np.bitwise_count(bits[:, None] ^ bits) <= distance
+    return lowest_linked(len(bits), np.argwhere(close).tolist())
 
 
 def linked_by_anchors(spark, values: list[int], distance: int, **settings) -> list[tuple]:
@@ -66,7 +67,8 @@ def test_a_crowded_anchor_is_tiled_and_its_pairs_are_not_expanded(spark):
 def test_documents_get_the_smallest_id_that_their_links_reach(spark):
     words = prose(16, 300).split()
     drifting = [" ".join(words[:at] + prose(17, 300).split()[at:]) for at in range(0, 300, 2)]
-    texts = [*ODD_TEXTS, *drifting, "A\x0bb\x1cc\xa0D", "a b\x1cc\xa0d", "É", "é", prose(18, 70_000)]
+    texts = [*ODD_TEXTS, *drifting, "A\x0bb\x1cc\xa0D", "a b\x1cc\xa0d", "É", "é"]
+    texts.append(prose(18, 70_000))
     fingerprints = [plain_fingerprint(text) for text in texts]
     rows = in_id_order(near_duplicate_groups(documents(spark, texts)))
     assert [row.fingerprint % 2**64 for row in rows] == fingerprints
@@ -85,4 +87,5 @@ def test_null_and_repeated_ids(spark):
     )
     kept = remove_near_duplicates(corpus)
     assert kept.columns == ["doc_id", "text", *CLASHING]
-    assert_same_rows([row[:2] for row in kept.collect()], [(7, a), (7, b), (None, c), (None, d), (1, None)])
+    expected = [(7, a), (7, b), (None, c), (None, d), (1, None)]
+    assert_same_rows([row[:2] for row in kept.collect()], expected)

@@ -17,7 +17,7 @@ both_forms = pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain
 
 
 def record(number: int, block: bytes | None = None) -> bytes:
-    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2024-01-01T00:00:00Z"}
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": number, "WARC-Date": "2024-01-01"}
     return format_record(fields, prose(number, 30).encode() if block is None else block)
 
 
@@ -70,10 +70,11 @@ def test_sound_files_in_other_shapes():
 def test_pages_come_back_and_copies_become_revisits(spark, tmp_path):
     same, nested = "<p>é</p>\r\n\r\n", "WARC/1.1\r\n\r\n\x00"
     pages = [(1, "http://a/", same), (9, "http://b/ é\r\n", same), (None, "http://c/", same)]
-    pages += [(2, None, None), (3, "", ""), (-(2**63), "http://d/", nested), (5, "u", "x"), (5, "u", "x")]
+    pages += [(2, None, None), (3, "", ""), (-(2**63), "http://d/", nested)]
+    pages += [(5, "u", "x")] * 2
     rows = round_trip(spark, tmp_path / "out", pages)
     assert_same_rows(
-        rows.select("page_id", "url", "record_type", "refers_to", "payload_bytes", "payload").collect(),
+        rows["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload"].collect(),
         [
             (1, "http://a/", "revisit", 9, 13, None),
             (9, "http://b/%20%C3%A9%0D%0A", "response", None, 13, same.encode()),

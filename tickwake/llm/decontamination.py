@@ -82,7 +82,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> D
     )
     keyed = documents.select(_document_key(), "doc_id", "text")
     candidates = lookup_table(_candidates(keyed, materialize(_item_signatures(items, rule)), rule))
-    pairs = join_lookup(keyed.join(candidates, "document"), items, ["passage"], spread_by="document")
+    suspects = keyed.join(candidates, "document")
+    pairs = join_lookup(suspects, items, ["passage"], spread_by="document")
 
     def exact(words: Column) -> Column:
         return _shingles(words, rule.shingle_words, lambda *run: F.concat_ws(" ", *run))
@@ -128,9 +129,9 @@ def _item_signatures(items: DataFrame, rule: Containment) -> DataFrame:
     needed = rule.needed(F.size("hashes"))
     surely_shared = F.greatest(needed - F.col("stock"), F.lit(1))
     depth = F.when(F.col("short"), 0.0).otherwise(1 - F.pow(rule.miss_rate, 1 / surely_shared))
-    signature = F.slice("hashes", 1, F.size("hashes") - needed + 1)
+    signature = F.explode(F.slice("hashes", 1, F.size("hashes") - needed + 1))
     return ranked.select(
-        "passage", needed.alias("needed"), depth.alias("depth"), F.explode(signature).alias("minhash")
+        "passage", needed.alias("needed"), depth.alias("depth"), signature.alias("minhash")
     )
 
 
@@ -182,7 +183,9 @@ def _shingles(words: Column, length: int, combine: Callable[..., Column]) -> Col
 
     def runs(known: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(known) - length, F.lit(0)))
-        return F.transform(starts, lambda at: combine(*(F.get(known, at + n) for n in range(length))))
+        return F.transform(
+            starts, lambda start: combine(*(F.get(known, start + n) for n in range(length)))
+        )
 
     return F.array_distinct(_let(words, runs))
 

@@ -151,7 +151,8 @@ def _notice_clauses(
     end = 0
     for place in places:
         if place.end > end:
-            if clauses and place.start - end <= _LINKING_WORDS and b"or" in words[end : place.start]:
+            nearby = clauses and place.start - end <= _LINKING_WORDS
+            if nearby and b"or" in words[end : place.start]:
                 clauses[-1] += ["or", notices[place.phrase]]
             else:
                 clauses.append([notices[place.phrase]])

@@ -193,4 +193,5 @@ def _row(archive: str, entry: Record | Gap, with_payload: bool) -> dict:
 
 
 def _as_id(text: str) -> int | None:
-    return int(text) if re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63 else None
+    fits = re.fullmatch(r"-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if fits else None
