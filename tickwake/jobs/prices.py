@@ -43,15 +43,12 @@ def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, D
     the months that have such lines are read. Their bars meet the lines in one aggregate on the
     bar's key, and are written again without their superseded versions.
     """
-    screened = materialize(screen_price_lines(inbox, snapshot.read("companies")))
-    valid = screened.where(F.isnull("reason")).select(*BAR_KEY, *names_of(BAR), *_LINE_NOTES)
     highest = snapshot.highest_id("price_history")
-    lines = materialize(
-        latest_messages(valid, BAR_KEY)
-        .withColumnsRenamed(_LINE_NOTES)
-        .withColumn("id", F.monotonically_increasing_id() + (highest + 1))
-    )
-    touched, last_id = lines.agg(F.collect_set(trade_month()), F.max("id")).first()
+    screened = screen_price_lines(inbox, snapshot.read("companies"))
+    screened = materialize(screened.withColumn("id", F.monotonically_increasing_id() + highest + 1))
+    valid = screened.where(F.isnull("reason")).select("id", *BAR_KEY, *names_of(BAR), *_LINE_NOTES)
+    lines = latest_messages(valid, BAR_KEY).withColumnsRenamed(_LINE_NOTES)
+    touched, last_id = valid.agg(F.collect_set(trade_month()), F.max("id")).first()
     # Prices that are linked from their source move into the store as a whole.
     months = touched if snapshot.tables["price_history"].by_month else None
     merged = _merged_bars(snapshot.read("price_history", months, notes=True), lines, highest)

@@ -146,12 +146,11 @@ def overflowing_days(tables: Tables, rules: StudyRules = STANDARD_RULES) -> Data
         return F.expr(f"max({size}) > min(nullif({size}, 0)) * {_SAFE_GROWTH}").alias("swings")
 
     index = tables.read("benchmark_history").where(F.col("index_name") == rules.index_name)
-    if not index.agg(swings("close")).first().swings:
-        ranges = tables.read("price_history").groupBy("company_id").agg(swings(rules.price_column))
-        suspects = ranges.where("swings").select("company_id")
-        prices = narrow_to(tables.read("price_history"), suspects)
-        tables = Overlay(tables, {"price_history": prices})
-    return window_prices(tables, rules).where(window_overflows()).select(COMPANY_DAY).distinct()
+    prices = tables.read("price_history")
+    ranges = prices.groupBy("company_id").agg(swings(rules.price_column))
+    suspects = ranges.where(F.col("swings") | index.agg(swings("close")).scalar())
+    narrowed = Overlay(tables, {"price_history": narrow_to(prices, suspects.select("company_id"))})
+    return window_prices(narrowed, rules).where(window_overflows()).select(COMPANY_DAY).distinct()
 
 
 def per_event(events: DataFrame, by_company_day: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def _publish_tabs(
 ) -> Snapshot:
     """Publish all datasets of some tabs and their requests' answers, by default to a new store."""
     source = SourceFolder(spark, data_dir)
-    dataset = explode_windows(materialize(compute_figures(source).select(*_TAB_COLUMNS)))
+    figures = compute_figures(source).select(*_TAB_COLUMNS)
+    dataset = explode_windows(figures if tabs == ("reactions",) else materialize(figures))
     store = Store(spark, store_dir or new_work_folder(spark, "report"))
     return stage_tabs(store.snapshot(), dataset, source.read("report_requests"), tabs).publish()
 

@@ -8,6 +8,7 @@ first, and only that summary is copied for the requests.
 from collections.abc import Callable, Collection
 from functools import partial, reduce
 from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,21 @@ _FILTERED_BY = ["sector", "revision_type"]
 _CARDS = ("events_card", "companies_card", "raised_card", "day1_card")
 _MESSAGES = {"no_rows": "No data matches the current filters.", "unknown_tab": "Unknown tab"}
 
-# Gives each row of the dataset, or of a summary of it, once per request that keeps it.
-Requested = Callable[[DataFrame], DataFrame]
+
+class _Rows(NamedTuple):
+    """The dataset, its return tallies, and what copies any rows for the requests that keep them."""
+
+    dataset: DataFrame
+    tallies: DataFrame
+    requested: Callable[[DataFrame], DataFrame]
 
 
 def _chosen_window() -> Column:
     return F.coalesce("chosen_window", F.lit(DEFAULT_WINDOW))
 
 
-def _overview(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
-    figures = requested(figures_at(dataset, DEFAULT_WINDOW))
+def _overview(rows: _Rows) -> dict[str, DataFrame]:
+    figures = rows.requested(figures_at(rows.dataset, DEFAULT_WINDOW))
     return {
         "headlines": overview.headline_figures(figures, _REQUEST),
         "cards": overview.headline_cards(figures, _REQUEST),
@@ -46,35 +52,35 @@ def _overview(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
     }
 
 
-def _revisions(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
-    metric = F.coalesce("chosen_metric", F.lit(DEFAULT_METRIC))
-    tallies = requested(reactions.return_tallies(dataset, _FILTERED_BY))
+def _revisions(rows: _Rows) -> dict[str, DataFrame]:
+    kept, metric = rows.requested(rows.dataset), F.coalesce("chosen_metric", F.lit(DEFAULT_METRIC))
     return {
-        "points": reactions.scatter_points(requested(dataset), metric, _chosen_window(), _REQUEST),
-        "boxes": reactions.box_statistics(tallies, _REQUEST),
+        "points": reactions.scatter_points(kept, metric, _chosen_window(), _REQUEST),
+        "boxes": reactions.box_statistics(rows.requested(rows.tallies), _REQUEST),
     }
 
 
-def _reactions(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
-    tallies = requested(reactions.return_tallies(dataset, [*_FILTERED_BY, "metric_type"]))
-    chosen = tallies.where("chosen_metric IS NULL OR chosen_metric = metric_type")
+def _reactions(rows: _Rows) -> dict[str, DataFrame]:
+    kept = rows.requested(rows.tallies)
+    chosen = kept.where("chosen_metric IS NULL OR chosen_metric = metric_type")
     return {"boxes": reactions.box_statistics(chosen, _REQUEST)}
 
 
-def _sectors(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
-    kept = requested(dataset)
+def _sectors(rows: _Rows) -> dict[str, DataFrame]:
+    kept = rows.requested(rows.dataset)
     return {
         "ranking": reactions.sector_ranking(kept, _chosen_window(), _REQUEST),
         "grid": reactions.sector_grid(kept, _chosen_window(), _REQUEST),
     }
 
 
-def _data(dataset: DataFrame, requested: Requested) -> dict[str, DataFrame]:
-    return {"details": requested(detail_rows(dataset)).select(*_REQUEST, *DETAIL_COLUMNS)}
+def _data(rows: _Rows) -> dict[str, DataFrame]:
+    details = rows.requested(detail_rows(rows.dataset))
+    return {"details": details.select(*_REQUEST, *DETAIL_COLUMNS)}
 
 
 # A tab's first dataset is its main one.
-TABS: dict[str, Callable[[DataFrame, Requested], dict[str, DataFrame]]] = {
+TABS: dict[str, Callable[[_Rows], dict[str, DataFrame]]] = {
     "overview": _overview,
     "revisions": _revisions,
     "reactions": _reactions,
@@ -91,18 +97,26 @@ def stage_tabs(
     ``request_answers`` gives these requests, and those for unknown tabs, their ``kept_rows`` and
     the first ``status`` that applies: ``no_rows``, ``unknown_tab``, ``empty_chart`` (the main
     dataset has no row, though the others may) or ``ok``. With it come a ``message`` for the first
-    two and the overview's cards. ``dataset`` is read several times, so it should be stored or
-    materialised.
+    two and the overview's cards. Unless only the reactions tab is served, ``dataset`` is read
+    several times, so it should be stored or materialised.
     """
-    matcher = RequestMatcher(requests)
+
+    def tally() -> DataFrame:
+        if {"revisions", "reactions"}.isdisjoint(tabs):
+            return dataset.withColumn("copies", F.lit(1))
+        return reactions.return_tallies(dataset, [*_FILTERED_BY, "metric_type"])
+
+    spark, preparations = dataset.sparkSession, [tally, partial(RequestMatcher, requests)]
+    tallies, matcher = side_by_side(spark, lambda prepare: prepare(), preparations)
 
     def changes_of(tab: str) -> list[Replace]:
-        datasets = TABS[tab](dataset, partial(matcher.match, tab=tab))
+        datasets = TABS[tab](_Rows(dataset, tallies, partial(matcher.match, tab=tab)))
         return [Replace(f"{tab}_{name}", rows) for name, rows in datasets.items()]
 
-    changes = side_by_side(dataset.sparkSession, changes_of, tabs)
+    changes = side_by_side(spark, changes_of, tabs)
     staged = snapshot.stage(*chain.from_iterable(changes))
-    sizes = matcher.match(dataset.groupBy(*_FILTERED_BY).count()).select(*_REQUEST, "count")
+    cells = tallies.groupBy(*_FILTERED_BY).agg(F.sum("copies").alias("count"))
+    sizes = matcher.match(cells).select(*_REQUEST, "count")
     charts = [
         staged.read(main.table).selectExpr(*_REQUEST, "true AS drawn").distinct()
         for main, *_ in changes

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs share the study's generated code, which outgrows the default cache of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and looking for them slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
