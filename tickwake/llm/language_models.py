@@ -6,14 +6,17 @@ scaled to the size of the target, so that they differ only in the text they have
 
 The counts are exact, grow with the corpus and never leave the cluster. Documents are packed into
 blocks of token ids. Each block sends its distinct n-grams, counted already, to the shards that own
-them, and gets their totals back. The commonest n-gram thus travels once per block.
+them, and asks for their totals. The commonest n-gram thus travels once per block. A shard streams
+first the counts and then the questions past one entry per n-gram, so its memory is bounded however
+many blocks there are.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,10 @@ from tickwake.workspace import materialize, materialize_columns
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
 _LONGEST_WORD_BYTES = 64
 _NGRAMS_PER_SHARD = 1 << 21
+_ROWS_AT_A_TIME = 256
 _BLOCK = "doc_ids array<bigint>, lengths array<int>, tokens binary"
-_REQUEST = "shard int, block bigint, ngrams array<bigint>, target array<int>, background array<int>"
-_REPLY = "shard int, block bigint, target array<bigint>, background array<bigint>"
+_MESSAGE = "shard bigint, block bigint, ngrams binary, counts binary"
+_REPLY = "shard bigint, block bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, target_entropy double, background_entropy double"
 
 
@@ -60,7 +64,8 @@ def cross_entropy_difference(
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     vocabulary = _commonest_words(texts, vocabulary_size, block_bytes)
-    if not 1 <= order < 63 / math.log2(len(vocabulary) + _FIRST_WORD):
+    base = len(vocabulary) + _FIRST_WORD
+    if not 1 <= order < 63 / math.log2(base):
         raise ValueError(f"{order} of {len(vocabulary)} words cannot be numbered in 63 bits")
 
     packed = texts.mapInArrow(partial(_pack, vocabulary, block_bytes), _BLOCK)
@@ -70,14 +75,16 @@ def cross_entropy_difference(
     members = materialize(_target_members(blocks, target))
     sizes = members.agg(F.sum("target_tokens"), F.sum("all_tokens")).fillna(0).first()
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(partitions, math.ceil(order * sizes[1] / _NGRAMS_PER_SHARD))
-    models = _Models(order, len(vocabulary) + _FIRST_WORD, smoothing, tuple(sizes), shards)
+    shards = max(partitions, math.ceil(min(order * sizes[1], base**order) / _NGRAMS_PER_SHARD))
+    models = _Models(order, base, smoothing, tuple(sizes), shards)
 
     marked = blocks.join(members.select("block", "targets"), "block")
     totals = (
-        marked.mapInArrow(models.count_ngrams, _REQUEST)
-        .groupBy("shard")
-        .applyInArrow(_add_up, _REPLY)
+        marked.mapInArrow(models.count_ngrams, _MESSAGE)
+        .selectExpr("shard", "block", "ngrams", "explode(array(counts, NULL)) AS counts")
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.isnull("counts"))
+        .mapInArrow(_answer, _REPLY)
     )
     scored = (
         marked.groupBy("block")
@@ -143,21 +150,17 @@ class _Models:
             ngrams = self._ngrams(tokens, lengths)
             distinct, background = np.unique(ngrams, return_counts=True)
             chosen, uses = np.unique(ngrams[:, in_target.repeat(lengths)], return_counts=True)
-            target = np.zeros(len(distinct), np.int32)
-            target[np.searchsorted(distinct, chosen)] = uses
-
-            owners = self._owners(distinct)
-            dealt = np.argsort(owners, kind="stable")
-            shards, sizes = np.unique(owners, return_counts=True)
-            offsets = np.cumsum([0, *sizes], dtype=np.int32)
-            columns = (distinct, target, background.astype(np.int32))
+            counts = np.stack([np.zeros_like(background), background])
+            counts[0, np.searchsorted(distinct, chosen)] = uses
+
+            shards, parts = self._deal(distinct)
             yield pa.record_batch(
-                [
-                    shards.astype(np.int32),
-                    np.full(len(shards), block["block"][0].as_py()),
-                    *(pa.ListArray.from_arrays(offsets, column[dealt]) for column in columns),
-                ],
-                ["shard", "block", "ngrams", "target", "background"],
+                {
+                    "shard": shards.astype(np.int64),
+                    "block": np.full(len(shards), block["block"][0].as_py()),
+                    "ngrams": [_to_bytes(np.diff(distinct[part], prepend=0)) for part in parts],
+                    "counts": [_to_bytes(counts[:, part]) for part in parts],
+                }
             )
 
     def score(self, block: pa.Table, replies: pa.Table) -> pa.Table:
@@ -166,8 +169,8 @@ class _Models:
         orders = [np.unique(row, return_inverse=True) for row in self._ngrams(tokens, lengths)]
         distinct = np.concatenate([ngrams for ngrams, _ in orders])
         totals = np.empty((2, len(distinct)))
-        dealt = np.argsort(self._owners(distinct), kind="stable")
-        totals[:, dealt] = _both_counts(replies.sort_by("shard"))
+        for part, reply in zip(self._deal(distinct)[1], replies.sort_by("shard")["counts"]):
+            totals[:, part] = _from_bytes(reply.as_py()).reshape(2, -1)
 
         ends = lengths.cumsum()
         starts, document = ends - lengths, np.arange(len(lengths)).repeat(lengths)
@@ -192,7 +195,7 @@ class _Models:
         )
 
     def _ngrams(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """One row per order, of the n-gram that ends at each token. End marks pad a text's start."""
+        """Per order, the n-gram that ends at each token. End marks pad the start of a text."""
         rows, padding = [tokens], 0
         for _ in range(self.order - 1):
             context, padding = np.roll(rows[-1], 1), padding * self.base + _END
@@ -200,26 +203,43 @@ class _Models:
             rows.append(context * self.base + tokens)
         return np.stack(rows)
 
-    def _owners(self, ngrams: np.ndarray) -> np.ndarray:
-        """Each n-gram's shard, by Fibonacci hashing."""
+    def _deal(self, ngrams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The shards that own some of ``ngrams``, by Fibonacci hashing, and the places of these."""
         mixed = ngrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        return (mixed % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-
-
-def _add_up(requests: pa.Table) -> pa.Table:
-    """Answer each block of a shard with the corpus-wide counts of the n-grams that it sent."""
-    _, places = np.unique(pc.list_flatten(requests["ngrams"]).to_numpy(), return_inverse=True)
-    sizes = pc.list_value_length(requests["ngrams"]).to_numpy()
-    offsets = np.append(0, sizes).cumsum(dtype=np.int32)
-    totals = [np.bincount(places, row).astype(np.int64)[places] for row in _both_counts(requests)]
-    lists = [pa.ListArray.from_arrays(offsets, row) for row in totals]
-    return pa.table(
-        [requests["shard"], requests["block"], *lists], ["shard", "block", "target", "background"]
+        owners = (mixed % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
+        shards, sizes = np.unique(owners, return_counts=True)
+        return shards, np.split(np.argsort(owners, kind="stable"), sizes.cumsum()[:-1])
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reply to the messages without counts, which within a shard follow all that have some."""
+    messages = (
+        message
+        for batch in batches
+        for first in range(0, len(batch), _ROWS_AT_A_TIME)
+        for message in batch.slice(first, _ROWS_AT_A_TIME).to_pylist()
     )
-
-
-def _both_counts(rows: pa.Table) -> list[np.ndarray]:
-    return [pc.list_flatten(rows[model]).to_numpy() for model in ("target", "background")]
+    for _, of_shard in groupby(messages, itemgetter("shard")):
+        replies = _replies(of_shard)
+        while some := list(islice(replies, _ROWS_AT_A_TIME)):
+            yield pa.RecordBatch.from_pylist(some)
+
+
+def _replies(messages: Iterable[dict]) -> Iterator[dict]:
+    known, totals = np.empty(0, np.int64), np.empty((2, 0), np.int64)
+    pending, waiting = [], 0
+    for message in messages:
+        ngrams = _from_bytes(message.pop("ngrams")).cumsum()
+        if pending and (waiting > _NGRAMS_PER_SHARD // 2 or not message["counts"]):
+            listed, counts = map(np.hstack, zip((known, totals), *pending))
+            known, places = np.unique(listed, return_inverse=True)
+            totals = np.array([np.bincount(places, row) for row in counts], np.int64)
+            pending, waiting = [], 0
+        if message["counts"]:
+            pending.append((ngrams, _from_bytes(message["counts"]).reshape(2, -1)))
+            waiting += len(ngrams)
+        else:
+            yield message | {"counts": _to_bytes(totals[:, np.searchsorted(known, ngrams)])}
 
 
 def _repeats(values: np.ndarray) -> np.ndarray:
@@ -249,23 +269,31 @@ def _pack(
     for block in _cut(batches, block_bytes):
         words, counts = _words(block["text"])
         places = pc.index_in(words, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-        tokens = np.insert(places + _FIRST_WORD, counts.cumsum(), _END).astype("<i4")
-        # Ids compress far better once their bytes are grouped by significance.
-        packed = zstandard.compress(tokens.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+        tokens = np.insert(places + _FIRST_WORD, counts.cumsum(), _END)
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
                 "lengths": pa.array([counts + 1], pa.list_(pa.int32())),
-                "tokens": [packed],
+                "tokens": [_to_bytes(tokens)],
             }
         )
 
 
 def _unpack(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's token ids, and each document's number of them and whether it is in the target."""
-    planes = np.frombuffer(zstandard.decompress(block["tokens"][0].as_py()), np.uint8)
-    tokens = planes.reshape(4, -1).T.copy().view("<i4").ravel().astype(np.int64)
+    tokens = _from_bytes(block["tokens"][0].as_py())
     lengths = block["lengths"][0].values.to_numpy().astype(np.int64)
     in_target = np.zeros(len(lengths), bool)
     in_target[block["targets"][0].values.to_numpy()] = True
     return tokens, lengths, in_target
+
+
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """Integers compressed, which works far better once their bytes are grouped by significance."""
+    planes = numbers.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T
+    return zstandard.compress(planes.tobytes(), 1)
+
+
+def _from_bytes(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
+    return planes.T.ravel().view("<i8")
