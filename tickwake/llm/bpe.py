@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwake.llm.columns import per_row, whole_text
+from tickwake.llm.columns import per_row, whole_text, with_row_results
 from tickwake.llm.vocabulary import Vocabulary, byte_spellings
 
 ID_BYTES = 4
@@ -63,6 +63,17 @@ def decode_documents(
     return encoded.withColumn("decoded_text", text)
 
 
+def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode_documents` and then :func:`decode_documents`, in one Python worker per task."""
+
+    def start() -> Callable[[str], tuple]:
+        encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
+        return lambda text: (ids := encoder.encode(text), decoder.decode(ids))
+
+    schema = "token_ids array<int>, decoded_text string"
+    return with_row_results(documents, start, schema, whole_text())
+
+
 class Encoder:
     """A transducer from text to token ids, which it packs as 32-bit integers.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwake.llm.additive_model import AdditiveModel
-from tickwake.llm.bpe import decode_documents, encode_documents
+from tickwake.llm.bpe import encode_and_decode
 from tickwake.llm.decontamination import find_contamination
 from tickwake.llm.language_models import cross_entropy_difference
 from tickwake.llm.licenses import BASE_NOTICES, scan_licenses
@@ -147,8 +147,7 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> AdditiveModel:
 
 def with_tokens(documents: DataFrame) -> DataFrame:
     """Add ``token_ids``, their number, and SHA-256 digests of them and of their decoded text."""
-    vocabulary = Vocabulary.load(tokenizer_file(TOKENIZER))
-    decoded = decode_documents(encode_documents(documents, vocabulary), vocabulary)
+    decoded = encode_and_decode(documents, Vocabulary.load(tokenizer_file(TOKENIZER)))
     return decoded.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
