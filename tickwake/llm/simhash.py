@@ -64,16 +64,19 @@ def remove_near_duplicates(
     It is the one with the smallest id, a null id counting as the largest. Rows with the same id
     are told apart by a hash of their text and then by their other columns.
     """
-    key = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    )
-    kept = _grouped(documents, key, shingle_words, max_distance).groupBy("group").agg(F.min("key"))
-    rest = F.to_json(F.col("row").dropFields("text"))
+    # Plain columns without nulls let the join reuse the aggregate's shuffle of the texts.
+    key = [
+        F.isnull("doc_id").alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("text_hash"),
+    ]
+    groups = _grouped(documents, F.struct(*key), shingle_words, max_distance).groupBy("group")
+    kept = groups.agg(F.min("key").alias("key")).select("key.*")
     return (
-        documents.select(key.alias("key"), F.struct("*").alias("row"))
-        .groupBy("key")
-        .agg(F.min_by("row", rest).alias("row"))
-        .join(kept.toDF("group", "key"), "key", "left_semi")
+        documents.select(*key, F.struct("*").alias("row"))
+        .groupBy(kept.columns)
+        .agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
+        .join(kept, kept.columns, "left_semi")
         .select("row.*")
     )
 
