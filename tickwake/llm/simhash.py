@@ -147,10 +147,14 @@ def _routes(segments: DataFrame, max_distance: int, tile_size: int) -> DataFrame
     ``columns`` are the anchor's tiles. Few distinct segments lie near one anchor (4,992 within 3
     bits), however many fingerprints share them, so no anchor is a hot key here.
     """
-    steps = F.broadcast(_steps_to_anchors(segments.sparkSession, max_distance))
+    spark = segments.sparkSession
+    steps = F.broadcast(_steps_to_anchors(spark, max_distance))
+    # Segments are few for the copies that each causes, so Spark would put them in too few tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     coded = (
         segments.groupBy("segment")
         .count()
+        .repartition(tasks, F.xxhash64("segment"))
         .withColumns({"half": F.shiftright("segment", _CODE_BITS), "syndrome": _syndrome()})
     )
     reached = coded.join(steps, ["half", "syndrome"]).select(
