@@ -50,6 +50,15 @@ def test_any_cut_into_blocks_gives_the_ids_of_the_whole_text(name, text, size):
     assert streamed(encoder, text, size) == expected_ids(name, text)
 
 
+@both_tokenizers
+def test_words_worked_out_together_get_the_same_ids(name):
+    draw = random.Random(0)
+    pieces = [*"aaabeinstÉßÿµ×  \n.,!'", "aaaa", "the", "ing", "<|endoftext|>"]
+    batch = ["".join(draw.choices(pieces, k=300)) for _ in range(200)] + ["", "a"]
+    found = Encoder(load(name)[0]).encode_all(batch)
+    assert [ids.tolist() for ids in found] == [expected_ids(name, text) for text in batch]
+
+
 @both_tokenizers
 @pytest.mark.parametrize("alphabet", ["a", "etaoinsh", "!'.-", "0123", " \n", "中文字é"])
 def test_an_endless_word_is_encoded_in_constant_memory(name, alphabet):

@@ -3,23 +3,26 @@
 The encoder reads a text block by block and emits a token as soon as the merge list's lookahead
 shows it to be stable, so its state does not grow with the text, nor with one endless word. Only
 the normaliser and the splitting pattern are run by the tokenizers library, since their results
-depend on its Unicode tables. Documents are encoded where they are read; nothing is shuffled.
+depend on its Unicode tables. Words far shorter than the lookahead are stable only at their end, so
+their ids are kept in a memo of bounded size. Documents are encoded where they are read.
 """
 
 import codecs
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from heapq import heappop, heappush
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwake.llm.columns import per_row, whole_text, with_row_results
+from tickwake.llm.columns import per_batch, per_row, whole_text
+from tickwake.llm.merge_table import MergeTable
 from tickwake.llm.vocabulary import Vocabulary, byte_spellings
 
 ID_BYTES = 4
@@ -29,13 +32,14 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 # words can be encoded apart.
 WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # Most words: Latin letters and then punctuation, which are two pre-tokens and already composed.
-_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+_PLAIN_WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ÿ]{1,40})([!#$%&*,.:;?]{0,7})")
 # The last character that cannot be composed or reordered with those before it.
 _LAST_STARTER = regex.compile(r"(?r)(?=\p{ccc=0})\p{NFC_QC=Y}")
 # The longest pre-token that is not a run of like characters: a contraction such as 're.
 _CONTRACTION = 3
 
 _BLOCK = 1 << 14
+_PREPARED_LENGTH = 1 << 18
 _MEMO_ENTRIES = 1 << 19
 _MEMO_KEY_LENGTH = 48
 
@@ -46,7 +50,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A special token that is spelt out in a text gets its own id. Null and empty texts have no
     tokens. Every row is kept, repeats included, and its other columns are not looked at.
     """
-    token_ids = per_row(lambda: Encoder(vocabulary).encode, "array<int>", whole_text())
+    token_ids = per_batch(lambda: Encoder(vocabulary).encode_all, "array<int>", whole_text())
     return documents.withColumn("token_ids", token_ids)
 
 
@@ -66,12 +70,12 @@ def decode_documents(
 def encode_and_decode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`encode_documents` and then :func:`decode_documents`, in one Python worker per task."""
 
-    def start() -> Callable[[str], tuple]:
+    def start() -> Callable:
         encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
-        return lambda text: (ids := encoder.encode(text), decoder.decode(ids))
+        return lambda texts: [(ids, decoder.decode(ids)) for ids in encoder.encode_all(texts)]
 
-    schema = "token_ids array<int>, decoded_text string"
-    return with_row_results(documents, start, schema, whole_text())
+    both = per_batch(start, "token_ids array<int>, decoded_text string", whole_text())
+    return documents.withColumns({name: both[name] for name in ("token_ids", "decoded_text")})
 
 
 class Encoder:
@@ -92,7 +96,7 @@ class Encoder:
         self._specials = re.compile(f"({specials})")
         self._longest_special = max(map(len, vocabulary.special_ids), default=1)
         self._window = 4 * vocabulary.lookahead + max(map(len, vocabulary.ids))
-        self._byte_spellings = "".join(byte_spellings())
+        self._table = MergeTable(vocabulary)
         self._raw = self._normalized = self._open = ""
         self._words = _Memo(self._encode_word)
         self._endings = _Memo(self._close)
@@ -102,6 +106,25 @@ class Encoder:
         """The number of characters and bytes that wait for more input."""
         return len(self._raw) + len(self._normalized) + len(self._open)
 
+    def prepare(self, texts: Iterable[str]) -> None:
+        """Work out the new plain words of ordinary-sized texts together. This only saves time."""
+        distinct = set()
+        for text in texts:
+            distinct.update(text.split() if len(text) <= _PREPARED_LENGTH else ())
+        new = filterfalse(self._words.__contains__, map(" ".__add__, distinct))
+        matches = map(_PLAIN_WORD.fullmatch, filterfalse(self._specials.search, new))
+        if plain := list(filter(None, matches)):
+            letters = "\n".join([word[1] for word in plain])
+            letters = letters.lower() if self._vocabulary.lower_cases else letters
+            letters = letters.replace(" ", "") if self._vocabulary.drops_space else letters
+            encoded = zip(plain, self._table.encode(letters.encode().split(b"\n")))
+            self._words.remember({word[0]: ids + self._endings[word[2]] for word, ids in encoded})
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each of several whole texts."""
+        self.prepare(texts)
+        return list(map(self.encode, texts))
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of one whole text."""
         starts = range(0, len(text), _BLOCK)
@@ -123,14 +146,9 @@ class Encoder:
         return b"".join(packed)
 
     def _encode_word(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain or self._specials.search(word):
-            return self._advance(word, True)
-        letters, punctuation = plain.groups()
-        letters = letters.lower() if self._vocabulary.lower_cases else letters
-        letters = letters.lstrip() if self._vocabulary.drops_space else letters
-        spelling, _ = codecs.charmap_decode(letters.encode(), "strict", self._byte_spellings)
-        return self._endings[spelling] + self._endings[punctuation]
+        if self._vocabulary.drops_space and word.startswith("\n"):
+            return self._words[" " + word.lstrip("\n")]
+        return self._advance(word, True)
 
     def _advance(self, text: str, final: bool) -> bytes:
         *closed, rest = self._specials.split(self._raw + text)
@@ -222,20 +240,24 @@ class Decoder:
             return stem.translate(as_bytes).encode("latin-1") + b" " * (stem != token)
 
         spell = restored if restore_bytes else str.encode
-        self._bytes = {number: spell(token) for token, number in vocabulary.ids.items()}
-        self._bytes |= {number: token.encode() for token, number in vocabulary.special_ids.items()}
+        spelt = {number: spell(token) for token, number in vocabulary.ids.items()}
+        spelt |= {number: token.encode() for token, number in vocabulary.special_ids.items()}
         self._separator = b"" if restore_bytes else b" "
+        # The bytes of id n are at place n + 1. The first and last place serve all unknown ids.
+        numbers = range(-1, max(spelt) + 2)
+        self._bytes = pa.array([self._separator + spelt[n] if n in spelt else b"" for n in numbers])
         self._started, self._incomplete = False, b""
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of one whole list of ids."""
         starts = range(0, len(ids), _BLOCK)
-        return "".join(self.feed(ids[at : at + _BLOCK].tolist(), at == starts[-1]) for at in starts)
+        return "".join(self.feed(ids[at : at + _BLOCK], at == starts[-1]) for at in starts)
 
-    def feed(self, ids: list[int], final: bool = False) -> str:
+    def feed(self, ids: Sequence[int], final: bool = False) -> str:
         """Take the next ids of a text, and give the characters that they complete."""
-        fresh = self._separator.join(filter(None, map(self._bytes.get, ids)))
-        data = self._incomplete + (self._separator if self._started and fresh else b"") + fresh
+        places = (np.asarray(ids, np.int64) + 1).clip(0, len(self._bytes) - 1)
+        fresh = self._bytes.take(places).buffers()[-1].to_pybytes()
+        data = self._incomplete + (fresh if self._started else fresh[len(self._separator) :])
         text, used = codecs.utf_8_decode(data, "replace", final)
         self._started, self._incomplete = not final and (self._started or bool(fresh)), data[used:]
         return text
@@ -250,7 +272,10 @@ class _Memo(dict):
     def __missing__(self, key: str) -> bytes:
         result = self._function(key)
         if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
-            self[key] = result
+            self.remember({key: result})
         return result
+
+    def remember(self, results: dict[str, bytes]) -> None:
+        if len(self) + len(results) > _MEMO_ENTRIES:
+            self.clear()
+        self.update(results)

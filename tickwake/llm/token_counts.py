@@ -5,7 +5,7 @@ and tokens. The tree is a column that can be stored with the document. An edit d
 character offset, encodes the segments it touches once more and corrects the sums above them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.llm.bpe import ID_BYTES, WORD, Encoder
-from tickwake.llm.columns import per_row, whole_text
+from tickwake.llm.columns import per_batch, whole_text
 from tickwake.llm.vocabulary import Vocabulary
 
 EDITS = "array<struct<start: bigint, end: bigint, replacement: string>>"
@@ -47,8 +47,8 @@ def count_tokens(
     """
     given = (F.lit(None) if edits is None else edits).cast(EDITS)
     usable = F.filter(given, lambda edit: edit["start"].isNotNull() & edit["end"].isNotNull())
-    result = per_row(
-        lambda: partial(count_with_edits, Encoder(vocabulary)),
+    result = per_batch(
+        lambda: partial(_count_all, Encoder(vocabulary)),
         _RESULT,
         whole_text(),
         (F.lit(None) if tree is None else tree).cast("binary"),
@@ -132,6 +132,11 @@ def count_with_edits(encoder: Encoder, text: str, stored: bytes | None, edits: S
     return edited, tree.nodes.tobytes(), before, tree.total(_TOKENS), len(edits), reencoded
 
 
+def _count_all(encoder: Encoder, texts: np.ndarray, *others: np.ndarray) -> Iterator[tuple]:
+    encoder.prepare(texts)
+    return map(partial(count_with_edits, encoder), texts, *others)
+
+
 def _segments(encoder: Encoder, text: str, room: int = 0) -> np.ndarray:
     """Characters and tokens per segment. Segments double in size if they then fit ``room``."""
     words = WORD.findall(text)
