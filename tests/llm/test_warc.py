@@ -2,6 +2,8 @@
 
 import gzip
 import random
+import tracemalloc
+import zlib
 
 import pytest
 from hypothesis import given, settings
@@ -67,6 +69,74 @@ def test_sound_files_in_other_shapes():
     assert list(salvage(b"")) == []
 
 
+@both_forms
+@settings(max_examples=100, deadline=None)
+@given(start=st.integers(0, 2500), length=st.integers(0, 700), size=st.integers(1, 300))
+def test_a_file_reads_alike_in_chunks_of_any_size(pack, start, length, size):
+    whole = b"".join(pack(record(n)) for n in range(8))
+    damaged = whole[:start] + whole[start + length :]
+    chunks = (damaged[at : at + size] for at in range(0, len(damaged), size))
+    assert list(salvage(chunks)) == list(salvage(damaged))
+
+
+def test_a_header_cut_within_a_field_does_not_swallow_the_next_record():
+    cut = record(1).partition(b"sha1:")[0]
+    gap, found = salvage(cut + record(2))
+    assert gap == Gap(0, len(cut), "header runs into another")
+    assert numbers([found]) == [2] and found.offset == len(cut)
+
+
+def test_folded_header_lines_are_joined():
+    folded = record(1).replace(b"WARC-Date", b"Note: one\r\n\t two\r\nWARC-Date")
+    assert next(salvage(folded)).fields["note"] == "one two"
+
+
+def test_a_file_compressed_as_a_whole_keeps_the_records_before_a_cut():
+    records = [record(n) for n in range(400)]
+    cut = gzip.compress(b"".join(records))[:30_000]
+    readable = zlib.decompressobj(wbits=31).decompress(cut)
+    *entries, gap = salvage(cut)
+    assert numbers(entries) == [n for n, data in enumerate(records) if data in readable]
+    assert gap == Gap(0, len(cut), "gzip member is cut short")
+    *before, after = numbers(salvage(cut + gzip.compress(record(999))))
+    assert len(before) > 150 and before == list(range(len(before))) and after == 999
+
+
+@pytest.mark.parametrize("as_a_whole", [False, True])
+def test_memory_does_not_grow_with_the_file(as_a_whole):
+    def chunks():
+        deflater, data = zlib.compressobj(1, wbits=31), record(0, random.randbytes(100_000))
+        for _ in range(200):
+            yield deflater.compress(data) if as_a_whole else data + bytes(100_000)
+        yield deflater.flush() if as_a_whole else b""
+
+    tracemalloc.start()
+    found = len(numbers(salvage(chunks())))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 200 and peak < 3_000_000
+
+
+def test_files_reach_the_reader_unsplit_and_byte_for_byte(spark, tmp_path):
+    many_lines = record(1, b"a\r\n\n\r\xff" * 20_000)
+    files = {
+        "plain.warc": record(0) + many_lines + record(2),
+        "members.warc.gz": gzip.compress(many_lines) + b"\n\n" + gzip.compress(record(3)),
+        "unended.warc": record(4) + b"rest",
+        "misnamed.warc.gz": b"\n" + record(5),
+        "line.warc": b"\n",
+        "empty.warc.gz": b"",
+    }
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    rows = read_archives(session, str(tmp_path)).collect()
+    for name, data in files.items():
+        found = [(r.offset, r.length, r.payload) for r in rows if r.archive.endswith(f"/{name}")]
+        assert found == [(e.offset, e.length, getattr(e, "payload", None)) for e in salvage(data)]
+
+
 def test_pages_come_back_and_copies_become_revisits(spark, tmp_path):
     same, nested = "<p>é</p>\r\n\r\n", "WARC/1.1\r\n\r\n\x00"
     pages = [(1, "http://a/", same), (9, "http://b/ é\r\n", same), (None, "http://c/", same)]

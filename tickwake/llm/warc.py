@@ -4,6 +4,7 @@ All bytes go through Spark's own sink and source, so any file system that Spark
 and a task that is lost or repeated leaves no partial or doubled archive.
 """
 
+import codecs
 import gzip
 import re
 import string
@@ -11,10 +12,12 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import islice
+from itertools import groupby, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +39,12 @@ _HTTP_HEAD = (
 _HTTP_LENGTH = re.compile(rb"(?i)\r\ncontent-length:[ \t]*([0-9]{1,18})\b")
 _COMPRESSION_LEVEL = 3
 _ENTRIES_AT_A_TIME = 512
+_PAYLOAD_BYTES_AT_A_TIME = 1 << 24
+# The setting for the files that Hadoop passes through, in its plain and in its shaded builds.
+_PASSTHROUGH_SETTINGS = (
+    "io.compress.passthrough.extension",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension",
+)
 
 
 def write_archives(
@@ -93,14 +102,12 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     (the page that a revisit repeats), ``payload_digest``, ``payload_bytes`` (for a revisit, both
     are those of the full payload) and ``payload``, each null where the record lacks it.
 
-    Archives are read in parallel, each by one task that holds it in memory.
+    Archives are read in parallel. Each streams through one task, which holds a record at a time,
+    so it may be of any size. A byte order mark before an archive is skipped and not counted.
     """
     schema = T.DataType.fromDDL(_ENTRIES)
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
-    )
-    read = partial(_read, to_arrow_schema(schema), with_payloads)
-    return files.select("path", "content").mapInArrow(read, schema)
+    lines = _raw_lines(spark, folder, ".warc").union(_raw_lines(spark, folder, ".warc.gz"))
+    return lines.mapInArrow(partial(_read, to_arrow_schema(schema), with_payloads), schema)
 
 
 def quarantine_log(entries: DataFrame) -> DataFrame:
@@ -161,14 +168,51 @@ def _name_as_archives(spark: SparkSession, folder: str) -> None:
                 raise OSError(f"could not rename {written.toString()}")
 
 
+def _raw_lines(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The stored bytes of each file in order, cut at line feeds, with its path and size."""
+    # This codec keeps Spark from splitting a file, and from inflating it, which damage would stop.
+    as_stored = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        **dict.fromkeys(_PASSTHROUGH_SETTINGS, "." + extension.rpartition(".")[2]),
+    }
+    lines = spark.read.options(**as_stored).text(
+        folder, lineSep="\n", pathGlobFilter=f"*{extension}", recursiveFileLookup=True
+    )
+    return lines.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value) AS line")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
+    """The path and size of each file in a batch of :func:`_raw_lines`, and its lines rejoined."""
+    for batch in batches:
+        ends = pc.run_end_encode(batch["file_path"]).run_ends.to_pylist()
+        for start, end in pairwise([0, *ends]):
+            file = batch["file_path"][start].as_py(), batch["file_size"][start].as_py()
+            yield file, b"\n".join(batch["line"][start:end].to_numpy(False))
+
+
+def _content(runs: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """The bytes of one file. Only its ``size`` tells whether a line feed ends it."""
+    for number, run in enumerate(runs):
+        yield (chunk := b"\n" + run if number else run)
+        size -= len(chunk)
+    if size in (1, len(codecs.BOM_UTF8) + 1):
+        yield b"\n"
+    elif size not in (0, len(codecs.BOM_UTF8)):
+        raise OSError("an archive was split, inflated or changed while it was read")
+
+
 def _read(
     schema: pa.Schema, with_payloads: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            rows = (_row(path, entry, with_payloads) for entry in salvage(content.as_py()))
-            while some := list(islice(rows, _ENTRIES_AT_A_TIME)):
-                yield pa.RecordBatch.from_pylist(some, schema)
+    rows, held = [], 0
+    for (path, size), runs in groupby(_runs(batches), itemgetter(0)):
+        for entry in salvage(_content(map(itemgetter(1), runs), size)):
+            rows.append(_row(path, entry, with_payloads))
+            held += len(rows[-1].get("payload") or b"")
+            if len(rows) == _ENTRIES_AT_A_TIME or held > _PAYLOAD_BYTES_AT_A_TIME:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _row(archive: str, entry: Record | Gap, with_payload: bool) -> dict:

@@ -4,18 +4,20 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_OR_VERSION_LINE = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
-_FIELD = re.compile(rb"([\w!#$%&'*+.^`|~-]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
+_LONGEST_START = len(b"WARC/1.1\r\n")
+# A header line: a field, or the continuation of the one before it.
+_FIELD_LINE = re.compile(rb"(?:([\w!#$%&'*+.^`|~-]+):|[ \t])([^\r\n]*)\r\n")
 _REQUIRED_FIELDS = frozenset(["warc-type", "warc-record-id", "warc-date", "content-length"])
 _BLANK_LINE = b"\r\n\r\n"
-_INFLATE_STEP = 1 << 14
-# A member that inflates to more is quarantined, so that no file can exhaust a task's memory.
-_LARGEST_MEMBER = 1 << 30
+_INFLATE_STEP = 1 << 12
+# A longer record is quarantined, so that no file can exhaust a task's memory.
+_LARGEST_RECORD = 1 << 30
 
 
 class Record(NamedTuple):
@@ -40,6 +42,75 @@ class _Damaged(Exception):
     """A check failed."""
 
 
+class _Window:
+    """The bytes of a stream from ``offset`` on, read only as far as they are asked for."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks = iter(chunks)
+        self.data, self.offset = bytearray(), 0
+
+    def fill(self, size: int) -> bool:
+        """Read on until ``size`` bytes are held; false if the stream ends before."""
+        while len(self.data) < size and (chunk := next(self._chunks, None)) is not None:
+            self.data += chunk
+        return len(self.data) >= size
+
+    def read(self, start: int, size: int) -> bytes:
+        """Up to ``size`` bytes from ``start`` on. They stay in the window."""
+        self.fill(start + size)
+        return bytes(memoryview(self.data)[start : start + size])
+
+    def line(self, start: int) -> bytes:
+        """The bytes from ``start`` through the next line feed; none if there is no such."""
+        searched = start
+        while (end := self.data.find(b"\n", searched)) < 0:
+            searched = len(self.data)
+            if searched > _LARGEST_RECORD or not self.fill(searched + 1):
+                return b""
+        return bytes(self.data[start : end + 1])
+
+    def skip(self, size: int) -> None:
+        """Let go of the first ``size`` bytes."""
+        del self.data[:size]
+        self.offset += size
+
+    def skip_to(self, starts: re.Pattern) -> None:
+        """Let go of all bytes before the next match of ``starts``."""
+        while not (found := starts.search(self.data)):
+            self.skip(max(len(self.data) - _LONGEST_START, 0))
+            if not self.fill(len(self.data) + 1):
+                break
+        self.skip(found.start() if found else len(self.data))
+
+
+class _Member:
+    """The content of the gzip member that a window begins with, in chunks.
+
+    ``end`` is how far the file has been read. If the chunks stop early, or the member's CRC is
+    wrong, ``damage`` tells why.
+    """
+
+    def __init__(self, window: _Window):
+        self._window = window
+        self.end, self.damage = window.offset, None
+
+    def __iter__(self) -> Iterator[bytes]:
+        inflater, window = zlib.decompressobj(wbits=31), self._window
+        try:
+            while not inflater.eof:
+                if self.end - window.offset > _LARGEST_RECORD:
+                    raise _Damaged("gzip member is too large")
+                if not (step := window.read(self.end - window.offset, _INFLATE_STEP)):
+                    raise _Damaged("gzip member is cut short")
+                chunk = inflater.decompress(step)
+                self.end += len(step) - len(inflater.unused_data)
+                yield chunk
+        except zlib.error:
+            self.damage = _Damaged("gzip member is corrupt")
+        except _Damaged as damage:
+            self.damage = damage
+
+
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the given fields, except null ones, and the length and digest of ``block``."""
     fields = {**fields, "WARC-Block-Digest": digest_of(block), "Content-Length": len(block)}
@@ -52,67 +123,82 @@ def digest_of(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
-def salvage(data: bytes, starts: re.Pattern = _MEMBER_OR_VERSION_LINE) -> Iterator[Record | Gap]:
+def salvage(
+    content: bytes | Iterable[bytes], starts: re.Pattern = _MEMBER_OR_VERSION_LINE
+) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped file and the gaps between them, covering all its bytes.
 
-    After a failed check, every later gzip header and version line is tried until one begins
-    something valid. Whatever a gzip member holds is given the place of that member.
+    The file may come in chunks, of which only those of the current record are held. After a failed
+    check, every later gzip header and version line is tried until one begins something valid.
+
+    Whatever a gzip member holds is given the offset of that member. Its last entry waits for the
+    member's CRC and is given its length. Earlier ones have length 0 and rest on their own checks,
+    so a file that was compressed as a whole keeps the records before the damage.
     """
-    offset, gap = 0, None
-    while offset < len(data):
+    window, gap = _Window([content] if isinstance(content, bytes) else content), None
+    while window.fill(1):
+        offset = window.offset
         try:
-            entries, end = _read_at(data, offset, starts)
+            for entry in _read_next(window, starts):
+                if gap:
+                    yield gap._replace(length=offset - gap.offset)
+                gap = None
+                yield entry
         except _Damaged as damage:
             gap = gap or Gap(offset, 0, str(damage))
-            found = starts.search(data, offset + 1)
-            offset = found.start() if found else len(data)
-            continue
-        if gap:
-            yield gap._replace(length=offset - gap.offset)
-        yield from entries
-        offset, gap = end, None
+            window.skip(1)
+            window.skip_to(starts)
     if gap:
-        yield gap._replace(length=offset - gap.offset)
+        yield gap._replace(length=window.offset - gap.offset)
 
 
-def _read_at(data: bytes, offset: int, starts: re.Pattern) -> tuple[Iterator[Record | Gap], int]:
-    if not (start := starts.match(data, offset)):
+def _read_next(window: _Window, starts: re.Pattern) -> Iterable[Record | Gap]:
+    if not (start := starts.match(window.read(0, _LONGEST_START))):
         raise _Damaged("no record starts here")
-    if start[0] != _GZIP_MAGIC:
-        record = _parse(data, offset, start.end())
-        return iter([record]), offset + record.length
-    content, end = _inflate(data, offset)
-    place = {"offset": offset, "length": end - offset}
-    return (entry._replace(**place) for entry in salvage(content, _VERSION_LINE)), end
-
-
-def _inflate(data: bytes, offset: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``offset``, checked by its CRC, and where it ends."""
-    inflater, content = zlib.decompressobj(wbits=31), bytearray()
-    while not inflater.eof:
-        if not (step := data[offset : offset + _INFLATE_STEP]):
-            raise _Damaged("gzip member is cut short")
-        try:
-            content += inflater.decompress(step)
-        except zlib.error as error:
-            raise _Damaged("gzip member is corrupt") from error
-        if len(content) > _LARGEST_MEMBER:
-            raise _Damaged("gzip member is too large")
-        offset += len(step)
-    return bytes(content), offset - len(inflater.unused_data)
-
-
-def _parse(data: bytes, offset: int, at: int) -> Record:
-    fields = {}
-    while field := _FIELD.match(data, at):
-        fields[field[1].decode().lower()] = b" ".join(field[2].split()).decode(errors="replace")
-        at = field.end()
-    if not data.startswith(b"\r\n", at) or not _REQUIRED_FIELDS <= fields.keys():
+    return _read_member(window) if start[0] == _GZIP_MAGIC else [_read_record(window, start.end())]
+
+
+def _read_member(window: _Window) -> Iterator[Record | Gap]:
+    offset, member, latest = window.offset, _Member(window), None
+    for entry in salvage(member, _VERSION_LINE):
+        if latest:
+            yield latest._replace(offset=offset, length=0)
+        latest = entry
+        if isinstance(entry, Record) and not member.damage:
+            # The last step may reach past a cut into the next member, so it can be searched again.
+            window.skip(max(member.end - _INFLATE_STEP - window.offset, 0))
+    if member.damage:
+        raise member.damage
+    window.skip(member.end - window.offset)
+    if latest:
+        yield latest._replace(offset=offset, length=member.end - offset)
+
+
+def _read_header(window: _Window, at: int) -> tuple[dict[str, str], int]:
+    """The fields from ``at`` on, and where the block after them begins."""
+    words, name = {}, None
+    while (field := _FIELD_LINE.match(line := window.line(at))) and (field[1] or name):
+        if field[1]:
+            name = field[1].decode().lower()
+            if name in words and name in _REQUIRED_FIELDS:
+                raise _Damaged("header runs into another")
+            words[name] = []
+        words[name] += field[2].split()
+        at += len(line)
+    if line != b"\r\n" or not _REQUIRED_FIELDS <= words.keys():
         raise _Damaged("header is malformed")
-    length = re.fullmatch(r"[0-9]{1,18}", fields["content-length"])
-    if not length or not data.startswith(_BLANK_LINE, end := at + 2 + int(length[0])):
+    fields = {name: b" ".join(value).decode(errors="replace") for name, value in words.items()}
+    return fields, at + len(line)
+
+
+def _read_record(window: _Window, at: int) -> Record:
+    fields, at = _read_header(window, at)
+    declared = re.fullmatch(r"[0-9]{1,18}", fields["content-length"])
+    if declared and (length := int(declared[0])) > _LARGEST_RECORD:
+        raise _Damaged("block is too large")
+    if not declared or window.read(at + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("block has the wrong length")
-    block = data[at + 2 : end]
+    block = window.read(at, length)
     _verify(block, fields.get("warc-block-digest"), "block")
 
     head, payload = b"", block
@@ -122,7 +208,9 @@ def _parse(data: bytes, offset: int, at: int) -> Record:
     as_digested = "warc-truncated" not in fields and b"transfer-encoding:" not in head.lower()
     if fields["warc-type"] == "response" and as_digested:
         _verify(payload, fields.get("warc-payload-digest"), "payload")
-    return Record(offset, end + len(_BLANK_LINE) - offset, fields, head, payload)
+    record = Record(window.offset, at + length + len(_BLANK_LINE), fields, head, payload)
+    window.skip(record.length)
+    return record
 
 
 def _verify(data: bytes, declared: str | None, part: str) -> None:
