@@ -63,6 +63,19 @@ def test_items_with_stock_wording_are_still_found(spark):
     assert_same_rows(find(spark, rows, items).collect(), all_pairs(rows, items))
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_document_that_holds_a_whole_benchmark_matches_every_item(spark, monkeypatch, broadcasts):
+    if not broadcasts:
+        monkeypatch.setattr("tickwake.operators.joins.TINY_TABLE_BYTES", 0)
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    items = [(n, prose(n, 30)) for n in range(300)]
+    rows = [(cut, " ".join(text[cut:] for _, text in items)) for cut in (0, 30)] + [(1, "clean")]
+    expected = all_pairs(rows, items)
+    assert 300 < len(expected) < 600
+    assert_same_rows(find(spark, rows, items).collect(), expected)
+
+
 def test_odd_rows_and_empty_tables(spark):
     passage = prose(12, 20)
     items = [(0, passage), (0, passage), (1, passage), (None, passage)]

@@ -13,17 +13,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwake.llm.columns import whole_text
-from tickwake.operators.joins import join_lookup, lookup_table, salted_join
+from tickwake.operators.joins import (
+    join_lookup,
+    lookup_table,
+    materialize_and_weigh,
+    narrow_to,
+    salted_join,
+)
 from tickwake.workspace import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PARTITIONS_PER_DOUBLING = 4
 # A shingle that more items than this share is stock wording, such as that of a question template.
 _STOCK_ITEMS = 32
+# A document is cut into shingles once for this many of its candidates.
+_CANDIDATES_AT_A_TIME = 64
 
 
 @dataclass(frozen=True)
@@ -81,22 +89,55 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> D
         .withColumn("passage", F.xxhash64("wording"))
     )
     keyed = documents.select(_document_key(), "doc_id", "text")
-    candidates = lookup_table(_candidates(keyed, materialize(_item_signatures(items, rule)), rule))
-    suspects = keyed.join(candidates, "document")
-    pairs = join_lookup(suspects, items, ["passage"], spread_by="document")
+    candidates = _candidates(keyed, materialize(_item_signatures(items, rule)), rule)
+    batches, small = materialize_and_weigh(_batched(materialize(candidates), items))
+    if small:
+        suspects = keyed.join(F.broadcast(batches), "document")
+    else:
+        suspects = narrow_to(keyed, batches.select("document")).join(batches, "document")
+    found = materialize(suspects.select("document", "doc_id", F.inline(_contained(rule))))
+    named = join_lookup(found, items.drop("wording"), ["passage"], spread_by="document")
+    sizes = F.col("shared_shingles"), F.col("item_shingles")
+    return named.select(
+        "document", "doc_id", "item_id", *sizes, (sizes[0] / sizes[1]).alias("containment")
+    )
+
+
+def _batched(candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``wordings`` of all candidates of each ``document``, one per line, in rows of a few."""
+    passages = items.select("passage", "wording").distinct()
+    number = F.row_number().over(Window.partitionBy("document").orderBy("passage"))
+    return (
+        join_lookup(candidates, passages, ["passage"], spread_by="document")
+        .withColumn("batch", F.ceil(number / _CANDIDATES_AT_A_TIME))
+        .groupBy("document", "batch")
+        .agg(F.array_join(F.collect_list("wording"), "\n").alias("wordings"))
+        .drop("batch")
+    )
+
+
+def _contained(rule: Containment) -> Column:
+    """Those of ``wordings`` that ``text`` contains, counted on the shingles themselves."""
 
     def exact(words: Column) -> Column:
         return _shingles(words, rule.shingle_words, lambda *run: F.concat_ws(" ", *run))
 
-    def verified(item: Column) -> Column:
-        shared = F.size(F.array_intersect(exact(_words()), item))
-        sizes = F.struct(shared.alias("shared_shingles"), F.size(item).alias("item_shingles"))
-        return F.filter(F.array(sizes), lambda s: s["shared_shingles"] >= rule.needed(F.size(item)))
+    def counted(common: Column, wording: Column, item: Column) -> Column:
+        return F.struct(
+            F.xxhash64(wording).alias("passage"),
+            F.size(F.array_intersect(common, item)).alias("shared_shingles"),
+            F.size(item).alias("item_shingles"),
+        )
 
-    counts = F.inline(_let(exact(F.split("wording", " ")), verified))
-    return pairs.select("document", "doc_id", "item_id", counts).withColumn(
-        "containment", F.col("shared_shingles") / F.col("item_shingles")
-    )
+    def compared(items: Column) -> Column:
+        return _let(
+            F.array_intersect(exact(_words()), F.flatten(items)),
+            lambda common: F.zip_with(wordings, items, lambda w, item: counted(common, w, item)),
+        )
+
+    wordings = F.split("wordings", "\n")
+    counts = _let(F.transform(wordings, lambda wording: exact(F.split(wording, " "))), compared)
+    return F.filter(counts, lambda c: c["shared_shingles"] >= rule.needed(c["item_shingles"]))
 
 
 def _item_signatures(items: DataFrame, rule: Containment) -> DataFrame:
