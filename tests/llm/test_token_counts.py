@@ -29,6 +29,19 @@ def test_edits_give_the_count_of_the_edited_text(name, text, changes):
     assert (before, after) == (len(expected_ids(name, text)), len(expected_ids(name, expected)))
 
 
+def test_many_small_and_large_edits_of_a_long_text():
+    text, draw, listed = prose(3, 20_000), random.Random(3), []
+    expected = text
+    for n in range(400):
+        start = draw.choice([draw.randrange(len(expected) + 1), 4096 * draw.randrange(9)])
+        end = start + draw.choices([0, 7, 300, 15_000], [9, 9, 9, 1])[0]
+        replacement = prose(n, draw.choices([0, 1, 40, 2500], [9, 9, 9, 1])[0])
+        listed.append({"start": start, "end": end, "replacement": replacement})
+        expected = expected[:start] + replacement + expected[end:]
+    edited, _, _, after, *_ = count_with_edits(load(WORDS)[1], text, None, listed)
+    assert edited == expected and after == len(expected_ids(WORDS, expected))
+
+
 def test_a_stored_tree_spares_encoding_all_but_the_edited_regions(spark, tmp_path):
     vocabulary, text, draw = load(WORDS)[0], prose(2, 30_000), random.Random(2)
     count_tokens(table(spark, [(0, text)]), vocabulary).write.parquet(str(tmp_path / "counted"))

@@ -7,6 +7,7 @@ character offset, encodes the segments it touches once more and corrects the sum
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ _RESULT = (
     " reencoded_chars bigint"
 )
 _WORDS_PER_SEGMENT = 16
+_CHARS_PER_PIECE = 4096
 _CHARS, _TOKENS = 0, 1
 
 
@@ -112,23 +114,57 @@ class SegmentTree:
             nodes[first : last + 1] = children[::2] + children[1::2]
 
 
+class _Pieces:
+    """A text in pieces, so that an edit copies only those that it touches."""
+
+    def __init__(self, text: str):
+        starts = range(0, len(text) + 1, _CHARS_PER_PIECE)
+        self._pieces = [text[at : at + _CHARS_PER_PIECE] for at in starts]
+        self._starts = np.array(starts)
+
+    def __str__(self) -> str:
+        return "".join(self._pieces)
+
+    def read(self, start: int, end: int) -> str:
+        """The characters from ``start`` to ``end``."""
+        touched, base = self._touched(start, end)
+        return "".join(self._pieces[touched])[start - base : end - base]
+
+    def replace(self, start: int, end: int, replacement: str) -> None:
+        """Make an edit, and share the result evenly between the pieces that it touches."""
+        touched, base = self._touched(start, end)
+        old = "".join(self._pieces[touched])
+        new = old[: start - base] + replacement + old[end - base :]
+        parts = touched.stop - touched.start
+        cuts = [len(new) * part // parts for part in range(parts + 1)]
+        self._pieces[touched] = [new[first:last] for first, last in pairwise(cuts)]
+        self._starts[touched] = [base + cut for cut in cuts[:-1]]
+        self._starts[touched.stop :] += len(new) - len(old)
+
+    def _touched(self, start: int, end: int) -> tuple[slice, int]:
+        first, last = (self._starts.searchsorted([start, end], "right") - 1).tolist()
+        return slice(first, last + 1), int(self._starts[first])
+
+
 def count_with_edits(encoder: Encoder, text: str, stored: bytes | None, edits: Sequence) -> tuple:
     """One document's new values for :func:`count_tokens`; its text only if there are edits."""
     tree = SegmentTree.from_bytes(stored) if stored else None
     if tree is None or tree.total(_CHARS) != len(text):
         tree = SegmentTree.over(_segments(encoder, text))
     before, reencoded = tree.total(_TOKENS), 0
+    pieces = _Pieces(text) if len(edits) else None
     for edit in edits:
-        start = min(max(edit["start"], 0), len(text))
-        end = min(max(edit["end"], start), len(text))
+        start = min(max(edit["start"], 0), tree.total(_CHARS))
+        end = min(max(edit["end"], start), tree.total(_CHARS))
+        replacement = edit["replacement"] or ""
         # One unchanged character on either side keeps the region's ends between pre-tokens.
         first, region_start, _ = tree.leaf_at(start - 1)
         last, _, region_end = tree.leaf_at(end)
-        region = text[region_start:start] + (edit["replacement"] or "") + text[end:region_end]
+        pieces.replace(start, end, replacement)
+        region = pieces.read(region_start, region_end + len(replacement) - (end - start))
         tree.replace(first, last, _segments(encoder, region, room=last - first + 1))
-        text = text[:region_start] + region + text[region_end:]
         reencoded += len(region)
-    edited = text if len(edits) else None
+    edited = pieces and str(pieces)
     return edited, tree.nodes.tobytes(), before, tree.total(_TOKENS), len(edits), reencoded
 
 
