@@ -17,13 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwake.llm.columns import whole_text
-from tickwake.operators.joins import (
-    join_lookup,
-    lookup_table,
-    materialize_and_weigh,
-    narrow_to,
-    salted_join,
-)
+from tickwake.operators.joins import join_lookup, lookup_table, narrow_to, salted_join
 from tickwake.workspace import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -66,7 +60,7 @@ def find_contamination(
     single shingle, so such an item matches only a document of just its words. Null ids are
     reported as null, and rows that repeat an id and a text are reported once.
     """
-    return _matches(documents, benchmark, rule).distinct().drop("document")
+    return _matches(documents, benchmark, rule).drop("document")
 
 
 def remove_contaminated(
@@ -90,12 +84,11 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> D
     )
     keyed = documents.select(_document_key(), "doc_id", "text")
     candidates = _candidates(keyed, materialize(_item_signatures(items, rule)), rule)
-    batches, small = materialize_and_weigh(_batched(materialize(candidates), items))
-    if small:
-        suspects = keyed.join(F.broadcast(batches), "document")
-    else:
-        suspects = narrow_to(keyed, batches.select("document")).join(batches, "document")
-    found = materialize(suspects.select("document", "doc_id", F.inline(_contained(rule))))
+    batches = materialize(_batched(materialize(candidates), items))
+    suspects = narrow_to(keyed, batches.select("document")).dropDuplicates(["document"])
+    found = materialize(
+        suspects.join(batches, "document").select("document", "doc_id", F.inline(_contained(rule)))
+    )
     named = join_lookup(found, items.drop("wording"), ["passage"], spread_by="document")
     sizes = F.col("shared_shingles"), F.col("item_shingles")
     return named.select(
