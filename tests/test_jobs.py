@@ -17,6 +17,7 @@ from tickwake.jobs.captures import REPLACED_IDS, merge_captures, merged_tables
 from tickwake.jobs.schema import compact_tables, create_tables, drop_tables, trial_store
 from tickwake.jobs.update import update_store
 from tickwake.plans.dataset import join_dataset
+from tickwake.plans.returns import price_bars
 from tickwake.quality.constraints import audit_tables
 from tickwake.quality.gate import InvalidDataset
 from tickwake.reports.filters import ReportFilter
@@ -265,6 +266,21 @@ def test_a_loaded_store_holds_streamed_bars_to_its_constraints(spark, store, tmp
     assert values(streamed.read("rejected_price_history"), "id") == [2, 4]
 
 
+def test_bars_streamed_after_the_inbox_keep_ids_unique_and_its_corrections(spark, store, tmp_path):
+    bars = [{"company_id": 1, "trade_date": f"2024-01-0{day}", "close": 5} for day in (2, 4, 3)]
+    tables = {"companies": [{"ticker": "A", "name": "A"}], "price_history": bars[:1]}
+    load.load_tables(SourceFolder(spark, write_folder(tmp_path / "source", **tables)), store)
+    inbox = spark.sql(
+        "SELECT 1L AS message_id, TIMESTAMP_NTZ '2025-01-02' AS sent_at, 'prices' AS file_name,"
+        " 'A,2024-01-03,,,,7,,' AS raw_line"
+    )
+    prices.merge_price_lines(store, inbox)
+    deliver(tmp_path, "price_history", bars)
+    stored = feeds.WINDOWS.catch_up(SourceFolder(spark, str(tmp_path)), store).read("price_history")
+    assert_unique_ids(stored)
+    assert stored.count() == 4 and values(price_bars(stored), "close") == [5, 5, 7]
+
+
 def test_store_reports_equal_their_queries_and_read_no_prices(awkward, filled):
     studied = event_study.run_event_study(filled)
     assert "_history" not in plan_of(ReportOptions().dataset(studied))

@@ -20,6 +20,8 @@ WINDOW_CHANGES = "window_changes"
 # Notes on a stored bar: the line that it came from, and whether that line found no bar before it.
 _LINE_NOTES = {"sent_at": "_sent_at", "message_id": "_message_id"}
 _INSERTED = "_inserted"
+# Lines are numbered above this id, which leaves the lower ones to bars that the source sends later.
+_LAST_SOURCE_ID = 1 << 62
 
 
 def screen_price_lines(inbox: DataFrame, companies: DataFrame) -> DataFrame:
@@ -43,7 +45,7 @@ def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, D
     the months that have such lines are read. Their bars meet the lines in one aggregate on the
     bar's key, and are written again without their superseded versions.
     """
-    highest = snapshot.highest_id("price_history")
+    highest = max(snapshot.highest_id("price_history"), _LAST_SOURCE_ID)
     screened = screen_price_lines(inbox, snapshot.read("companies"))
     screened = materialize(screened.withColumn("id", F.monotonically_increasing_id() + highest + 1))
     valid = screened.where(F.isnull("reason")).select("id", *BAR_KEY, *names_of(BAR), *_LINE_NOTES)
