@@ -14,10 +14,10 @@ def ids(spark, values):
     return with_clashes(table(spark, [(value,) for value in values], "doc_id bigint"))
 
 
-def by_counting(rows, target, order, size, smoothing=256.0) -> list[tuple]:
+def by_counting(rows, target, order, smoothing=256.0) -> list[tuple]:
     texts = [(text or "").lower().split() for _, text in rows]
-    uses = Counter(word for words in texts for word in words if len(word.encode()) <= 64)
-    known = sorted((word for word in uses if uses[word] > 1), key=lambda w: (-uses[w], w))[:size]
+    uses = Counter(word for words in texts for word in words)
+    known = {word for word in uses if uses[word] > 1}
     texts = [[word if word in known else "?" for word in text] for text in texts]
     texts = [["$"] * (order - 1) + text + ["$"] for text in texts]
 
@@ -48,7 +48,7 @@ def by_counting(rows, target, order, size, smoothing=256.0) -> list[tuple]:
     return scores
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 1 << 22), (2, 300), (3, 1000)])
+@pytest.mark.parametrize("order, block_bytes", [(1, 1 << 22), (2, 300), (3, 1000), (14, 1000)])
 def test_scores_equal_those_of_models_without_the_document(spark, monkeypatch, order, block_bytes):
     monkeypatch.setattr("tickwake.llm.language_models._NGRAMS_PER_SHARD", 40)
     rows = [(n, prose(n, 10 + 5 * n)) for n in range(20)]
@@ -56,9 +56,32 @@ def test_scores_equal_those_of_models_without_the_document(spark, monkeypatch, o
     rows.append((23, ("é" * 40 + " ") * 3))
     target = [0, 1, 1, 2, 3, 5, 8, 20, 99, None]
     scored = cross_entropy_difference(
-        with_clashes(table(spark, rows)), ids(spark, target), order, 30, block_bytes=block_bytes
+        with_clashes(table(spark, rows)), ids(spark, target), order, block_bytes=block_bytes
     )
-    assert_same_rows(scored.collect(), by_counting(rows, target, order, 30))
+    assert_same_rows(scored.collect(), by_counting(rows, target, order))
+
+
+@pytest.mark.parametrize("order", [2, 4])
+def test_every_repeated_word_of_a_large_vocabulary_has_its_own_counts(spark, order):
+    words = [f"w{n}" for n in range(70_000)]
+    texts = [words, words[:40_000], words[40_000:] + ["once"], words[::-7]]
+    rows = list(enumerate(map(" ".join, texts)))
+    scored = cross_entropy_difference(table(spark, rows), ids(spark, [0, 2]), order, block_bytes=99)
+    assert_same_rows(scored.collect(), by_counting(rows, [0, 2], order))
+
+
+def test_long_words_have_their_own_counts(spark):
+    one, other = "x" * 500 + "a", "x" * 500 + "b"
+    rows = list(enumerate([f"{one} {one}", f"{one} once", f"{other} {other} {one}"]))
+    scored = cross_entropy_difference(table(spark, rows), ids(spark, [0, 1]))
+    assert_same_rows(scored.collect(), by_counting(rows, [0, 1], 2))
+
+
+@pytest.mark.parametrize("texts", [[None, "", " "], ["a b", "c", "d e f"]])
+def test_texts_without_repeated_words_are_scored(spark, texts):
+    rows = list(enumerate(texts))
+    scored = cross_entropy_difference(table(spark, rows), ids(spark, [0, 1]))
+    assert_same_rows(scored.collect(), by_counting(rows, [0, 1], 2))
 
 
 def test_unseen_documents_like_the_target_score_lowest(spark):

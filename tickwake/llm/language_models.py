@@ -4,15 +4,18 @@ The method is that of Moore and Lewis, "Intelligent selection of language model
 2010. Both models have the same vocabulary, order and smoothing, and the background's counts are
 scaled to the size of the target, so that they differ only in the text they have seen.
 
-The counts are exact, grow with the corpus and never leave the cluster. Documents are packed into
-blocks of token ids. Each block sends its distinct n-grams, counted already, to the shards that own
-them, and asks for their totals. The commonest n-gram thus travels once per block. A shard streams
-first the counts and then the questions past one entry per n-gram, so its memory is bounded however
-many blocks there are.
+The vocabulary and the counts grow with the corpus and never leave the cluster. Documents are packed
+into blocks of tokens. Each block sends its distinct words, counted already, to the shards that own
+them, and asks for their ids. It then sends its distinct n-grams alike, and asks for their totals.
+The commonest n-gram thus travels once per block. A shard streams first the counts and then the
+questions past one entry per key, so its memory is bounded however many blocks there are.
+
+A word's key is a 64-bit hash, and so is that of an n-gram whose ids do not fit 63 bits together.
+Among n such keys, some two are equal and share their counts with a chance of about n**2 / 2**65.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, islice, pairwise
@@ -21,6 +24,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +34,12 @@ from tickwake.operators.joins import salted_join
 from tickwake.workspace import materialize, materialize_columns
 
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_LONGEST_WORD_BYTES = 64
 _NGRAMS_PER_SHARD = 1 << 21
 _ROWS_AT_A_TIME = 256
-_BLOCK = "doc_ids array<bigint>, lengths array<int>, tokens binary"
-_MESSAGE = "shard bigint, block bigint, ngrams binary, counts binary"
-_REPLY = "shard bigint, block bigint, counts binary"
+_BLOCK = "doc_ids array<bigint>, lengths array<int>, tokens binary, hashes binary, n_hashes bigint"
+_MESSAGE = "shard bigint, block bigint, keys binary, counts binary"
+_WORD_IDS = "shard bigint, block bigint, ids binary, shard_words bigint"
+_TOTALS = "shard bigint, block bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, target_entropy double, background_entropy double"
 
 
@@ -43,7 +47,7 @@ def cross_entropy_difference(
     documents: DataFrame,
     target: DataFrame,
     order: int = 2,
-    vocabulary_size: int = 65_000,
+    *,
     smoothing: float = 256.0,
     block_bytes: int = 1 << 22,
 ) -> DataFrame:
@@ -54,38 +58,34 @@ def cross_entropy_difference(
     background is all documents. A document's own counts are taken out of both models while it is
     scored, so being in the target earns it nothing.
 
-    Tokens are the lower-cased words between white space, and an end mark. The vocabulary is the
-    ``vocabulary_size`` commonest words that occur twice and have at most 64 bytes; every other
-    word is counted and scored as the unknown word. Unigram counts get one added, and a higher
-    order leans on the one below as if it had seen it ``smoothing`` times.
+    Tokens are the lower-cased words between white space, and an end mark. The vocabulary is all
+    words that occur at least twice; a word that occurs once is counted and scored as the unknown
+    word. Unigram counts get one added, and a higher order leans on the one below as if it had seen
+    it ``smoothing`` times.
 
     A null or empty text is scored on its end mark. Every row is scored and counted, repeats and
     null ids included. Without any target document, all scores are 0.
     """
+    if order < 1:
+        raise ValueError(f"the order must be at least 1, got {order}")
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    vocabulary = _commonest_words(texts, vocabulary_size, block_bytes)
-    base = len(vocabulary) + _FIRST_WORD
-    if not 1 <= order < 63 / math.log2(base):
-        raise ValueError(f"{order} of {len(vocabulary)} words cannot be numbered in 63 bits")
-
-    packed = texts.mapInArrow(partial(_pack, vocabulary, block_bytes), _BLOCK)
+    packed = texts.mapInArrow(partial(_pack, block_bytes), _BLOCK)
     blocks = materialize_columns(
         packed.withColumn("block", F.monotonically_increasing_id()), "token-blocks"
     )
     members = materialize(_target_members(blocks, target))
     sizes = members.agg(F.sum("target_tokens"), F.sum("all_tokens")).fillna(0).first()
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    word_ids, words, base = _number_words(blocks, partitions)
     shards = max(partitions, math.ceil(min(order * sizes[1], base**order) / _NGRAMS_PER_SHARD))
-    models = _Models(order, base, smoothing, tuple(sizes), shards)
+    models = _Models(order, words, base, smoothing, tuple(sizes), shards)
 
-    marked = blocks.join(members.select("block", "targets"), "block")
-    totals = (
-        marked.mapInArrow(models.count_ngrams, _MESSAGE)
-        .selectExpr("shard", "block", "ngrams", "explode(array(counts, NULL)) AS counts")
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.isnull("counts"))
-        .mapInArrow(_answer, _REPLY)
+    marked = (
+        blocks.drop("hashes", "n_hashes")
+        .join(members.select("block", "targets"), "block")
+        .join(word_ids, "block", "left")
     )
+    totals = _ask_shards(marked.mapInArrow(models.count_ngrams, _MESSAGE), _tell_totals, _TOTALS)
     scored = (
         marked.groupBy("block")
         .cogroup(totals.groupBy("block"))
@@ -94,23 +94,31 @@ def cross_entropy_difference(
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _commonest_words(texts: DataFrame, size: int, block_bytes: int) -> pa.Array:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _cut(batches, 4 * block_bytes):
-            word, uses = pc.value_counts(_words(block["text"])[0]).flatten()
-            yield pa.record_batch({"word": word, "uses": uses})
-
-    commonest = (
-        texts.select("text")
-        .mapInArrow(count, "word string, uses bigint")
-        .where(F.octet_length("word") <= _LONGEST_WORD_BYTES)
-        .groupBy("word")
-        .agg(F.sum("uses").alias("uses"))
-        .where("uses > 1")
-        .orderBy(F.desc("uses"), "word")
-        .limit(size)
+def _number_words(blocks: DataFrame, partitions: int) -> tuple[DataFrame, int, int]:
+    """The ``word_ids`` of each block with words, the vocabulary's size, and a bound on the ids."""
+    listed = blocks.agg(F.sum("n_hashes")).first()[0] or 0
+    shards = max(partitions, math.ceil(listed / _NGRAMS_PER_SHARD))
+    messages = blocks.select("block", "tokens", "hashes").mapInArrow(
+        partial(_count_words, shards), _MESSAGE
     )
-    return commonest.toArrow()["word"].combine_chunks()
+    replies = materialize_columns(
+        _ask_shards(messages, partial(_tell_ids, shards), _WORD_IDS), "word-ids"
+    )
+    sizes = replies.select("shard", "shard_words").distinct()
+    words, most = sizes.agg(F.sum("shard_words"), F.max("shard_words")).fillna(0).first()
+    # Shards own ranges of hashes, so their replies in order follow the block's sorted hashes.
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "ids")))["ids"]
+    word_ids = replies.groupBy("block").agg(in_order.alias("word_ids"))
+    return word_ids, words, _FIRST_WORD + most * shards
+
+
+def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct words with their counts, in one row per shard."""
+    for block in _each_row(batches):
+        hashes = _from_bytes(block["hashes"][0].as_py()).cumsum()
+        uses = np.bincount(_from_bytes(block["tokens"][0].as_py()))
+        if len(hashes):
+            yield _messages(block, hashes, uses[np.newaxis, 1:], *_deal_hashes(hashes, shards))
 
 
 def _target_members(blocks: DataFrame, target: DataFrame) -> DataFrame:
@@ -134,10 +142,12 @@ def _target_members(blocks: DataFrame, target: DataFrame) -> DataFrame:
 class _Models:
     """The two models' common settings. An n-gram is numbered by its ids as digits in ``base``.
 
-    Arrays of counts and probabilities have two rows, like ``tokens``: target and background.
+    Arrays of counts and probabilities have two rows, like ``tokens``: target and background. The
+    ids of the vocabulary's ``words`` have gaps, as the shards number theirs independently.
     """
 
     order: int
+    words: int
     base: int
     smoothing: float
     tokens: tuple[int, int]
@@ -145,23 +155,12 @@ class _Models:
 
     def count_ngrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each block's distinct n-grams with their counts, in one row per shard."""
-        for block in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        for block in _each_row(batches):
             tokens, lengths, in_target = _unpack(block)
-            ngrams = self._ngrams(tokens, lengths)
-            distinct, background = np.unique(ngrams, return_counts=True)
-            chosen, uses = np.unique(ngrams[:, in_target.repeat(lengths)], return_counts=True)
-            counts = np.stack([np.zeros_like(background), background])
-            counts[0, np.searchsorted(distinct, chosen)] = uses
-
-            shards, parts = self._deal(distinct)
-            yield pa.record_batch(
-                {
-                    "shard": shards.astype(np.int64),
-                    "block": np.full(len(shards), block["block"][0].as_py()),
-                    "ngrams": [_to_bytes(np.diff(distinct[part], prepend=0)) for part in parts],
-                    "counts": [_to_bytes(counts[:, part]) for part in parts],
-                }
-            )
+            chosen = in_target.repeat(lengths)
+            orders = [_count(row, chosen) for row in self._ngrams(tokens, lengths)]
+            distinct, counts = map(np.hstack, zip(*orders))
+            yield _messages(block, distinct, counts, *self._deal(distinct))
 
     def score(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """The cross-entropies of one block's documents, from the totals of its n-grams."""
@@ -177,7 +176,8 @@ class _Models:
         has_seen = np.stack([in_target, np.ones_like(in_target)])
         scale = np.array([[1], [self.tokens[0] / self.tokens[1]]])
         others = scale * (np.reshape(self.tokens, (2, 1)) - has_seen * lengths)
-        contexts, weight, likelihood = others[:, document], self.base - 1, 1 / (self.base - 1)
+        outcomes = self.words + _FIRST_WORD - 1
+        contexts, weight, likelihood = others[:, document], outcomes, 1 / outcomes
         text_ends = None
         for ngrams, places in orders:
             own = has_seen[:, document] * _repeats(document * len(ngrams) + places)
@@ -196,22 +196,73 @@ class _Models:
 
     def _ngrams(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Per order, the n-gram that ends at each token. End marks pad the start of a text."""
-        rows, padding = [tokens], 0
-        for _ in range(self.order - 1):
-            context, padding = np.roll(rows[-1], 1), padding * self.base + _END
+        rows, padding = [tokens], np.array([_END], np.int64)
+        for order in range(2, self.order + 1):
+            shift = partial(np.multiply, self.base) if self.base**order < 1 << 63 else _scramble
+            context = np.roll(rows[-1], 1)
             context[lengths.cumsum() - lengths] = padding
-            rows.append(context * self.base + tokens)
+            rows.append(shift(context) + tokens)
+            padding = shift(padding) + _END
         return np.stack(rows)
 
     def _deal(self, ngrams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """The shards that own some of ``ngrams``, by Fibonacci hashing, and the places of these."""
-        mixed = ngrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        owners = (mixed % np.uint64(self.shards)).astype(np.min_scalar_type(self.shards))
-        shards, sizes = np.unique(owners, return_counts=True)
-        return shards, np.split(np.argsort(owners, kind="stable"), sizes.cumsum()[:-1])
+        return _deal_hashes(ngrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), self.shards)
+
+
+def _count(ngrams: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``ngrams``, and their counts in the target and in the background."""
+    distinct, background = np.unique(ngrams, return_counts=True)
+    chosen, uses = np.unique(ngrams[in_target], return_counts=True)
+    counts = np.stack([np.zeros_like(background), background])
+    counts[0, np.searchsorted(distinct, chosen)] = uses
+    return distinct, counts
+
+
+def _scramble(numbers: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 64-bit integers: the finaliser of SplitMix64."""
+    bits = numbers.view(np.uint64)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ (bits >> 31)).view(np.int64)
+
+
+def _deal_hashes(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The shards that own some of ``hashes``, each an equal range, and the places of these."""
+    owners = (hashes.view(np.uint64) >> 32) * shards >> 32
+    owners = owners.astype(np.min_scalar_type(shards))
+    found, sizes = np.unique(owners, return_counts=True)
+    return found, np.split(np.argsort(owners, kind="stable"), sizes.cumsum()[:-1])
+
+
+def _messages(
+    block: pa.RecordBatch,
+    keys: np.ndarray,
+    counts: np.ndarray,
+    shards: np.ndarray,
+    parts: list[np.ndarray],
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "shard": shards.astype(np.int64),
+            "block": np.full(len(shards), block["block"][0].as_py()),
+            "keys": [_to_bytes(np.diff(keys[part], prepend=0)) for part in parts],
+            "counts": [_to_bytes(counts[:, part]) for part in parts],
+        }
+    )
+
+
+def _ask_shards(messages: DataFrame, tell: Callable, schema: str) -> DataFrame:
+    """Send each message twice: with its counts, and without them as a question for ``tell``."""
+    return (
+        messages.selectExpr("shard", "block", "keys", "explode(array(counts, NULL)) AS counts")
+        .repartition("shard")
+        .sortWithinPartitions("shard", F.isnull("counts"))
+        .mapInArrow(partial(_answer, tell), schema)
+    )
 
 
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answer(tell: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reply to the messages without counts, which within a shard follow all that have some."""
     messages = (
         message
@@ -219,27 +270,54 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in range(0, len(batch), _ROWS_AT_A_TIME)
         for message in batch.slice(first, _ROWS_AT_A_TIME).to_pylist()
     )
-    for _, of_shard in groupby(messages, itemgetter("shard")):
-        replies = _replies(of_shard)
+    for shard, of_shard in groupby(messages, itemgetter("shard")):
+        phases = (phase for _, phase in groupby(of_shard, lambda message: not message["counts"]))
+        known, totals = _add_up(next(phases))
+        questions = (
+            (message["block"], np.searchsorted(known, _from_bytes(message["keys"]).cumsum()))
+            for message in next(phases)
+        )
+        replies = tell(shard, totals, questions)
         while some := list(islice(replies, _ROWS_AT_A_TIME)):
             yield pa.RecordBatch.from_pylist(some)
 
 
-def _replies(messages: Iterable[dict]) -> Iterator[dict]:
-    known, totals = np.empty(0, np.int64), np.empty((2, 0), np.int64)
+def _add_up(messages: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of ``messages`` in order, and their total counts."""
+
+    def merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+        listed, counts = map(np.hstack, zip(*parts))
+        known, places = np.unique(listed, return_inverse=True)
+        return known, np.array([np.bincount(places, row) for row in counts], np.int64)
+
     pending, waiting = [], 0
     for message in messages:
-        ngrams = _from_bytes(message.pop("ngrams")).cumsum()
-        if pending and (waiting > _NGRAMS_PER_SHARD // 2 or not message["counts"]):
-            listed, counts = map(np.hstack, zip((known, totals), *pending))
-            known, places = np.unique(listed, return_inverse=True)
-            totals = np.array([np.bincount(places, row) for row in counts], np.int64)
-            pending, waiting = [], 0
-        if message["counts"]:
-            pending.append((ngrams, _from_bytes(message["counts"]).reshape(2, -1)))
-            waiting += len(ngrams)
-        else:
-            yield message | {"counts": _to_bytes(totals[:, np.searchsorted(known, ngrams)])}
+        if waiting > _NGRAMS_PER_SHARD // 2:
+            pending, waiting = [merged(pending)], 0
+        keys = _from_bytes(message["keys"]).cumsum()
+        pending.append((keys, _from_bytes(message["counts"]).reshape(-1, len(keys))))
+        waiting += len(keys)
+    return merged(pending)
+
+
+def _tell_ids(
+    shards: int, shard: int, totals: np.ndarray, questions: Iterable[tuple]
+) -> Iterator[dict]:
+    """Number a shard's repeated words in steps of ``shards``, so that no two share an id."""
+    repeated = totals[0] > 1
+    ids = np.where(repeated, _FIRST_WORD + shard + (repeated.cumsum() - 1) * shards, _UNKNOWN)
+    words = int(repeated.sum())
+    for block, places in questions:
+        yield {"shard": shard, "block": block, "ids": _to_bytes(ids[places]), "shard_words": words}
+
+
+def _tell_totals(shard: int, totals: np.ndarray, questions: Iterable[tuple]) -> Iterator[dict]:
+    for block, places in questions:
+        yield {"shard": shard, "block": block, "counts": _to_bytes(totals[:, places])}
+
+
+def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
 
 
 def _repeats(values: np.ndarray) -> np.ndarray:
@@ -263,25 +341,30 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pieces.flatten().filter(filled), np.bincount(rows, minlength=len(texts))
 
 
-def _pack(
-    vocabulary: pa.Array, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks whose tokens are places, from 1, in their words' sorted hashes; 0 ends a text."""
     for block in _cut(batches, block_bytes):
         words, counts = _words(block["text"])
-        places = pc.index_in(words, vocabulary).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-        tokens = np.insert(places + _FIRST_WORD, counts.cumsum(), _END)
+        coded = words.dictionary_encode()
+        spellings = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+        hashes, places = np.unique(hashed, return_inverse=True)
+        tokens = np.insert(places[coded.indices.to_numpy()] + 1, counts.cumsum(), 0)
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
                 "lengths": pa.array([counts + 1], pa.list_(pa.int32())),
                 "tokens": [_to_bytes(tokens)],
+                "hashes": [_to_bytes(np.diff(hashes.view(np.int64), prepend=0))],
+                "n_hashes": [len(hashes)],
             }
         )
 
 
 def _unpack(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's token ids, and each document's number of them and whether it is in the target."""
-    tokens = _from_bytes(block["tokens"][0].as_py())
+    ids = np.concatenate([[_END], *map(_from_bytes, block["word_ids"][0].as_py() or [])])
+    tokens = ids[_from_bytes(block["tokens"][0].as_py())]
     lengths = block["lengths"][0].values.to_numpy().astype(np.int64)
     in_target = np.zeros(len(lengths), bool)
     in_target[block["targets"][0].values.to_numpy()] = True
