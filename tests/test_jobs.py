@@ -2,10 +2,10 @@
 
 import re
 from operator import itemgetter
-from unittest.mock import patch
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pytest
-from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.awkward import MISSING_PARENT, awkward_tables
@@ -325,14 +325,25 @@ def test_a_one_day_correction_reads_only_nearby_months_and_rewrites_one(spark, a
         bars = [path for path in paths if "/price_history/" in path]
         return {int(re.search(r"_month=(\d+)", path)[1]) - 2024 * 12 + 1 for path in bars}
 
+    def files(snapshot) -> set[str]:
+        names = snapshot.read("price_history").select(F.input_file_name()).distinct()
+        return {unquote(urlparse(name).path) for (name,) in names.collect()}
+
     load.load_tables(awkward, store)
-    before = set(event_study.run_event_study(store).read("price_history").inputFiles())
-    read = DataFrameReader.parquet
-    with patch.object(DataFrameReader, "parquet", autospec=True, side_effect=read) as reads:
-        after = prices.refresh_windows(store, price_lines(spark, (1, 44)))
-    assert months(set(after.read("price_history").inputFiles()) ^ before) == {5}
-    nearby = months(path for call in reads.call_args_list for path in call.args[1:])
-    assert {5} <= nearby <= {4, 5, 6} and len(months(before) - nearby) > 1
+    before = files(event_study.run_event_study(store))
+    distant = {Path(path): Path(path).read_bytes() for path in before if months([path]) - {4, 5, 6}}
+    # Damage made up for the test: the other months keep only their footers, so no row can be read.
+    for path, data in distant.items():
+        footer = int.from_bytes(data[-8:-4], "little") + 8
+        path.write_bytes(data[:4] + bytes(len(data) - footer - 4) + data[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+    after = prices.refresh_windows(store, price_lines(spark, (1, 44)))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        after.read("price_history").collect()
+    for path, data in distant.items():
+        path.write_bytes(data)
+    assert months(files(after) ^ before) == {5}
+    assert len(months(map(str, distant))) > 1
 
 
 def test_a_refused_price_line_is_taken_once_its_company_exists(spark, store):

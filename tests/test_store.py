@@ -1,5 +1,8 @@
 """Publishing, upserts and failures in the store."""
 
+import json
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +20,14 @@ def pairs(spark):
     return build
 
 
+@pytest.fixture
+def bars(spark):
+    def build(*rows):
+        return frame(spark, "price_history", [{"id": n, "trade_date": day} for n, day in rows])
+
+    return build
+
+
 def content(store, table="t"):
     return values(store.snapshot().read(table), "key", "value")
 
@@ -64,21 +75,46 @@ def test_notes_are_hidden_and_survive_merging_and_compaction(store, pairs):
     assert values(compacted.read("t", notes=True), "key", "_why") == [("a", None), ("b", "late")]
 
 
-def test_bars_are_read_and_replaced_by_month(spark, store):
-    def bars(*rows):
-        return frame(spark, "price_history", [{"id": n, "trade_date": day} for n, day in rows])
-
+def test_bars_are_read_and_replaced_by_month(store, bars):
     january, february = 2024 * 12, 2024 * 12 + 1
     stored = store.snapshot().stage(Append("price_history", bars((1, "2024-01-31"), (2, None))))
     stored = stored.stage(Append("price_history", bars((3, "2024-02-01"))))
     assert values(stored.read("price_history", [january]), "id") == [1]
-    noted = stored.with_highest_id("price_history", 3)
-    replaced = noted.stage(Replace("price_history", bars((7, "2024-02-09")), [february]))
+    replaced = stored.stage(Replace("price_history", bars((7, "2024-02-09")), [february]))
     assert values(replaced.read("price_history"), "id") == [1, 2, 7]
     assert len(replaced.tables["price_history"].folders) == 2
     assert replaced.highest_id("price_history") == 7
 
 
+def test_spark_prunes_the_months(store, bars, capsys):
+    rows = bars((1, "2024-01-31"), (2, "2024-02-01"))
+    stored = store.snapshot().stage(Append("price_history", rows))
+    stored.read("price_history", [2024 * 12]).explain()
+    assert re.search(rf"PartitionFilters: \[[^]]*_month#\d+ = {2024 * 12}", capsys.readouterr().out)
+    assert stored.read("price_history", []).isEmpty()
+
+
+def test_the_highest_id_comes_from_the_rows_and_not_from_the_manifest(store, bars):
+    rows = bars((1, "2024-01-31"), (9, "2024-02-01"))
+    stored = store.snapshot().stage(Append("price_history", rows)).publish()
+    entry = json.loads(store.log.read(1))["tables"]["price_history"]
+    assert not {"months", "highest_id"} & entry.keys()
+    assert [stored.highest_id("price_history", least) for least in (5, 20)] == [9, 20]
+    emptied = stored.stage(Replace("price_history", bars(), [2024 * 12 + 1]))
+    assert emptied.highest_id("price_history") == 1
+    assert values(emptied.merge_increments("price_history").read("price_history"), "id") == [1]
+
+
+def test_a_manifest_that_lists_the_months_in_use_is_still_read(store, bars):
+    rows = bars((1, "2024-01-31"), (2, "2024-02-01"))
+    store.snapshot().stage(Append("price_history", rows)).publish()
+    manifest = json.loads(store.log.read(1))
+    entry = manifest["tables"]["price_history"]
+    entry |= {"months": dict.fromkeys(entry.pop("replaced_months"), [2024 * 12]), "highest_id": 2}
+    store.log.add(2, json.dumps(manifest))
+    assert values(store.snapshot().read("price_history"), "id") == [1]
+
+
 def test_an_earlier_snapshot_stays_as_it_was(store, pairs):
     first = store.snapshot().stage(Replace("t", pairs(("a", 1)))).publish()
     first.stage(Replace("t", pairs(("a", 2)))).publish().emptied().publish()

@@ -45,18 +45,18 @@ def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, D
     the months that have such lines are read. Their bars meet the lines in one aggregate on the
     bar's key, and are written again without their superseded versions.
     """
-    highest = max(snapshot.highest_id("price_history"), _LAST_SOURCE_ID)
+    highest = snapshot.highest_id("price_history", at_least=_LAST_SOURCE_ID)
     screened = screen_price_lines(inbox, snapshot.read("companies"))
     screened = materialize(screened.withColumn("id", F.monotonically_increasing_id() + highest + 1))
     valid = screened.where(F.isnull("reason")).select("id", *BAR_KEY, *names_of(BAR), *_LINE_NOTES)
     lines = latest_messages(valid, BAR_KEY).withColumnsRenamed(_LINE_NOTES)
-    touched, last_id = valid.agg(F.collect_set(trade_month()), F.max("id")).first()
+    touched = valid.agg(F.collect_set(trade_month())).first()[0]
     # Prices that are linked from their source move into the store as a whole.
     months = touched if snapshot.tables["price_history"].by_month else None
     merged = _merged_bars(snapshot.read("price_history", months, notes=True), lines, highest)
     staged = snapshot.stage(Replace("price_history", merged, months), set_bad_lines_aside(screened))
     written = staged.read("price_history", touched).where(F.col("id") > highest)
-    return staged.with_highest_id("price_history", last_id or highest), written
+    return staged, written
 
 
 def bars_with_actions(snapshot: Snapshot) -> DataFrame:

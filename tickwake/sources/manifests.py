@@ -28,12 +28,6 @@ class ManifestLog:
         """The address of a path in the store. Absolute addresses stay as they are."""
         return self._path(self._root, path).toString()
 
-    def partitions(self, folder: str, column: str) -> list[int]:
-        """The values of the integer ``column`` that Spark has partitioned a folder by."""
-        found = self._files.listStatus(self._path(self._root, folder))
-        names = [status.getPath().getName().partition("=") for status in found]
-        return sorted(int(value) for name, _, value in names if name == column)
-
     def latest_version(self) -> int:
         """The number of the newest manifest, or 0. Numbers have no gaps, so bisection finds it."""
         beyond = 1

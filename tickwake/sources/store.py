@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,16 +81,15 @@ Change = Replace | Append | Upsert
 class StoredTable:
     """A table's entry in the manifest.
 
-    ``replaced_keys`` are the folders of its upserted keys, and ``months`` the partitions still in
-    use of each partitioned folder. ``highest_id`` is known only until the table's next change.
+    ``replaced_keys`` are the folders of its upserted keys. ``replaced_months`` has, for each
+    partitioned folder, the months that later changes have replaced.
     """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     replaced_keys: list[str] = field(default_factory=list)
-    months: dict[str, list[int]] = field(default_factory=dict)
-    highest_id: int | None = None
+    replaced_months: dict[str, list[int]] = field(default_factory=dict)
 
     @property
     def struct(self) -> T.StructType:
@@ -99,19 +99,7 @@ class StoredTable:
     @property
     def by_month(self) -> bool:
         """Whether all rows lie in monthly partitions. Those of a linked source do not."""
-        return self.months.keys() >= set(self.folders)
-
-    def without_months(self, dropped: Collection[int]) -> StoredTable:
-        """The entry without these partitions, and without the folders that then have none."""
-        if not self.by_month:
-            raise ValueError("the table is not partitioned by month")
-        left = {folder: sorted({*months} - {*dropped}) for folder, months in self.months.items()}
-        return replace(
-            self,
-            folders=list(filter(left.get, self.folders)),
-            replaced_keys=list(filter(left.get, self.replaced_keys)),
-            months={folder: months for folder, months in left.items() if months},
-        )
+        return self.replaced_months.keys() >= set(self.folders)
 
 
 class Store:
@@ -127,9 +115,21 @@ class Store:
         if version == 0:
             return Snapshot(self)
         manifest = json.loads(self.log.read(version))
-        tables = {name: StoredTable(**entry) for name, entry in manifest.pop("tables").items()}
+        tables = {name: self._table(entry) for name, entry in manifest.pop("tables").items()}
         return Snapshot(self, version, tables=tables, **manifest)
 
+    def _table(self, entry: dict) -> StoredTable:
+        """A manifest's entry. Older ones have a highest id, and list the months still in use."""
+        entry.pop("highest_id", None)
+        for folder, in_use in entry.pop("months", {}).items():
+            written = self._monthly_rows(folder, [_STEP]).agg(F.collect_set(_MONTH)).first()[0]
+            entry.setdefault("replaced_months", {})[folder] = sorted({*written} - {*in_use})
+        return StoredTable(**entry)
+
+    def _monthly_rows(self, folder: str, fields: Sequence[T.StructField]) -> DataFrame:
+        schema = T.StructType([*fields, T.StructField(_MONTH, T.IntegerType())])
+        return self.spark.read.schema(schema).parquet(self.log.resolve(folder))
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -172,15 +172,10 @@ class Snapshot:
             rows = rows.join(keys, [*same_key, later], "left_anti")
         return rows.drop(_STEP.name)
 
-    def highest_id(self, table: str) -> int:
-        """An id, at least 0, that no row exceeds: as last noted, or else from a scan."""
-        if table in self and (noted := self.tables[table].highest_id) is not None:
-            return noted
-        return max(self.read(table).agg(F.max("id")).first()[0] or 0, 0)
-
-    def with_highest_id(self, table: str, highest_id: int) -> Snapshot:
-        """Note a table's highest id, so that numbering its next rows takes no scan."""
-        return self._with_table(table, replace(self.tables[table], highest_id=highest_id))
+    def highest_id(self, table: str, at_least: int = 0) -> int:
+        """The table's highest id, or ``at_least``. Spark skips row groups with none above that."""
+        above = self.read(table).where(F.col("id") > at_least)
+        return above.agg(F.coalesce(F.max("id"), F.lit(at_least))).first()[0]
 
     def with_setting(self, name: str, value: str) -> Snapshot:
         """Record a setting, to be published with the tables."""
@@ -211,8 +206,8 @@ class Snapshot:
         stored = self.tables[table]
         first, *later = stored.folders
         rows = self._with_table(table, replace(stored, folders=later)).read(table, notes=True)
-        months = {first: stored.months[first]} if first in stored.months else {}
-        base = self._with_table(table, StoredTable(stored.schema, [first], months=months))
+        months = {first: stored.replaced_months[first]} if first in stored.replaced_months else {}
+        base = self._with_table(table, StoredTable(stored.schema, [first], replaced_months=months))
         if not stored.replaced_keys:
             return base.stage(Append(table, rows))
         keys = self._replaced_keys(stored).select(stored.key).distinct()
@@ -250,19 +245,31 @@ class Snapshot:
         fields: Sequence[T.StructField],
         months: Collection[int] | None,
     ) -> DataFrame:
-        schema, paths = T.StructType([*fields, _STEP]), []
+        spark, schema, parts = self.store.spark, T.StructType([*fields, _STEP]), []
+        if plain := [folder for folder in folders if folder not in stored.replaced_months]:
+            rows = spark.read.schema(schema).parquet(*map(self.store.log.resolve, plain))
+            parts.append(rows if months is None else rows.where(trade_month().isin(*months)))
+        wanted = F.lit(True) if months is None else F.col(_MONTH).isin(*months)
         for folder in folders:
-            path = self.store.log.resolve(folder)
-            if folder in stored.months:
-                wanted = [m for m in stored.months[folder] if months is None or m in months]
-                paths += [f"{path}/{_MONTH}={month}" for month in wanted]
-            else:
-                paths.append(path)
-        if not paths:
-            return no_rows(self.store.spark, schema)
-        rows = self.store.spark.read.schema(schema).parquet(*paths)
-        already_chosen = months is None or stored.by_month
-        return rows if already_chosen else rows.where(trade_month().isin(*months))
+            if folder in stored.replaced_months:
+                replaced = F.col(_MONTH).isin(stored.replaced_months[folder])
+                rows = self.store._monthly_rows(folder, schema.fields)
+                parts.append(rows.where(wanted & ~replaced).drop(_MONTH))
+        return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, schema)
+
+    def _without_months(self, stored: StoredTable, months: Collection[int]) -> StoredTable:
+        """The entry with these months replaced, and without the folders that then have no rows."""
+        if not stored.by_month:
+            raise ValueError("the table is not partitioned by month")
+        hidden = {folder: sorted({*old, *months}) for folder, old in stored.replaced_months.items()}
+        stored = replace(stored, replaced_months=hidden)
+        left = [folder for folder in hidden if not self._scan(stored, [folder], [], None).isEmpty()]
+        return replace(
+            stored,
+            folders=[folder for folder in stored.folders if folder in left],
+            replaced_keys=[folder for folder in stored.replaced_keys if folder in left],
+            replaced_months={folder: hidden[folder] for folder in left},
+        )
 
     def _write(self, change: Change) -> StoredTable:
         stored, rows = self.tables.get(change.table), change.rows
@@ -272,8 +279,8 @@ class Snapshot:
             schema = T.StructType([*stored.struct, *notes])
             rows = conform(rows, schema)
         if isinstance(change, Replace) and stored:
-            stored = None if change.months is None else stored.without_months(change.months)
-        before = replace(stored or StoredTable({}), schema=schema.jsonValue(), highest_id=None)
+            stored = None if change.months is None else self._without_months(stored, change.months)
+        before = replace(stored or StoredTable({}), schema=schema.jsonValue())
         folder, stored = self._write_folder(change.table, rows, before)
         stored = replace(stored, folders=[*stored.folders, folder])
         if not isinstance(change, Upsert) or not before.folders:
@@ -288,7 +295,7 @@ class Snapshot:
     def _write_folder(
         self, table: str, rows: DataFrame, stored: StoredTable
     ) -> tuple[str, StoredTable]:
-        """Write a new folder. Returns its name, and ``stored`` with its partitions listed."""
+        """Write a new folder. Returns its name, and ``stored`` knowing if it is partitioned."""
         folder = f"{table}/{self.step:08d}-{uuid.uuid4().hex}"
         path = self.store.log.resolve(folder)
         stamped = rows.withColumn(_STEP.name, F.lit(self.step).cast("bigint"))
@@ -299,5 +306,4 @@ class Snapshot:
         dealt = stamped.withColumn(_MONTH, trade_month()).hint("rebalance", _MONTH)
         ordered = dealt.sortWithinPartitions(_MONTH, "company_id", "trade_date")
         ordered.write.partitionBy(_MONTH).parquet(path)
-        written = self.store.log.partitions(folder, _MONTH)
-        return folder, replace(stored, months={**stored.months, folder: written})
+        return folder, replace(stored, replaced_months={**stored.replaced_months, folder: []})

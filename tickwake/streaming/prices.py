@@ -41,13 +41,12 @@ def revise_windows(
     rules = event_study.stored_rules(snapshot, rules)
     for table in ("price_history", "event_windows"):
         snapshot = snapshot.create(table, schema_of(table))
-    months, last_id = batch.agg(F.collect_set(trade_month()), F.max("id")).first()
-    highest = max(snapshot.highest_id("price_history"), last_id or 0)
+    months = batch.agg(F.collect_set(trade_month())).first()[0]
     version = ["id", *BAR_KEY]
     stored = narrow_to(snapshot.read("price_history", months).select(version), batch.select("id"))
     unseen = materialize(batch.join(stored, version, "left_anti").distinct())
     screened, bars = screen_arrivals(snapshot, "price_history", unseen)
-    staged = screened.stage(Append("price_history", bars)).with_highest_id("price_history", highest)
+    staged = screened.stage(Append("price_history", bars))
     if event_study.QUARANTINE not in snapshot:
         return event_study.stage_full_study(staged, rules)
     events = event_study.events_reached_by(staged.read("guidance_events"), bars, rules)
