@@ -3,11 +3,12 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, in_id_order, prose, table, with_clashes
-from tickwake.llm.language_models import cross_entropy_difference
+from tickwake.llm.language_models import _words, cross_entropy_difference
 
 
 def ids(spark, values):
@@ -61,6 +62,19 @@ def test_scores_equal_those_of_models_without_the_document(spark, monkeypatch, o
     assert_same_rows(scored.collect(), by_counting(rows, target, order))
 
 
+@pytest.mark.parametrize("stray", [b"\xff", b"\x80", b"a"])
+def test_the_memory_after_a_text_does_not_change_its_words(stray):
+    # Bytes made up for the test lie directly behind the text, also in memory that is used again.
+    for length in range(1, 200):
+        text = b"w" * length + b" "
+        filler = pa.allocate_buffer(len(text) * 3 // 2)
+        memoryview(filler).cast("B")[:] = stray * filler.size
+        del filler
+        buffers = [None, pa.array([0, len(text)], pa.int32()).buffers()[1]]
+        texts = pa.Array.from_buffers(pa.string(), 1, [*buffers, pa.py_buffer(text + stray * 8)])
+        assert _words(texts)[0].to_pylist() == ["w" * length]
+
+
 @pytest.mark.parametrize("order", [2, 4])
 def test_every_repeated_word_of_a_large_vocabulary_has_its_own_counts(spark, order):
     words = [f"w{n}" for n in range(70_000)]

@@ -64,7 +64,7 @@ def cross_entropy_difference(
     it ``smoothing`` times.
 
     A null or empty text is scored on its end mark. Every row is scored and counted, repeats and
-    null ids included. Without any target document, all scores are 0.
+    null ids included. Without any target document, all scores are 0; an empty table gives no rows.
     """
     if order < 1:
         raise ValueError(f"the order must be at least 1, got {order}")
@@ -335,7 +335,8 @@ def _cut(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Rec
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of ``texts`` in order, and how many each text has."""
-    pieces = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow's split looks at the byte after white space that ends the last text, so none may.
+    pieces = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
     filled = pc.not_equal(pieces.flatten(), "")
     rows = pc.list_parent_indices(pieces).filter(filled).to_numpy()
     return pieces.flatten().filter(filled), np.bincount(rows, minlength=len(texts))
