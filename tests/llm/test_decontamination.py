@@ -12,19 +12,21 @@ from tickwake.llm.decontamination import Containment, find_contamination, remove
 ITEMS = "item_id bigint, text string"
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[^\W_]+", re.sub("[一-鿿]", r" \g<0> ", (text or "").lower()))
 
 
 def all_pairs(rows, items) -> list[tuple]:
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items)]
-    return [
-        (doc_id, item_id, len(item & held), len(item), len(item & held) / len(item))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in set(rows))
-        for item_id, item in wanted
-        if item and 5 * len(item & held) >= 4 * len(item)
-    ]
+    """Search every document for each item's runs of five words, or for all of a shorter item."""
+    matches, texts = [], [(n, f" {' '.join(words_of(text))} ") for n, text in set(rows)]
+    vocabularies = [set(text.split()) for _, text in texts]
+    for item_id, words in ((item_id, words_of(text)) for item_id, text in set(items)):
+        runs = {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} - {()}
+        for (doc_id, text), known in zip(texts, vocabularies):
+            shared = sum(known.issuperset(run) and f" {' '.join(run)} " in text for run in runs)
+            if runs and 5 * shared >= 4 * len(runs):
+                matches.append((doc_id, item_id, shared, len(runs), shared / len(runs)))
+    return matches
 
 
 def find(spark, rows, items, rule=Containment()):
@@ -56,6 +58,17 @@ def test_the_threshold_is_inclusive(spark):
     assert find(spark, rows, [(0, " ".join(words))]).collect() == [(28, 0, 28, 35, 0.8)]
 
 
+@pytest.mark.parametrize("rule", [Containment(), Containment(broadcast_values=0)])
+def test_short_and_unspaced_items_are_found_inside_long_documents(spark, rule):
+    wordings = ["Iliad", "the Odyssey", "name that poet", "Who wrote this epic?", "两个汉字"]
+    wordings += ["今天的天气很好。我们一起去公园散步吧。", "ประเทศไทยมีเมืองหลวงชื่ออะไร", prose(1, 30)]
+    items = list(enumerate(wordings, start=2))
+    rows = [(n, f"{prose(-n, 3000)} 他说{text}了 {prose(-n, 9)}") for n, text in items]
+    rows += [(20, f"{prose(20, 3000)} Iliads, an Odyssey; name that other poet who wrote this 汉字")]
+    found = find(spark, rows, items, rule)
+    assert sorted(row[:2] for row in found.collect()) == [(n, n) for n in range(2, 10)]
+
+
 def test_items_with_stock_wording_are_still_found(spark):
     template = "read the following question and choose the one answer that fits it best"
     items = [(n, f"{template} {prose(n, 1 + n % 20)}") for n in range(60)]

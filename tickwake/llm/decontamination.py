@@ -4,12 +4,14 @@ The longer a document, the smaller its Jaccard similarity to an item that it con
 signature length suits all. Documents are therefore partitioned by size, and each partition gets
 the length that its upper bound calls for (Zhu, Nargesian, Pu and Miller, "LSH Ensemble", 2016).
 Signatures are bottom-k MinHashes: the k smallest hashes of a text's distinct shingles. A document
-and an item whose signatures meet are then compared on their shingles themselves.
+and an item whose signatures meet are then compared on their shingles themselves. Items that cannot
+fill a shingle form partitions of their own, by their number of words, and a document gets a further
+signature for each of these shorter shingle lengths that the benchmark has.
 
 Everything is built from Spark's own functions; no Python runs on the executors.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -20,7 +22,14 @@ from tickwake.llm.columns import whole_text
 from tickwake.operators.joins import join_lookup, lookup_table, narrow_to, salted_join
 from tickwake.workspace import materialize
 
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"\p{L}\p{M}\p{N}"
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\uFF66-\uFF9F"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+)
+# Naming a to z first spares most characters the other tests.
+_WORD = f"[a-z[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
 _PARTITIONS_PER_DOUBLING = 4
 # A shingle that more items than this share is stock wording, such as that of a question template.
 _STOCK_ITEMS = 32
@@ -54,11 +63,11 @@ def find_contamination(
 
     Returns ``doc_id``, ``item_id``, ``shared_shingles``, ``item_shingles`` and their exact ratio
     ``containment``. Words are lower-cased runs of letters and digits, so punctuation, case and
-    layout hide nothing.
+    layout hide nothing. In scripts without spaces, such as Chinese, each character is a word.
 
-    A text without words, null included, matches nothing. One with fewer words than a shingle is a
-    single shingle, so such an item matches only a document of just its words. Null ids are
-    reported as null, and rows that repeat an id and a text are reported once.
+    An item with fewer words than a shingle is found wherever a document has them all in a row. A
+    text without words, null included, matches nothing, and if either table is empty there are no
+    rows. Null ids are reported as null, and rows that repeat an id and a text are reported once.
     """
     return _matches(documents, benchmark, rule).drop("document")
 
@@ -83,12 +92,13 @@ def _matches(documents: DataFrame, benchmark: DataFrame, rule: Containment) -> D
         .withColumn("passage", F.xxhash64("wording"))
     )
     keyed = documents.select(_document_key(), "doc_id", "text")
-    candidates = _candidates(keyed, materialize(_item_signatures(items, rule)), rule)
+    signatures = materialize(_item_signatures(items, rule))
+    depths = dict(signatures.groupBy("run").max("depth").collect()) or {rule.shingle_words: 0.0}
+    candidates = _candidates(keyed, signatures, depths, rule)
     batches = materialize(_batched(materialize(candidates), items))
     suspects = narrow_to(keyed, batches.select("document")).dropDuplicates(["document"])
-    found = materialize(
-        suspects.join(batches, "document").select("document", "doc_id", F.inline(_contained(rule)))
-    )
+    contained = F.inline(_contained(depths.keys(), rule))
+    found = materialize(suspects.join(batches, "document").select("document", "doc_id", contained))
     named = join_lookup(found, items.drop("wording"), ["passage"], spread_by="document")
     sizes = F.col("shared_shingles"), F.col("item_shingles")
     return named.select(
@@ -109,11 +119,11 @@ def _batched(candidates: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _contained(rule: Containment) -> Column:
-    """Those of ``wordings`` that ``text`` contains, counted on the shingles themselves."""
+def _contained(runs: Collection[int], rule: Containment) -> Column:
+    """Those of ``wordings`` that ``text`` contains, counted on its shingles of lengths ``runs``."""
 
-    def exact(words: Column) -> Column:
-        return _shingles(words, rule.shingle_words, lambda *run: F.concat_ws(" ", *run))
+    def exact(words: Column, length: int = rule.shingle_words) -> Column:
+        return _shingles(words, length, lambda *run: F.concat_ws(" ", *run))
 
     def counted(common: Column, wording: Column, item: Column) -> Column:
         return F.struct(
@@ -124,11 +134,12 @@ def _contained(rule: Containment) -> Column:
 
     def compared(items: Column) -> Column:
         return _let(
-            F.array_intersect(exact(_words()), F.flatten(items)),
+            F.array_intersect(held, F.flatten(items)),
             lambda common: F.zip_with(wordings, items, lambda w, item: counted(common, w, item)),
         )
 
     wordings = F.split("wordings", "\n")
+    held = _let(_words(), lambda words: F.concat(*(exact(words, run) for run in runs)))
     counts = _let(F.transform(wordings, lambda wording: exact(F.split(wording, " "))), compared)
     return F.filter(counts, lambda c: c["shared_shingles"] >= rule.needed(c["item_shingles"]))
 
@@ -139,7 +150,7 @@ def _item_signatures(items: DataFrame, rule: Containment) -> DataFrame:
     A signature is one value longer than the number of shingles that a document may lack, so it
     always holds the smallest one shared. Stock wording is used last, as it would tie every item
     to every document that has it. ``depth`` is the share of a document's smallest hashes among
-    which that value lies, but for the rule's miss rate.
+    which that value lies, but for the rule's miss rate. ``run`` is the length of the shingles.
     """
     words = F.split("wording", " ")
     hashes = (
@@ -147,14 +158,14 @@ def _item_signatures(items: DataFrame, rule: Containment) -> DataFrame:
         .distinct()
         .select(
             "passage",
-            (F.size(words) < rule.shingle_words).alias("short"),
+            F.least(F.size(words), F.lit(rule.shingle_words)).alias("run"),
             F.explode(_shingles(words, rule.shingle_words, F.xxhash64)).alias("minhash"),
         )
     )
     stock = hashes.groupBy("minhash").count().where(F.col("count") > _STOCK_ITEMS)
     ranked = (
         join_lookup(hashes, stock, ["minhash"], "left", spread_by="passage")
-        .groupBy("passage", "short")
+        .groupBy("passage", "run")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "minhash")))["minhash"].alias("hashes"),
             F.count("count").alias("stock"),
@@ -162,30 +173,37 @@ def _item_signatures(items: DataFrame, rule: Containment) -> DataFrame:
     )
     needed = rule.needed(F.size("hashes"))
     surely_shared = F.greatest(needed - F.col("stock"), F.lit(1))
-    depth = F.when(F.col("short"), 0.0).otherwise(1 - F.pow(rule.miss_rate, 1 / surely_shared))
+    depth = F.when(surely_shared > 1, 1 - F.pow(rule.miss_rate, 1 / surely_shared)).otherwise(1.0)
     signature = F.explode(F.slice("hashes", 1, F.size("hashes") - needed + 1))
     return ranked.select(
-        "passage", needed.alias("needed"), depth.alias("depth"), signature.alias("minhash")
+        "passage", "run", needed.alias("needed"), depth.alias("depth"), signature.alias("minhash")
     )
 
 
-def _candidates(keyed: DataFrame, signatures: DataFrame, rule: Containment) -> DataFrame:
-    """The ``document`` and ``passage`` pairs whose signatures meet."""
-    values, deepest = signatures.agg(F.count("*"), F.max("depth")).first()
+def _candidates(
+    keyed: DataFrame, signatures: DataFrame, depths: Mapping[int, float], rule: Containment
+) -> DataFrame:
+    """The ``document`` and ``passage`` pairs whose signatures meet.
+
+    ``depths`` has, for each shingle length, the greatest depth that any item needs.
+    """
 
     def length(partition: Column, depth: Column | float) -> Column:
         return (F.floor(partition * depth) + 1).cast("int")
 
-    def sketch(hashes: Column) -> Column:
-        partition = _size_partition(F.size(hashes))
-        signature = F.slice(F.sort_array(hashes), 1, length(partition, deepest or 0.0))
-        return F.array(F.struct(partition.alias("partition"), signature.alias("signature")))
+    def sketch(words: Column, run: int) -> Column:
+        def smallest(hashes: Column) -> Column:
+            partition = _size_partition(F.size(hashes))
+            signature = F.slice(F.sort_array(hashes), 1, length(partition, depths[run]))
+            return F.struct(partition.alias("partition"), signature.alias("signature"))
+
+        return _let(_shingles(words, run, F.xxhash64), smallest)
 
-    sketches = F.inline(_let(_shingles(_words(), rule.shingle_words, F.xxhash64), sketch))
+    sketches = F.inline(_let(_words(), lambda words: F.array(*(sketch(words, n) for n in depths))))
     probes = keyed.select("document", sketches).select(
         "document", "partition", F.posexplode("signature").alias("place", "minhash")
     )
-    if values <= rule.broadcast_values:
+    if signatures.count() <= rule.broadcast_values:
         met = probes.join(F.broadcast(signatures), "minhash")
     else:
         met = salted_join(probes, signatures, ["minhash"], spread_by="document")
