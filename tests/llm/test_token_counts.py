@@ -13,6 +13,8 @@ from tickwake.llm.token_counts import EDITS, count_tokens, count_with_edits
 EDITED = f"doc_id int, text string, edits {EDITS}"
 texts = st.lists(st.sampled_from(PIECES + [" w"] * 20 + [" y" * 40]), max_size=120).map("".join)
 edits = st.lists(st.tuples(st.integers(-5, 300), st.integers(-2, 90), texts), max_size=5)
+inserts = st.sampled_from([piece for piece in PIECES if piece.strip()] + [*"'re1,|<>=≠İ中。", ""])
+unspaced = st.lists(inserts, min_size=50, max_size=150).map("".join)
 
 
 @both_tokenizers
@@ -54,11 +56,30 @@ def test_a_stored_tree_spares_encoding_all_but_the_edited_regions(spark, tmp_pat
     assert row.n_edits == 10 and 0 < row.reencoded_chars < len(text) / 50
 
 
-def test_a_tree_is_trusted_only_for_a_text_of_its_length():
-    encoder = load(WORDS)[1]
-    tree = count_with_edits(encoder, "a b c", None, [])[1]
-    assert count_with_edits(encoder, "hello", tree, [])[3] == 3
-    assert count_with_edits(encoder, "hello!", tree, [])[3] == 2
+@both_tokenizers
+@settings(max_examples=300, deadline=None)
+@given(text=unspaced, changes=st.lists(st.tuples(st.integers(0, 200), st.integers(0, 3), inserts)))
+def test_edits_within_one_endless_word(name, text, changes):
+    listed = [{"start": at, "end": at + length, "replacement": new} for at, length, new in changes]
+    edited, _, before, after, *_ = count_with_edits(load(name)[1], text, None, listed)
+    expected = [len(expected_ids(name, whole)) for whole in (text, edited if changes else text)]
+    assert [before, after] == expected
+
+
+@both_tokenizers
+def test_an_edit_of_unspaced_text_encodes_a_bounded_region(name):
+    text = "今天天气很好，我们去公园。" * 3000
+    listed = [{"start": at, "end": at + 1, "replacement": "雨"} for at in range(5, 30_000, 3000)]
+    edited, _, _, after, _, reencoded = count_with_edits(load(name)[1], text, None, listed)
+    assert after == len(expected_ids(name, edited)) and reencoded < 10 * 200
+
+
+def test_a_tree_is_used_only_for_its_own_text():
+    encoder, insert = load(WORDS)[1], {"start": 3, "end": 3, "replacement": " c"}
+    tree = count_with_edits(encoder, "a b", None, [insert])[1]
+    assert count_with_edits(None, "a b c", tree, [])[3] == 3
+    assert count_with_edits(encoder, "hello", tree, [])[3] == 1
+    assert count_with_edits(encoder, "hello!", b"no tree", [])[3] == 2
 
 
 def test_odd_texts_and_repeats_are_all_counted(spark):

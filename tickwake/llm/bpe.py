@@ -48,7 +48,8 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids``: the tokens of the whole ``text``, with no special tokens added.
 
     A special token that is spelt out in a text gets its own id. Null and empty texts have no
-    tokens. Every row is kept, repeats included, and its other columns are not looked at.
+    tokens. Every row is kept, repeats included, and its other columns are not looked at. An empty
+    table stays empty.
     """
     token_ids = per_batch(lambda: Encoder(vocabulary).encode_all, "array<int>", whole_text())
     return documents.withColumn("token_ids", token_ids)
@@ -135,6 +136,14 @@ class Encoder:
         """The packed ids of each of the complete :data:`WORD` matches ``words``."""
         return list(map(self._words.__getitem__, words))
 
+    def separates(self, pair: str) -> bool:
+        """Whether two neighbouring characters are in different pre-tokens, and no special token."""
+        whole, left, right = (
+            [spelling for spelling, _ in self._pre_tokenize(self._normalize(text))]
+            for text in (pair, *pair)
+        )
+        return whole == left + right and not any(pair in s for s in self._vocabulary.special_ids)
+
     def feed(self, block: str, final: bool = False) -> bytes:
         """Take the next block of a text, and give the packed ids that have become stable."""
         words = WORD.findall(block) or [""]

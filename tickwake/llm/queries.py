@@ -16,7 +16,7 @@ from tickwake.llm.token_counts import count_tokens
 from tickwake.llm.vocabulary import Vocabulary, tokenizer_file
 from tickwake.llm.warc import read_archives, write_archives
 from tickwake.sources.files import SourceFolder
-from tickwake.workspace import new_work_folder
+from tickwake.workspace import materialize_columns, new_work_folder
 
 TOKENIZER = "word_bpe_49k.json"
 QUALITY_THRESHOLD = 0.3
@@ -102,16 +102,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens, and how many it has once its personal data is edited out."""
+    """Every document's tokens, and how many it has once its personal data is edited out.
+
+    All documents' trees are stored first, and the edits are then counted from the stored trees.
+    """
     found = find_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    vocabulary = Vocabulary.load(tokenizer_file(TOKENIZER))
-    return count_tokens(found, vocabulary, edits=F.col("redactions")).select(
-        "doc_id",
-        F.col("n_tokens_before").alias("n_tokens"),
-        "n_edits",
-        "reencoded_chars",
-        F.col("n_tokens").alias("n_tokens_edited"),
+    vocabulary, is_edited = Vocabulary.load(tokenizer_file(TOKENIZER)), F.size("redactions") > 0
+    counts = ["doc_id", "n_tokens_before", "n_edits", "reencoded_chars", "n_tokens"]
+    trees = count_tokens(found, vocabulary).select(
+        *counts, "token_tree", "redactions", F.when(is_edited, F.col("text")).alias("text")
+    )
+    stored = materialize_columns(trees, "token-trees")
+    edited = count_tokens(
+        stored.where(is_edited), vocabulary, F.col("redactions"), F.col("token_tree")
     )
+    both = edited.select(counts).union(stored.where(~is_edited).select(counts))
+    return both.toDF("doc_id", "n_tokens", "n_edits", "reencoded_chars", "n_tokens_edited")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,8 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import regex
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,14 @@ _RESULT = (
 _WORDS_PER_SEGMENT = 16
 _CHARS_PER_PIECE = 4096
 _CHARS, _TOKENS = 0, 1
+_DIGEST_BYTES = 16
+# Words longer than this, as in scripts without spaces, are cut into their pre-tokens.
+_LONGEST_WORD = 64
+# Where the two characters beside a place decide whether a pre-token ends there. Marks are left out,
+# since they may be composed, and so is the place after an apostrophe, which may open a contraction.
+_POSSIBLE_END = regex.compile(
+    r"(?<=\pL)(?=[\pN\pP\pS])|(?<=\pN)(?=[\pL\pN\pP\pS])|(?<=[\pP\pS])(?<!')(?=[\pL\pN])"
+)
 
 
 def count_tokens(
@@ -37,15 +47,15 @@ def count_tokens(
 
     ``edits`` is a list of ``start``, ``end`` and ``replacement``, in code points with the end
     exclusive. They apply in order, each to the text as the one before left it. ``tree`` is the
-    ``token_tree`` that an earlier call with this vocabulary gave for this text. Where it is null
-    or covers another length, the text is encoded in full.
+    ``token_tree`` that an earlier call with this vocabulary gave for this text. A tree carries a
+    digest of its text; where it is null or stale, it is not used and the text is encoded in full.
 
     Sets ``text`` to the edited text and adds ``token_tree``, ``n_tokens_before``, ``n_tokens``,
     ``n_edits`` and ``reencoded_chars``, the characters encoded again for the edits.
 
     A null text counts as empty and stays null unless it is edited. Offsets are clamped to the
     text, an end before the start inserts, and a null replacement deletes. Null edits and edits
-    with a null offset are skipped. Every row is kept, repeats included.
+    with a null offset are skipped. Every row is kept, repeats included; an empty table stays empty.
     """
     given = (F.lit(None) if edits is None else edits).cast(EDITS)
     usable = F.filter(given, lambda edit: edit["start"].isNotNull() & edit["end"].isNotNull())
@@ -148,8 +158,10 @@ class _Pieces:
 
 def count_with_edits(encoder: Encoder, text: str, stored: bytes | None, edits: Sequence) -> tuple:
     """One document's new values for :func:`count_tokens`; its text only if there are edits."""
-    tree = SegmentTree.from_bytes(stored) if stored else None
-    if tree is None or tree.total(_CHARS) != len(text):
+    digest = _digest(text)
+    if stored and stored[:_DIGEST_BYTES] == digest:
+        tree = SegmentTree.from_bytes(stored[_DIGEST_BYTES:])
+    else:
         tree = SegmentTree.over(_segments(encoder, text))
     before, reencoded = tree.total(_TOKENS), 0
     pieces = _Pieces(text) if len(edits) else None
@@ -165,7 +177,12 @@ def count_with_edits(encoder: Encoder, text: str, stored: bytes | None, edits: S
         tree.replace(first, last, _segments(encoder, region, room=last - first + 1))
         reencoded += len(region)
     edited = pieces and str(pieces)
-    return edited, tree.nodes.tobytes(), before, tree.total(_TOKENS), len(edits), reencoded
+    packed = (_digest(edited) if pieces else digest) + tree.nodes.tobytes()
+    return edited, packed, before, tree.total(_TOKENS), len(edits), reencoded
+
+
+def _digest(text: str) -> bytes:
+    return xxhash.xxh3_128_digest(text.encode())
 
 
 def _count_all(encoder: Encoder, texts: np.ndarray, *others: np.ndarray) -> Iterator[tuple]:
@@ -176,8 +193,17 @@ def _count_all(encoder: Encoder, texts: np.ndarray, *others: np.ndarray) -> Iter
 def _segments(encoder: Encoder, text: str, room: int = 0) -> np.ndarray:
     """Characters and tokens per segment. Segments double in size if they then fit ``room``."""
     words = WORD.findall(text)
+    if max(map(len, words), default=0) > _LONGEST_WORD:
+        words = [part for word in words for part in _pre_token_runs(encoder, word)]
     sizes = np.empty((len(words), 2), np.int64)
     sizes[:, _CHARS] = np.fromiter(map(len, words), np.int64, len(words))
     sizes[:, _TOKENS] = np.fromiter(map(len, encoder.encode_words(words)), np.int64) // ID_BYTES
     stretch = 2 if room < len(words) / _WORDS_PER_SEGMENT <= 2 * room else 1
     return np.add.reduceat(sizes, np.arange(0, len(words), stretch * _WORDS_PER_SEGMENT))
+
+
+def _pre_token_runs(encoder: Encoder, word: str) -> list[str]:
+    """A long word in parts, cut where a pre-token ends whatever is edited further away."""
+    places = _POSSIBLE_END.finditer(word) if len(word) > _LONGEST_WORD else ()
+    cuts = [at for place in places if encoder.separates(word[(at := place.start()) - 1 : at + 1])]
+    return [word[start:end] for start, end in pairwise([0, *cuts, len(word)])]
