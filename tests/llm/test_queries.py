@@ -12,9 +12,12 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import in_id_order
 from tests.llm.test_bpe import WORDS, expected_ids, load
 from tests.llm.test_decontamination import all_pairs
+from tests.llm.test_filter_audit import by_filtering
 from tests.llm.test_licenses import plain_search
 from tests.llm.test_neighbours import recall
 from tests.llm.test_personal_data import PATTERNS, by_patterns
+from tests.llm.test_search import by_scoring_all
+from tests.llm.test_sentence_pieces import library
 from tests.llm.test_simhash import components, plain_fingerprint
 from tickwake.llm import queries
 from tickwake.llm.licenses import BASE_NOTICES
@@ -126,3 +129,24 @@ def test_simhash_components(spark, sample_dir, texts):
     firsts = [ids[place] for place in components(values, 4)]
     expected = list(zip(ids, map("{:016x}".format, values), firsts))
     assert in_id_order(queries.simhash_components(spark, sample_dir)) == expected
+
+
+def test_lexical_search(spark, sample_dir, texts):
+    found = queries.lexical_search(spark, sample_dir)
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "bigint"]
+    items = stored(sample_dir, "benchmark", "item_id", "text")
+    assert sorted(found.collect()) == by_scoring_all(texts.items(), items) != []
+
+
+def test_sentence_piece_round_trip(spark, sample_dir, texts):
+    expected = [
+        (doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library().decode(ids)))
+        for doc_id, ids in zip(texts, library().encode(list(texts.values())))
+    ]
+    assert in_id_order(queries.sentence_piece_round_trip(spark, sample_dir)) == expected
+
+
+def test_filter_interactions(spark, sample_dir):
+    rows = stored(sample_dir, "documents", "doc_id", "text", "lang")
+    expected = by_filtering(rows, stored(sample_dir, "labels", "doc_id", "quality", "toxic"))
+    assert sorted(queries.filter_interactions(spark, sample_dir).collect()) == expected

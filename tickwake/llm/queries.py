@@ -6,11 +6,20 @@ from pyspark.sql import functions as F
 from tickwake.llm.additive_model import AdditiveModel
 from tickwake.llm.bpe import encode_and_decode
 from tickwake.llm.decontamination import find_contamination
+from tickwake.llm.filter_audit import (
+    STANDARD_FILTERS,
+    audit_filter_orders,
+    judge_documents,
+    with_label_marks,
+)
 from tickwake.llm.language_models import cross_entropy_difference
 from tickwake.llm.licenses import BASE_NOTICES, scan_licenses
 from tickwake.llm.neighbours import build_index, nearest_neighbours
 from tickwake.llm.personal_data import BASE_KINDS, find_personal_data
+from tickwake.llm.piece_model import PieceModel
 from tickwake.llm.quality import score_quality, train_quality_model
+from tickwake.llm.search import build_lexical_index, rank_documents
+from tickwake.llm.sentence_pieces import encode_and_decode_pieces
 from tickwake.llm.simhash import near_duplicate_groups
 from tickwake.llm.token_counts import count_tokens
 from tickwake.llm.vocabulary import Vocabulary, tokenizer_file
@@ -19,6 +28,7 @@ from tickwake.sources.files import SourceFolder
 from tickwake.workspace import materialize_columns, new_work_folder
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 
 
@@ -141,6 +151,28 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 over all documents."""
+    index = build_lexical_index(read_table(spark, data_dir, "documents"))
+    return rank_documents(index, read_table(spark, data_dir, "benchmark"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document into sentence pieces and decode it, with digests of the results."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    decoded = encode_and_decode_pieces(documents, PieceModel.load(tokenizer_file(PIECE_MODEL)))
+    return _digested(decoded, ",").select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove at each step of all their orders, and the losses."""
+    judged = judge_documents(read_table(spark, data_dir, "documents"), carry=["lang"])
+    marked = with_label_marks(judged, read_table(spark, data_dir, "labels"), ["quality", "toxic"])
+    filters = {letter: F.col(name) for letter, name in STANDARD_FILTERS.items()}
+    losses = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filter_orders(marked, filters, F.col("lang"), losses)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of a corpus folder, as it is stored."""
     return spark.read.parquet(SourceFolder(spark, data_dir).path(table))
@@ -153,11 +185,15 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> AdditiveModel:
 
 def with_tokens(documents: DataFrame) -> DataFrame:
     """Add ``token_ids``, their number, and SHA-256 digests of them and of their decoded text."""
-    decoded = encode_and_decode(documents, Vocabulary.load(tokenizer_file(TOKENIZER)))
+    return _digested(encode_and_decode(documents, Vocabulary.load(tokenizer_file(TOKENIZER))), " ")
+
+
+def _digested(decoded: DataFrame, separator: str) -> DataFrame:
+    listed = F.array_join(F.col("token_ids").cast("array<string>"), separator)
     return decoded.withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
+            "ids_sha256": F.sha2(listed, 256),
             "decoded_sha256": F.sha2("decoded_text", 256),
         }
     ).drop("decoded_text")
