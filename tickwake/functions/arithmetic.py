@@ -45,6 +45,16 @@ def mean(value: Column | str) -> Column:
     return exact_mean(value).cast("double")
 
 
+def mean_sums(value: Column | str) -> list[Column]:
+    """Aggregates: the count ``n`` and the ``total`` of a return, for :func:`mean_of_sums`."""
+    return [F.count(value).alias("n"), F.sum(value).alias("total")]
+
+
+def mean_of_sums() -> Column:
+    """Aggregate: the :func:`exact_mean`, to the last digit, of several groups taken together."""
+    return F.try_divide(F.sum("total").cast("decimal(20,6)"), F.sum("n"))
+
+
 def moment_sums(value: Column) -> list[Column]:
     """Aggregates: the exact count, sum and sum of squares of a six-place decimal, in millionths."""
     units = (value * _MILLIONTHS).cast("decimal(18,0)")

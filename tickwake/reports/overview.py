@@ -1,6 +1,7 @@
 """What the dataset holds: its size, the mix of revisions and the headline figures.
 
-These functions take one row per figure. ``by`` names columns to report on separately.
+These functions take one row per figure, or where they say so, the summary of :func:`cell_summary`.
+``by`` names columns to report on separately.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tickwake.domain import DEFAULT_WINDOW, REVISION_TYPES
 from tickwake.functions import labels
-from tickwake.functions.arithmetic import exact_mean
+from tickwake.functions.arithmetic import exact_mean, mean_of_sums, mean_sums
 from tickwake.functions.dates import month_label, month_number
+from tickwake.operators.distinct_counts import count_keys, key_classes
 from tickwake.operators.ranking import with_position
 
 
@@ -32,14 +34,40 @@ def announcement_extent(announcements: DataFrame) -> DataFrame:
     )
 
 
+def cell_summary(figures: DataFrame) -> DataFrame:
+    """All that the overview needs of ``figures``, per sector and revision type.
+
+    Any choice of these cells gives exact results. There is a row per cell and month, with its
+    number of ``figures`` and the sums of their day-1 returns, and there are the
+    :func:`key_classes` of announcements and companies. None of this grows with the figures.
+    """
+    cell = ["sector", "revision_type"]
+    month = F.trunc("announcement_date", "month").alias("announcement_date")
+    sums = figures.groupBy(*cell, month).agg(F.count("*").alias("figures"), *mean_sums(_day_one()))
+    classes = key_classes(figures, cell, "event_id").union(key_classes(figures, cell, "ticker"))
+    return sums.unionByName(classes, allowMissingColumns=True)
+
+
+def summary_headlines(summary: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The exact headlines of each group of :func:`cell_summary` rows."""
+    sums = summary.groupBy(*by).agg(
+        _percent_raised(F.col("figures")), mean_of_sums().alias("avg_day1_abnormal")
+    )
+    counts = count_keys(summary, by, total_events="event_id", total_companies="ticker")
+    return counts.join(sums, list(by))
+
+
 def revision_mix(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Figures per known revision type, with the most frequent type in ``position`` 1."""
+    """Figures per known revision type, the most frequent in ``position`` 1; also of a summary."""
     counts = _count_revisions(figures, *by)
     return with_position(counts, by, [F.desc("metric_count"), "revision_type"])
 
 
 def monthly_revisions(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Figures per month and known revision type; ``type_order`` is the types' display order."""
+    """Figures per month and known revision type, also of a summary.
+
+    ``type_order`` is the types' display order.
+    """
     month = month_number(F.col("announcement_date")).alias("month")
     return _count_revisions(figures, *by, month).withColumns(
         {
@@ -54,12 +82,22 @@ def headline_figures(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``figures`` must carry the returns of day 1. Figures of unknown type count as not raised.
     """
-    as_double = {name: F.col(name).cast("double") for name in ("pct_raised", "avg_day1_abnormal")}
-    return _exact_headlines(figures, by).withColumns(as_double)
+    return as_numbers(_exact_headlines(figures, by))
 
 
 def headline_cards(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The :func:`headline_figures` as four rows of display text."""
+    return as_cards(_exact_headlines(figures, by), by)
+
+
+def as_numbers(headlines: DataFrame) -> DataFrame:
+    """Exact headlines with their share and mean as doubles."""
+    names = "pct_raised", "avg_day1_abnormal"
+    return headlines.withColumns({name: F.col(name).cast("double") for name in names})
+
+
+def as_cards(headlines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Exact headlines as four rows of display text each."""
     # The cards' captions, in display order.
     cards = {
         "Total Events": labels.count_label(F.col("total_events")),
@@ -71,7 +109,7 @@ def headline_cards(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.struct(F.lit(place).alias("position"), F.lit(label).alias("label"), text.alias("value"))
         for place, (label, text) in enumerate(cards.items(), start=1)
     ]
-    return _exact_headlines(figures, by).select(*by, F.inline(F.array(*rows)))
+    return headlines.select(*by, F.inline(F.array(*rows)))
 
 
 def available_filters(dataset: DataFrame) -> DataFrame:
@@ -96,16 +134,24 @@ def available_filters(dataset: DataFrame) -> DataFrame:
 
 
 def _count_revisions(figures: DataFrame, *groups: Column | str) -> DataFrame:
-    counts = figures.groupBy(*groups, "revision_type").agg(F.count("*").alias("metric_count"))
-    return counts.where(F.isnotnull("revision_type"))
+    count = F.sum("figures") if "figures" in figures.columns else F.count("*")
+    counts = figures.groupBy(*groups, "revision_type").agg(count.alias("metric_count"))
+    return counts.dropna(subset=["revision_type", "metric_count"])
 
 
 def _exact_headlines(figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    raised = F.count_if(F.col("revision_type") == "raised").cast("decimal(19,0)")
-    day_one = F.when(F.col("window_days") == DEFAULT_WINDOW, F.col("abnormal_return"))
     return figures.groupBy(*by).agg(
         F.count_distinct("event_id").alias("total_events"),
         F.count_distinct("ticker").alias("total_companies"),
-        F.coalesce(F.try_divide(raised * 100, F.count("*")), F.lit(0)).alias("pct_raised"),
-        exact_mean(day_one).alias("avg_day1_abnormal"),
+        _percent_raised(F.lit(1)),
+        exact_mean(_day_one()).alias("avg_day1_abnormal"),
     )
+
+
+def _percent_raised(figures: Column) -> Column:
+    raised = F.sum(F.when(F.col("revision_type") == "raised", figures)).cast("decimal(19,0)")
+    return F.coalesce(F.try_divide(raised * 100, F.sum(figures)), F.lit(0)).alias("pct_raised")
+
+
+def _day_one() -> Column:
+    return F.when(F.col("window_days") == DEFAULT_WINDOW, F.col("abnormal_return"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.domain import CAP_TIERS, DEFAULT_METRIC, DEFAULT_WINDOW, REVISION_TYPES
-from tickwake.functions.arithmetic import exact_mean, mean
+from tickwake.functions.arithmetic import exact_mean, mean, mean_of_sums, mean_sums
 from tickwake.functions.labels import cap_tier, category_order, percent_label
 from tickwake.operators.buckets import equal_width_buckets
 from tickwake.operators.joins import join_groups, lookup_table
@@ -43,6 +43,15 @@ def sector_statistics(dataset: DataFrame, window_days: int = DEFAULT_WINDOW) ->
     return with_position(sectors, [], [F.desc("avg_abnormal"), "sector"])
 
 
+def return_sums(dataset: DataFrame) -> DataFrame:
+    """The returns summed per sector, revision type and window.
+
+    This can stand in for the dataset in :func:`sector_ranking` and :func:`sector_grid`.
+    """
+    cells = dataset.groupBy("sector", "revision_type", "window_days")
+    return cells.agg(*mean_sums("abnormal_return"))
+
+
 def sector_ranking(
     dataset: DataFrame, window_days: Column | int = DEFAULT_WINDOW, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -50,7 +59,7 @@ def sector_ranking(
     means = (
         at_window(dataset, window_days, "sector")
         .groupBy(*by, "sector")
-        .agg(exact_mean("abnormal_return").alias("mean"))
+        .agg(_exact_mean(dataset).alias("mean"))
     )
     return with_position(means, by, [F.desc("mean"), "sector"]).select(
         *by,
@@ -77,7 +86,7 @@ def sector_grid(
     return (
         at_window(dataset, window_days, "sector", "revision_type")
         .groupBy(*by, "sector", "revision_type")
-        .agg(mean("abnormal_return").alias("mean"))
+        .agg(_exact_mean(dataset).cast("double").alias("mean"))
         .groupBy(*by, "sector")
         .agg(*(cell(name).alias(name) for name in REVISION_TYPES))
     )
@@ -194,5 +203,9 @@ def sector_extremes(
     )
 
 
+def _exact_mean(rows: DataFrame) -> Column:
+    return exact_mean("abnormal_return") if "abnormal_return" in rows.columns else mean_of_sums()
+
+
 def _mean_and_count() -> list[Column]:
     return [mean("abnormal_return").alias("avg_abnormal"), F.count("abnormal_return").alias("n")]

@@ -20,6 +20,7 @@ from tickwake.reports import overview, reactions
 from tickwake.reports.detail import DETAIL_COLUMNS, detail_rows
 from tickwake.reports.filters import RequestMatcher
 from tickwake.sources.store import Replace, Snapshot
+from tickwake.workspace import materialize
 
 ANSWERS = "request_answers"
 
@@ -43,12 +44,14 @@ def _chosen_window() -> Column:
 
 
 def _overview(rows: _Rows) -> dict[str, DataFrame]:
-    figures = rows.requested(figures_at(rows.dataset, DEFAULT_WINDOW))
+    figures = figures_at(rows.dataset, DEFAULT_WINDOW)
+    summary = rows.requested(materialize(overview.cell_summary(figures)))
+    headlines = materialize(overview.summary_headlines(summary, _REQUEST))
     return {
-        "headlines": overview.headline_figures(figures, _REQUEST),
-        "cards": overview.headline_cards(figures, _REQUEST),
-        "revision_mix": overview.revision_mix(figures, _REQUEST),
-        "timeline": overview.monthly_revisions(figures, _REQUEST),
+        "headlines": overview.as_numbers(headlines),
+        "cards": overview.as_cards(headlines, _REQUEST),
+        "revision_mix": overview.revision_mix(summary, _REQUEST),
+        "timeline": overview.monthly_revisions(summary, _REQUEST),
     }
 
 
@@ -67,7 +70,7 @@ def _reactions(rows: _Rows) -> dict[str, DataFrame]:
 
 
 def _sectors(rows: _Rows) -> dict[str, DataFrame]:
-    kept = rows.requested(rows.dataset)
+    kept = rows.requested(materialize(reactions.return_sums(rows.dataset)))
     return {
         "ranking": reactions.sector_ranking(kept, _chosen_window(), _REQUEST),
         "grid": reactions.sector_grid(kept, _chosen_window(), _REQUEST),
@@ -90,7 +93,11 @@ TABS: dict[str, Callable[[_Rows], dict[str, DataFrame]]] = {
 
 
 def stage_tabs(
-    snapshot: Snapshot, dataset: DataFrame, requests: DataFrame, tabs: Collection[str] = TABS
+    snapshot: Snapshot,
+    dataset: DataFrame,
+    requests: DataFrame,
+    tabs: Collection[str] = TABS,
+    prefix: str = "",
 ) -> Snapshot:
     """Write each tab's datasets, for all requests that ask for it, as tables ``<tab>_<dataset>``.
 
@@ -98,7 +105,7 @@ def stage_tabs(
     the first ``status`` that applies: ``no_rows``, ``unknown_tab``, ``empty_chart`` (the main
     dataset has no row, though the others may) or ``ok``. With it come a ``message`` for the first
     two and the overview's cards. Unless only the reactions tab is served, ``dataset`` is read
-    several times, so it should be stored or materialised.
+    several times, so it should be stored or materialised. ``prefix`` goes before all table names.
     """
 
     def tally() -> DataFrame:
@@ -111,7 +118,7 @@ def stage_tabs(
 
     def changes_of(tab: str) -> list[Replace]:
         datasets = TABS[tab](_Rows(dataset, tallies, partial(matcher.match, tab=tab)))
-        return [Replace(f"{tab}_{name}", rows) for name, rows in datasets.items()]
+        return [Replace(f"{prefix}{tab}_{name}", rows) for name, rows in datasets.items()]
 
     changes = side_by_side(spark, changes_of, tabs)
     staged = snapshot.stage(*chain.from_iterable(changes))
@@ -121,13 +128,13 @@ def stage_tabs(
         staged.read(main.table).selectExpr(*_REQUEST, "true AS drawn").distinct()
         for main, *_ in changes
     ]
-    cards = [staged.read("overview_cards")] if "overview" in tabs else []
+    cards = [staged.read(f"{prefix}overview_cards")] if "overview" in tabs else []
 
     other_tab = F.coalesce(F.col("tab").isin(*(TABS.keys() - tabs)), F.lit(False))
     answers = _answers(requests, [sizes, *charts, *cards]).where(~other_tab)
-    if ANSWERS in snapshot:
-        answers = answers.unionByName(snapshot.read(ANSWERS).where(other_tab))
-    return staged.stage(Replace(ANSWERS, answers))
+    if prefix + ANSWERS in snapshot:
+        answers = answers.unionByName(snapshot.read(prefix + ANSWERS).where(other_tab))
+    return staged.stage(Replace(prefix + ANSWERS, answers))
 
 
 def _answers(requests: DataFrame, evidence: list[DataFrame]) -> DataFrame:
