@@ -99,6 +99,27 @@ def test_the_overview_delivers_mix_and_timeline(tabs, requested_rows):
     assert {row[:2]: row.metric_count for row in mix} == Counter(f[0:3:2] for f in figures)
 
 
+def test_the_overview_and_sector_tabs_copy_only_summaries(awkward, dataset, store, monkeypatch):
+    copied = []
+
+    def match_and_count(matcher, rows, tab=None, match=RequestMatcher.match):
+        copied.append(rows.count())
+        return match(matcher, rows, tab)
+
+    monkeypatch.setattr(RequestMatcher, "match", match_and_count)
+    twins = {name: F.col(name) * 10 + F.col("twin") for name in ("event_id", "metric_id")}
+    tenfold = dataset.withColumn("twin", F.explode(F.lit([*range(10)]))).withColumns(
+        {**twins, "ticker": F.concat_ws("-", "ticker", "twin")}
+    )
+    asked = awkward.read("report_requests"), ["overview", "sectors"]
+    once, ten_times = (
+        stage_tabs(store.snapshot(), rows, *asked).read("overview_headlines").collect()
+        for rows in (dataset, tenfold)
+    )
+    assert sorted(copied[:3]) == sorted(copied[3:])
+    assert_same_rows(ten_times, [(n, 10 * a, 10 * b, *shares) for n, a, b, *shares in once])
+
+
 def test_the_revisions_tab_delivers_boxes_of_all_metrics_and_windows(tabs, awkward_dir):
     boxes = [row for row in defined("request_boxes", awkward_dir) if row.pop("tab") == "revisions"]
     assert_same_rows(tabs.read("revisions_boxes").collect(), [row.values() for row in boxes])
@@ -138,6 +159,15 @@ def test_serving_one_tab_again_keeps_the_other_tabs_answers(awkward, dataset, ta
     assert_matches(again.read(ANSWERS).drop("tab"), "report_request_answers", awkward.root)
 
 
+def test_a_page_of_many_requests_is_found_without_sorting(awkward, dataset, monkeypatch):
+    asked = (dataset, awkward.read("report_requests").where("tab = 'data'"), [], "sector", True)
+    expected = detail.browse_details(*asked).where("page = 12").collect()
+    assert len({row.request_id for row in expected}) > 1
+    monkeypatch.setattr("tickwake.operators.selection._SAMPLE_ROWS", 256)
+    monkeypatch.delattr(detail, "sort_for_files")
+    assert_same_rows(detail.browse_details(*asked, page=12).collect(), expected)
+
+
 def test_one_page_is_that_page_of_all(spark, dataset):
     request = ReportFilter(["Steel"]).as_request(spark, "data")
     asked = (dataset, request, ["window_days = 1"], "ticker")

@@ -27,7 +27,7 @@ _FILTER_WORDS = 1 << 18
 
 
 def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise flat ``rows`` and tell whether they are within Spark's limit for broadcasts.
+    """Materialise ``rows`` and tell whether they are within Spark's limit for broadcasts.
 
     Spark cannot estimate the size of an aggregate. Left to find out while running, it would have
     shuffled the join's large side by then.
@@ -36,6 +36,8 @@ def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             row_size += f" + coalesce(octet_length(`{name}`), 0)"
+        elif kind.startswith("struct"):
+            row_size += f" + 2 * coalesce(octet_length(to_json(`{name}`)), 0)"
     stored = materialize(rows)
     ((size,),) = stored.selectExpr(f"coalesce(sum({row_size}), 0)").collect()
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickwake.operators.joins import join_lookup
 from tickwake.operators.ordered_files import read_in_order, sort_for_files
 from tickwake.operators.ranking import with_position
+from tickwake.operators.selection import Order, rows_at
 from tickwake.plans.dataset import DATASET_COLUMNS
 from tickwake.plans.study import explode_windows
 from tickwake.reports.filters import RequestMatcher
@@ -26,7 +27,7 @@ DETAIL_COLUMNS = (
 )
 PAGE_SIZE = 25
 
-# Up to this position a page is cut from each task's leading rows; later ones need a full sort.
+# Up to this position a page is cut from each task's leading rows; later ones are found by rank.
 _TOP_ROWS_LIMIT = 10_000
 
 
@@ -49,14 +50,15 @@ def page_of_details(
     """One page, counted from 1, with each row's ``position`` in the sorted table.
 
     The other columns break ties, so the pages together hold every row once. Nulls come last.
+    However deep the page lies, the table is neither sorted nor written.
     """
     order = _order(details.columns, sort_by, descending, page, size)
-    last = page * size
+    first, last = (page - 1) * size + 1, page * size
     if last <= _TOP_ROWS_LIMIT:
-        numbered = with_position(details.orderBy(*order).limit(last), [], order)
+        numbered = with_position(details.orderBy(*order.keys()).limit(last), [], order.keys())
     else:
-        numbered = _numbered(details, order)
-    on_page = F.col("position").between(last - size + 1, last)
+        numbered = rows_at(details, F.lit(0), order, first, last)
+    on_page = F.col("position").between(first, last)
     return numbered.where(on_page).select(F.col("position").cast("bigint"), *details.columns)
 
 
@@ -73,23 +75,23 @@ def browse_details(
 
     Rows that pass a request's sector and revision filters and all ``conditions`` are ordered as
     by :func:`page_of_details`. Each has its ``position`` and ``page`` within the request, and the
-    request's number of ``pages``. Without ``page``, all are returned. They are sorted once, in
-    parallel, into files, so picking further pages from that result sorts nothing again.
+    request's number of ``pages``. One ``page`` is found by rank, without a sort. Without it, all
+    are returned: they are sorted once, in parallel, into files, from which any can be picked.
     """
     order = _order(DETAIL_COLUMNS, sort_by, descending, 1 if page is None else page, size)
     details = RequestMatcher(requests).match(filter_details(detail_rows(dataset), conditions))
-    numbered = _numbered(details.select("request_id", *DETAIL_COLUMNS), ["request_id", *order])
-    extents = numbered.groupBy("request_id").agg(
-        F.min("position").alias("first"), F.max("position").alias("last")
-    )
-    paged = join_lookup(numbered, extents, ["request_id"], spread_by="position").selectExpr(
+    if page is None:
+        numbered = _all_positions(details.select("request_id", *DETAIL_COLUMNS), order)
+    else:
+        found = rows_at(details, F.col("request_id"), order, (page - 1) * size + 1, page * size)
+        numbered = found.withColumnRenamed("group", "request_id")
+    return numbered.selectExpr(
         "request_id",
-        "position - first + 1 AS position",
-        f"(position - first) div {size:d} + 1 AS page",
-        f"(last - first) div {size:d} + 1 AS pages",
+        "position",
+        f"(position - 1) div {size:d} + 1 AS page",
+        f"(total - 1) div {size:d} + 1 AS pages",
         *DETAIL_COLUMNS,
     )
-    return paged if page is None else paged.where(F.col("page") == page)
 
 
 def export_dataset(figures: DataFrame, folder: str) -> DataFrame:
@@ -104,18 +106,22 @@ def export_dataset(figures: DataFrame, folder: str) -> DataFrame:
     return read_in_order(figures.sparkSession, folder, dataset.schema)
 
 
-def _order(
-    columns: Sequence[str], sort_by: str, descending: bool, page: int, size: int
-) -> list[Column]:
+def _order(columns: Sequence[str], sort_by: str, descending: bool, page: int, size: int) -> Order:
     if sort_by not in columns:
         raise ValueError(f"cannot sort by {sort_by!r}; the columns are {columns}")
     if page < 1 or size < 1:
         raise ValueError(f"page and size start at 1, got {page} and {size}")
-    first = F.desc_nulls_last(sort_by) if descending else F.asc_nulls_last(sort_by)
-    return [first, *(F.asc_nulls_last(name) for name in columns if name != sort_by)]
+    others = [name for name in columns if name != sort_by]
+    return Order([sort_by, *others], descending=[sort_by] if descending else [])
 
 
-def _numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _all_positions(rows: DataFrame, order: Order) -> DataFrame:
+    """Every row with its ``position`` within its request, and the request's ``total`` of rows."""
     folder = new_work_folder(rows.sparkSession, "sorted-details")
-    sort_for_files(rows, order).write.parquet(folder)
-    return read_in_order(rows.sparkSession, folder, rows.schema)
+    sort_for_files(rows, ["request_id", *order.keys()]).write.parquet(folder)
+    numbered = read_in_order(rows.sparkSession, folder, rows.schema)
+    extents = numbered.groupBy("request_id").agg(
+        F.min("position").alias("first"), F.count("*").alias("total")
+    )
+    paired = join_lookup(numbered, extents, ["request_id"], spread_by="position")
+    return paired.withColumn("position", F.col("position") - F.col("first") + 1)
