@@ -77,6 +77,27 @@ def test_a_store_answers_queries_with_what_it_took_in(spark, run, source, tmp_pa
     assert "adj_close" in capsys.readouterr().err
 
 
+def test_a_live_store_answers_sql_and_tells_when_reports_are_stale(run, source, tmp_path, capsys):
+    def stale() -> list[str]:
+        return [state["name"] for state in map(json.loads, run("status")) if state["stale"]]
+
+    run("refresh", "--source", source)
+    run("merge-captures")
+    assert stale() == []
+    assert any("Steel" in line for line in run("query", "sector_mean_return", "--merged"))
+
+    bars = [{"index_name": "SPY", "trade_date": f"2024-01-0{n}", "close": n} for n in (2, 3)]
+    late = write_folder(tmp_path / "late", benchmark_history=bars)
+    run("ingest", "benchmark_history", "--source", late)
+    assert "50.000000" in "".join(run("sql", "SELECT max(benchmark_return) FROM event_windows;"))
+    assert stale() == ["reports"]
+    assert main(["show", "sectors_ranking", "--store", str(tmp_path / "store")]) == 1
+    assert "event_windows changed since" in capsys.readouterr().err
+    assert run("show", "sectors_ranking", "--stale")
+    run("republish")
+    assert stale() == [] and run("show", "sectors_ranking")
+
+
 def test_a_query_is_written_to_a_new_folder(spark, source, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "normalize_metrics", "--source", source, "--output", output]) == 0

@@ -12,8 +12,9 @@ from tickwake.quality.gate import InvalidDataset
 QUERIES = all_queries()
 DEFINED = [name for name in QUERIES if name in definitions.names()]
 CASES = [(name, tables) for name in DEFINED for tables in ("sample", "awkward", "empty")]
-# This one has no result to compare: it must stop at validation, as tested below.
-CASES.remove(("end_to_end_refresh", "empty"))
+# On empty tables these have no result to compare: they must stop at validation, as tested below.
+PUBLISHING = ["end_to_end_refresh", "published_report_refresh", "merged_capture_reports"]
+CASES = [(name, tables) for name, tables in CASES if name not in PUBLISHING or tables != "empty"]
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,7 @@ def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
 
 
-def test_refresh_of_empty_tables_stops_at_validation(spark, empty_dir):
+@pytest.mark.parametrize("name", PUBLISHING)
+def test_reports_on_empty_tables_stop_at_validation(spark, empty_dir, name):
     with pytest.raises(InvalidDataset, match="empty"):
-        QUERIES["end_to_end_refresh"](spark, empty_dir)
+        QUERIES[name](spark, empty_dir)

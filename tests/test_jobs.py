@@ -319,31 +319,38 @@ def test_a_late_price_leaves_other_companies_windows_as_they_are(spark, filled):
     assert set(values(affected, "ticker")) == {"T1"}
 
 
-def test_a_one_day_correction_reads_only_nearby_months_and_rewrites_one(spark, awkward, store):
+def test_a_one_day_correction_reads_only_nearby_months_of_every_table(spark, awkward, store):
     def months(paths) -> set[int]:
-        """The months of bars among ``paths``, counted from January 2024."""
-        bars = [path for path in paths if "/price_history/" in path]
-        return {int(re.search(r"_month=(\d+)", path)[1]) - 2024 * 12 + 1 for path in bars}
+        """The months of ``paths``, counted from January 2024."""
+        return {int(re.search(r"_month=(-?\d+)", path)[1]) - 2024 * 12 + 1 for path in paths}
 
-    def files(snapshot) -> set[str]:
-        names = snapshot.read("price_history").select(F.input_file_name()).distinct()
+    def files(snapshot, table) -> set[str]:
+        names = snapshot.read(table).select(F.input_file_name()).distinct()
         return {unquote(urlparse(name).path) for (name,) in names.collect()}
 
     load.load_tables(awkward, store)
-    before = files(event_study.run_event_study(store))
-    distant = {Path(path): Path(path).read_bytes() for path in before if months([path]) - {4, 5, 6}}
+    studied = event_study.run_event_study(store)
+    nearby = dict.fromkeys(["guidance_events", "guidance_metrics", "event_windows"], {4, 5})
+    nearby["price_history"] = {4, 5, 6}
+    before = {table: files(studied, table) for table in nearby}
+    distant = [path for table in nearby for path in before[table] if months([path]) - nearby[table]]
+    intact = {Path(path): Path(path).read_bytes() for path in distant}
     # Damage made up for the test: the other months keep only their footers, so no row can be read.
-    for path, data in distant.items():
+    for path, data in intact.items():
         footer = int.from_bytes(data[-8:-4], "little") + 8
         path.write_bytes(data[:4] + bytes(len(data) - footer - 4) + data[-footer:])
         path.with_name(f".{path.name}.crc").unlink()
     after = prices.refresh_windows(store, price_lines(spark, (1, 44)))
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        after.read("price_history").collect()
-    for path, data in distant.items():
+    for table in nearby:
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            after.read(table).collect()
+    for path, data in intact.items():
         path.write_bytes(data)
-    assert months(files(after) ^ before) == {5}
-    assert len(months(map(str, distant))) > 1
+    assert files(after, "price_history") > before["price_history"]
+    assert months(files(after, "price_history") - before["price_history"]) == {5}
+    assert months(files(after, "event_windows") ^ before["event_windows"]) == {4, 5}
+    assert after.tables["guidance_events"] == studied.tables["guidance_events"]
+    assert_equals_a_full_run(after, awkward)
 
 
 def test_a_refused_price_line_is_taken_once_its_company_exists(spark, store):
@@ -361,7 +368,8 @@ def test_an_older_line_in_a_later_delivery_does_not_win(spark, filled):
     first = prices.merge_price_lines(filled, price_lines(spark, (2, 42)))
     assert_unchanged(first, prices.merge_price_lines(filled, price_lines(spark, (1, 41), (2, 42))))
     stored = prices.merge_price_lines(filled, price_lines(spark, (3, 43))).read("price_history")
-    assert values(stored.where("company_id = 1 AND trade_date = '2024-05-06'"), "close") == [43]
+    corrected = price_bars(stored).where("company_id = 1 AND trade_date = '2024-05-06'")
+    assert values(corrected, "close") == [43]
     assert_unique_ids(stored)
 
 

@@ -6,8 +6,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, values
+from tests.builders import frame, plan_of, settings, values
 from tickwake.jobs.schema import compact_tables
+from tickwake.sources.layouts import BUCKETS_SETTING
 from tickwake.sources.manifests import ConcurrentPublish
 from tickwake.sources.store import Append, MissingTable, Replace, Store, Upsert
 
@@ -105,14 +106,25 @@ def test_the_highest_id_comes_from_the_rows_and_not_from_the_manifest(store, bar
     assert values(emptied.merge_increments("price_history").read("price_history"), "id") == [1]
 
 
-def test_a_manifest_that_lists_the_months_in_use_is_still_read(store, bars):
-    rows = bars((1, "2024-01-31"), (2, "2024-02-01"))
-    store.snapshot().stage(Append("price_history", rows)).publish()
-    manifest = json.loads(store.log.read(1))
-    entry = manifest["tables"]["price_history"]
-    entry |= {"months": dict.fromkeys(entry.pop("replaced_months"), [2024 * 12]), "highest_id": 2}
-    store.log.add(2, json.dumps(manifest))
-    assert values(store.snapshot().read("price_history"), "id") == [1]
+def test_bucketed_folders_give_whole_groups_and_leave_no_catalog_entry(spark, tmp_path):
+    rows = [{"company_id": n % 5, "trade_date": "2024-01-31"} for n in range(20)]
+    delivery = Append("price_history", frame(spark, "price_history", rows))
+    stored = Store(spark, str(tmp_path / "Ann's store 100%")).snapshot().stage(delivery)
+    with settings(spark, {BUCKETS_SETTING: 3}):
+        stored = stored.stage(delivery).publish()
+        compacted = compact_tables(stored.store)
+    for state, buckets in ((stored, 2), (compacted, 3)):
+        counts = state.read("price_history", notes=True).groupBy("company_id", "_month").count()
+        assert [row["count"] for row in counts.collect()] == [8] * 5
+        assert "Exchange" not in plan_of(counts)
+        assert state.tables["price_history"].buckets == buckets
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_an_increment_without_rows_leaves_the_table_as_it_is(store, pairs):
+    first = store.snapshot().stage(Replace("t", pairs(("a", 1))))
+    after = first.stage(Append("t", pairs())).stage(Upsert("t", pairs(), ["key"], pairs()))
+    assert after.tables == first.tables
 
 
 def test_an_earlier_snapshot_stays_as_it_was(store, pairs):

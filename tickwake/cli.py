@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame
 from tickwake.catalog import all_queries
 from tickwake.domain import StudyRules
 from tickwake.jobs import announcements, companies, event_study, load, prices, refresh, schema
-from tickwake.jobs.captures import merge_captures
+from tickwake.jobs.benchmarks import refresh_benchmark
+from tickwake.jobs.captures import merge_captures, merged_tables, with_merged_captures
+from tickwake.jobs.lineage import StaleTable, lineages, read_current
 from tickwake.jobs.update import update_store
 from tickwake.plans.dataset import join_dataset
 from tickwake.quality.gate import InvalidDataset
 from tickwake.reports.detail import DETAIL_COLUMNS, PAGE_SIZE, browse_details
 from tickwake.reports.filters import ReportFilter
 from tickwake.reports.stored import STORE_REPORTS, ReportOptions, store_overview, store_report
+from tickwake.reports.views import InvalidQuery, run_sql
 from tickwake.session import start_session
 from tickwake.sources.database import URL_SETTING, Database
 from tickwake.sources.files import SchemaMismatch, SourceFolder, Tables
@@ -30,8 +33,10 @@ from tickwake.workspace import new_work_folder
 _EXPECTED_ERRORS = (
     ConcurrentPublish,
     InvalidDataset,
+    InvalidQuery,
     MissingTable,
     SchemaMismatch,
+    StaleTable,
     event_study.RulesMismatch,
 )
 
@@ -65,7 +70,7 @@ def _compact(args: Namespace) -> None:
 
 
 def _load(args: Namespace) -> None:
-    """Load the six source tables under the schema's constraints."""
+    """Load the six source tables under the schema's constraints, or what they have gained."""
     source = _checked_source(args)
     _print_summary(load.summarize_load(source, load.load_tables(source, _store(args))))
 
@@ -83,7 +88,20 @@ def _report(args: Namespace) -> None:
         requests = SourceFolder(store.spark, args.requests).read("report_requests")
     else:
         requests = refresh.every_tab(store.spark, _choice(args))
-    refresh.publish_reports(store, requests)
+    refresh.publish_reports(store, requests, args.merged)
+
+
+def _republish(args: Namespace) -> None:
+    """Publish anew, for the same requests, the reports that have become stale."""
+    refresh.refresh_reports(_store(args))
+
+
+def _status(args: Namespace) -> None:
+    """Tell which version of the store each set of reports shows, and whether it is stale."""
+    snapshot = _store(args).snapshot()
+    for name, lineage in lineages(snapshot).items():
+        state = {"version": lineage.version, "changed_since": lineage.changed_tables(snapshot)}
+        print(json.dumps({"name": name, "stale": bool(state["changed_since"]), **state}))
 
 
 def _refresh(args: Namespace) -> None:
@@ -93,13 +111,15 @@ def _refresh(args: Namespace) -> None:
 
 
 def _ingest(args: Namespace) -> None:
-    """Merge an inbox into the store and update the event windows that it affects."""
+    """Merge an inbox or index bars into the store and update the event windows affected."""
     store = _store(args)
     inbox = SourceFolder(store.spark, args.source).read(args.inbox)
     if args.inbox == "announcement_inbox":
         announcements.study_announcements(store, inbox, _rules(args))
     elif args.inbox == "price_inbox":
         prices.refresh_windows(store, inbox, _rules(args))
+    elif args.inbox == "benchmark_history":
+        refresh_benchmark(store, inbox, _rules(args))
     else:
         companies.merge_companies(store, inbox)
 
@@ -107,13 +127,17 @@ def _ingest(args: Namespace) -> None:
 def _update(args: Namespace) -> None:
     """Take in the company, announcement and price inboxes, and publish them together."""
     store = _store(args)
-    published = update_store(store, SourceFolder(store.spark, args.source))
-    _print_summary(event_study.summarize_run(published))
+    folder = SourceFolder(store.spark, args.source)
+    index_bars = folder.read("benchmark_history") if args.index_bars else None
+    _print_summary(event_study.summarize_run(update_store(store, folder, index_bars)))
 
 
 def _merge_captures(args: Namespace) -> None:
-    """Publish copies of the announcement tables in which repeated captures are merged."""
-    merge_captures(_checked_source(args), _store(args))
+    """Publish copies of the store's announcement tables, or a source's, with captures merged."""
+    if args.source or args.database:
+        merge_captures(_checked_source(args), _store(args))
+    else:
+        with_merged_captures(_store(args).snapshot()).publish()
 
 
 def _stream(args: Namespace) -> None:
@@ -130,30 +154,36 @@ def _show(args: Namespace) -> None:
     """List the store's tables, or show or export one."""
     snapshot = _store(args).snapshot()
     if args.table:
-        _deliver(snapshot.read(args.table), args)
+        rows = snapshot.read(args.table) if args.stale else read_current(snapshot, args.table)
+        _deliver(rows, args)
     else:
         print("\n".join(snapshot.tables))
 
 
+def _sql(args: Namespace) -> None:
+    """Answer a Spark SQL query over the store's seven tables."""
+    _deliver(run_sql(_store(args).snapshot(), args.query), args)
+
+
 def _query(args: Namespace) -> None:
     """Run a ready-made query over a folder of tables, or a report on a store's windows."""
     options = ReportOptions(_choice(args), args.bins)
     if args.source:
-        if options != ReportOptions():
-            args.refuse("the report filters and --bins apply only with --store")
+        if options != ReportOptions() or args.merged:
+            args.refuse("the report filters, --merged and --bins apply only with --store")
         _deliver(all_queries()[args.name](start_session(args.master), args.source), args)
     elif args.name == "store_analytics":
-        _deliver(store_overview(_store(args).snapshot(), options), args)
+        _deliver(store_overview(_reported(args), options), args)
     elif args.name in STORE_REPORTS:
-        _deliver(store_report(_store(args).snapshot(), args.name, options), args)
+        _deliver(store_report(_reported(args), args.name, options), args)
     else:
         args.refuse(f"a store answers only store_analytics, {', '.join(STORE_REPORTS)}")
 
 
 def _browse(args: Namespace) -> None:
     """Filter, sort and page the detail table of a store."""
-    store = _store(args)
-    dataset, request = join_dataset(store.snapshot()), _choice(args).as_request(store.spark, "data")
+    dataset = join_dataset(_reported(args))
+    request = _choice(args).as_request(dataset.sparkSession, "data")
     rows = browse_details(dataset, request, args.where, args.sort, args.descending, args.page)
     _deliver(rows.drop("request_id").orderBy("position"), args)
 
@@ -168,6 +198,11 @@ def _store(args: Namespace) -> Store:
     return Store(start_session(args.master), args.store)
 
 
+def _reported(args: Namespace) -> Tables:
+    snapshot = _store(args).snapshot()
+    return merged_tables(snapshot, snapshot) if args.merged else snapshot
+
+
 def _rules(args: Namespace) -> StudyRules:
     """The store's rules, with those that the command names in their place."""
     named = {"index_name": args.index, "price_column": args.price}
@@ -201,20 +236,22 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    shared_parsers = [ArgumentParser(add_help=False) for _ in range(6)]
-    store, folder, source, rules, choice, output = shared_parsers
+    shared_parsers = [ArgumentParser(add_help=False) for _ in range(7)]
+    store, folder, source, any_source, rules, choice, output = shared_parsers
     folder_help = "folder with the tables as <table>.parquet"
     store.add_argument("--store", required=True, help="the store's folder")
     folder.add_argument("--source", required=True, help=folder_help)
-    either = source.add_mutually_exclusive_group(required=True)
-    either.add_argument("--source", help=folder_help)
-    either.add_argument("--database", action="store_true", help=f"read from {URL_SETTING}")
+    for shared in (source, any_source):
+        either = shared.add_mutually_exclusive_group(required=shared is source)
+        either.add_argument("--source", help=folder_help)
+        either.add_argument("--database", action="store_true", help=f"read from {URL_SETTING}")
     rules.add_argument("--index", help="the benchmark index; at first SPY, then as last studied")
     rules.add_argument("--price", choices=["close", "adj_close"], help="at first close, likewise")
     choice.add_argument("--sector", action="append", help="a sector to keep; can be repeated")
     choice.add_argument("--metric", help="the metric type to chart")
     choice.add_argument("--window", type=int, help="the window to chart, in trading days")
     choice.add_argument("--revision", help="the revision type to keep")
+    choice.add_argument("--merged", action="store_true", help="count repeated captures once")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=PAGE_SIZE, help="rows to show without --output")
 
@@ -233,15 +270,22 @@ def _parser() -> ArgumentParser:
     command("study", _study, store, rules)
     report = command("report", _report, store, choice)
     report.add_argument("--requests", help="folder with report_requests.parquet to serve")
-    command("update", _update, store, folder)
-    command("merge-captures", _merge_captures, store, source)
+    command("republish", _republish, store)
+    command("status", _status, store)
+    update = command("update", _update, store, folder)
+    update.add_argument("--index-bars", action="store_true", help="take benchmark_history in too")
+    command("merge-captures", _merge_captures, store, any_source)
     ingest = command("ingest", _ingest, store, folder, rules)
-    ingest.add_argument("inbox", choices=["announcement_inbox", "price_inbox", "company_inbox"])
+    inboxes = ["announcement_inbox", "price_inbox", "company_inbox", "benchmark_history"]
+    ingest.add_argument("inbox", choices=inboxes)
     stream = command("stream", _stream, store, folder)
     stream.add_argument("table", choices=FEEDS)
     stream.add_argument("--every", help="keep running, with a batch each interval, e.g. '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="the most files to take at a time")
-    command("show", _show, store, output).add_argument("table", nargs="?")
+    show = command("show", _show, store, output)
+    show.add_argument("table", nargs="?")
+    show.add_argument("--stale", action="store_true", help="show a report even if it is stale")
+    command("sql", _sql, store, output).add_argument("query")
     command("compact", _compact, store)
     command("drop", _drop, store)
     browse = command("browse", _browse, store, choice, output)

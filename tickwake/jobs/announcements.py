@@ -11,8 +11,8 @@ from tickwake.domain import StudyRules
 from tickwake.functions.revisions import default_unit
 from tickwake.jobs.companies import with_company_ids
 from tickwake.jobs.event_study import stage_partial_study
-from tickwake.operators.versions import new_ids
 from tickwake.quality.rules import names_where, value_checks
+from tickwake.sources.ids import own_ids
 from tickwake.sources.schemas import FIGURE, FILING, TABLES, Field, names_of
 from tickwake.sources.store import Append, Change, Snapshot, Store, Upsert
 from tickwake.workspace import materialize
@@ -88,7 +88,7 @@ def stage_announcements(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot,
         return snapshot.read(table).select(column)
 
     # Children whose event is missing must not be adopted by a new event with that id.
-    event_ids = new_ids(
+    event_ids = own_ids(
         ids_of("guidance_events"),
         ids_of("guidance_metrics", "event_id"),
         ids_of("source_documents", "event_id"),
@@ -108,7 +108,7 @@ def stage_announcements(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot,
     metrics = materialize(
         figures_of(accepted, "event_id").withColumns(
             {
-                "id": new_ids(ids_of("guidance_metrics")),
+                "id": own_ids(ids_of("guidance_metrics")),
                 "unit": F.coalesce("unit", default_unit(F.col("metric_type"))),
             }
         )
@@ -117,7 +117,7 @@ def stage_announcements(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot,
     staged = snapshot.stage(
         Append("guidance_events", events),
         Append("guidance_metrics", metrics),
-        Append("source_documents", documents.withColumn("id", new_ids(ids_of("source_documents")))),
+        Append("source_documents", documents.withColumn("id", own_ids(ids_of("source_documents")))),
         Append(ACCEPTED, accepted.select("message_id", "event_id")),
         Append(FIGURE_ORIGINS, metrics.selectExpr("message_id", "figure_no", "id AS metric_id")),
         set_rejects_aside(screened),
@@ -136,7 +136,7 @@ def study_announcements(
 ) -> Snapshot:
     """Add an inbox of announcements and study only them, publishing both together."""
     staged, events = stage_announcements(store.snapshot(), inbox)
-    studied, _ = stage_partial_study(staged, events, rules)
+    studied, _ = stage_partial_study(staged, [events], rules)
     return studied.publish()
 
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.concurrency import side_by_side
+from tickwake.jobs.event_study import as_supplied
+from tickwake.jobs.lineage import is_current, read_current, record_lineage
 from tickwake.operators.joins import join_lookup, lookup_table
 from tickwake.plans.returns import COMPANY_DAY
 from tickwake.sources.files import Overlay, Tables
@@ -20,6 +22,7 @@ from tickwake.sources.store import Replace, Snapshot, Store
 from tickwake.workspace import materialize
 
 REPLACED_IDS = "replaced_ids"
+MERGED_CAPTURES = "merged_captures"
 
 _EVENTS = "guidance_events"
 _ANNOUNCEMENT = [*COMPANY_DAY, "fiscal_year", "fiscal_quarter"]
@@ -34,37 +37,25 @@ def merge_captures(source: Tables, store: Store) -> Snapshot:
     of all, and gets their figures and filings. Of equal ones the lowest id stays. Children whose
     event is missing stay as they are. Merging the result again changes nothing.
     """
-    events = source.read(_EVENTS)
-    first_known = [
-        F.min_by(name, F.when(F.isnotnull(name), F.col("id"))).alias(name)
-        for name in ("source_type", "source_url", "filing_timestamp")
-    ]
-    survivors = events.groupBy(*_ANNOUNCEMENT).agg(
-        F.min("id").alias("id"), F.min_by("created_at", "id").alias("created_at"), *first_known
-    )
-    repeats = _replacements(events, _ANNOUNCEMENT)
+    return _stage_merge(source, store.snapshot()).publish()
 
-    def merged(table: str) -> tuple[DataFrame, DataFrame]:
-        rows = source.read(table)
-        moved = join_lookup(
-            rows, repeats.toDF("event_id", "survivor"), ["event_id"], "left", spread_by="id"
-        ).withColumn("event_id", F.coalesce("survivor", "event_id"))
-        parents = events.selectExpr("id AS event_id")
-        removed = _replacements(moved, ["event_id", *_CHILDREN[table]], parents)
-        kept = moved.join(lookup_table(removed.select("id")), "id", "left_anti")
-        return kept.select(rows.columns), removed
 
-    results = {_EVENTS: (survivors.select(events.columns), repeats)}
-    results.update(zip(_CHILDREN, side_by_side(store.spark, merged, _CHILDREN)))
-    copies = [Replace(f"merged_{table}", kept) for table, (kept, _) in results.items()]
-    log = [ids.select(F.lit(table).alias("table_name"), "*") for table, (_, ids) in results.items()]
-    staged = store.snapshot().stage(*copies, Replace(REPLACED_IDS, reduce(DataFrame.union, log)))
-    return staged.publish()
+def with_merged_captures(snapshot: Snapshot) -> Snapshot:
+    """Stage the :func:`merge_captures` of the store's own tables, unless these are current.
+
+    Figures are compared as they were first supplied, and those that stay keep their stored values
+    and ids, and with these their windows. The unmerged tables do not change.
+    """
+    if is_current(snapshot, MERGED_CAPTURES):
+        return snapshot
+    noted = Overlay(snapshot, {"guidance_metrics": snapshot.read("guidance_metrics", notes=True)})
+    staged = _stage_merge(noted, snapshot)
+    return record_lineage(MERGED_CAPTURES, [_EVENTS, *_CHILDREN], snapshot, staged)
 
 
 def merged_tables(source: Tables, snapshot: Snapshot) -> Tables:
     """``source`` with the merged copies in place of its three tables, for studies and reports."""
-    copies = {table: snapshot.read(f"merged_{table}") for table in (_EVENTS, *_CHILDREN)}
+    copies = {table: read_current(snapshot, f"merged_{table}") for table in (_EVENTS, *_CHILDREN)}
     return Overlay(source, copies)
 
 
@@ -95,6 +86,34 @@ def summarize_merge(snapshot: Snapshot) -> DataFrame:
     return described.join(counts, "event_id")
 
 
+def _stage_merge(source: Tables, snapshot: Snapshot) -> Snapshot:
+    events = source.read(_EVENTS)
+    first_known = [
+        F.min_by(name, F.when(F.isnotnull(name), F.col("id"))).alias(name)
+        for name in ("source_type", "source_url", "filing_timestamp")
+    ]
+    survivors = events.groupBy(*_ANNOUNCEMENT).agg(
+        F.min("id").alias("id"), F.min_by("created_at", "id").alias("created_at"), *first_known
+    )
+    repeats = _replacements(events, _ANNOUNCEMENT)
+
+    def merged(table: str) -> tuple[DataFrame, DataFrame]:
+        rows = source.read(table)
+        moved = join_lookup(
+            rows, repeats.toDF("event_id", "survivor"), ["event_id"], "left", spread_by="id"
+        ).withColumn("event_id", F.coalesce("survivor", "event_id"))
+        parents = events.selectExpr("id AS event_id")
+        removed = _replacements(as_supplied(moved), ["event_id", *_CHILDREN[table]], parents)
+        kept = moved.join(lookup_table(removed.select("id")), "id", "left_anti")
+        return kept.select(rows.columns), removed
+
+    results = {_EVENTS: (survivors.select(events.columns), repeats)}
+    results.update(zip(_CHILDREN, side_by_side(snapshot.store.spark, merged, _CHILDREN)))
+    copies = [Replace(f"merged_{table}", kept) for table, (kept, _) in results.items()]
+    log = [ids.select(F.lit(table).alias("table_name"), "*") for table, (_, ids) in results.items()]
+    return snapshot.stage(*copies, Replace(REPLACED_IDS, reduce(DataFrame.union, log)))
+
+
 def _replacements(
     rows: DataFrame, content: Sequence[str], parents: DataFrame | None = None
 ) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickwake.jobs.merge_log import MergeLog
 from tickwake.operators.joins import join_lookup
-from tickwake.operators.versions import new_ids
 from tickwake.quality.rules import reasons, value_checks
+from tickwake.sources.ids import own_ids
 from tickwake.sources.schemas import COMPANY
 from tickwake.sources.store import Snapshot, Store, Upsert
 from tickwake.workspace import materialize
@@ -40,7 +40,7 @@ def stage_companies(snapshot: Snapshot, inbox: DataFrame) -> Snapshot:
         .join(companies.selectExpr("ticker", "id AS stored_id", "created_at"), "ticker", "left")
         .withColumns(
             {
-                "id": F.coalesce("stored_id", new_ids(companies.select("id"))),
+                "id": F.coalesce("stored_id", own_ids(companies.select("id"))),
                 "created_at": F.when(known, F.col("created_at")).otherwise(F.localtimestamp()),
             }
         )

@@ -1,26 +1,40 @@
 """Run the event study on the store: normalise figures, store windows, quarantine the rest."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwake.concurrency import side_by_side
 from tickwake.domain import STANDARD_RULES, StudyRules
+from tickwake.jobs.rewrite import Rewrite, plan_rewrite
 from tickwake.operators.counts import row_counts
-from tickwake.operators.versions import new_ids
 from tickwake.plans.normalize import FILLED_COLUMNS
 from tickwake.plans.returns import COMPANY_DAY, RETURN_COLUMNS, reactions, window_prices
-from tickwake.plans.scope import around_events
-from tickwake.plans.study import explode_windows, study_figures
-from tickwake.sources.files import Overlay, Tables
-from tickwake.sources.schemas import FIGURE, names_of
-from tickwake.sources.store import Change, Replace, Snapshot, Store, Upsert
+from tickwake.plans.scope import around_events, whole_store
+from tickwake.plans.study import NO_EVENT, explode_windows, study_figures
+from tickwake.sources.files import Overlay, Tables, conform
+from tickwake.sources.ids import window_id
+from tickwake.sources.layouts import MONTH, UNPLACED, month_of
+from tickwake.sources.schemas import FIGURE, names_of, schema_of
+from tickwake.sources.store import Change, Replace, Snapshot, Store
 from tickwake.workspace import materialize_columns
 
 QUARANTINE = "quarantined_metrics"
+WINDOW_CHANGES = "window_changes"
 
 _METRIC_COLUMNS = ["metric_id", "event_id", *names_of(FIGURE)]
 _RULES_SETTING = "study_rules"
 # A note on each stored metric: one bit for every column that the study, not the issuer, filled.
 _DERIVED = "_derived"
+_BITS = {name: 1 << place for place, name in enumerate(FILLED_COLUMNS)}
+# The tables that a study writes, each with its key and the column that names the figure.
+_RESULT_KEYS = {
+    "event_windows": ("id", "metric_id"),
+    QUARANTINE: ("metric_id", "metric_id"),
+    "guidance_metrics": ("id", "id"),
+}
 
 
 class RulesMismatch(ValueError):
@@ -54,58 +68,92 @@ def stage_full_study(snapshot: Snapshot, rules: StudyRules | None = None) -> Sna
 
 
 def full_study_changes(snapshot: Snapshot, rules: StudyRules = STANDARD_RULES) -> list[Change]:
-    """The writes of a study of all announcements."""
-    noted = {"guidance_metrics": snapshot.read("guidance_metrics", notes=True)}
-    studied = _study(Overlay(snapshot, noted), rules)
-    return [
-        Replace("event_windows", _windows(studied, F.monotonically_increasing_id() + 1)),
-        Replace(QUARANTINE, _quarantined(studied)),
-        _write_back(studied),
-    ]
+    """The writes of a study of all announcements. Each replaces a whole table."""
+    studied = materialize_columns(study_plan(snapshot, whole_store(snapshot), rules), "study")
+    return [Replace(table, rows) for table, rows in _results(studied, rules).items()]
 
 
 def stage_partial_study(
-    snapshot: Snapshot, events: DataFrame, rules: StudyRules | None = None
+    snapshot: Snapshot, events: Iterable[DataFrame], rules: StudyRules | None = None
 ) -> tuple[Snapshot, DataFrame]:
-    """Study only ``events`` by the :func:`stored_rules`, leaving all other windows alone.
+    """Study only some sets of ``events`` by the :func:`stored_rules`, leaving all others alone.
 
-    Returns the staged snapshot and the ``metric_id`` of every figure that was studied.
+    Of the figures and their results, only these announcements' months are read, and only those in
+    which a row changes are replaced. Returns the staged snapshot and :func:`window_differences`.
     """
     rules = stored_rules(snapshot, rules)
-    studied = _study(around_events(snapshot, events.select("id", *COMPANY_DAY), rules), rules)
-    key, covered = ["metric_id"], studied.select("metric_id")
-    windows = _windows(studied, new_ids(snapshot.read("event_windows").select("id")))
-    staged = snapshot.stage(
-        Upsert("event_windows", windows, key, covered),
-        Upsert(QUARANTINE, _quarantined(studied), key, covered),
-        _write_back(studied),
+    chosen = reduce(DataFrame.union, (some.select("id", *COMPANY_DAY) for some in events))
+    nearby = around_events(snapshot, chosen.distinct(), rules)
+    studied = materialize_columns(study_plan(snapshot, nearby, rules, with_orphans=False), "study")
+    months = [*studied.agg(F.collect_set(MONTH)).first()[0], UNPLACED]
+    results = _results(studied, rules)
+    snapshot = snapshot.create(QUARANTINE, results[QUARANTINE].schema)
+
+    def rewrite(table: str) -> Rewrite:
+        key, figure = _RESULT_KEYS[table]
+        covered = studied.select(F.col("metric_id").alias(figure))
+        old = snapshot.read(table, months, notes=True).join(covered, figure, "left_semi")
+        return plan_rewrite(snapshot, table, key, old, results[table])
+
+    rewrites = dict(zip(results, side_by_side(snapshot.store.spark, rewrite, results)))
+    staged = snapshot.stage(*(each.change for each in rewrites.values() if each.change))
+    windows = rewrites["event_windows"]
+    changes = window_differences(windows.outdated, windows.fresh)
+    return staged.with_setting(_RULES_SETTING, rules.to_json()), changes
+
+
+def study_plan(
+    snapshot: Snapshot, tables: Tables, rules: StudyRules, with_orphans: bool = True
+) -> DataFrame:
+    """The studied figures of ``tables``, a selection of the snapshot's, each in its month.
+
+    Where the bars are bucketed, the announcement dates are dealt into the same buckets, so that
+    they come to the bars and no bar is shuffled.
+    """
+    events = days = tables.read("guidance_events")
+    if buckets := snapshot.tables["price_history"].buckets:
+        days = events.select(COMPANY_DAY).distinct().repartition(buckets, "company_id")
+    market = reactions(window_prices(Overlay(tables, {"guidance_events": days}), rules))
+    gaps = F.expr(" + ".join(f"IF({name} IS NULL, {bit}, 0)" for name, bit in _BITS.items()))
+    metrics = as_supplied(tables.read("guidance_metrics")).withColumn("supplied_gaps", gaps)
+    return study_figures(metrics, events, market, rules, with_orphans).select(
+        *_METRIC_COLUMNS,
+        "windows",
+        "reason",
+        (F.col("supplied_gaps") - gaps).alias(_DERIVED),
+        month_of("announcement_date").alias(MONTH),
     )
-    return staged.with_setting(_RULES_SETTING, rules.to_json()), covered
 
 
-def events_reached_by(
-    events: DataFrame, bars: DataFrame, rules: StudyRules = STANDARD_RULES
-) -> DataFrame:
-    """The announcements whose windows can depend on any of the new or changed ``bars``.
+def as_supplied(metrics: DataFrame) -> DataFrame:
+    """Metrics, read with their notes, without the values that a study has filled in."""
+    if _DERIVED not in metrics.columns:
+        return metrics
+    return metrics.withColumns(
+        {name: F.expr(f"IF({_DERIVED} & {bit} > 0, NULL, {name})") for name, bit in _BITS.items()}
+    )
 
-    Time is cut into periods as long as a window's reach. A bar can then only matter to its
-    company's announcements of its own period and the one before.
-    """
 
-    def period(column: str) -> Column:
-        return F.floor(F.unix_date(column) / (rules.reach_days + 1))
+def awaiting_study(snapshot: Snapshot) -> DataFrame:
+    """The announcements with a figure that no study has seen."""
+    waiting = snapshot.read("guidance_metrics", [UNPLACED]).select(F.col("event_id").alias("id"))
+    return snapshot.read("guidance_events").join(waiting.distinct(), "id", "left_semi")
+
 
-    touched = (
-        bars.groupBy(F.col("company_id").alias("company"), period("trade_date").alias("period"))
-        .agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
-        .withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
+def window_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The windows that were ``inserted``, ``deleted`` or ``updated``, with old and new returns."""
+    key = ["metric_id", "window_days"]
+    returns = F.struct(*RETURN_COLUMNS)
+    paired = old.select(*key, returns.alias("old")).join(
+        new.select(*key, returns.alias("new")), key, "full"
+    )
+    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
+    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        *key,
+        change.otherwise("updated").alias("change"),
+        *(F.col("old")[name].alias(f"old_{name}") for name in RETURN_COLUMNS),
+        "new.*",
     )
-    reached = [
-        F.col("company_id") == F.col("company"),
-        period("announcement_date") == F.col("period"),
-        F.col("announcement_date").between(F.date_sub("first", rules.reach_days), F.col("last")),
-    ]
-    return events.join(touched, reached, "left_semi")
 
 
 def summarize_run(snapshot: Snapshot) -> DataFrame:
@@ -146,35 +194,14 @@ def rehearse_restart(store: Store, writes_before_stop: int = 1) -> Snapshot:
     return run_event_study(store)
 
 
-def _study(tables: Tables, rules: StudyRules) -> DataFrame:
-    """The studied figures, computed once for the three tables that are cut from them."""
-    events, metrics = tables.read("guidance_events"), tables.read("guidance_metrics")
-    bits = {name: 1 << place for place, name in enumerate(FILLED_COLUMNS)}
-    gaps = F.expr(" + ".join(f"IF({name} IS NULL, {bit}, 0)" for name, bit in bits.items()))
-    derived = F.col("supplied_gaps") - gaps
-    changed = derived != 0
-    if _DERIVED in metrics.columns:
-        supplied = {
-            name: F.expr(f"IF({_DERIVED} & {bit} > 0, NULL, {name})") for name, bit in bits.items()
-        }
-        metrics = metrics.withColumns({"stored_type": F.col("revision_type"), **supplied})
-        # Of all derived values, only the type can differ between two studies, by their rules.
-        same_type = F.col("revision_type").eqNullSafe(F.col("stored_type"))
-        changed = (derived != F.coalesce(_DERIVED, F.lit(0))) | ~same_type
-    market = reactions(window_prices(tables, rules))
-    figures = study_figures(metrics.withColumn("supplied_gaps", gaps), events, market, rules)
-    outcome = ("windows", "reason", derived.alias("derived"), changed.alias("changed"))
-    return materialize_columns(figures.select(*_METRIC_COLUMNS, *outcome), "study")
-
-
-def _windows(studied: DataFrame, ids: Column) -> DataFrame:
-    return explode_windows(studied.where(F.isnull("reason"))).withColumn("id", ids)
-
-
-def _quarantined(studied: DataFrame) -> DataFrame:
-    return studied.where(F.isnotnull("reason")).select(*_METRIC_COLUMNS, "reason")
-
-
-def _write_back(studied: DataFrame) -> Upsert:
-    changed = studied.where("changed").withColumnsRenamed({"metric_id": "id", "derived": _DERIVED})
-    return Upsert("guidance_metrics", changed, ["id"])
+def _results(studied: DataFrame, rules: StudyRules) -> dict[str, DataFrame]:
+    """The rows that the studied figures give each of the three tables."""
+    windows = explode_windows(studied.where(F.isnull("reason")))
+    numbered = windows.withColumn("id", window_id(rules.windows))
+    quarantined = studied.where(F.col("reason") != NO_EVENT)
+    metrics = studied.select(*_METRIC_COLUMNS, _DERIVED, MONTH)
+    return {
+        "event_windows": conform(numbered, schema_of("event_windows").add(MONTH, "integer")),
+        QUARANTINE: quarantined.select(*_METRIC_COLUMNS, "reason", MONTH),
+        "guidance_metrics": metrics.withColumnRenamed("metric_id", "id"),
+    }

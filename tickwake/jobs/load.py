@@ -2,53 +2,86 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.concurrency import side_by_side
+from tickwake.jobs.event_study import QUARANTINE, awaiting_study, stage_partial_study, stored_rules
+from tickwake.jobs.prices import with_superseded_apart
 from tickwake.jobs.schema import with_store_tables
 from tickwake.operators.counts import row_counts
 from tickwake.operators.joins import join_groups, join_lookup, lookup_table
+from tickwake.plans.reach import reached_by_index, reached_by_prices
 from tickwake.quality.constraints import broken_constraints, findings
 from tickwake.sources.files import Overlay, Tables
-from tickwake.sources.schemas import SOURCE_TABLES, STORE_TABLES
+from tickwake.sources.ids import unstored_ids
+from tickwake.sources.schemas import SOURCE_TABLES, STORE_TABLES, schema_of
 from tickwake.sources.store import Append, Replace, Snapshot, Store
+from tickwake.workspace import materialize
+
+
+class _Verdict(NamedTuple):
+    """A table's rows to store, and the ``id`` and ``reasons`` of those to reject."""
+
+    accepted: DataFrame
+    refused: DataFrame
 
 
 def load_tables(source: Tables, store: Store) -> Snapshot:
-    """Add the valid source rows whose id the store does not have yet, all tables at once.
+    """Add the valid source rows that the store does not have yet, all tables at once.
+
+    The source may have grown since the last load, and the store may have taken in its inboxes
+    meanwhile. Stored rows stay as they are, so the inboxes' companies and bars keep precedence. In
+    a studied store, the new figures and the announcements that new bars reach are studied, and the
+    results are published with the rows. Loading again adds nothing.
 
-    A row that breaks a constraint, or whose parent is rejected, goes to ``rejected_<table>``
-    with its ``reasons``. Only the ids of such rows are shuffled; the tables stream through.
+    A new row goes to ``rejected_<table>`` with its ``reasons`` if it breaks a constraint, if its
+    id or ticker is ``taken`` by a different stored row, or if its parent is rejected.
     """
-    snapshot = with_store_tables(store.snapshot())
-    verdicts = _judge_tables(store.spark, source)
+    before = with_store_tables(store.snapshot())
+    verdicts = _judge_tables(source, before)
     changes = []
-    for table in SOURCE_TABLES:
-        rows = source.read(table)
-        new = join_groups(rows, verdicts[table], ["id"], "left_anti")
-        if snapshot.tables[table].folders:
-            unseen = new.select("id").join(snapshot.read(table), "id", "left_anti")
-            new = rows.join(lookup_table(unseen), "id", "left_semi")
+    for table, (new, refused) in verdicts.items():
         if "created_at" in new.columns:
             new = new.withColumn("created_at", F.coalesce("created_at", F.localtimestamp()))
-        rejected = join_groups(rows, verdicts[table], ["id"])
+        if table == "price_history":
+            new = with_superseded_apart(new)
+        rejected = join_groups(source.read(table), refused, ["id"])
         changes += [Append(table, new), Replace(f"rejected_{table}", rejected)]
-    return snapshot.stage(*changes).publish()
-
-
-def screen_arrivals(snapshot: Snapshot, table: str, rows: DataFrame) -> tuple[Snapshot, DataFrame]:
-    """Hold later rows of a loaded table to the load's constraints; other tables take any row.
-
-    Returns the snapshot with the refused rows set aside, and the rows that may be stored. What was
-    rejected before stays out.
+    staged = before.stage(*changes)
+    if QUARANTINE in before:
+        rules = stored_rules(before)
+        events = [
+            awaiting_study(staged),
+            reached_by_prices(before, verdicts["price_history"].accepted, rules),
+            reached_by_index(before, staged, rules),
+        ]
+        staged, _ = stage_partial_study(staged, events)
+    return staged.publish()
+
+
+def with_constraints(snapshot: Snapshot, table: str) -> Snapshot:
+    """``snapshot`` with a place for the rejects of ``table``, whose arrivals are then screened."""
+    return snapshot.create(f"rejected_{table}", schema_of(table).add("reasons", "string"))
+
+
+def screen_arrivals(
+    snapshot: Snapshot, table: str, rows: DataFrame, stored: DataFrame
+) -> tuple[Snapshot, DataFrame]:
+    """Pick the new ones from later ``rows`` of a source table, given the ``stored`` ones near them.
+
+    Returns the snapshot with the refused rows set aside, and the rows to store. A loaded table is
+    held to the load's constraints, and what it rejected before stays out; others take any row.
     """
-    rejected = f"rejected_{table}"
+    rejected, unstored = f"rejected_{table}", lookup_table(unstored_ids(table, rows, stored))
+    rows = materialize(join_groups(rows, unstored, ["id"], "left_semi").distinct())
     if rejected not in snapshot:
         return snapshot, rows
     rows = join_groups(rows, snapshot.read(rejected), ["id"], "left_anti")
-    verdicts = lookup_table(_reasons(broken_constraints(Overlay(snapshot, {table: rows}), table)))
+    found = broken_constraints(Overlay(snapshot, {table: rows}), table)
+    verdicts = lookup_table(_reasons(found.union(findings(unstored.where("taken"), "id", "taken"))))
     staged = snapshot.stage(Append(rejected, join_groups(rows, verdicts, ["id"])))
     return staged, join_groups(rows, verdicts, ["id"], "left_anti")
 
@@ -68,33 +101,59 @@ def summarize_load(source: Tables, snapshot: Snapshot) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-def _judge_tables(spark: SparkSession, source: Tables) -> dict[str, DataFrame]:
-    """The :func:`_rejections` of every table. Those whose parents are judged go together."""
-    verdicts: dict[str, DataFrame] = {}
+def _judge_tables(source: Tables, snapshot: Snapshot) -> dict[str, _Verdict]:
+    """The verdict on every table. Those whose parents are judged go together."""
+    verdicts: dict[str, _Verdict] = {}
 
     def is_next(table: str) -> bool:
         parents = {field.parent for field in SOURCE_TABLES[table] if field.parent}
         return table not in verdicts and parents <= verdicts.keys()
 
-    def judge(table: str) -> DataFrame:
-        return lookup_table(_rejections(source, table, verdicts))
+    def judge(table: str) -> _Verdict:
+        rows, found = source.read(table), _faults(source, table, verdicts)
+        if snapshot.tables[table].folders:
+            rows, found = _against_store(table, rows, found, snapshot.read(table))
+        refused = lookup_table(_reasons(found))
+        return _Verdict(join_groups(rows, refused, ["id"], "left_anti"), refused)
 
     while tables := list(filter(is_next, SOURCE_TABLES)):
-        verdicts.update(zip(tables, side_by_side(spark, judge, tables)))
+        verdicts.update(zip(tables, side_by_side(snapshot.store.spark, judge, tables)))
     return verdicts
 
 
-def _rejections(source: Tables, table: str, earlier: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``id`` and ``reasons`` of a table's rejected rows, given those of ``earlier`` tables."""
+def _faults(source: Tables, table: str, earlier: Mapping[str, _Verdict]) -> DataFrame:
+    """The findings on a source table, given the verdicts on ``earlier`` ones."""
     found = broken_constraints(source, table)
     for field in SOURCE_TABLES[table]:
         if field.parent:
-            parents = earlier[field.parent].select(F.col("id").alias(field.name))
+            parents = earlier[field.parent].refused.select(F.col("id").alias(field.name))
             children = join_lookup(
                 source.read(table), parents, [field.name], "left_semi", spread_by="id"
             )
             found = found.unionByName(findings(children, field.name, "rejected_parent"))
-    return _reasons(found)
+    return found
+
+
+def _against_store(
+    table: str, rows: DataFrame, found: DataFrame, stored: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that are not stored yet, and the findings on them, clashes with the store included.
+
+    A stored row is not judged again, unless the source now has its id twice.
+    """
+    unstored = lookup_table(unstored_ids(table, rows, stored))
+    new = join_groups(rows, unstored, ["id"], "left_semi")
+    marked = found.join(unstored.withColumnRenamed("id", "row_id"), "row_id", "left")
+    parts = [
+        marked.where("taken IS NOT NULL OR column_name = 'id'").drop("taken"),
+        findings(unstored.where("taken"), "id", "taken"),
+    ]
+    for field in SOURCE_TABLES[table]:
+        if field.unique and field.name != "id":
+            held = stored.select(field.name)
+            clashing = join_lookup(new, held, [field.name], "left_semi", spread_by="id")
+            parts.append(findings(clashing, field.name, "taken"))
+    return new, reduce(DataFrame.unionByName, parts)
 
 
 def _reasons(found: DataFrame) -> DataFrame:

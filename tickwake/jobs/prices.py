@@ -5,23 +5,39 @@ from pyspark.sql import functions as F
 
 from tickwake.domain import StudyRules
 from tickwake.jobs.companies import with_company_ids
-from tickwake.jobs.event_study import events_reached_by, stage_partial_study, stored_rules
+from tickwake.jobs.event_study import WINDOW_CHANGES, stage_partial_study, stored_rules
+from tickwake.operators.joins import join_lookup
 from tickwake.operators.versions import latest_messages, latest_versions
-from tickwake.plans.returns import RETURN_COLUMNS
+from tickwake.plans.reach import reached_by_prices
+from tickwake.plans.scope import standing_bars
+from tickwake.sources.ids import LAST_SOURCE_ID
+from tickwake.sources.layouts import MONTH, SUPERSEDED, month_of
 from tickwake.sources.price_lines import parse_price_lines
 from tickwake.sources.schemas import BAR, names_of
-from tickwake.sources.store import Change, Replace, Snapshot, Store, Upsert, trade_month
+from tickwake.sources.store import Append, Change, Replace, Snapshot, Store, Upsert
 from tickwake.workspace import materialize
 
 BAR_KEY = ["company_id", "trade_date"]
 REJECTED = "rejected_price_lines"
-WINDOW_CHANGES = "window_changes"
 
-# Notes on a stored bar: the line that it came from, and whether that line found no bar before it.
+# Notes on a stored bar: the line that it came from.
 _LINE_NOTES = {"sent_at": "_sent_at", "message_id": "_message_id"}
-_INSERTED = "_inserted"
-# Lines are numbered above this id, which leaves the lower ones to bars that the source sends later.
-_LAST_SOURCE_ID = 1 << 62
+_LINE = _LINE_NOTES["message_id"]
+
+
+def with_superseded_apart(versions: DataFrame) -> DataFrame:
+    """Give versions of bars their months, but set those apart that another of them supersedes.
+
+    A company's months then gain at most one bar a day, however often that bar was stored.
+    """
+    repeated = (
+        versions.groupBy(*BAR_KEY)
+        .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .where("first_id < last_id")
+    )
+    paired = join_lookup(versions, repeated.drop("first_id"), BAR_KEY, "left", spread_by="id")
+    month = F.when(F.col("id") < F.col("last_id"), SUPERSEDED).otherwise(month_of("trade_date"))
+    return paired.select(*versions.drop(MONTH).columns, month.alias(MONTH))
 
 
 def screen_price_lines(inbox: DataFrame, companies: DataFrame) -> DataFrame:
@@ -41,30 +57,28 @@ def set_bad_lines_aside(screened: DataFrame) -> Change:
 def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, DataFrame]:
     """Merge vendor lines into the prices. Returns the staged snapshot and the bars written.
 
-    The latest valid line of a company and day replaces that whole bar, across runs as well. Only
-    the months that have such lines are read. Their bars meet the lines in one aggregate on the
-    bar's key, and are written again without their superseded versions.
+    The latest valid line of a company and day is appended as a new version of that bar, unless a
+    later line was merged before. Its id outranks those of the source, now and in later loads. No
+    stored bar is written again, and only the lines of earlier merges are read.
     """
-    highest = snapshot.highest_id("price_history", at_least=_LAST_SOURCE_ID)
+    highest = snapshot.highest_id("price_history", at_least=LAST_SOURCE_ID)
     screened = screen_price_lines(inbox, snapshot.read("companies"))
     screened = materialize(screened.withColumn("id", F.monotonically_increasing_id() + highest + 1))
     valid = screened.where(F.isnull("reason")).select("id", *BAR_KEY, *names_of(BAR), *_LINE_NOTES)
     lines = latest_messages(valid, BAR_KEY).withColumnsRenamed(_LINE_NOTES)
-    touched = valid.agg(F.collect_set(trade_month())).first()[0]
-    # Prices that are linked from their source move into the store as a whole.
-    months = touched if snapshot.tables["price_history"].by_month else None
-    merged = _merged_bars(snapshot.read("price_history", months, notes=True), lines, highest)
-    staged = snapshot.stage(Replace("price_history", merged, months), set_bad_lines_aside(screened))
-    written = staged.read("price_history", touched).where(F.col("id") > highest)
-    return staged, written
+    if _LINE in snapshot.tables["price_history"].struct.names:
+        months = valid.agg(F.collect_set(month_of("trade_date"))).first()[0]
+        lines = _later_lines(lines, snapshot.read("price_history", months, notes=True))
+    return snapshot.stage(Append("price_history", lines), set_bad_lines_aside(screened)), lines
 
 
 def bars_with_actions(snapshot: Snapshot) -> DataFrame:
-    """The stored bars, each ``inserted`` or ``updated`` by its last line, or else ``kept``."""
-    inserted = F.col(_INSERTED)
-    action = F.when(inserted, "inserted").when(~inserted, "updated").otherwise("kept")
-    bars = snapshot.read("price_history", notes=True)
-    return bars.select(*BAR_KEY, *names_of(BAR), action.alias("action"))
+    """The current bars, each ``inserted`` or ``updated`` by its last line, or else ``kept``."""
+    by_line = F.when(F.count("*") == 1, "inserted").otherwise("updated")
+    versions = standing_bars(snapshot)
+    from_line = F.max_by(F.isnotnull(_LINE), "id") if _LINE in versions.columns else F.lit(False)
+    action = F.when(from_line, by_line).otherwise("kept")
+    return latest_versions(versions, BAR_KEY, names_of(BAR), action.alias("action"))
 
 
 def merge_price_lines(store: Store, inbox: DataFrame) -> Snapshot:
@@ -81,43 +95,13 @@ def refresh_windows(store: Store, inbox: DataFrame, rules: StudyRules | None = N
     before = store.snapshot()
     rules = stored_rules(before, rules)
     merged, bars = stage_price_lines(before, inbox)
-    events = events_reached_by(merged.read("guidance_events"), bars, rules)
-    after, studied = stage_partial_study(merged, events, rules)
-    old, new = (
-        state.read("event_windows").join(studied, "metric_id", "left_semi")
-        for state in (before, after)
-    )
-    return after.stage(Replace(WINDOW_CHANGES, window_differences(old, new))).publish()
-
-
-def window_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The windows that were ``inserted``, ``deleted`` or ``updated`` between two window tables."""
-    key = ["metric_id", "window_days"]
-    returns = F.struct(*RETURN_COLUMNS)
-    paired = old.select(*key, returns.alias("old")).join(
-        new.select(*key, returns.alias("new")), key, "full"
-    )
-    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
-    return paired.where(~F.col("old").eqNullSafe(F.col("new"))).select(
-        *key,
-        change.otherwise("updated").alias("change"),
-        F.col("old.stock_return").alias("old_stock_return"),
-        F.col("old.abnormal_return").alias("old_abnormal_return"),
-        "new.stock_return",
-        "new.abnormal_return",
-    )
+    after, changes = stage_partial_study(merged, [reached_by_prices(merged, bars, rules)], rules)
+    return after.stage(Replace(WINDOW_CHANGES, changes)).publish()
 
 
-def _merged_bars(stored: DataFrame, lines: DataFrame, highest_stored: int) -> DataFrame:
-    """The current bar of each company and day. A line outranks stored bars by its higher id."""
-    if _INSERTED in stored.columns:
-        sent = F.struct(*_LINE_NOTES.values())
-        earlier = stored.where(F.isnotnull(_INSERTED)).select(*BAR_KEY, sent.alias("merged"))
-        is_news = F.isnull("merged") | (sent > F.col("merged"))
-        lines = lines.join(earlier, BAR_KEY, "left").where(is_news).drop("merged")
-    noted = lines.withColumn(_INSERTED, F.lit(True))
-    versions = stored.unionByName(noted, allowMissingColumns=True)
-    from_line, only_line = (extreme("id") > highest_stored for extreme in (F.max, F.min))
-    inserted = F.when(from_line, only_line).otherwise(F.max_by(_INSERTED, "id"))
-    columns = ["id", *names_of(BAR), *_LINE_NOTES.values()]
-    return latest_versions(versions, BAR_KEY, columns, inserted.alias(_INSERTED))
+def _later_lines(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``lines`` that were sent after all lines of their bar among the ``stored`` ones."""
+    sent = F.struct(*_LINE_NOTES.values())
+    earlier = stored.where(F.isnotnull(_LINE)).groupBy(*BAR_KEY).agg(F.max(sent).alias("merged"))
+    is_news = F.isnull("merged") | (sent > F.col("merged"))
+    return lines.join(earlier, BAR_KEY, "left").where(is_news).drop("merged")

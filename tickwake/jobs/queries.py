@@ -18,8 +18,11 @@ from tickwake.jobs import (
     schema,
     update,
 )
+from tickwake.jobs.report_changes import report_changes
 from tickwake.plans.returns import RETURN_COLUMNS
+from tickwake.reports.filters import ReportFilter
 from tickwake.reports.stored import store_overview
+from tickwake.reports.views import COMPANY_HOLDINGS, run_sql
 from tickwake.sources.files import SourceFolder
 from tickwake.sources.store import Snapshot, Store
 from tickwake.workspace import new_work_folder
@@ -37,11 +40,14 @@ def _full_run(spark: SparkSession, data_dir: str, *more_tables: str) -> Snapshot
     return event_study.run_event_study(store)
 
 
+def _studied_store(spark: SparkSession, data_dir: str) -> Store:
+    store = _empty_store(spark)
+    load.load_tables(SourceFolder(spark, data_dir), store)
+    return event_study.run_event_study(store).store
+
+
 def _updated_store(spark: SparkSession, data_dir: str) -> Snapshot:
-    source, store = SourceFolder(spark, data_dir), _empty_store(spark)
-    load.load_tables(source, store)
-    event_study.run_event_study(store)
-    return update.update_store(store, source)
+    return update.update_store(_studied_store(spark, data_dir), SourceFolder(spark, data_dir))
 
 
 def schema_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +179,8 @@ def late_price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a full run, merge late and corrected prices; return the windows that changed."""
     store = _full_run(spark, data_dir, "companies").store
     inbox = SourceFolder(spark, data_dir).read("price_inbox")
-    return prices.refresh_windows(store, inbox).read(prices.WINDOW_CHANGES)
+    changes = prices.refresh_windows(store, inbox).read(event_study.WINDOW_CHANGES)
+    return changes.drop("old_benchmark_return", "benchmark_return")
 
 
 def company_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,3 +205,23 @@ def merge_repeated_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the repeated captures of each announcement; count what it keeps and loses."""
     published = captures.merge_captures(SourceFolder(spark, data_dir), _empty_store(spark))
     return captures.summarize_merge(published)
+
+
+def store_sql(spark: SparkSession, data_dir: str, query: str = COMPANY_HOLDINGS) -> DataFrame:
+    """Ask an updated store, in SQL, what it holds for each company."""
+    return run_sql(_updated_store(spark, data_dir), query)
+
+
+def published_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reports, take in the inboxes and publish anew; show how their figures moved."""
+    source, store = SourceFolder(spark, data_dir), _empty_store(spark)
+    before = refresh.refresh_everything(source, store)
+    update.update_store(store, source)
+    return report_changes(before, refresh.refresh_reports(store)).drop("request_id")
+
+
+def merged_capture_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish reports that count each announcement once; show what repeated captures changed."""
+    requests = refresh.every_tab(spark, ReportFilter())
+    published = refresh.publish_reports(_studied_store(spark, data_dir), requests, merged=True)
+    return refresh.capture_effects(published)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.functions.arithmetic import mean
+from tickwake.jobs.captures import merged_tables, with_merged_captures
 from tickwake.jobs.event_study import run_event_study
+from tickwake.jobs.lineage import is_current, record_lineage
 from tickwake.jobs.load import load_tables
 from tickwake.jobs.schema import create_tables
 from tickwake.plans.dataset import join_dataset
@@ -19,6 +21,12 @@ from tickwake.sources.files import Tables
 from tickwake.sources.store import Replace, Snapshot, Store
 
 DATASET = "full_dataset"
+REQUESTS = "served_requests"
+REPORTS = "reports"
+# Reports that count each announcement once have this before all their names.
+MERGED = "merged_"
+
+_DATASET_INPUTS = ("companies", "guidance_events", "guidance_metrics", "event_windows")
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +55,26 @@ def every_tab(spark: SparkSession, choice: ReportFilter) -> DataFrame:
     return reduce(DataFrame.union, requests)
 
 
-def publish_reports(store: Store, requests: DataFrame) -> Snapshot:
-    """Publish the wide dataset and the requested tabs together, if the dataset is valid."""
-    snapshot = store.snapshot()
-    staged = snapshot.stage(Replace(DATASET, join_dataset(snapshot)))
-    dataset = staged.read(DATASET)
-    require_valid(dataset)
-    return stage_tabs(staged, dataset, requests).publish()
+def publish_reports(store: Store, requests: DataFrame, merged: bool = False) -> Snapshot:
+    """Publish the wide dataset and the requested tabs together, if the dataset is valid.
+
+    They are built from the stored windows, and the state of the store that they show is recorded
+    with them. With ``merged``, repeated captures of an announcement count once, and the tables are
+    published beside the others under names that begin with ``merged_``.
+    """
+    return _stage_reports(store.snapshot(), requests, MERGED if merged else "").publish()
+
+
+def refresh_reports(store: Store) -> Snapshot:
+    """Publish anew, for the same requests, whichever reports have become stale.
+
+    If that fails, the earlier reports stay readable and are still known to be stale.
+    """
+    current = staged = store.snapshot()
+    for prefix in ("", MERGED):
+        if prefix + REQUESTS in current and not is_current(current, prefix + REPORTS):
+            staged = _stage_reports(staged, current.read(prefix + REQUESTS), prefix)
+    return current if staged is current else staged.publish()
 
 
 def sector_windows(dataset: DataFrame) -> DataFrame:
@@ -68,3 +89,26 @@ def sector_windows(dataset: DataFrame) -> DataFrame:
             mean("abnormal_return").alias("avg_abnormal"),
         )
     )
+
+
+def capture_effects(snapshot: Snapshot) -> DataFrame:
+    """The :func:`sector_windows` of the merged reports, beside those of all ``captured`` rows."""
+    key, compared = ["sector", "window_days"], ["events", "metrics", "avg_abnormal"]
+    captured = sector_windows(join_dataset(snapshot)).select(
+        *key, *(F.col(name).alias(f"captured_{name}") for name in compared)
+    )
+    return sector_windows(snapshot.read(MERGED + DATASET)).join(captured, key)
+
+
+def _stage_reports(snapshot: Snapshot, requests: DataFrame, prefix: str) -> Snapshot:
+    tables: Tables = snapshot
+    if prefix == MERGED:
+        snapshot = with_merged_captures(snapshot)
+        tables = merged_tables(snapshot, snapshot)
+    staged = snapshot.stage(
+        Replace(prefix + DATASET, join_dataset(tables)), Replace(prefix + REQUESTS, requests)
+    )
+    dataset = staged.read(prefix + DATASET)
+    require_valid(dataset)
+    staged = stage_tabs(staged, dataset, staged.read(prefix + REQUESTS), TABS, prefix)
+    return record_lineage(prefix + REPORTS, _DATASET_INPUTS, snapshot, staged)

@@ -4,8 +4,13 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickwake.jobs.lineage import keep_lineage
+from tickwake.jobs.prices import with_superseded_apart
+from tickwake.plans.scope import standing_bars
 from tickwake.sources.files import SourceFolder
+from tickwake.sources.layouts import MONTH, SUPERSEDED
 from tickwake.sources.schemas import STORE_TABLES, schema_of
 from tickwake.sources.store import Replace, Snapshot, Store
 from tickwake.workspace import new_work_folder
@@ -47,11 +52,18 @@ def drop_tables(store: Store) -> Snapshot:
 
 
 def compact_tables(store: Store) -> Snapshot:
-    """Rewrite the tables that have had appends or upserts, which makes reading them cheaper."""
+    """Rewrite the tables that have had appends or upserts, which makes reading them cheaper.
+
+    No row changes. Superseded bars are set apart, and the buckets are chosen anew.
+    """
     current = store.snapshot()
     pieced = [name for name, stored in current.tables.items() if len(stored.folders) > 1]
-    rewritten = [Replace(name, current.read(name, notes=True)) for name in pieced]
-    return current.stage(*rewritten).publish()
+    tables = {name: current.read(name, notes=True) for name in pieced}
+    if "price_history" in tables:
+        apart = tables["price_history"].where(F.col(MONTH) == SUPERSEDED)
+        tables["price_history"] = with_superseded_apart(standing_bars(current)).unionByName(apart)
+    rewritten = current.stage(*(Replace(name, rows) for name, rows in tables.items()))
+    return keep_lineage(current, rewritten).publish()
 
 
 def describe_tables(snapshot: Snapshot) -> DataFrame:

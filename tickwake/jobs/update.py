@@ -3,33 +3,70 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwake.jobs import announcements, companies, event_study, prices
+from tickwake.jobs import announcements, benchmarks, companies, event_study, prices
 from tickwake.plans.dataset import company_profiles
 from tickwake.plans.normalize import FILLED_COLUMNS
-from tickwake.plans.returns import COMPANY_DAY
+from tickwake.plans.reach import reached_by_index, reached_by_prices
 from tickwake.sources.files import Tables
 from tickwake.sources.store import Snapshot, Store
 
 
-def update_store(store: Store, inboxes: Tables) -> Snapshot:
-    """Apply the three inboxes to a studied store, and publish all changes together.
+def update_store(store: Store, inboxes: Tables, index_bars: DataFrame | None = None) -> Snapshot:
+    """Apply the three inboxes and any ``index_bars`` to a studied store, and publish all together.
 
     Companies come first, so that their announcements and prices are accepted in the same run. New
-    announcements and those that new prices reach are then studied once, by the stored rules. The
+    announcements and those that new bars reach are then studied once, by the stored rules. The
     store ends as after one full study of the supplied figures on the final bars, and repeating
     the update, also after a stop, changes nothing.
     """
     before = store.snapshot()
+    rules = event_study.stored_rules(before)
     staged = companies.stage_companies(before, inboxes.read("company_inbox"))
     staged, added = announcements.stage_announcements(staged, inboxes.read("announcement_inbox"))
     staged, bars = prices.stage_price_lines(staged, inboxes.read("price_inbox"))
-    rules, columns = event_study.stored_rules(before), ["id", *COMPANY_DAY]
-    reached = event_study.events_reached_by(before.read("guidance_events"), bars, rules)
-    events = reached.select(columns).union(added.select(columns))
+    events = [added, reached_by_prices(before, bars, rules)]
+    if index_bars is not None:
+        staged = benchmarks.stage_index_bars(staged, index_bars)
+        events.append(reached_by_index(before, staged, rules))
     studied, _ = event_study.stage_partial_study(staged, events)
     return studied.publish()
 
 
+def event_states(snapshot: Snapshot, window_days: int = 20) -> DataFrame:
+    """Every stored announcement with where it came from, its children's numbers and one return.
+
+    A ``loaded`` announcement is named by its id, and one from the ``inbox`` by its message.
+    """
+    name, at_window = f"abnormal_{window_days}", F.col("window_days") == window_days
+    windows = snapshot.read("event_windows").groupBy(F.col("metric_id").alias("id"))
+    value = F.max(F.when(at_window, F.col("abnormal_return"))).alias(name)
+    figures = (
+        snapshot.read("guidance_metrics")
+        .join(windows.agg(F.count("*").alias("windows"), value), "id", "left")
+        .groupBy("event_id")
+        .agg(F.count("*"), F.sum("windows"), F.max(name))
+        .toDF("event_id", "metrics", "windows", name)
+    )
+    filings = snapshot.read("source_documents").groupBy("event_id").count()
+    return (
+        snapshot.read("guidance_events")
+        .withColumnRenamed("id", "event_id")
+        .join(company_profiles(snapshot.read("companies")), "company_id", "left")
+        .join(snapshot.read(announcements.ACCEPTED), "event_id", "left")
+        .join(figures, "event_id", "left")
+        .join(filings.toDF("event_id", "documents"), "event_id", "left")
+        .selectExpr(
+            "IF(message_id IS NULL, 'loaded', 'inbox') AS origin",
+            "coalesce(message_id, event_id) AS origin_id",
+            "announcement_date",
+            "ticker",
+            "sector",
+            *(f"coalesce({count}, 0) AS {count}" for count in ("metrics", "documents", "windows")),
+            name,
+        )
+    )
+
+
 def figure_states(snapshot: Snapshot, windows: tuple[int, ...] = (1, 20)) -> DataFrame:
     """Every stored figure with where it came from, its values, and its returns or quarantine.
 

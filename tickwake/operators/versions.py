@@ -26,11 +26,11 @@ def latest_messages(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     return messages.groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*")
 
 
-def new_ids(*used: DataFrame) -> Column:
-    """Unique positive ids above every value in the given one-column frames.
+def new_ids(*used: DataFrame, above: int = 0) -> Column:
+    """Unique ids higher than ``above`` and than every value in the given one-column frames.
 
     The ids have gaps and differ between evaluations, so write or materialise the rows before
     using them twice.
     """
-    highest = reduce(DataFrame.union, used).toDF("id").agg(F.max("id")).first()[0]
-    return F.monotonically_increasing_id() + (max(highest or 0, 0) + 1)
+    higher = reduce(DataFrame.union, used).toDF("id").where(F.col("id") > above)
+    return F.monotonically_increasing_id() + ((higher.agg(F.max("id")).first()[0] or above) + 1)

@@ -1,34 +1,57 @@
-"""Limit a study to some announcements, so that an increment reads only what they need."""
+"""What a study reads of the store: all that counts, or only what some announcements need."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.functions.dates import month_number
 from tickwake.operators.joins import narrow_to
 from tickwake.sources.files import Overlay, Tables
+from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED
 from tickwake.sources.store import Snapshot
 from tickwake.workspace import materialize
 
 
+def standing_bars(snapshot: Snapshot) -> DataFrame:
+    """The stored prices with their notes, without the versions that are known to be superseded."""
+    return snapshot.read("price_history", notes=True).where(F.col(MONTH) != SUPERSEDED)
+
+
+def whole_store(snapshot: Snapshot) -> Tables:
+    """The store with only its :func:`standing_bars`. Figures come with their notes."""
+    prices, metrics = standing_bars(snapshot), snapshot.read("guidance_metrics", notes=True)
+    return Overlay(snapshot, {"guidance_metrics": metrics, "price_history": prices})
+
+
 def around_events(
     tables: Snapshot, events: DataFrame, rules: StudyRules = STANDARD_RULES
 ) -> Tables:
     """``tables`` with only ``events`` as announcements, and without rows that these cannot need.
 
-    Only the months of prices that some announcement reaches are read, however far apart they lie.
-    Other companies' prices and other figures are mostly dropped before any shuffle, too. Figures
-    come with their notes.
+    Only the months of prices that some announcement reaches are read, however far apart they lie,
+    and only the announcements' own months of figures. Other companies' prices and other figures are
+    mostly dropped before any shuffle, too. Figures come with their notes.
     """
     events = materialize(events.drop("source_url"))
     start, end = F.col("announcement_date"), F.date_add("announcement_date", rules.reach_days)
-    reached = F.flatten(F.collect_set(F.sequence(month_number(start), month_number(end))))
-    first, last, months = events.agg(F.min(start), F.max(end), F.array_distinct(reached)).first()
+    first, last, own_months, months = events.agg(
+        F.min(start), F.max(end), _months(start, start), _months(start, end)
+    ).first()
     in_reach = F.col("trade_date").between(F.lit(first), F.lit(last))
     prices = tables.read("price_history", months).where(in_reach)
-    metrics = tables.read("guidance_metrics", notes=True)
+    metrics = tables.read("guidance_metrics", [*own_months, UNPLACED], notes=True)
     prices = narrow_to(prices, events.select("company_id"))
     metrics = narrow_to(metrics, events.selectExpr("id AS event_id"))
     return Overlay(
         tables, {"guidance_events": events, "guidance_metrics": metrics, "price_history": prices}
     )
+
+
+def months_between(spans: DataFrame, first: str, last: str) -> list[int]:
+    """The months that any of the ``spans`` of days touches."""
+    return spans.agg(_months(F.col(first), F.col(last))).first()[0]
+
+
+def _months(first: Column, last: Column) -> Column:
+    touched = F.collect_set(F.sequence(month_number(first), month_number(last)))
+    return F.array_distinct(F.flatten(touched))

@@ -9,22 +9,31 @@ from tickwake.operators.joins import join_groups
 from tickwake.plans.normalize import fill_derived_values, with_derived_values
 from tickwake.plans.returns import COMPANY_DAY
 
+NO_EVENT = "no_event"
+
 
 def study_figures(
-    metrics: DataFrame, events: DataFrame, reactions: DataFrame, rules: StudyRules = STANDARD_RULES
+    metrics: DataFrame,
+    events: DataFrame,
+    reactions: DataFrame,
+    rules: StudyRules = STANDARD_RULES,
+    with_orphans: bool = False,
 ) -> DataFrame:
     """One row per metric that has an event, with the columns of all three inputs.
 
     A figure whose results can be stored is normalised and carries its ``windows``. Any other is
     quarantined whole: it keeps its supplied values, has no windows, and ``reason`` says why.
     Windows stay in an array, so the joins move one row per figure and not five.
+    ``with_orphans`` keeps the metrics without an event too, as supplied and with that reason.
     """
     announced = events.withColumnRenamed("id", "event_id").join(reactions, COMPANY_DAY)
-    figures = join_groups(metrics.withColumnRenamed("id", "metric_id"), announced, ["event_id"])
+    metrics = metrics.withColumnRenamed("id", "metric_id")
+    figures = join_groups(metrics, announced, ["event_id"], "left" if with_orphans else "inner")
     judged = with_derived_values(figures, rules).selectExpr(
         "*",
-        """CASE WHEN overflow THEN 'change_overflow'
-                WHEN return_overflow THEN 'return_overflow' END AS reason""",
+        f"""CASE WHEN return_overflow IS NULL THEN '{NO_EVENT}'
+                 WHEN overflow THEN 'change_overflow'
+                 WHEN return_overflow THEN 'return_overflow' END AS reason""",
     )
     return (
         fill_derived_values(judged, where="reason IS NULL")

@@ -11,7 +11,7 @@ from tickwake.domain import DEFAULT_METRIC, DEFAULT_WINDOW
 from tickwake.plans.dataset import distinct_figures, figures_at, join_dataset
 from tickwake.reports import detail, overview, reactions
 from tickwake.reports.filters import ReportFilter
-from tickwake.sources.store import Snapshot
+from tickwake.sources.files import Tables
 from tickwake.workspace import materialize_columns
 
 
@@ -36,7 +36,7 @@ class ReportOptions:
         """The window to chart."""
         return DEFAULT_WINDOW if self.choice.window_days is None else self.choice.window_days
 
-    def dataset(self, snapshot: Snapshot) -> DataFrame:
+    def dataset(self, snapshot: Tables) -> DataFrame:
         """The store's wide dataset, narrowed to the chosen sectors and revision type."""
         narrowing = replace(self.choice, metric_type=None, window_days=None)
         return narrowing.apply(join_dataset(snapshot))
@@ -77,13 +77,13 @@ _OVERVIEW_MEASURES = ("n", "avg_abnormal", "median", "std", "bucket_low", "bucke
 
 
 def store_report(
-    snapshot: Snapshot, name: str, options: ReportOptions = ReportOptions()
+    snapshot: Tables, name: str, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
     """One of the :data:`STORE_REPORTS`, with the columns of the query of that name."""
     return STORE_REPORTS[name](options.dataset(snapshot), options)
 
 
-def store_overview(snapshot: Snapshot, options: ReportOptions = ReportOptions()) -> DataFrame:
+def store_overview(snapshot: Tables, options: ReportOptions = ReportOptions()) -> DataFrame:
     """Sector statistics, magnitude buckets, size tiers and filter options of one snapshot.
 
     A row is an ``item`` of a ``report`` at its ``position``; measures that it lacks are null.

@@ -6,9 +6,9 @@ failed or stopped job has written stays invisible::
 
     store.snapshot().stage(Replace("event_windows", windows), ...).publish()
 
-Tables of daily bars are partitioned by month and sorted by company, so that an increment reads
-and writes only the months it touches. Columns whose names begin with an underscore are a job's
-notes on a row: any change may add them, and readers see them only on request.
+Columns whose names begin with an underscore are a job's notes on a row: any change may add them,
+and readers see them only on request. The large tables are partitioned by one such note, their
+month; see :mod:`tickwake.sources.layouts`.
 """
 
 from __future__ import annotations
@@ -19,24 +19,17 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwake.concurrency import side_by_side
-from tickwake.functions.dates import month_number
 from tickwake.sources.files import conform, no_rows
+from tickwake.sources.layouts import LAYOUTS, MONTH
 from tickwake.sources.manifests import ManifestLog
 
 # Written with every row: the staging step that wrote it. An upsert hides rows of earlier steps.
 _STEP = T.StructField("_step", T.LongType())
-_MONTH = "_month"
-_MONTHLY_TABLES = ("price_history", "current_bars")
-
-
-def trade_month() -> Column:
-    """The month that a bar is stored under; -1 if it has no date."""
-    return F.coalesce(month_number(F.col("trade_date")), F.lit(-1))
 
 
 class MissingTable(LookupError):
@@ -45,7 +38,7 @@ class MissingTable(LookupError):
 
 @dataclass(frozen=True)
 class Replace:
-    """Make ``rows`` the whole content of a table, or of some ``months`` of a table of bars."""
+    """Make ``rows`` the whole content of a table, or put them in the place of some ``months``."""
 
     table: str
     rows: DataFrame
@@ -82,7 +75,8 @@ class StoredTable:
     """A table's entry in the manifest.
 
     ``replaced_keys`` are the folders of its upserted keys. ``replaced_months`` has, for each
-    partitioned folder, the months that later changes have replaced.
+    partitioned folder, the months that later changes have replaced. All folders have the same
+    number of ``buckets``, or none.
     """
 
     schema: dict
@@ -90,6 +84,7 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     replaced_keys: list[str] = field(default_factory=list)
     replaced_months: dict[str, list[int]] = field(default_factory=dict)
+    buckets: int = 0
 
     @property
     def struct(self) -> T.StructType:
@@ -115,21 +110,9 @@ class Store:
         if version == 0:
             return Snapshot(self)
         manifest = json.loads(self.log.read(version))
-        tables = {name: self._table(entry) for name, entry in manifest.pop("tables").items()}
+        tables = {name: StoredTable(**entry) for name, entry in manifest.pop("tables").items()}
         return Snapshot(self, version, tables=tables, **manifest)
 
-    def _table(self, entry: dict) -> StoredTable:
-        """A manifest's entry. Older ones have a highest id, and list the months still in use."""
-        entry.pop("highest_id", None)
-        for folder, in_use in entry.pop("months", {}).items():
-            written = self._monthly_rows(folder, [_STEP]).agg(F.collect_set(_MONTH)).first()[0]
-            entry.setdefault("replaced_months", {})[folder] = sorted({*written} - {*in_use})
-        return StoredTable(**entry)
-
-    def _monthly_rows(self, folder: str, fields: Sequence[T.StructField]) -> DataFrame:
-        schema = T.StructType([*fields, T.StructField(_MONTH, T.IntegerType())])
-        return self.spark.read.schema(schema).parquet(self.log.resolve(folder))
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -159,18 +142,18 @@ class Snapshot:
     def read(
         self, table: str, months: Collection[int] | None = None, notes: bool = False
     ) -> DataFrame:
-        """The rows of ``table``, or its bars of some ``months``, on request with their notes."""
+        """The rows of ``table``, or those of some ``months``, on request with their notes."""
         if table not in self:
             raise MissingTable(f"the store has no table {table!r}")
         stored = self.tables[table]
-        fields = [column for column in stored.struct if notes or not column.name.startswith("_")]
-        rows = self._scan(stored, stored.folders, fields, months)
+        rows = self._scan(table, stored.folders, months)
         if stored.replaced_keys:
-            keys = self._replaced_keys(stored, months)
+            keys = self._scan(table, stored.replaced_keys, months)
             same_key = [rows[name].eqNullSafe(keys[name]) for name in stored.key]
             later = F.coalesce(rows[_STEP.name], F.lit(0)) < keys[_STEP.name]
             rows = rows.join(keys, [*same_key, later], "left_anti")
-        return rows.drop(_STEP.name)
+        hidden = [_STEP.name] if notes else [name for name in rows.columns if name[0] == "_"]
+        return rows.drop(*hidden)
 
     def highest_id(self, table: str, at_least: int = 0) -> int:
         """The table's highest id, or ``at_least``. Spark skips row groups with none above that."""
@@ -207,10 +190,11 @@ class Snapshot:
         first, *later = stored.folders
         rows = self._with_table(table, replace(stored, folders=later)).read(table, notes=True)
         months = {first: stored.replaced_months[first]} if first in stored.replaced_months else {}
-        base = self._with_table(table, StoredTable(stored.schema, [first], replaced_months=months))
+        alone = replace(stored, folders=[first], replaced_keys=[], replaced_months=months)
+        base = self._with_table(table, alone)
         if not stored.replaced_keys:
             return base.stage(Append(table, rows))
-        keys = self._replaced_keys(stored).select(stored.key).distinct()
+        keys = self._scan(table, stored.replaced_keys).select(stored.key).distinct()
         return base.stage(Upsert(table, rows, stored.key, covering=keys))
 
     def after_batch(self, stream: str, batch_id: int) -> Snapshot:
@@ -232,38 +216,35 @@ class Snapshot:
     def _with_table(self, table: str, stored: StoredTable) -> Snapshot:
         return replace(self, tables={**self.tables, table: stored})
 
-    def _replaced_keys(
-        self, stored: StoredTable, months: Collection[int] | None = None
-    ) -> DataFrame:
-        fields = [stored.struct[name] for name in stored.key]
-        return self._scan(stored, stored.replaced_keys, fields, months)
-
     def _scan(
-        self,
-        stored: StoredTable,
-        folders: Sequence[str],
-        fields: Sequence[T.StructField],
-        months: Collection[int] | None,
+        self, table: str, folders: Sequence[str], months: Collection[int] | None = None
     ) -> DataFrame:
-        spark, schema, parts = self.store.spark, T.StructType([*fields, _STEP]), []
-        if plain := [folder for folder in folders if folder not in stored.replaced_months]:
-            rows = spark.read.schema(schema).parquet(*map(self.store.log.resolve, plain))
-            parts.append(rows if months is None else rows.where(trade_month().isin(*months)))
-        wanted = F.lit(True) if months is None else F.col(_MONTH).isin(*months)
-        for folder in folders:
-            if folder in stored.replaced_months:
-                replaced = F.col(_MONTH).isin(stored.replaced_months[folder])
-                rows = self.store._monthly_rows(folder, schema.fields)
-                parts.append(rows.where(wanted & ~replaced).drop(_MONTH))
-        return reduce(DataFrame.unionByName, parts) if parts else no_rows(spark, schema)
-
-    def _without_months(self, stored: StoredTable, months: Collection[int]) -> StoredTable:
+        stored, layout = self.tables[table], LAYOUTS.get(table)
+        spark, path = self.store.spark, self.store.log.resolve
+        schema = T.StructType([*(f for f in stored.struct if f.name != MONTH), _STEP])
+        plain = [path(folder) for folder in folders if folder not in stored.replaced_months]
+        rows = spark.read.schema(schema).parquet(*plain) if plain else no_rows(spark, schema)
+        if layout is None:
+            return rows
+        parts, schema = [rows.withColumn(MONTH, layout.month())], schema.add(MONTH, "integer")
+        for folder in filter(stored.replaced_months.__contains__, folders):
+            rows = layout.read(spark, path(folder), schema.toNullable(), stored.buckets)
+            if stored.buckets:
+                # Spark 4.1 plans on the buckets of a union of bare scans, but then does not align
+                # them, and gives wrong groups. A condition on the rows, even a true one, avoids it.
+                rows = rows.where(F.isnotnull(_STEP.name))
+            parts.append(rows.where(~F.col(MONTH).isin(stored.replaced_months[folder])))
+        rows = reduce(DataFrame.union, parts)
+        return rows if months is None else rows.where(F.col(MONTH).isin(*months))
+
+    def _without_months(self, table: str, months: Collection[int]) -> StoredTable:
         """The entry with these months replaced, and without the folders that then have no rows."""
+        stored = self.tables[table]
         if not stored.by_month:
-            raise ValueError("the table is not partitioned by month")
+            raise ValueError(f"{table} is not partitioned by month")
         hidden = {folder: sorted({*old, *months}) for folder, old in stored.replaced_months.items()}
-        stored = replace(stored, replaced_months=hidden)
-        left = [folder for folder in hidden if not self._scan(stored, [folder], [], None).isEmpty()]
+        draft = self._with_table(table, replace(stored, replaced_months=hidden))
+        left = [folder for folder in hidden if not draft._scan(table, [folder]).isEmpty()]
         return replace(
             stored,
             folders=[folder for folder in stored.folders if folder in left],
@@ -272,25 +253,35 @@ class Snapshot:
         )
 
     def _write(self, change: Change) -> StoredTable:
-        stored, rows = self.tables.get(change.table), change.rows
-        schema = rows.schema
+        table, rows, layout = change.table, change.rows, LAYOUTS.get(change.table)
+        if layout and MONTH not in rows.columns:
+            rows = rows.withColumn(MONTH, layout.month())
+        stored, schema = self.tables.get(table), rows.schema
         if stored:
             notes = [f for f in schema if f.name[0] == "_" and f.name not in stored.struct.names]
             schema = T.StructType([*stored.struct, *notes])
             rows = conform(rows, schema)
         if isinstance(change, Replace) and stored:
-            stored = None if change.months is None else self._without_months(stored, change.months)
+            stored = None if change.months is None else self._without_months(table, change.months)
         before = replace(stored or StoredTable({}), schema=schema.jsonValue())
-        folder, stored = self._write_folder(change.table, rows, before)
+        if layout and not before.folders:
+            before = replace(before, buckets=layout.buckets(self.store.spark))
+        folder, stored = self._write_folder(table, rows, before)
         stored = replace(stored, folders=[*stored.folders, folder])
-        if not isinstance(change, Upsert) or not before.folders:
+        if isinstance(change, Replace) or not before.folders:
             return stored
-        key = list(change.key)
-        if stored.key not in ([], key):
-            raise ValueError(f"{change.table} is upserted by {stored.key}, not by {key}")
-        if change.covering is not None:
-            folder, stored = self._write_folder(change.table, change.covering.select(key), stored)
-        return replace(stored, key=key, replaced_keys=[*stored.replaced_keys, folder])
+        written = [folder]
+        if isinstance(change, Upsert):
+            key = list(change.key)
+            if stored.key not in ([], key):
+                raise ValueError(f"{table} is upserted by {stored.key}, not by {key}")
+            if change.covering is not None:
+                folder, stored = self._write_folder(table, change.covering.select(key), stored)
+                written.append(folder)
+            stored = replace(stored, key=key, replaced_keys=[*stored.replaced_keys, folder])
+        # An increment without rows leaves the table as it is, so nothing derived becomes stale.
+        is_empty = self._with_table(table, stored)._scan(table, written).isEmpty()
+        return self.tables[table] if is_empty else stored
 
     def _write_folder(
         self, table: str, rows: DataFrame, stored: StoredTable
@@ -299,11 +290,8 @@ class Snapshot:
         folder = f"{table}/{self.step:08d}-{uuid.uuid4().hex}"
         path = self.store.log.resolve(folder)
         stamped = rows.withColumn(_STEP.name, F.lit(self.step).cast("bigint"))
-        if table not in _MONTHLY_TABLES:
+        if table not in LAYOUTS or MONTH not in rows.columns:
             stamped.write.parquet(path)
             return folder, stored
-        # Rebalancing gives each month files of a good size, and splits a month that is large.
-        dealt = stamped.withColumn(_MONTH, trade_month()).hint("rebalance", _MONTH)
-        ordered = dealt.sortWithinPartitions(_MONTH, "company_id", "trade_date")
-        ordered.write.partitionBy(_MONTH).parquet(path)
+        LAYOUTS[table].write(stamped, path, stored.buckets)
         return folder, replace(stored, replaced_months={**stored.replaced_months, folder: []})

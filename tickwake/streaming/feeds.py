@@ -29,6 +29,12 @@ WINDOWS = Feed(
     streamed=["price_history"],
     static=["guidance_events", "guidance_metrics", "benchmark_history"],
 )
+INDEX = Feed(
+    "benchmark_history",
+    prices.revise_benchmark,
+    streamed=["benchmark_history"],
+    static=["guidance_events", "guidance_metrics", "price_history"],
+)
 SECTORS = Feed(
     summaries.SECTOR_REACTIONS,
     summaries.track_sector_reactions,
@@ -43,4 +49,6 @@ TIMELINE = Feed(
     static=["companies", "guidance_events"],
 )
 
-FEEDS = {feed.table: feed for feed in (INTAKE, BURSTS, FILINGS, BARS, WINDOWS, SECTORS, TIMELINE)}
+FEEDS = {
+    feed.table: feed for feed in (INTAKE, BURSTS, FILINGS, BARS, WINDOWS, INDEX, SECTORS, TIMELINE)
+}

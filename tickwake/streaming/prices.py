@@ -1,16 +1,19 @@
-"""Steps for a stream of price versions."""
+"""Steps for streams of stock and index bars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.domain import StudyRules
 from tickwake.jobs import event_study
+from tickwake.jobs.benchmarks import stage_index_bars
 from tickwake.jobs.load import screen_arrivals
-from tickwake.jobs.prices import BAR_KEY
+from tickwake.jobs.prices import BAR_KEY, with_superseded_apart
 from tickwake.operators.joins import narrow_to
 from tickwake.operators.versions import latest_versions
+from tickwake.plans.reach import reached_by_index, reached_by_prices
+from tickwake.sources.layouts import SUPERSEDED, month_of
 from tickwake.sources.schemas import BAR, names_of, schema_of
-from tickwake.sources.store import Append, Snapshot, Upsert, trade_month
+from tickwake.sources.store import Append, Snapshot, Upsert
 from tickwake.workspace import materialize
 
 CURRENT_BARS = "current_bars"
@@ -22,7 +25,8 @@ def upsert_bars(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
     bars = latest_versions(batch, BAR_KEY, columns, F.count("*").alias("versions"))
     if CURRENT_BARS in snapshot:
         bars = materialize(bars)
-        nearby = snapshot.read(CURRENT_BARS, bars.agg(F.collect_set(trade_month())).first()[0])
+        months = bars.agg(F.collect_set(month_of("trade_date"))).first()[0]
+        nearby = snapshot.read(CURRENT_BARS, months)
         stored = narrow_to(nearby, bars.select(BAR_KEY)).join(bars, BAR_KEY, "left_semi")
         versions = F.sum("versions").alias("versions")
         bars = latest_versions(bars.unionByName(stored), BAR_KEY, columns, versions)
@@ -41,14 +45,27 @@ def revise_windows(
     rules = event_study.stored_rules(snapshot, rules)
     for table in ("price_history", "event_windows"):
         snapshot = snapshot.create(table, schema_of(table))
-    months = batch.agg(F.collect_set(trade_month())).first()[0]
-    version = ["id", *BAR_KEY]
-    stored = narrow_to(snapshot.read("price_history", months).select(version), batch.select("id"))
-    unseen = materialize(batch.join(stored, version, "left_anti").distinct())
-    screened, bars = screen_arrivals(snapshot, "price_history", unseen)
-    staged = screened.stage(Append("price_history", bars))
+    extent = F.min("id"), F.max("id"), F.collect_set(month_of("trade_date"))
+    lowest, highest, months = batch.agg(*extent).first()
+    nearby = snapshot.read("price_history", [*months, SUPERSEDED])
+    stored = narrow_to(nearby.where(F.col("id").between(lowest, highest)), batch.select("id"))
+    screened, bars = screen_arrivals(snapshot, "price_history", batch, stored)
+    staged = screened.stage(Append("price_history", with_superseded_apart(bars)))
     if event_study.QUARANTINE not in snapshot:
         return event_study.stage_full_study(staged, rules)
-    events = event_study.events_reached_by(staged.read("guidance_events"), bars, rules)
-    studied, _ = event_study.stage_partial_study(staged, events, rules)
+    events = reached_by_prices(staged, bars, rules)
+    studied, _ = event_study.stage_partial_study(staged, [events], rules)
+    return studied
+
+
+def revise_benchmark(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
+    """Like :func:`revise_windows`, for new versions of ``benchmark_history``."""
+    rules = event_study.stored_rules(snapshot)
+    for table in ("benchmark_history", "event_windows"):
+        snapshot = snapshot.create(table, schema_of(table))
+    staged = stage_index_bars(snapshot, batch)
+    if event_study.QUARANTINE not in snapshot:
+        return event_study.stage_full_study(staged, rules)
+    events = reached_by_index(snapshot, staged, rules)
+    studied, _ = event_study.stage_partial_study(staged, [events], rules)
     return studied
