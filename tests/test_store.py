@@ -107,7 +107,7 @@ def test_the_highest_id_comes_from_the_rows_and_not_from_the_manifest(store, bar
 
 
 def test_bucketed_folders_give_whole_groups_and_leave_no_catalog_entry(spark, tmp_path):
-    rows = [{"company_id": n % 5, "trade_date": "2024-01-31"} for n in range(20)]
+    rows = [{"company_id": n % 5, "trade_date": f"2024-01-{n}"} for n in range(10, 30)]
     delivery = Append("price_history", frame(spark, "price_history", rows))
     stored = Store(spark, str(tmp_path / "Ann's store 100%")).snapshot().stage(delivery)
     with settings(spark, {BUCKETS_SETTING: 3}):
