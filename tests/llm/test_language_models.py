@@ -3,11 +3,13 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, in_id_order, prose, table, with_clashes
+from tickwake.llm.count_shards import Routes
 from tickwake.llm.language_models import _words, cross_entropy_difference
 
 
@@ -15,7 +17,7 @@ def ids(spark, values):
     return with_clashes(table(spark, [(value,) for value in values], "doc_id bigint"))
 
 
-def by_counting(rows, target, order, smoothing=256.0) -> list[tuple]:
+def by_counting(rows, target, order, smoothing=256.0, every=1) -> list[tuple]:
     texts = [(text or "").lower().split() for _, text in rows]
     uses = Counter(word for words in texts for word in words)
     known = {word for word in uses if uses[word] > 1}
@@ -42,16 +44,22 @@ def by_counting(rows, target, order, smoothing=256.0) -> list[tuple]:
     sizes = [len(events(text)) for text in texts]
     scale = sum(size for size, inside in zip(sizes, chosen) if inside) / sum(sizes)
     scores = []
-    for at, text in enumerate(texts):
+    for at, text in list(enumerate(texts))[::every]:
         inner = entropy(text, [t for n, t in enumerate(texts) if n != at and chosen[n]], 1)
         outer = entropy(text, texts[:at] + texts[at + 1 :], scale)
         scores.append((rows[at][0], sizes[at] - 1, inner, outer, inner - outer))
     return scores
 
 
-@pytest.mark.parametrize("order, block_bytes", [(1, 1 << 22), (2, 300), (3, 1000), (14, 1000)])
-def test_scores_equal_those_of_models_without_the_document(spark, monkeypatch, order, block_bytes):
-    monkeypatch.setattr("tickwake.llm.language_models._NGRAMS_PER_SHARD", 40)
+@pytest.mark.parametrize(
+    "order, block_bytes, receivers",
+    [(1, 1 << 22, 512), (2, 300, 512), (3, 1000, 512), (14, 1000, 512), (2, 300, 4)],
+)
+def test_scores_equal_those_of_models_without_the_document(
+    spark, monkeypatch, order, block_bytes, receivers
+):
+    monkeypatch.setattr("tickwake.llm.count_shards._KEYS_PER_SHARD", 40)
+    monkeypatch.setattr("tickwake.llm.count_shards._MOST_RECEIVERS", receivers)
     rows = [(n, prose(n, 10 + 5 * n)) for n in range(20)]
     rows += [(20, None), (21, ""), (22, " \n"), (None, "THE of"), rows[0]]
     rows.append((23, ("é" * 40 + " ") * 3))
@@ -62,6 +70,13 @@ def test_scores_equal_those_of_models_without_the_document(spark, monkeypatch, o
     assert_same_rows(scored.collect(), by_counting(rows, target, order))
 
 
+@pytest.mark.parametrize("shards, levels", [(100, 1), (512, 1), (50_000, 2), (10**8, 3)])
+def test_a_block_sends_few_messages_however_many_shards_there_are(shards, levels):
+    routes, keys = Routes.plan(0, shards), np.random.default_rng(0).integers(-(2**63), 2**63, 10**5)
+    assert routes.levels == levels and shards <= routes.shards < 1.1 * shards
+    assert len(routes.messages(0, keys, np.ones((1, len(keys))))) <= 512
+
+
 @pytest.mark.parametrize("stray", [b"\xff", b"\x80", b"a"])
 def test_the_memory_after_a_text_does_not_change_its_words(stray):
     # Bytes made up for the test lie directly behind the text, also in memory that is used again.

@@ -7,39 +7,33 @@ scaled to the size of the target, so that they differ only in the text they have
 The vocabulary and the counts grow with the corpus and never leave the cluster. Documents are packed
 into blocks of tokens. Each block sends its distinct words, counted already, to the shards that own
 them, and asks for their ids. It then sends its distinct n-grams alike, and asks for their totals.
-The commonest n-gram thus travels once per block. A shard streams first the counts and then the
-questions past one entry per key, so its memory is bounded however many blocks there are.
+The commonest n-gram thus travels once per block. See :mod:`tickwake.llm.count_shards`.
 
 A word's key is a 64-bit hash, and so is that of an n-gram whose ids do not fit 63 bits together.
 Among n such keys, some two are equal and share their counts with a chance of about n**2 / 2**65.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.llm.columns import whole_text
+from tickwake.llm.count_shards import MESSAGE, Routes, from_bytes, to_bytes
 from tickwake.operators.joins import salted_join
 from tickwake.workspace import materialize, materialize_columns
 
 _END, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_NGRAMS_PER_SHARD = 1 << 21
-_ROWS_AT_A_TIME = 256
+# The multiplier of Fibonacci hashing, which spreads the numbers of n-grams over the shards.
+_GOLDEN = 0x9E3779B97F4A7C15
 _BLOCK = "doc_ids array<bigint>, lengths array<int>, tokens binary, hashes binary, n_hashes bigint"
-_MESSAGE = "shard bigint, block bigint, keys binary, counts binary"
-_WORD_IDS = "shard bigint, block bigint, ids binary, shard_words bigint"
-_TOTALS = "shard bigint, block bigint, counts binary"
 _SCORES = "doc_id bigint, n_words bigint, target_entropy double, background_entropy double"
 
 
@@ -74,51 +68,58 @@ def cross_entropy_difference(
         packed.withColumn("block", F.monotonically_increasing_id()), "token-blocks"
     )
     members = materialize(_target_members(blocks, target))
-    sizes = members.agg(F.sum("target_tokens"), F.sum("all_tokens")).fillna(0).first()
+    totals = F.count("*"), F.sum("target_tokens"), F.sum("all_tokens")
+    senders, *sizes = members.agg(*totals).fillna(0).first()
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    word_ids, words, base = _number_words(blocks, partitions)
-    shards = max(partitions, math.ceil(min(order * sizes[1], base**order) / _NGRAMS_PER_SHARD))
-    models = _Models(order, words, base, smoothing, tuple(sizes), shards)
+    word_ids, words, base = _number_words(blocks, senders, partitions)
+    routes = Routes.plan(min(order * sizes[1], base**order), partitions, _GOLDEN)
+    models = _Models(order, words, base, smoothing, tuple(sizes), routes)
 
     marked = (
         blocks.drop("hashes", "n_hashes")
         .join(members.select("block", "targets"), "block")
         .join(word_ids, "block", "left")
     )
-    totals = _ask_shards(marked.mapInArrow(models.count_ngrams, _MESSAGE), _tell_totals, _TOTALS)
+    messages = marked.mapInArrow(models.count_ngrams, MESSAGE)
+    answered = routes.ask(messages, senders, lambda _, counts: (counts, 0)).where("block >= 0")
     scored = (
         marked.groupBy("block")
-        .cogroup(totals.groupBy("block"))
+        .cogroup(answered.groupBy("block"))
         .applyInArrow(lambda block, replies: models.score(block, replies), _SCORES)
     )
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
-def _number_words(blocks: DataFrame, partitions: int) -> tuple[DataFrame, int, int]:
+def _number_words(blocks: DataFrame, senders: int, partitions: int) -> tuple[DataFrame, int, int]:
     """The ``word_ids`` of each block with words, the vocabulary's size, and a bound on the ids."""
-    listed = blocks.agg(F.sum("n_hashes")).first()[0] or 0
-    shards = max(partitions, math.ceil(listed / _NGRAMS_PER_SHARD))
+    routes = Routes.plan(blocks.agg(F.sum("n_hashes")).first()[0] or 0, partitions)
     messages = blocks.select("block", "tokens", "hashes").mapInArrow(
-        partial(_count_words, shards), _MESSAGE
+        partial(_count_words, routes), MESSAGE
     )
     replies = materialize_columns(
-        _ask_shards(messages, partial(_tell_ids, shards), _WORD_IDS), "word-ids"
+        routes.ask(messages, senders, partial(_tell_ids, routes.shards)), "word-ids"
     )
-    sizes = replies.select("shard", "shard_words").distinct()
-    words, most = sizes.agg(F.sum("shard_words"), F.max("shard_words")).fillna(0).first()
+    words, most = replies.agg(F.sum("digest"), F.max("digest")).fillna(0).first()
     # Shards own ranges of hashes, so their replies in order follow the block's sorted hashes.
-    in_order = F.sort_array(F.collect_list(F.struct("shard", "ids")))["ids"]
-    word_ids = replies.groupBy("block").agg(in_order.alias("word_ids"))
-    return word_ids, words, _FIRST_WORD + most * shards
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "answers")))["answers"]
+    word_ids = replies.where("block >= 0").groupBy("block").agg(in_order.alias("word_ids"))
+    return word_ids, words, _FIRST_WORD + most * routes.shards
 
 
-def _count_words(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct words with their counts, in one row per shard."""
+def _count_words(routes: Routes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The messages with each block's distinct words and their counts."""
     for block in _each_row(batches):
-        hashes = _from_bytes(block["hashes"][0].as_py()).cumsum()
-        uses = np.bincount(_from_bytes(block["tokens"][0].as_py()))
+        hashes = from_bytes(block["hashes"][0].as_py()).cumsum()
+        uses = np.bincount(from_bytes(block["tokens"][0].as_py()))
         if len(hashes):
-            yield _messages(block, hashes, uses[np.newaxis, 1:], *_deal_hashes(hashes, shards))
+            yield routes.messages(block["block"][0].as_py(), hashes, uses[np.newaxis, 1:])
+
+
+def _tell_ids(shards: int, shard: int, totals: np.ndarray) -> tuple[np.ndarray, int]:
+    """Number a shard's repeated words in steps of ``shards``, so that no two share an id."""
+    repeated = totals > 1
+    ids = _FIRST_WORD + shard + (repeated.cumsum(axis=1) - 1) * shards
+    return np.where(repeated, ids, _UNKNOWN), int(repeated.sum())
 
 
 def _target_members(blocks: DataFrame, target: DataFrame) -> DataFrame:
@@ -151,25 +152,22 @@ class _Models:
     base: int
     smoothing: float
     tokens: tuple[int, int]
-    shards: int
+    routes: Routes
 
     def count_ngrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's distinct n-grams with their counts, in one row per shard."""
+        """The messages with each block's distinct n-grams and their counts."""
         for block in _each_row(batches):
             tokens, lengths, in_target = _unpack(block)
             chosen = in_target.repeat(lengths)
             orders = [_count(row, chosen) for row in self._ngrams(tokens, lengths)]
             distinct, counts = map(np.hstack, zip(*orders))
-            yield _messages(block, distinct, counts, *self._deal(distinct))
+            yield self.routes.messages(block["block"][0].as_py(), distinct, counts)
 
     def score(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """The cross-entropies of one block's documents, from the totals of its n-grams."""
         tokens, lengths, in_target = _unpack(block)
         orders = [np.unique(row, return_inverse=True) for row in self._ngrams(tokens, lengths)]
-        distinct = np.concatenate([ngrams for ngrams, _ in orders])
-        totals = np.empty((2, len(distinct)))
-        for part, reply in zip(self._deal(distinct)[1], replies.sort_by("shard")["counts"]):
-            totals[:, part] = _from_bytes(reply.as_py()).reshape(2, -1)
+        totals = self.routes.answers(np.concatenate([ngrams for ngrams, _ in orders]), replies)
 
         ends = lengths.cumsum()
         starts, document = ends - lengths, np.arange(len(lengths)).repeat(lengths)
@@ -205,10 +203,6 @@ class _Models:
             padding = shift(padding) + _END
         return np.stack(rows)
 
-    def _deal(self, ngrams: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The shards that own some of ``ngrams``, by Fibonacci hashing, and the places of these."""
-        return _deal_hashes(ngrams.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15), self.shards)
-
 
 def _count(ngrams: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``ngrams``, and their counts in the target and in the background."""
@@ -227,95 +221,6 @@ def _scramble(numbers: np.ndarray) -> np.ndarray:
     return (bits ^ (bits >> 31)).view(np.int64)
 
 
-def _deal_hashes(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The shards that own some of ``hashes``, each an equal range, and the places of these."""
-    owners = (hashes.view(np.uint64) >> 32) * shards >> 32
-    owners = owners.astype(np.min_scalar_type(shards))
-    found, sizes = np.unique(owners, return_counts=True)
-    return found, np.split(np.argsort(owners, kind="stable"), sizes.cumsum()[:-1])
-
-
-def _messages(
-    block: pa.RecordBatch,
-    keys: np.ndarray,
-    counts: np.ndarray,
-    shards: np.ndarray,
-    parts: list[np.ndarray],
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "shard": shards.astype(np.int64),
-            "block": np.full(len(shards), block["block"][0].as_py()),
-            "keys": [_to_bytes(np.diff(keys[part], prepend=0)) for part in parts],
-            "counts": [_to_bytes(counts[:, part]) for part in parts],
-        }
-    )
-
-
-def _ask_shards(messages: DataFrame, tell: Callable, schema: str) -> DataFrame:
-    """Send each message twice: with its counts, and without them as a question for ``tell``."""
-    return (
-        messages.selectExpr("shard", "block", "keys", "explode(array(counts, NULL)) AS counts")
-        .repartition("shard")
-        .sortWithinPartitions("shard", F.isnull("counts"))
-        .mapInArrow(partial(_answer, tell), schema)
-    )
-
-
-def _answer(tell: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reply to the messages without counts, which within a shard follow all that have some."""
-    messages = (
-        message
-        for batch in batches
-        for first in range(0, len(batch), _ROWS_AT_A_TIME)
-        for message in batch.slice(first, _ROWS_AT_A_TIME).to_pylist()
-    )
-    for shard, of_shard in groupby(messages, itemgetter("shard")):
-        phases = (phase for _, phase in groupby(of_shard, lambda message: not message["counts"]))
-        known, totals = _add_up(next(phases))
-        questions = (
-            (message["block"], np.searchsorted(known, _from_bytes(message["keys"]).cumsum()))
-            for message in next(phases)
-        )
-        replies = tell(shard, totals, questions)
-        while some := list(islice(replies, _ROWS_AT_A_TIME)):
-            yield pa.RecordBatch.from_pylist(some)
-
-
-def _add_up(messages: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of ``messages`` in order, and their total counts."""
-
-    def merged(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-        listed, counts = map(np.hstack, zip(*parts))
-        known, places = np.unique(listed, return_inverse=True)
-        return known, np.array([np.bincount(places, row) for row in counts], np.int64)
-
-    pending, waiting = [], 0
-    for message in messages:
-        if waiting > _NGRAMS_PER_SHARD // 2:
-            pending, waiting = [merged(pending)], 0
-        keys = _from_bytes(message["keys"]).cumsum()
-        pending.append((keys, _from_bytes(message["counts"]).reshape(-1, len(keys))))
-        waiting += len(keys)
-    return merged(pending)
-
-
-def _tell_ids(
-    shards: int, shard: int, totals: np.ndarray, questions: Iterable[tuple]
-) -> Iterator[dict]:
-    """Number a shard's repeated words in steps of ``shards``, so that no two share an id."""
-    repeated = totals[0] > 1
-    ids = np.where(repeated, _FIRST_WORD + shard + (repeated.cumsum() - 1) * shards, _UNKNOWN)
-    words = int(repeated.sum())
-    for block, places in questions:
-        yield {"shard": shard, "block": block, "ids": _to_bytes(ids[places]), "shard_words": words}
-
-
-def _tell_totals(shard: int, totals: np.ndarray, questions: Iterable[tuple]) -> Iterator[dict]:
-    for block, places in questions:
-        yield {"shard": shard, "block": block, "counts": _to_bytes(totals[:, places])}
-
-
 def _each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
 
@@ -355,8 +260,8 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(block)], block["doc_id"]),
                 "lengths": pa.array([counts + 1], pa.list_(pa.int32())),
-                "tokens": [_to_bytes(tokens)],
-                "hashes": [_to_bytes(np.diff(hashes.view(np.int64), prepend=0))],
+                "tokens": [to_bytes(tokens)],
+                "hashes": [to_bytes(np.diff(hashes.view(np.int64), prepend=0))],
                 "n_hashes": [len(hashes)],
             }
         )
@@ -364,20 +269,9 @@ def _pack(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 def _unpack(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's token ids, and each document's number of them and whether it is in the target."""
-    ids = np.concatenate([[_END], *map(_from_bytes, block["word_ids"][0].as_py() or [])])
-    tokens = ids[_from_bytes(block["tokens"][0].as_py())]
+    ids = np.concatenate([[_END], *map(from_bytes, block["word_ids"][0].as_py() or [])])
+    tokens = ids[from_bytes(block["tokens"][0].as_py())]
     lengths = block["lengths"][0].values.to_numpy().astype(np.int64)
     in_target = np.zeros(len(lengths), bool)
     in_target[block["targets"][0].values.to_numpy()] = True
     return tokens, lengths, in_target
-
-
-def _to_bytes(numbers: np.ndarray) -> bytes:
-    """Integers compressed, which works far better once their bytes are grouped by significance."""
-    planes = numbers.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(planes.tobytes(), 1)
-
-
-def _from_bytes(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.ravel().view("<i8")
