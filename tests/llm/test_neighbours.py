@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from tests.builders import plan_of
 from tests.llm.corpus import table, with_clashes
+from tickwake.llm import neighbours
 from tickwake.llm.neighbours import build_index, nearest_neighbours
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -21,10 +23,10 @@ def search(spark, rows, wanted="true", **settings) -> dict[int, list[tuple]]:
 
 def recall(found: dict[int, list[tuple]], points: np.ndarray) -> float:
     hits = 0
-    for query, neighbours in found.items():
+    for query, nearest in found.items():
         distances = np.linalg.norm(points.astype(float) - points[query], axis=1)
-        assert [d for _, d in neighbours] == pytest.approx([distances[n] for n, _ in neighbours])
-        hits += len({n for n, _ in neighbours} & set(np.argsort(distances)[1:11]))
+        assert [d for _, d in nearest] == pytest.approx([distances[n] for n, _ in nearest])
+        hits += len({n for n, _ in nearest} & set(np.argsort(distances)[1:11]))
     return hits / (10 * len(found))
 
 
@@ -38,6 +40,21 @@ def test_recall_is_high_and_distances_are_exact(spark, dimensions, spread):
     assert recall(found, points) >= 0.98
 
 
+def test_passes_give_the_same_neighbours_and_never_shuffle_the_index(spark, monkeypatch):
+    plans = []
+
+    def explain_and_write(rows, purpose, write=neighbours.materialize_columns):
+        plans.extend([plan_of(rows)] * (purpose == "neighbours"))
+        return write(rows, purpose)
+
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(600, 8)).astype(np.float32)))
+    at_once = search(spark, rows, "vec_id % 10 = 0")
+    monkeypatch.setattr(neighbours, "materialize_columns", explain_and_write)
+    assert search(spark, rows, "vec_id % 10 = 0", tile_values=80, pass_values=160) == at_once
+    shuffles = [step for plan in plans for step in plan.split("\n\n")[1:] if ") Exchange" in step]
+    assert len(plans) == len(shuffles) == 3 and not any("vectors" in step for step in shuffles)
+
+
 def test_the_error_bound_decides_what_is_measured(spark):
     points = np.random.default_rng(6).normal(size=(6000, 64)).astype(np.float32)
     careless = search(spark, list(enumerate(points)), "vec_id % 100 = 0", confidence=0.0)

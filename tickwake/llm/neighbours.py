@@ -3,31 +3,37 @@
 Each vector keeps one bit per dimension, the signs of its rotated offset from a centre, and two
 scalars. These give an unbiased estimate of its inner product with a query, and a bound on the
 error (Gao and Long, "RaBitQ", 2024). Only the vectors that the bound cannot rule out are measured
-exactly. Blocks of queries meet shards of the index in tiles of bounded size, so neither side is
-broadcast, and rows are not grouped by content, so equal vectors make no hot group.
+exactly.
+
+The index is searched where it is read, so neither codes nor vectors are ever shuffled. The queries
+come to it by broadcast, in passes of bounded size. Rows are not grouped by content, so equal
+vectors make no hot group.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwake.operators.ranking import top_rows
 from tickwake.workspace import materialize_columns
 
 _BLOCK = (
     "ids array<bigint>, centre array<double>, codes array<bigint>, radii array<double>,"
     " alignments array<double>, vectors array<double>, dimensions int, size int"
 )
+_QUERIES = "query_ids array<bigint>, query_vectors array<double>, dimensions int, components bigint"
 _FOUND = "query_id bigint, vec_id bigint, distance double"
 # A query is rounded to this many bits per dimension, so that inner products are bit counts.
 _QUERY_BITS = 5
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -53,11 +59,11 @@ def build_index(vectors: DataFrame, seed: int = 0) -> VectorIndex:
     """Code every row of ``vec_id`` and ``embedding``, without a sample or a shuffle.
 
     Rows with a null id take no part, nor do vectors that are null, empty or zero or that hold a
-    null or non-finite component. Repeated rows are indexed as often as they occur.
+    null or non-finite component. Repeated rows are indexed as often as they occur, and an empty
+    table gives an index that finds nothing.
     """
     blocks = _usable(vectors).mapInArrow(partial(_encode, seed), _BLOCK)
-    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return VectorIndex(materialize_columns(numbered, "vector-index"), seed)
+    return VectorIndex(materialize_columns(blocks, "vector-index"), seed)
 
 
 def nearest_neighbours(
@@ -65,38 +71,36 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     confidence: float = 2.5,
-    tile_values: int = 1 << 20,
+    tile_values: int = 1 << 19,
+    pass_values: int = 1 << 23,
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id``, ``distance``.
 
     Distances are Euclidean and exact, and ties go to the smaller id. A vector is measured unless
-    its estimate is ``confidence`` standard errors too far. A tile holds about ``tile_values``
-    vector components of either side.
+    its estimate is ``confidence`` standard errors too far. One pass over the index answers
+    queries with ``pass_values`` vector components in all, 64 MB by default, and at most one tile
+    more. A block of the index meets them in tiles of ``tile_values``.
 
     Queries are rows like those of the index, under the same rules. One that is repeated is asked
     once, and of several vectors under one id the first in sort order is. Candidates are the rows
     with another id and as many dimensions; if they are fewer than ``k``, all are returned.
     """
-    asked = materialize_columns(
-        _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector")), "vector-queries"
-    ).withColumn("dimensions", F.size("vector"))
-    shards = _parts(index.blocks, F.col("size").cast("long") * F.col("dimensions"), tile_values)
-    query_blocks = _parts(asked, F.col("dimensions"), tile_values)
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
-    tile = ("dimensions", "shard", "query_block")
-    blocks = index.blocks.withColumn("shard", F.pmod(F.hash("block"), F.lit(shards)))
-    asked = asked.withColumn("query_block", F.pmod(F.hash("vec_id"), F.lit(query_blocks)))
-    found = (
-        blocks.withColumn("query_block", every(query_blocks))
-        .groupBy(*tile)
-        .cogroup(asked.withColumn("shard", every(shards)).groupBy(*tile))
-        .applyInArrow(partial(_search, seed=index.seed, k=k, confidence=confidence), _FOUND)
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "distance").where(f"rank <= {k}")
+    asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    tiles = asked.mapInArrow(partial(_tile, tile_values), _QUERIES)
+    tiles = materialize_columns(tiles.withColumn("tile", F.monotonically_increasing_id()), "tiles")
+    earlier = F.sum("components").over(Window.orderBy("tile")) - F.col("components")
+    passes = tiles.select("tile", F.floor(earlier / pass_values).alias("number")).groupBy("number")
+    search = partial(_search, seed=index.seed, k=k, confidence=confidence)
+
+    def answer(first: int, last: int) -> DataFrame:
+        chosen = F.broadcast(tiles.where(F.col("tile").between(first, last)))
+        found = index.blocks.join(chosen, "dimensions").mapInArrow(search, _FOUND)
+        nearest = top_rows(found, ["query_id"], ["distance", "vec_id"], k)
+        ranked = nearest.selectExpr("query_id", "position AS rank", "vec_id", "distance")
+        return materialize_columns(ranked, "neighbours")
+
+    extents = passes.agg(F.min("tile"), F.max("tile")).drop("number").collect() or [(0, 0)]
+    return reduce(DataFrame.union, [answer(*extent) for extent in extents])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -107,11 +111,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.dropna().where(finite & F.exists("vector", lambda value: value != 0))
 
 
-def _parts(rows: DataFrame, values: Column, tile_values: int) -> int:
-    ((total,),) = rows.agg(F.sum(values)).collect()
-    return math.ceil((total or 1) / tile_values)
-
-
 def _rotation(dimensions: int, seed: int) -> np.ndarray:
     """A random isometry into the next multiple of 64 dimensions."""
     padded = 64 * math.ceil(dimensions / 64)
@@ -119,44 +118,61 @@ def _rotation(dimensions: int, seed: int) -> np.ndarray:
     return basis.T
 
 
-def _encode(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_dimensions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and the matrix of each batch's vectors of one length."""
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"])
         for dimensions in pc.unique(lengths).to_pylist():
             rows = batch.filter(pc.equal(lengths, dimensions))
             vectors = rows["vector"].flatten().to_numpy().reshape(-1, dimensions)
-            centre = vectors.mean(axis=0)
-            offsets = (vectors - centre) @ _rotation(dimensions, seed)
-            radii = np.linalg.norm(offsets, axis=1)
-            along_code = np.abs(offsets).sum(axis=1) / math.sqrt(offsets.shape[1])
-            alignments = np.divide(along_code, radii, out=np.ones(len(rows)), where=radii > 0)
-            codes = _packed(offsets > 0).view(np.int64)
-            block = _Block(rows["vec_id"].to_numpy(), centre, codes, radii, alignments, vectors)
-            columns = {name: [values.ravel()] for name, values in block._asdict().items()}
-            shape = {"dimensions": np.int32([dimensions]), "size": np.int32([len(rows)])}
-            yield pa.record_batch(columns | shape)
-
-
-def _search(blocks: pa.Table, queries: pa.Table, seed: int, k: int, confidence: float) -> pa.Table:
-    """The nearest rows of one shard for one block of queries."""
-    query_ids = queries["vec_id"].to_numpy()
-    vectors = queries["vector"].to_numpy()
-    nothing = (np.empty(0, np.int64), np.empty(0))
-    best = [nothing] * len(queries)
-    rotation = _rotation(len(vectors[0]), seed) if len(queries) else None
-    for at in range(len(blocks)):
-        block = _Block(*(blocks[name][at].values.to_numpy() for name in _Block._fields))
+            yield rows["vec_id"].to_numpy(), vectors
+
+
+def _encode(seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, vectors in _by_dimensions(batches):
+        (size, dimensions), centre = vectors.shape, vectors.mean(axis=0)
+        offsets = (vectors - centre) @ _rotation(dimensions, seed)
+        radii = np.linalg.norm(offsets, axis=1)
+        along_code = np.abs(offsets).sum(axis=1) / math.sqrt(offsets.shape[1])
+        alignments = np.divide(along_code, radii, out=np.ones(size), where=radii > 0)
+        codes = _packed(offsets > 0).view(np.int64)
+        block = _Block(ids, centre, codes, radii, alignments, vectors)
+        columns = {name: [values.ravel()] for name, values in block._asdict().items()}
+        shape = {"dimensions": np.int32([dimensions]), "size": np.int32([size])}
+        yield pa.record_batch(columns | shape)
+
+
+def _tile(tile_values: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for ids, vectors in _by_dimensions(batches):
+        step = max(tile_values // vectors.shape[1], 1)
+        for rows in (slice(first, first + step) for first in range(0, len(ids), step)):
+            queries = {"query_ids": [ids[rows]], "query_vectors": [vectors[rows].ravel()]}
+            shape = {"dimensions": np.int32(vectors.shape[1:]), "components": [vectors[rows].size]}
+            yield pa.record_batch(queries | shape)
+
+
+def _search(
+    pairs: Iterator[pa.RecordBatch], seed: int, k: int, confidence: float
+) -> Iterator[pa.RecordBatch]:
+    """The nearest rows in a task's blocks. What a query has found bounds its search in the next."""
+    nothing, best = (np.empty(0, np.int64), np.empty(0)), {}
+    rotation = lru_cache(maxsize=1)(partial(_rotation, seed=seed))
+    for pair in (batch.slice(at, 1) for batch in pairs for at in range(len(batch))):
+        names = "query_ids", "query_vectors", *_Block._fields
+        query_ids, queries, *fields = (pair[name][0].values.to_numpy() for name in names)
+        block = _Block(*fields)
         block = block._replace(
             codes=block.codes.view(np.uint64).reshape(len(block.ids), -1),
             vectors=block.vectors.reshape(len(block.ids), -1),
         )
-        for n, (query_id, query) in enumerate(zip(query_ids, vectors)):
-            estimates, errors = _estimate(block, (query - block.centre) @ rotation)
-            others = np.flatnonzero(block.ids != query_id)
-            best[n] = _rerank(block, query, others, estimates, confidence * errors, best[n], k)
-    ids, distances = map(np.concatenate, zip(nothing, *best))
-    asked_by = query_ids.repeat(np.int64([len(found) for found, _ in best]))
-    return pa.table({"query_id": asked_by, "vec_id": ids, "distance": distances})
+        for query_id, query in zip(query_ids.tolist(), queries.reshape(len(query_ids), -1)):
+            estimates, errors = _estimate(block, (query - block.centre) @ rotation(len(query)))
+            others, found = np.flatnonzero(block.ids != query_id), best.get(query_id, nothing)
+            lower_bounds = estimates - confidence * errors
+            best[query_id] = _rerank(block, query, others, lower_bounds, found, k)
+    ids, distances = map(np.concatenate, zip(nothing, *best.values()))
+    asked_by = np.int64(list(best)).repeat(np.int64([len(found) for found, _ in best.values()]))
+    yield pa.record_batch({"query_id": asked_by, "vec_id": ids, "distance": distances})
 
 
 def _estimate(block: _Block, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,26 +196,27 @@ def _rerank(
     block: _Block,
     query: np.ndarray,
     rows: np.ndarray,
-    estimates: np.ndarray,
-    margins: np.ndarray,
+    lower_bounds: np.ndarray,
     best: tuple[np.ndarray, np.ndarray],
     k: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Improve the ``best`` ids and distances by those of ``rows`` that might be nearer."""
+    """Improve the ``best`` ids and distances by those of ``rows`` that might be nearer.
 
-    def measured(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    Rows are measured in growing batches, lowest bounds first, so each batch rules out more of them.
+    """
+    batch = k
+    while len(rows):
+        bounds, last = lower_bounds[rows], min(batch, len(rows)) - 1
+        cutoff = np.partition(bounds, last)[last]
+        # Copies have the same bound but for rounding, so ties among them are all measured.
+        later = bounds > cutoff + abs(cutoff) * _ROUNDING
+        chosen = rows[~later]
         ids = np.append(best[0], block.ids[chosen])
         distances = np.append(best[1], np.sqrt(((block.vectors[chosen] - query) ** 2).sum(axis=1)))
         nearest = np.lexsort((ids, distances))[:k]
-        return ids[nearest], distances[nearest]
-
-    if len(rows) <= k:
-        return measured(rows)
-    likeliest = rows[np.argpartition(estimates[rows], k)[:k]]
-    lower_bounds = estimates - margins
-    # Copies of the likeliest rows have the same bounds, so ties among them are all measured.
-    reach = max(measured(likeliest)[1][-1] ** 2, lower_bounds[likeliest].max())
-    return measured(rows[~(lower_bounds[rows] > reach * (1 + 1e-9))])
+        best, batch = (ids[nearest], distances[nearest]), 4 * batch
+        rows = rows[later & (bounds <= best[1][-1] ** 2 * (1 + _ROUNDING))]
+    return best
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:
