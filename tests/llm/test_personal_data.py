@@ -1,4 +1,4 @@
-"""Anchor expansion against plain patterns. All addresses and numbers are made up for the tests."""
+"""Anchor expansion against plain patterns. All addresses, numbers and secrets are made up."""
 
 import random
 import re
@@ -62,6 +62,10 @@ def test_each_kind_is_redacted(spark):
         "Social Security number 078-05-1120": "Social Security number [SSN]",
         "Account no. 12345678 is due": "Account no. [ACCOUNT] is due",
         "at 12b Old Example Street, left": "at [STREET], left",
+        'token = "0a1b2c3d4e5f", {"apiKey": "x9/Yz+12=="}': (
+            'token = "[SECRET]", {"apiKey": "[SECRET]"}'
+        ),
+        "DB_PASSWORD=hunter2hunter2.": "DB_PASSWORD=[SECRET].",
         "4111 1111 1111 1111@example.org!": "[CARD]!",
     }
     rows = in_id_order(find_personal_data(documents(spark, list(cases))))
@@ -74,7 +78,8 @@ def test_look_alikes_and_hostile_texts_stay_as_they_are(spark):
         "at 10:30:15, std::vector and a[1::2], @ann, version 1.2.3, 999.1.1.1",
         "card 4111 1111 1111 1112, IBAN DE00 3704 0044 0532 0130 00, SSN 000-12-3456",
         "the hotel 1234567 is 3 miles down the road; https://example.org/a",
-        *(unit * 100_000 for unit in ("1", "1 ", "a@", "+", ":", "a:", "://")),
+        "token = next_token(), the secret: patience, password: 12, primary_key = 20240102",
+        *(unit * 100_000 for unit in ("1", "1 ", "a@", "+", ":", "a:", "://", "token=")),
     ]
     rows = in_id_order(find_personal_data(documents(spark, texts)))
     assert [(row.spans, row.redacted_text) for row in rows] == [([], text) for text in texts]

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 
 import numpy as np
@@ -13,6 +14,7 @@ from tests.llm.corpus import in_id_order
 from tests.llm.test_bpe import WORDS, expected_ids, load
 from tests.llm.test_decontamination import all_pairs
 from tests.llm.test_filter_audit import by_filtering
+from tests.llm.test_language_models import by_counting
 from tests.llm.test_licenses import plain_search
 from tests.llm.test_neighbours import recall
 from tests.llm.test_personal_data import PATTERNS, by_patterns
@@ -74,7 +76,10 @@ def test_personal_data_scan(spark, sample_dir, texts):
 
 
 def test_language_model_scores_rank_good_documents_before_bad(spark, sample_dir, texts, quality):
-    scores = dict(queries.language_model_scores(spark, sample_dir)["doc_id", "score"].collect())
+    rows = in_id_order(queries.language_model_scores(spark, sample_dir))
+    target = {doc_id for doc_id, mark in quality.items() if mark == 1}
+    assert_same_rows(rows[::125], by_counting(list(texts.items()), target, 2, every=125))
+    scores = {row.doc_id: row.score for row in rows}
     good, bad = (np.array([scores[n] for n in quality if quality[n] == mark]) for mark in (1, 0))
     assert scores.keys() == texts.keys()
     assert np.mean(good[:, None] < bad) > 0.75
@@ -106,7 +111,7 @@ def test_token_counts(spark, sample_dir, texts):
     rows = in_id_order(queries.token_counts(spark, sample_dir))
     assert [row.n_tokens for row in rows] == [len(expected_ids(WORDS, t)) for t in texts.values()]
     for row in rows:
-        text = texts[row.doc_id]
+        text = re.sub(r'(?<=token = ")[0-9a-f]{40}', "[SECRET]", texts[row.doc_id])
         for kind, start, end in reversed(by_patterns(text)):
             text = f"{text[:start]}[{kind.upper()}]{text[end:]}"
         assert row.n_tokens_edited == len(expected_ids(WORDS, text))

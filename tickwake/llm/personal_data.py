@@ -20,7 +20,10 @@ from tickwake.llm.columns import per_row, whole_text
 
 # The kinds that their own shape gives away, and then all kinds, in the order that breaks ties.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "spelt_email", "ipv6", "login", "dialled", "iban", "ssn", "account", "street")
+KINDS = (
+    *BASE_KINDS,
+    *("spelt_email", "ipv6", "login", "dialled", "iban", "ssn", "account", "street", "secret"),
+)
 
 _RESULT = (
     "spans array<struct<kind: string, start: bigint, end: bigint>>,"
@@ -41,6 +44,7 @@ _DIALLED = re.compile(_AFTER_CUE + r"(\(?[0-9][ ().0-9-]{5,20}[0-9])\b")
 _IBAN = re.compile(_AFTER_CUE + r"(?-i:([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))\b")
 _SSN = re.compile(_AFTER_CUE + r"((?!000|666|9)\d{3}[ -]?(?!00)\d{2}[ -]?(?!0000)\d{4})\b")
 _ACCOUNT = re.compile(_AFTER_CUE + r"([a-z]{0,3}[0-9](?:[ -]?[0-9]){5,19})\b")
+_ASSIGNED_VALUE = re.compile(r"""(?a)["']? {0,3}[:=] {0,3}["']?([\w+/~!@#$%^*-]{8,}={0,2})""")
 # A house number and up to three capitalised words, before the word for the kind of street.
 _HOUSE_AND_NAME = re.compile(r"(?<![\w.,-])[0-9]{1,5}[A-Za-z]?(?: [A-Z][\w.'-]{0,19}){1,3}$")
 _HOUSE_AND_NAME_LENGTH = 70
@@ -61,7 +65,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
       overlapping spans. The last comes first, so that they can be applied in turn.
     - ``redacted_text``: the text after these edits.
 
-    A null text has no spans and stays null. Every row is kept, repeats included.
+    A null text has no spans and stays null. Every row is kept, repeats included, and an empty
+    table stays empty.
     """
     result = per_row(lambda: partial(_inspect, _automaton()), _RESULT, whole_text())
     return documents.withColumns(
@@ -139,6 +144,13 @@ def _iban(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     return None
 
 
+def _secret(text: str, start: int, end: int, floor: int) -> _Candidate | None:
+    # The cue may end a longer name, as in "accessToken". Plain words and names are no secrets.
+    value = _ASSIGNED_VALUE.match(text, end)
+    is_mixed = value and any(map(str.isdigit, value[1])) and any(map(str.isalpha, value[1]))
+    return value and _Candidate(*value.span(1), is_mixed)
+
+
 def _street(text: str, start: int, end: int, floor: int) -> _Candidate | None:
     if text[end : end + 1].isalnum() or not text[start + 1].isupper():
         return None
@@ -161,6 +173,7 @@ _PARSERS: dict[str, tuple[list[str], Callable[..., _Candidate | None]]] = {
     "ssn": (["ssn", "social security"], partial(_cued, _SSN)),
     "account": (["account", "acct", "passport"], partial(_cued, _ACCOUNT)),
     "street": ([" street", " avenue", " road", " lane", " drive", " boulevard"], _street),
+    "secret": (["token", "secret", "password", "passwd", "_key", "apikey", "api key"], _secret),
 }
 
 
