@@ -8,6 +8,7 @@ import zlib
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import prose, table, with_clashes
@@ -182,3 +183,20 @@ def test_a_damaged_archive_is_read_around_its_gap(spark, tmp_path):
     entries = read_archives(spark, str(tmp_path / "damaged"))
     assert {row.page_id for row in entries.collect()} == {*range(60), None} - {hit.page_id}
     assert [gap[1:3] for gap in quarantine_log(entries).collect()] == [(hit.offset, hit.length)]
+
+
+def test_false_gzip_headers_are_not_read_to_the_end_of_the_file():
+    entries = list(salvage(b"\x1f\x8b\x08\x08" * 50_000 + gzip.compress(record(1), mtime=0)))
+    assert entries[0] == Gap(0, 200_000, "gzip header has no end") and numbers(entries) == [1]
+
+
+def test_a_stopped_or_repeated_write_publishes_nothing(spark, tmp_path):
+    pages, folder = table(spark, [(n, "u", "html") for n in range(3)], PAGES), tmp_path / "archives"
+    failing = pages.withColumn("url", F.when(F.col("page_id") == 2, F.raise_error("disk full")))
+    with pytest.raises(Exception, match="disk full"):
+        write_archives(failing, str(folder), least_revisit_bytes=99)
+    assert not folder.exists()
+    write_archives(pages, str(folder))
+    with pytest.raises(FileExistsError):
+        write_archives(pages, str(folder))
+    assert read_archives(spark, str(folder)).count() == 3

@@ -63,7 +63,15 @@ def write_archives(
     Null HTML is empty. A null or empty URL is ``about:blank``, and characters that a URL may not
     hold are percent-encoded. A null id is smaller than any other, and rows that share the largest
     id are all responses. An empty table leaves a folder without archives.
+
+    The archives are made in a folder beside it, which one rename then turns into ``folder``, so a
+    run that stops publishes none of them.
     """
+    spark, draft = pages.sparkSession, f"{folder.rstrip('/')}.unfinished-{uuid.uuid4().hex}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if file_system.exists(path(folder)):
+        raise FileExistsError(folder)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     rows = pages.select(
         F.col("page_id").cast("long"),
@@ -88,9 +96,13 @@ def write_archives(
         join_lookup(rows, originals, ["content"], "left", spread_by="page_id")
         .select(member.cast("string"))
         .write.option("maxRecordsPerFile", records_per_archive)
-        .text(folder, compression="none", lineSep="\0")
+        .text(draft, compression="none", lineSep="\0")
     )
-    _name_as_archives(pages.sparkSession, folder)
+    written = [entry.getPath() for entry in file_system.listStatus(path(draft)) if entry.getLen()]
+    archives = [(file, path(draft, file.getName().replace(".txt", ".warc.gz"))) for file in written]
+    for old, new in [*archives, (path(draft), path(folder))]:
+        if not old.equals(new) and not file_system.rename(old, new):
+            raise OSError(f"could not rename {old.toString()}")
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
@@ -157,17 +169,6 @@ def _as_uri(url: str) -> str:
     return quote(url, safe=string.punctuation) or "about:blank"
 
 
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    file_system = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
-    for status in file_system.listStatus(path(folder)):
-        written = status.getPath()
-        stem, _, extension = written.getName().rpartition(".")
-        if extension == "txt" and status.getLen():
-            if not file_system.rename(written, path(folder, f"{stem}.warc.gz")):
-                raise OSError(f"could not rename {written.toString()}")
-
-
 def _raw_lines(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     """The stored bytes of each file in order, cut at line feeds, with its path and size."""
     # This codec keeps Spark from splitting a file, and from inflating it, which damage would stop.

@@ -95,7 +95,7 @@ class _Member:
         self.end, self.damage = window.offset, None
 
     def __iter__(self) -> Iterator[bytes]:
-        inflater, window = zlib.decompressobj(wbits=31), self._window
+        inflater, window, is_first = zlib.decompressobj(wbits=31), self._window, True
         try:
             while not inflater.eof:
                 if self.end - window.offset > _LARGEST_RECORD:
@@ -103,6 +103,10 @@ class _Member:
                 if not (step := window.read(self.end - window.offset, _INFLATE_STEP)):
                     raise _Damaged("gzip member is cut short")
                 chunk = inflater.decompress(step)
+                # A false header can claim a name without end, and each try would read it again.
+                if is_first and not chunk and not inflater.eof and len(step) == _INFLATE_STEP:
+                    raise _Damaged("gzip header has no end")
+                is_first = False
                 self.end += len(step) - len(inflater.unused_data)
                 yield chunk
         except zlib.error:
