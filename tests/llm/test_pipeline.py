@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from tests.builders import values
 from tests.llm.corpus import prose, table, with_clashes
 from tests.llm.test_bpe import WORDS, expected_ids
 from tests.llm.test_decontamination import ITEMS
@@ -49,6 +50,24 @@ def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, number, rows_
         assert result.dtypes == table(spark, [], COLUMNS).dtypes
 
 
+def test_each_stage_reads_a_very_long_text_to_its_end(spark, folder):
+    long = prose(5, 150_000)
+    endings = ["", " more", f" {PASSAGE}", " ann@example.org"]
+    texts = [long + ending for ending in endings] + [prose(5, 200) + junk(0) * 2000]
+    docs = table(spark, [(1000 + n, text, "en", "web", 0) for n, text in enumerate(texts)], COLUMNS)
+    corpus = spark.read.parquet(f"{folder}/documents.parquet").select(docs.columns)
+
+    def kept(rows) -> list[int]:
+        return [doc_id - 1000 for doc_id in values(rows, "doc_id") if doc_id >= 1000]
+
+    assert kept(corpus_pipeline.keep_good(spark, corpus.union(docs), folder)) == [0, 1, 2, 3]
+    assert kept(corpus_pipeline.keep_originals(spark, docs, folder)) == [0, 4]
+    assert kept(corpus_pipeline.keep_uncontaminated(spark, docs, folder)) == [0, 1, 3, 4]
+    redacted = corpus_pipeline.redact(spark, docs.where("doc_id = 1003"), folder)
+    (row,) = corpus_pipeline.tokenize(spark, redacted, folder).collect()
+    assert row.token_ids == expected_ids(WORDS, f"{long} [EMAIL]")
+
+
 def test_redaction_corrects_the_length_of_changed_rows_only(spark, folder):
     rows = [(1, "mail ann@example.org", "en", "web", 20), (2, "plain", "en", "web", None)]
     redacted = corpus_pipeline.redact(spark, table(spark, rows, COLUMNS), folder)

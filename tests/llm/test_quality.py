@@ -1,10 +1,14 @@
 """The additive model and the quality classifier on held-out examples."""
 
+from itertools import product
+from zlib import crc32
+
 import numpy as np
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, table, with_clashes
 from tickwake.llm.additive_model import Boosting, fit_additive_model
 from tickwake.llm.quality import FEATURES, score_quality, text_features, train_quality_model
+from tickwake.llm.queries import quality_model
 
 LABELS = "doc_id bigint, quality int"
 
@@ -37,6 +41,59 @@ def test_only_a_pair_table_learns_an_interaction():
     assert accuracy(paired, rows[4000:], labels[4000:]) > 0.95
 
 
+def test_tables_equal_boosting_trees_on_the_rows_themselves():
+    draw = np.random.default_rng(3)
+    rows = draw.integers(0, 6, (400, 2)).astype(float)
+    labels = 1.0 * (draw.random(400) < (rows[:, 0] % 3 + (rows[:, 0] > 2) * rows[:, 1]) / 7)
+    boosting = Boosting(cycles=3, pairs=1, pair_cycles=2, learning_rate=0.5)
+    log_odds = np.full(400, np.log((labels.sum() + 1) / (401 - labels.sum())))
+
+    def leaf(inside) -> tuple[float, float]:
+        chance = 1 / (1 + np.exp(-log_odds[inside]))
+        slope, curvature = sum(labels[inside] - chance), sum(chance * (1 - chance)) + 0.5
+        return slope / curvature, slope**2 / curvature
+
+    def best(inside, splits) -> list:
+        gains = [sum(leaf(part)[1] for part in parts) - leaf(inside)[1] for parts in splits]
+        return splits[np.argmax(gains)] if max(gains) >= boosting.least_gain else [inside]
+
+    def halves(feature, inside) -> list:
+        sides = [rows[:, feature] <= cut for cut in range(6)]
+        return [[inside & side, inside & ~side] for side in sides]
+
+    everything = np.ones(400, bool)
+    for feature in [0, 1] * 3 + [None] * 2:
+        if feature is None:
+            cuts = product(halves(0, everything), halves(1, everything))
+            leaves = best(everything, [[a & b for a, b in product(*pair)] for pair in cuts])
+        else:
+            branches = best(everything, halves(feature, everything))
+            leaves = [part for side in branches for part in best(side, halves(feature, side))]
+        log_odds += sum(inside * leaf(inside)[0] for inside in leaves) * boosting.learning_rate
+    model = fit_additive_model(rows, labels, boosting)
+    assert model.terms[-1].table.any()
+    assert np.allclose(model.probability(rows), 1 / (1 + np.exp(-log_odds)))
+
+
+def test_features_do_not_depend_on_how_a_text_is_cut(monkeypatch):
+    texts = [b"a a a a b\n\nc a a\r\n" * 30 + b" " * 40 + b"b b", prose(1, 500).encode(), b""]
+    whole = text_features(texts)
+    monkeypatch.setattr("tickwake.llm.words._PIECE", 3)
+    assert np.array_equal(text_features(texts), whole)
+    (features,) = text_features([b"x y y\nx y y\nz"])
+    assert features[-3:].tolist() == [2 / 7, 4 / 5, 2 / 3]
+
+
+def test_held_out_labels_do_not_reach_the_model(spark):
+    corpus = documents(spark, [junk(n) if n % 4 == 0 else prose(n, 60) for n in range(150)])
+    probes, scores = text_features([junk(7).encode(), prose(7, 9).encode()]), []
+    for flipped in ([], [0], [1]):
+        marks = [(n, (n % 4 > 0) ^ (crc32(b"%d" % n) % 5 in flipped)) for n in range(150)]
+        labels = table(spark, [(n, int(mark)) for n, mark in marks], LABELS)
+        scores.append(quality_model(corpus, labels).probability(probes).tolist())
+    assert scores[0] == scores[1] != scores[2]
+
+
 def test_features_cover_the_whole_text():
     clean = prose(10, 50_000).encode()
     before, after = text_features([clean, clean + b" ###"])

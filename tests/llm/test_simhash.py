@@ -9,7 +9,12 @@ import xxhash
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, in_id_order, prose, table, with_clashes
-from tickwake.llm.simhash import hamming_links, near_duplicate_groups, remove_near_duplicates
+from tickwake.llm.simhash import (
+    _simhash,
+    hamming_links,
+    near_duplicate_groups,
+    remove_near_duplicates,
+)
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -89,3 +94,9 @@ def test_null_and_repeated_ids(spark):
     assert kept.columns == ["doc_id", "text", *CLASHING]
     expected = [(7, a), (7, b), (None, c), (None, d), (1, None)]
     assert_same_rows([row[:2] for row in kept.collect()], expected)
+
+
+def test_fingerprints_do_not_depend_on_how_a_text_is_cut(monkeypatch):
+    monkeypatch.setattr("tickwake.llm.words._PIECE", 5)
+    for text in ["", "One      two       THREE", "a b c d", prose(1, 300)]:
+        assert _simhash(4, text.encode()) % 2**64 == plain_fingerprint(text)

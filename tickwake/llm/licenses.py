@@ -83,7 +83,7 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
     - ``restriction``: how far the best choice under these terms restricts reuse, from 0 (no
       terms, or public domain) to 1 (all rights reserved, or terms that cannot be read).
 
-    A null text counts as empty. Every row is kept, repeats included.
+    A null text counts as empty. Every row is kept, repeats included; an empty table stays empty.
     """
     return with_row_results(
         documents, lambda: partial(_scan, _automaton(notices), notices), _RESULT, text_bytes()

@@ -4,6 +4,7 @@ The model is fitted on a sample of bounded size and is a few thousand numbers, s
 the tasks, and documents are scored where they are read.
 """
 
+import re
 import string
 from collections import Counter
 from collections.abc import Iterable
@@ -15,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tickwake.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from tickwake.llm.columns import per_batch, text_bytes
+from tickwake.llm.words import pieces
 
 SAMPLE_ROWS = 20_000
 
+_LINE_END = re.compile(rb"[\r\n]")
 # The classes of bytes whose shares of a text are features.
 _BYTE_CLASSES = {
     "lower_case": string.ascii_lowercase.encode(),
@@ -80,7 +83,8 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
     """Add ``score``, from 0 to 1: how likely the whole ``text``, and nothing else, is to be good.
 
-    A null text scores as the empty one does. Every row is kept, repeats included.
+    A null text scores as the empty one does. Every row is kept, repeats included, and an empty
+    table stays empty. Long texts are worked through in pieces.
     """
 
     def score(texts: Iterable[bytes]) -> np.ndarray:
@@ -91,7 +95,7 @@ def score_quality(documents: DataFrame, model: AdditiveModel) -> DataFrame:
 
 def text_features(texts: Iterable[bytes]) -> np.ndarray:
     """One row of :data:`FEATURES` per text."""
-    counts = np.array([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in texts])
+    counts = np.array([sum(map(_byte_counts, pieces(text))) for text in texts])
     sizes = counts.sum(axis=1, keepdims=True)
     shares = counts / np.maximum(sizes, 1)
     entropy = -(shares * np.log2(np.where(counts > 0, shares, 1))).sum(axis=1)
@@ -99,23 +103,44 @@ def text_features(texts: Iterable[bytes]) -> np.ndarray:
     return np.column_stack([classes, entropy, sizes, [_word_features(text) for text in texts]])
 
 
+def _byte_counts(text: bytes) -> np.ndarray:
+    return np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+
+
 def _word_features(text: bytes) -> list[float]:
-    words = text.split()
-    total = max(len(words), 1)
-    lengths, uses = Counter(map(len, words)), Counter(words)
+    lengths, uses, plain, doubled, trigrams, words = Counter(), Counter(), 0, 0, [], []
+    for piece in pieces(text):
+        fresh = piece.split()
+        lengths.update(map(len, fresh))
+        uses.update(fresh)
+        plain += sum(map(bytes.isalpha, fresh))
+        doubled += sum(map(eq, (words[-1:] or [None]) + fresh, fresh))
+        words = words[-2:] + fresh
+        trigrams.append(_hashes(zip(words, words[1:], words[2:])))
+    lines = [_hashes(filter(None, piece.splitlines())) for piece in pieces(text, _LINE_END)]
+    total = max(lengths.total(), 1)
     mean_length = sum(length * n for length, n in lengths.items()) / total
-    lines = list(filter(None, text.splitlines()))
     return [
-        len(words),
+        lengths.total(),
         mean_length,
         sum(abs(length - mean_length) * n for length, n in lengths.items()) / total,
         lengths[1] / total,
         (lengths[2] + lengths[3]) / total,
         sum(n for length, n in lengths.items() if length > 20) / total,
-        sum(map(bytes.isalpha, words)) / total,
+        plain / total,
         len(uses) / total,
         max(uses.values(), default=0) / total,
-        sum(map(eq, words, words[1:])) / total,
-        len(set(zip(words, words[1:], words[2:]))) / (len(words) - 2) if len(words) > 2 else 1,
-        len(set(lines)) / len(lines) if lines else 1,
+        doubled / total,
+        _distinct_share(trigrams),
+        _distinct_share(lines),
     ]
+
+
+def _hashes(values: Iterable) -> np.ndarray:
+    return np.fromiter(map(hash, values), np.int64)
+
+
+def _distinct_share(hashes: list[np.ndarray]) -> float:
+    ordered = np.concatenate(hashes)
+    ordered.sort()
+    return (np.count_nonzero(ordered[1:] != ordered[:-1]) + 1) / max(len(ordered), 1)

@@ -11,7 +11,7 @@ Equal fingerprints are merged first, a crowded anchor is cut into tiles, and a t
 spanning forest of its links, so no group of copies is ever expanded into its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import combinations, repeat
 from operator import xor
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwake.llm.columns import per_row, text_bytes
+from tickwake.llm.words import pieces
 from tickwake.operators.components import connected_components, lowest_reachable
 from tickwake.operators.joins import join_lookup, salted_join
 from tickwake.workspace import materialize_columns
@@ -42,7 +43,7 @@ def near_duplicate_groups(
     by the smallest id that its links reach. See :func:`fingerprint` for the texts.
 
     Every row is returned, repeats included. Rows with a null id are linked like the others, and a
-    component that has only such rows has a null id.
+    component that has only such rows has a null id. An empty table gives no rows.
     """
     rows = _grouped(documents, F.col("doc_id"), shingle_words, max_distance)
     firsts = (
@@ -222,11 +223,23 @@ def _spanning_forest(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _simhash(shingle_words: int, text: bytes) -> int:
-    words = text.lower().split()
-    runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(_SEED)), "<u8")
-    votes = np.zeros(64, np.int64)
-    for first in range(0, len(hashes), _SHINGLES_AT_A_TIME):
-        bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_A_TIME].view(np.uint8))
-        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
-    return int.from_bytes(np.packbits(2 * votes > len(hashes)), "little", signed=True)
+    votes, shingles = np.zeros(64, np.int64), 0
+    for runs in _word_runs(shingle_words, text):
+        joined = map(b" ".join, runs)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, joined, repeat(_SEED)), "<u8")
+        shingles += len(hashes)
+        for first in range(0, len(hashes), _SHINGLES_AT_A_TIME):
+            bits = np.unpackbits(hashes[first : first + _SHINGLES_AT_A_TIME].view(np.uint8))
+            votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > shingles), "little", signed=True)
+
+
+def _word_runs(length: int, text: bytes) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The runs of words that end in each piece of a text, or all its words if they are too few."""
+    words, total = [], 0
+    for piece in pieces(text):
+        fresh = piece.lower().split()
+        words, total = words[max(len(words) - length + 1, 0) :] + fresh, total + len(fresh)
+        yield zip(*(words[skip:] for skip in range(length)))
+    if 0 < total < length:
+        yield [words]
