@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
 the ``labels`` and ``benchmark`` tables. All but the last return the five columns of a document;
-other columns are dropped. An empty table passes through every stage.
+other columns are dropped. An empty table passes through every stage, and every stage reads a text
+to its end, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by markers and correct ``n_chars``. Other rows stay as they are."""
+    """Replace personal data and secrets by markers and correct ``n_chars``; other rows stay."""
     length = F.when(F.size("spans") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
     found = find_personal_data(docs.select(COLUMNS))
     return found.withColumns({"text": F.col("redacted_text"), "n_chars": length}).select(COLUMNS)
