@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, table
 from tickwake.llm.piece_model import PieceModel
+from tickwake.llm.prefix_table import NO_TOKEN, PrefixTable
 from tickwake.llm.queries import PIECE_MODEL
 from tickwake.llm.sentence_pieces import (
     PieceDecoder,
@@ -71,13 +73,31 @@ def test_every_piece_and_random_runs_of_pieces(model, encoder):
     draw, known = random.Random(4), list(model.ids)
     texts = known + ["".join(draw.choices(known, k=draw.randint(2, 5))) for _ in range(30_000)]
     texts += [unit * count for unit in " -=a.*" for count in range(1, 100)]
-    assert [encoder.encode(text).tolist() for text in texts] == library().encode(texts)
+    texts += [text.replace("▁", "") * 10 for text in texts[::20]]
+    assert [ids.tolist() for ids in encoder.encode_all(texts)] == library().encode(texts)
+
 
+def by_merging(word: str, scores: dict[str, int]) -> list[str]:
+    parts = list(word)
+    while scores.keys() & (pairs := list(map("".join, pairwise(parts)))):
+        _, at = min((-scores[pair], at) for at, pair in enumerate(pairs) if pair in scores)
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
 
-def test_the_table_holds_the_last_token_of_every_prefix(encoder):
-    word = "internationalisation========ing"
-    expected = [library().encode(word[:end])[-1] for end in range(1, len(word) + 1)]
-    assert encoder.last_tokens(f" {word}")[1:-1].tolist() == expected
+
+@settings(max_examples=300, deadline=None)
+@given(
+    scores=st.dictionaries(st.text("ab", min_size=2, max_size=4), st.integers(0, 3), min_size=5),
+    words=st.lists(st.text("ab", min_size=1, max_size=20), min_size=1),
+)
+def test_the_table_equals_merging_under_any_scores_and_ties(scores, words):
+    ids = {piece: number for number, piece in enumerate(["a", "b", *scores])}
+    prefixes = PrefixTable(ids, scores)
+    expected = [np.int32([ids[part] for part in by_merging(word, scores)]) for word in words]
+    packed = [tokens.tobytes() for tokens in expected]
+    assert prefixes.encode_together(words) == list(map(prefixes.encode, words)) == packed
+    lasts = [ids[by_merging(prefix, scores)[-1]] for prefix in accumulate(words[0])]
+    assert prefixes.last_tokens(words[0]).tolist() == [NO_TOKEN, *lasts]
 
 
 @settings(max_examples=1000, deadline=None)
@@ -88,8 +108,8 @@ def test_any_ids_are_decoded_as_by_the_library(decoder, ids):
 
 def test_full_memos_start_afresh_without_changing_ids(model, monkeypatch):
     monkeypatch.setattr("tickwake.llm.sentence_pieces._MEMO_ENTRIES", 200)
-    text = prose(5, 3000)
-    assert PieceEncoder(model).encode(text).tolist() == library().encode(text)
+    encoder, texts = PieceEncoder(model), [prose(n, 500) for n in range(6)]
+    assert [encoder.encode(text).tolist() for text in texts] == library().encode(texts)
 
 
 def test_a_model_without_the_dummy_prefix(tmp_path):

@@ -69,7 +69,7 @@ class PieceModel:
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "user-defined or unused pieces": kinds & {_USER_DEFINED, _UNUSED},
             "pieces across words": any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in ids),
-            "characters that exist only within pieces": not set("".join(ids)) <= ids.keys(),
+            "parts of pieces that are no piece": not {SPACE_MARK, *"".join(ids)} <= ids.keys(),
         }
         if problems := [name for name, found in unsupported.items() if found]:
             raise ValueError(f"{path} has {', '.join(problems)}")

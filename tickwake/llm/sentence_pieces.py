@@ -1,38 +1,29 @@
-"""SentencePiece encoding by a table of each prefix's last token, and decoding.
-
-Two tokens are compatible if merging their joint text gives just these two. A sequence of tokens is
-the encoding of its text exactly if all neighbours in it are compatible, so each prefix has one last
-token: of the pieces that an Aho-Corasick automaton finds ending there, the one that is compatible
-with the last token before it. The ids are then read off backwards (van Antwerpen and Neubeck, "So
-many tokens, so little time", 2024). The text itself is never merged, so time is linear even in one
-endless word. Documents are encoded where they are read.
+"""SentencePiece encoding and decoding with models of the merge type.
+
+A text is cut where no piece can span the cut, and its words are encoded by the tables of
+:mod:`tickwake.llm.prefix_table`. Documents are encoded where they are read.
 """
 
-import math
 import re
 from array import array
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwake.llm.columns import per_row, whole_text, with_row_results
+from tickwake.llm.columns import per_batch, per_row, whole_text
 from tickwake.llm.piece_model import SPACE_MARK, PieceModel
+from tickwake.llm.prefix_table import PrefixTable
 from tickwake.llm.words import pieces
 
-# A word with the spaces before it. No piece reaches from a word into the space after it.
-_WORD = re.compile(" *[^ ]+| +")
-_WORD_END = re.compile("(?<=[^ ]) ")
 # What Python's "surrogateescape" leaves of a byte that is not UTF-8.
 _STRAY_BYTE = re.compile(r"[\udc80-\udcff]")
-# In the table: the empty prefix, or one that ends in a character that is no piece.
-_NO_TOKEN = -1
-_MEMO_ENTRIES = 1 << 19
-_MEMO_WORD_LENGTH = 48
+_MEMO_ENTRIES = 1 << 18
+_WORDS_AT_A_TIME = 1 << 16
+_SHORT_WORD = 48
 
 
 def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -41,7 +32,7 @@ def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
     A character that is no piece becomes the ids of its bytes. Null and empty texts have no ids.
     Every row is kept, repeats included, so an empty table stays empty.
     """
-    token_ids = per_row(lambda: PieceEncoder(model).encode, "array<int>", whole_text())
+    token_ids = per_batch(lambda: PieceEncoder(model).encode_all, "array<int>", whole_text())
     return documents.withColumn("token_ids", token_ids)
 
 
@@ -59,109 +50,71 @@ def encode_and_decode_pieces(documents: DataFrame, model: PieceModel) -> DataFra
     """:func:`encode_pieces` and then :func:`decode_pieces`, in one Python worker per task."""
 
     def start() -> Callable:
-        encode, decode = PieceEncoder(model).encode, PieceDecoder(model).decode
-        return lambda text: (ids := encode(text), decode(ids))
+        encoder, decoder = PieceEncoder(model), PieceDecoder(model)
+        return lambda texts: [(ids, decoder.decode(ids)) for ids in encoder.encode_all(texts)]
 
-    columns = "token_ids array<int>, decoded_text string"
-    return with_row_results(documents, start, columns, whole_text())
+    both = per_batch(start, "token_ids array<int>, decoded_text string", whole_text())
+    return documents.withColumns({name: both[name] for name in ("token_ids", "decoded_text")})
 
 
 class PieceEncoder:
-    """Turns text into ids. Short words and tested pairs are remembered, up to a fixed number."""
+    """Turns text into ids. Short words are remembered, up to a fixed number."""
 
     def __init__(self, model: PieceModel):
         self._model = model
-        spelt = {piece.replace(SPACE_MARK, " "): piece for piece in model.ids}
-        self._scores = {text: model.scores[piece] for text, piece in spelt.items()}
-        self._lengths = {model.ids[piece]: len(piece) for piece in model.ids}
-        self._histories: dict[int, list[tuple[str, str, float]]] = {}
-        self._automaton = ahocorasick.Automaton()
-        for text, piece in spelt.items():
-            # A piece that its own text does not merge into is in no encoding.
-            if history := self._history(text):
-                self._histories[model.ids[piece]] = history
-                self._automaton.add_word(text, (model.ids[piece], len(text), {}))
-        self._automaton.make_automaton()
-        self._words: dict[str, bytes] = {}
-        self._pairs_tested = 0
+        joining = {SPACE_MARK, *"".join(piece for piece in model.ids if len(piece) > 1)}
+        spelt = {p.replace(SPACE_MARK, " "): p for p in model.ids if joining.issuperset(p)}
+        self._table = PrefixTable(
+            {text: model.ids[piece] for text, piece in spelt.items()},
+            {text: model.scores[piece] for text, piece in spelt.items()},
+        )
+        self._joining = {" ", *joining}
+        # A word has the spaces before it. A character that joins no other is a word by itself.
+        letters = re.escape("".join(sorted(joining)))
+        self._word = re.compile(f"(?s) *[{letters}]+| +|.")
+        self._word_start = re.compile(f"(?<! ) |[^ {letters}]")
+        self._known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one whole text."""
-        spaced = " " * (self._model.dummy_prefix and text != "") + text.replace(SPACE_MARK, " ")
-        known, encode_word = self._words.get, self._encode_word
-        packed = [
-            b"".join([known(word) or encode_word(word) for word in _WORD.findall(piece)])
-            for piece in pieces(spaced, _WORD_END)
-        ]
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def last_tokens(self, text: str) -> array:
-        """At ``n``, the last token of ``text[: n + 1]``; at the end, that of the empty prefix."""
-        last, settled = array("i", [_NO_TOKEN]) * (len(text) + 1), -1
-        for end, (token, length, follows) in self._automaton.iter(text):
-            if end != settled:
-                before = last[end - length]
-                fits = follows.get(before)
-                if fits is None:
-                    self._make_room_for_a_pair()
-                    fits = follows[before] = before == _NO_TOKEN or self.compatible(before, token)
-                if fits:
-                    last[end], settled = token, end
-        return last
-
-    def compatible(self, left: int, right: int) -> bool:
-        """Whether the joint text of two tokens encodes as them.
-
-        The merges that build the two are replayed in order, the leftmost first among equals. They
-        are compatible unless a merge across their border gets its turn.
-        """
-        lefts, rights = iter(self._histories[left]), iter(self._histories[right])
-        (_, tail, left_next), (head, _, right_next) = next(lefts), next(rights)
-        while True:
-            across = self._scores.get(tail + head)
-            if across is not None and across > left_next and across >= right_next:
-                return False
-            if left_next < right_next:
-                head, _, right_next = next(rights)
-            elif left_next > -math.inf:
-                _, tail, left_next = next(lefts)
-            else:
-                return True
-
-    def _encode_word(self, word: str) -> bytes:
-        last, ids, end = self.last_tokens(word), array("i"), len(word) - 1
-        while end >= 0:
-            if (token := last[end]) == _NO_TOKEN:
-                ids.extend(self._model.byte_ids[byte] for byte in reversed(word[end].encode()))
-                end -= 1
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each of several whole texts."""
+        outputs, waiting, words = [bytearray() for _ in texts], [], 0
+        for output, text in zip(outputs, texts):
+            spaced = " " * (self._model.dummy_prefix and text != "") + text.replace(SPACE_MARK, " ")
+            for run in map(self._word.findall, pieces(spaced, self._word_start)):
+                waiting.append((output, run))
+                words += len(run)
+                if words >= _WORDS_AT_A_TIME:
+                    self._emit(waiting)
+                    waiting, words = [], 0
+        self._emit(waiting)
+        return [np.frombuffer(output, np.int32) for output in outputs]
+
+    def _emit(self, waiting: list[tuple[bytearray, list[str]]]) -> None:
+        """Add the packed ids of some runs of words to their outputs."""
+        known = self._known
+        if len(known) > _MEMO_ENTRIES:
+            known.clear()
+        short, long = [], []
+        for word in set(chain.from_iterable(run for _, run in waiting)).difference(known):
+            if word[0] in self._joining:
+                (short if len(word) <= _SHORT_WORD else long).append(word)
             else:
-                ids.append(token)
-                end -= self._lengths[token]
-        ids.reverse()
-        packed = ids.tobytes()
-        if len(word) <= _MEMO_WORD_LENGTH:
-            if len(self._words) == _MEMO_ENTRIES:
-                self._words.clear()
-            self._words[word] = packed
-        return packed
-
-    def _make_room_for_a_pair(self) -> None:
-        self._pairs_tested += 1
-        if self._pairs_tested % _MEMO_ENTRIES == 0:
-            for _, _, follows in self._automaton.values():
-                follows.clear()
-
-    def _history(self, text: str) -> list[tuple[str, str, float]] | None:
-        """At each stage of merging ``text`` into one piece: its two outer parts, the next score."""
-        parts, stages = list(text), []
-        while len(parts) > 1:
-            scores = [self._scores.get(a + b, -math.inf) for a, b in pairwise(parts)]
-            if (best := max(scores)) == -math.inf:
-                return None
-            stages.append((parts[0], parts[-1], best))
-            at = scores.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [*stages, (text, text, -math.inf)]
+                known[word] = self._encode_alone(word)
+        known.update(zip(short, self._table.encode_together(short)))
+        known.update(zip(long, map(self._table.encode, long)))
+        for output, run in waiting:
+            output += b"".join(map(known.__getitem__, run))
+        for word in long:
+            del known[word]
+
+    def _encode_alone(self, character: str) -> bytes:
+        if character in self._model.ids:
+            return array("i", [self._model.ids[character]]).tobytes()
+        return array("i", [self._model.byte_ids[byte] for byte in character.encode()]).tobytes()
 
 
 class PieceDecoder:
