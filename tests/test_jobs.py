@@ -347,7 +347,7 @@ def test_a_one_day_correction_reads_only_nearby_months_of_every_table(spark, awk
     for path, data in intact.items():
         path.write_bytes(data)
     assert files(after, "price_history") > before["price_history"]
-    assert months(files(after, "price_history") - before["price_history"]) == {5}
+    assert spark.read.parquet(*files(after, "price_history") - before["price_history"]).count() == 1
     assert months(files(after, "event_windows") ^ before["event_windows"]) == {4, 5}
     assert after.tables["guidance_events"] == studied.tables["guidance_events"]
     assert_equals_a_full_run(after, awkward)

@@ -11,7 +11,7 @@ from tickwake.operators.versions import latest_messages, latest_versions
 from tickwake.plans.reach import reached_by_prices
 from tickwake.plans.scope import standing_bars
 from tickwake.sources.ids import LAST_SOURCE_ID
-from tickwake.sources.layouts import MONTH, SUPERSEDED, month_of
+from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED, month_of
 from tickwake.sources.price_lines import parse_price_lines
 from tickwake.sources.schemas import BAR, names_of
 from tickwake.sources.store import Append, Change, Replace, Snapshot, Store, Upsert
@@ -59,7 +59,8 @@ def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, D
 
     The latest valid line of a company and day is appended as a new version of that bar, unless a
     later line was merged before. Its id outranks those of the source, now and in later loads. No
-    stored bar is written again, and only the lines of earlier merges are read.
+    stored bar is written again. Corrections fall in all months, so the lines stay together, in one
+    file per bucket, until the store is compacted.
     """
     highest = snapshot.highest_id("price_history", at_least=LAST_SOURCE_ID)
     screened = screen_price_lines(inbox, snapshot.read("companies"))
@@ -68,8 +69,9 @@ def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, D
     lines = latest_messages(valid, BAR_KEY).withColumnsRenamed(_LINE_NOTES)
     if _LINE in snapshot.tables["price_history"].struct.names:
         months = valid.agg(F.collect_set(month_of("trade_date"))).first()[0]
-        lines = _later_lines(lines, snapshot.read("price_history", months, notes=True))
-    return snapshot.stage(Append("price_history", lines), set_bad_lines_aside(screened)), lines
+        lines = _later_lines(lines, snapshot.read("price_history", [*months, UNPLACED], notes=True))
+    added = Append("price_history", lines.withColumn(MONTH, F.lit(UNPLACED)))
+    return snapshot.stage(added, set_bad_lines_aside(screened)), lines
 
 
 def bars_with_actions(snapshot: Snapshot) -> DataFrame:

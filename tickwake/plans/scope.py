@@ -38,7 +38,7 @@ def around_events(
         F.min(start), F.max(end), _months(start, start), _months(start, end)
     ).first()
     in_reach = F.col("trade_date").between(F.lit(first), F.lit(last))
-    prices = tables.read("price_history", months).where(in_reach)
+    prices = tables.read("price_history", [*months, UNPLACED]).where(in_reach)
     metrics = tables.read("guidance_metrics", [*own_months, UNPLACED], notes=True)
     prices = narrow_to(prices, events.select("company_id"))
     metrics = narrow_to(metrics, events.selectExpr("id AS event_id"))

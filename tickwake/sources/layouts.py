@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from tickwake.functions.dates import month_number
 
 MONTH = "_month"
-# In place of a month: rows without one, such as figures that await their study, and versions of a
-# bar that were outdated already when they were written.
+# In place of a month: rows that have none yet, such as figures before their study and price lines
+# before a compaction, and versions of a bar that were outdated already when they were written.
 UNPLACED, SUPERSEDED = -1, -2
 BUCKETS_SETTING = "spark.tickwake.store.buckets"
 
