@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 import pytest
 
@@ -12,7 +13,7 @@ from tickwake.llm.license_expressions import (
     read_tokens,
     to_postfix,
 )
-from tickwake.llm.licenses import NOTICES, scan_licenses
+from tickwake.llm.licenses import NOTICES, _automaton, _scan, scan_licenses
 
 
 def plain_search(text: str | None, notices=NOTICES) -> tuple[int, set[tuple]]:
@@ -68,6 +69,29 @@ def test_terms_are_read_from_tags_and_prose(spark):
     assert [(row.licenses, row.expression, row.restriction) for row in rows] == list(cases.values())
 
 
+def test_terms_are_the_same_wherever_a_long_text_is_cut(spark):
+    terms = (
+        "BSD license or, should you like it better: Permission is hereby granted, free of charge."
+        " é SPDX-License-Identifier: GPL-2.0-only OR ISC\n"
+    )
+    # A text is cut after 256 KB, so these openings move the cut through every byte of the terms.
+    texts = ["x" * (2**18 - shift) + " " + terms for shift in range(len(terms) + 3)]
+    short, *long = in_id_order(scan_licenses(documents(spark, ["x " + terms, *texts])).drop("text"))
+    assert short.expression == "(gpl-2.0-only OR isc) AND (bsd OR mit)"
+    for name in ("n_words", "notices", "licenses", "expression", "restriction"):
+        assert [row[name] for row in long] == [short[name]] * len(texts)
+
+
+def test_a_long_text_needs_no_memory_per_word():
+    text, automaton = b"so it is " * 1_000_000 + b"cc by nc", _automaton(NOTICES)
+    tracemalloc.start()
+    n_words, notices, *_ = _scan(automaton, 20, NOTICES, text)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (n_words, notices) == (3_000_003, [("cc by nc", "cc-by-nc", 3_000_000)])
+    assert peak < 3 * len(text)
+
+
 @pytest.mark.parametrize(
     "expression, postfix",
     [

@@ -2,6 +2,7 @@
 
 One Aho-Corasick pass over a text's words finds every notice phrase and SPDX identifier tag. The
 expression after a tag, and notices that the prose offers as alternatives, are then evaluated.
+A long text is searched piece by piece, so only the words of one piece are held at a time.
 """
 
 from collections.abc import Iterator, Mapping
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from tickwake.llm.columns import text_bytes, with_row_results
 from tickwake.llm.license_expressions import MalformedExpression, evaluate, read_tokens, spell
+from tickwake.llm.words import pieces
 
 # The commonest notices, as lower-case words, with their labels. Reports count them apart.
 BASE_NOTICES = {
@@ -67,9 +69,13 @@ _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(2
 
 
 class _Place(NamedTuple):
+    """A phrase's span of words, the byte after it, and the last "or" shortly before it, or -1."""
+
     start: int
     end: int
     phrase: str
+    end_byte: int
+    last_or: int
 
 
 def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) -> DataFrame:
@@ -85,9 +91,12 @@ def scan_licenses(documents: DataFrame, notices: Mapping[str, str] = NOTICES) ->
 
     A null text counts as empty. Every row is kept, repeats included; an empty table stays empty.
     """
-    return with_row_results(
-        documents, lambda: partial(_scan, _automaton(notices), notices), _RESULT, text_bytes()
-    )
+    overlap = max(len(phrase.split(" ")) for phrase in (*notices, TAG)) + _LINKING_WORDS
+
+    def scanner() -> partial:
+        return partial(_scan, _automaton(notices), overlap, notices)
+
+    return with_row_results(documents, scanner, _RESULT, text_bytes())
 
 
 def _automaton(notices: Mapping[str, str]) -> ahocorasick.Automaton:
@@ -98,17 +107,18 @@ def _automaton(notices: Mapping[str, str]) -> ahocorasick.Automaton:
     return automaton
 
 
-def _scan(automaton: ahocorasick.Automaton, notices: Mapping[str, str], text: bytes) -> tuple:
-    spaced = text.translate(_WORD_BYTES)
-    words = spaced.split()
-    places = sorted(_places(automaton, words), key=lambda place: (place.start, -place.end))
+def _scan(
+    automaton: ahocorasick.Automaton, overlap: int, notices: Mapping[str, str], text: bytes
+) -> tuple:
+    n_words, places = _search(automaton, overlap, text)
     if not places:
-        return len(words), [], [], None, 0.0
+        return n_words, [], [], None, 0.0
 
+    places.sort(key=lambda place: (place.start, -place.end))
     worded = [place for place in places if place.phrase != TAG]
     tags = [place for place in places if place.phrase == TAG]
     terms = {}
-    for tokens in (*_tag_clauses(tags, text, spaced), *_notice_clauses(worded, notices, words)):
+    for tokens in (*_tag_clauses(tags, text), *_notice_clauses(worded, notices)):
         try:
             terms[spell(tokens)] = evaluate(tokens)
         except MalformedExpression:
@@ -118,41 +128,62 @@ def _scan(automaton: ahocorasick.Automaton, notices: Mapping[str, str], text: by
     labels = {label for _, label, _ in found}.union(*(term.labels for term in terms.values()))
     clauses = [f"({clause})" if " OR " in clause and len(terms) > 1 else clause for clause in terms]
     restriction = max((term.restriction for term in terms.values()), default=0.0)
-    return len(words), found, sorted(labels), " AND ".join(clauses) or None, restriction
-
-
-def _places(automaton: ahocorasick.Automaton, words: list[bytes]) -> Iterator[_Place]:
+    return n_words, found, sorted(labels), " AND ".join(clauses) or None, restriction
+
+
+def _search(
+    automaton: ahocorasick.Automaton, overlap: int, text: bytes
+) -> tuple[int, list[_Place]]:
+    """A text's number of words and its places. Each piece follows ``overlap`` earlier words."""
+    places, words, n_words, offset = [], [], 0, 0
+    for piece in pieces(text.translate(_WORD_BYTES)):
+        carried = words[-overlap:]
+        words, first = carried + piece.split(), n_words - len(carried)
+        matches = [match for match in _matches(automaton, words) if match[1] > len(carried)]
+        word_ends = _word_ends(piece) if matches else None
+        for start, end, phrase in matches:
+            linking = range(max(start - _LINKING_WORDS, 0), start)
+            last_or = max((first + at for at in linking if words[at] == b"or"), default=-1)
+            end_byte = offset + int(word_ends[end - 1 - len(carried)])
+            places.append(_Place(first + start, first + end, phrase, end_byte, last_or))
+        n_words, offset = first + len(words), offset + len(piece)
+    return n_words, places
+
+
+def _matches(
+    automaton: ahocorasick.Automaton, words: list[bytes]
+) -> Iterator[tuple[int, int, str]]:
     line = f" {b' '.join(words).decode('latin-1')} "
     counted = words_before = 0
     for last_space, phrase in automaton.iter(line):
         words_before += line.count(" ", counted, last_space)
         counted = last_space
-        yield _Place(words_before - phrase.count(" ") - 1, words_before, phrase)
+        yield words_before - phrase.count(" ") - 1, words_before, phrase
 
 
-def _tag_clauses(tags: list[_Place], text: bytes, spaced: bytes) -> Iterator[list[str]]:
+def _word_ends(spaced: bytes) -> np.ndarray:
+    in_word = np.frombuffer(spaced + b" ", np.uint8) != 0x20
+    return np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
+
+
+def _tag_clauses(tags: list[_Place], text: bytes) -> Iterator[list[str]]:
     """The tokens after each tag. Without its colon, a tag is only being talked about."""
     if not tags:
         return
-    in_word = np.frombuffer(spaced + b" ", np.uint8) != 0x20
-    word_ends = np.flatnonzero(in_word[:-1] & ~in_word[1:]) + 1
     lowered = text.lower().decode("latin-1")
     for tag in tags:
-        colon = int(word_ends[tag.end - 1])
-        if lowered.startswith(":", colon):
-            yield read_tokens(lowered, colon + 1)
+        if lowered.startswith(":", tag.end_byte):
+            yield read_tokens(lowered, tag.end_byte + 1)
 
 
-def _notice_clauses(
-    places: list[_Place], notices: Mapping[str, str], words: list[bytes]
-) -> list[list[str]]:
+def _notice_clauses(places: list[_Place], notices: Mapping[str, str]) -> list[list[str]]:
     """One list of tokens per run of alternatives. A notice within a longer one adds nothing."""
     clauses: list[list[str]] = []
     end = 0
     for place in places:
         if place.end > end:
             nearby = clauses and place.start - end <= _LINKING_WORDS
-            if nearby and b"or" in words[end : place.start]:
+            if nearby and place.last_or >= end:
                 clauses[-1] += ["or", notices[place.phrase]]
             else:
                 clauses.append([notices[place.phrase]])
