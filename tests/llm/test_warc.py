@@ -64,6 +64,19 @@ def test_a_gap_is_logged_with_its_bytes_and_the_failed_check(spoilt, reason):
     assert entries[1] == Gap(len(record(0)), len(spoilt), reason)
 
 
+@both_forms
+def test_the_caller_sets_how_large_a_record_may_be(spark, tmp_path, pack):
+    parts = [pack(record(0)), pack(record(1, b"x" * 5000)), pack(record(2))]
+    (tmp_path / "sizes.warc").write_bytes(b"".join(parts))
+
+    def read(largest):
+        entries = read_archives(spark, str(tmp_path), largest_record=largest).orderBy("offset")
+        return [(row.record_id or row.damage, row.length) for row in entries.collect()]
+
+    assert read(5000) == list(zip("012", map(len, parts)))
+    assert read(4999) == list(zip(["0", "block is too large", "2"], map(len, parts)))
+
+
 def test_sound_files_in_other_shapes():
     assert numbers(salvage(gzip.compress(record(0) + record(1)))) == [0, 1]
     assert numbers(salvage(record(0, record(5) + gzip.compress(record(6))) + record(1))) == [0, 1]

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tickwake.llm.columns import per_row, text_bytes, whole_text
-from tickwake.llm.warc_records import Gap, Record, digest_of, format_record, salvage
+from tickwake.llm.warc_records import LARGEST_RECORD, Gap, Record, digest_of, format_record, salvage
 from tickwake.operators.joins import join_lookup
 
 _ENTRIES = (
@@ -105,7 +105,12 @@ def write_archives(
             raise OSError(f"could not rename {old.toString()}")
 
 
-def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    folder: str,
+    with_payloads: bool = True,
+    largest_record: int = LARGEST_RECORD,
+) -> DataFrame:
     """Every valid record and every quarantined gap of the ``.warc`` and ``.warc.gz`` files.
 
     ``archive``, ``offset`` and ``length`` tell where a row's bytes lie. A gap has only these and
@@ -115,11 +120,14 @@ def read_archives(spark: SparkSession, folder: str, with_payloads: bool = True)
     are those of the full payload) and ``payload``, each null where the record lacks it.
 
     Archives are read in parallel. Each streams through one task, which holds a record at a time,
-    so it may be of any size. A byte order mark before an archive is skipped and not counted.
+    so it may be of any size. A record of more than ``largest_record`` bytes is logged as a gap;
+    set that by the memory of a task. A byte order mark before an archive is skipped and not
+    counted.
     """
     schema = T.DataType.fromDDL(_ENTRIES)
     lines = _raw_lines(spark, folder, ".warc").union(_raw_lines(spark, folder, ".warc.gz"))
-    return lines.mapInArrow(partial(_read, to_arrow_schema(schema), with_payloads), schema)
+    read = partial(_read, to_arrow_schema(schema), with_payloads, largest_record)
+    return lines.mapInArrow(read, schema)
 
 
 def quarantine_log(entries: DataFrame) -> DataFrame:
@@ -203,11 +211,11 @@ def _content(runs: Iterator[bytes], size: int) -> Iterator[bytes]:
 
 
 def _read(
-    schema: pa.Schema, with_payloads: bool, batches: Iterator[pa.RecordBatch]
+    schema: pa.Schema, with_payloads: bool, largest_record: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
     for (path, size), runs in groupby(_runs(batches), itemgetter(0)):
-        for entry in salvage(_content(map(itemgetter(1), runs), size)):
+        for entry in salvage(_content(map(itemgetter(1), runs), size), largest_record):
             rows.append(_row(path, entry, with_payloads))
             held += len(rows[-1].get("payload") or b"")
             if len(rows) == _ENTRIES_AT_A_TIME or held > _PAYLOAD_BYTES_AT_A_TIME:

@@ -7,6 +7,9 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
+# By default a longer record is quarantined, so that no file can exhaust a task's memory.
+LARGEST_RECORD = 1 << 30
+
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _MEMBER_OR_VERSION_LINE = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
@@ -16,8 +19,6 @@ _FIELD_LINE = re.compile(rb"(?:([\w!#$%&'*+.^`|~-]+):|[ \t])([^\r\n]*)\r\n")
 _REQUIRED_FIELDS = frozenset(["warc-type", "warc-record-id", "warc-date", "content-length"])
 _BLANK_LINE = b"\r\n\r\n"
 _INFLATE_STEP = 1 << 12
-# A longer record is quarantined, so that no file can exhaust a task's memory.
-_LARGEST_RECORD = 1 << 30
 
 
 class Record(NamedTuple):
@@ -43,10 +44,13 @@ class _Damaged(Exception):
 
 
 class _Window:
-    """The bytes of a stream from ``offset`` on, read only as far as they are asked for."""
+    """The bytes of a stream from ``offset`` on, read only as far as they are asked for.
+
+    Its readers give up on whatever would need more than ``capacity`` bytes at once.
+    """
 
-    def __init__(self, chunks: Iterable[bytes]):
-        self._chunks = iter(chunks)
+    def __init__(self, chunks: Iterable[bytes], capacity: int):
+        self._chunks, self.capacity = iter(chunks), capacity
         self.data, self.offset = bytearray(), 0
 
     def fill(self, size: int) -> bool:
@@ -65,7 +69,7 @@ class _Window:
         searched = start
         while (end := self.data.find(b"\n", searched)) < 0:
             searched = len(self.data)
-            if searched > _LARGEST_RECORD or not self.fill(searched + 1):
+            if searched > self.capacity or not self.fill(searched + 1):
                 return b""
         return bytes(self.data[start : end + 1])
 
@@ -98,7 +102,7 @@ class _Member:
         inflater, window, is_first = zlib.decompressobj(wbits=31), self._window, True
         try:
             while not inflater.eof:
-                if self.end - window.offset > _LARGEST_RECORD:
+                if self.end - window.offset > window.capacity:
                     raise _Damaged("gzip member is too large")
                 if not (step := window.read(self.end - window.offset, _INFLATE_STEP)):
                     raise _Damaged("gzip member is cut short")
@@ -128,18 +132,22 @@ def digest_of(data: bytes) -> str:
 
 
 def salvage(
-    content: bytes | Iterable[bytes], starts: re.Pattern = _MEMBER_OR_VERSION_LINE
+    content: bytes | Iterable[bytes],
+    largest_record: int = LARGEST_RECORD,
+    starts: re.Pattern = _MEMBER_OR_VERSION_LINE,
 ) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped file and the gaps between them, covering all its bytes.
 
     The file may come in chunks, of which only those of the current record are held. After a failed
-    check, every later gzip header and version line is tried until one begins something valid.
+    check, every later gzip header and version line is tried until one begins something valid. A
+    block or gzip member of more than ``largest_record`` bytes fails a check too.
 
     Whatever a gzip member holds is given the offset of that member. Its last entry waits for the
     member's CRC and is given its length. Earlier ones have length 0 and rest on their own checks,
     so a file that was compressed as a whole keeps the records before the damage.
     """
-    window, gap = _Window([content] if isinstance(content, bytes) else content), None
+    chunks = [content] if isinstance(content, bytes) else content
+    window, gap = _Window(chunks, largest_record), None
     while window.fill(1):
         offset = window.offset
         try:
@@ -164,7 +172,7 @@ def _read_next(window: _Window, starts: re.Pattern) -> Iterable[Record | Gap]:
 
 def _read_member(window: _Window) -> Iterator[Record | Gap]:
     offset, member, latest = window.offset, _Member(window), None
-    for entry in salvage(member, _VERSION_LINE):
+    for entry in salvage(member, window.capacity, _VERSION_LINE):
         if latest:
             yield latest._replace(offset=offset, length=0)
         latest = entry
@@ -198,7 +206,7 @@ def _read_header(window: _Window, at: int) -> tuple[dict[str, str], int]:
 def _read_record(window: _Window, at: int) -> Record:
     fields, at = _read_header(window, at)
     declared = re.fullmatch(r"[0-9]{1,18}", fields["content-length"])
-    if declared and (length := int(declared[0])) > _LARGEST_RECORD:
+    if declared and (length := int(declared[0])) > window.capacity:
         raise _Damaged("block is too large")
     if not declared or window.read(at + length, len(_BLANK_LINE)) != _BLANK_LINE:
         raise _Damaged("block has the wrong length")
