@@ -20,6 +20,7 @@ FEED_OF_QUERY = {
     "stream_event_documents": feeds.FILINGS,
     "stream_bar_upsert": feeds.BARS,
     "stream_event_windows": feeds.WINDOWS,
+    "stream_index_bars": feeds.INDEX,
     "stream_sector_reaction": feeds.SECTORS,
     "stream_revision_timeline": feeds.TIMELINE,
 }

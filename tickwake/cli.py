@@ -15,6 +15,7 @@ from tickwake.jobs import announcements, companies, event_study, load, prices, r
 from tickwake.jobs.benchmarks import refresh_benchmark
 from tickwake.jobs.captures import merge_captures, merged_tables, with_merged_captures
 from tickwake.jobs.lineage import StaleTable, lineages, read_current
+from tickwake.jobs.reconcile import StoreDrift, reconcile
 from tickwake.jobs.update import update_store
 from tickwake.plans.dataset import join_dataset
 from tickwake.quality.gate import InvalidDataset
@@ -37,6 +38,7 @@ _EXPECTED_ERRORS = (
     MissingTable,
     SchemaMismatch,
     StaleTable,
+    StoreDrift,
     event_study.RulesMismatch,
 )
 
@@ -69,6 +71,16 @@ def _compact(args: Namespace) -> None:
     schema.compact_tables(_store(args))
 
 
+def _reconcile(args: Namespace) -> None:
+    """List the stored results that differ from a fresh study; fail unless they are repaired."""
+    checked = reconcile(_store(args).snapshot())
+    _deliver(checked.drift(), args)
+    if args.repair:
+        checked.repair()
+    elif drifted := checked.drift().select("metric_id").distinct().count():
+        raise StoreDrift(f"the results of {drifted} figures differ from a fresh study")
+
+
 def _load(args: Namespace) -> None:
     """Load the six source tables under the schema's constraints, or what they have gained."""
     source = _checked_source(args)
@@ -287,6 +299,8 @@ def _parser() -> ArgumentParser:
     show.add_argument("--stale", action="store_true", help="show a report even if it is stale")
     command("sql", _sql, store, output).add_argument("query")
     command("compact", _compact, store)
+    check = command("reconcile", _reconcile, store, output)
+    check.add_argument("--repair", action="store_true", help="rewrite the months that differ")
     command("drop", _drop, store)
     browse = command("browse", _browse, store, choice, output)
     browse.add_argument("--where", action="append", default=[], help="a condition in Spark SQL")

@@ -30,7 +30,7 @@ _RULES_SETTING = "study_rules"
 _DERIVED = "_derived"
 _BITS = {name: 1 << place for place, name in enumerate(FILLED_COLUMNS)}
 # The tables that a study writes, each with its key and the column that names the figure.
-_RESULT_KEYS = {
+RESULT_KEYS = {
     "event_windows": ("id", "metric_id"),
     QUARANTINE: ("metric_id", "metric_id"),
     "guidance_metrics": ("id", "id"),
@@ -90,7 +90,7 @@ def stage_partial_study(
     snapshot = snapshot.create(QUARANTINE, results[QUARANTINE].schema)
 
     def rewrite(table: str) -> Rewrite:
-        key, figure = _RESULT_KEYS[table]
+        key, figure = RESULT_KEYS[table]
         covered = studied.select(F.col("metric_id").alias(figure))
         old = snapshot.read(table, months, notes=True).join(covered, figure, "left_semi")
         return plan_rewrite(snapshot, table, key, old, results[table])

@@ -18,6 +18,7 @@ from tickwake.jobs import (
     schema,
     update,
 )
+from tickwake.jobs.reconcile import reconcile
 from tickwake.jobs.report_changes import report_changes
 from tickwake.plans.returns import RETURN_COLUMNS
 from tickwake.reports.filters import ReportFilter
@@ -212,6 +213,11 @@ def store_sql(spark: SparkSession, data_dir: str, query: str = COMPANY_HOLDINGS)
     return run_sql(_updated_store(spark, data_dir), query)
 
 
+def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update and compact a store, then hold each month's results against a fresh study."""
+    return reconcile(schema.compact_tables(_updated_store(spark, data_dir).store)).balance()
+
+
 def published_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports, take in the inboxes and publish anew; show how their figures moved."""
     source, store = SourceFolder(spark, data_dir), _empty_store(spark)

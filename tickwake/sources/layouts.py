@@ -29,6 +29,11 @@ def month_of(day: Column | str) -> Column:
     return F.coalesce(month_number(day), F.lit(UNPLACED))
 
 
+def first_day_of(month: str) -> Column:
+    """The first day of a stored month; null for the rows that lie in none."""
+    return F.expr(f"IF({month} >= 0, make_date({month} DIV 12, {month} % 12 + 1, 1), NULL)")
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's order within files, the column that dates it, and the one that it is bucketed by.

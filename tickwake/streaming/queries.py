@@ -14,10 +14,14 @@ from tickwake.workspace import new_work_folder
 
 
 def _caught_up(
-    feed: feeds.Feed, spark: SparkSession, data_dir: str, store_dir: str | None
+    feed: feeds.Feed,
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None,
+    table: str | None = None,
 ) -> DataFrame:
     store = Store(spark, store_dir or new_work_folder(spark, feed.table))
-    return feed.catch_up(SourceFolder(spark, data_dir), store).read(feed.table)
+    return feed.catch_up(SourceFolder(spark, data_dir), store).read(table or feed.table)
 
 
 def stream_announcement_intake(
@@ -54,6 +58,14 @@ def stream_event_windows(
     return windows.select("metric_id", "window_days", *RETURN_COLUMNS)
 
 
+def stream_index_bars(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None
+) -> DataFrame:
+    """Fill in and correct the benchmark's side of the event windows as index bars arrive."""
+    windows = _caught_up(feeds.INDEX, spark, data_dir, store_dir, "event_windows")
+    return windows.select("metric_id", "window_days", "benchmark_return", "abnormal_return")
+
+
 def stream_sector_reaction(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
