@@ -27,6 +27,7 @@ from tickwake.reports.filters import ReportFilter
 from tickwake.reports.views import COMPANY_HOLDINGS, InvalidQuery, register_views, run_sql
 from tickwake.sources.files import Overlay, SourceFolder
 from tickwake.sources.ids import LAST_SOURCE_ID, window_id
+from tickwake.sources.layouts import BUCKETS_SETTING
 from tickwake.sources.schemas import SOURCE_TABLES, STORE_TABLES, schema_of
 from tickwake.sources.store import Store
 from tickwake.streaming import feeds
@@ -164,6 +165,37 @@ def test_a_study_reads_the_bars_in_their_buckets_and_no_superseded_one(spark, aw
     assert re.search(r"Filter[^A-Z]*(ObjectHashAggregate[^A-Z]*){2}Union", above)
 
 
+def test_a_load_deals_the_bars_anew_once_they_outgrow_their_buckets(
+    spark, store, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("tickwake.sources.layouts._MOST_BUCKET_ROWS", 10)
+    folder = write_folder(
+        tmp_path / "source",
+        companies=[{"ticker": ticker, "name": ticker} for ticker in "ABCDE"],
+        guidance_events=[{"company_id": n, **DAY} for n in range(1, 6)],
+        guidance_metrics=[{"event_id": n, "metric_type": "eps"} for n in range(1, 6)],
+        price_history=[
+            {"company_id": n % 5 + 1, "trade_date": f"2024-01-{n // 5 % 14 + 2:02}", "close": n + 1}
+            for n in range(80)
+        ],
+    )
+    source = SourceFolder(spark, folder)
+
+    def load(bars):
+        known = source.read("price_history").where(f"id <= {bars}")
+        with settings(spark, {BUCKETS_SETTING: ""}):
+            loaded = load_tables(Overlay(source, {"price_history": known}), store)
+        return loaded.tables["price_history"].buckets, len(loaded.tables["price_history"].folders)
+
+    assert [load(15), load(30)] == [(2, 1), (2, 2)]
+    event_study.run_event_study(store)
+    assert load(80) == (8, 1)
+    grown = store.snapshot()
+    assert_same_rows(grown.read("price_history").collect(), source.read("price_history").collect())
+    assert standing_bars(grown).count() == 70
+    assert_matches(grown.read("event_windows").drop("id"), "event_windows", folder)
+
+
 def test_an_index_bar_reaches_exactly_the_dates_whose_bars_change(spark):
     chance, start = Random(1), date(2024, 1, 1)
     days = [start + timedelta(n) for n in range(400)]

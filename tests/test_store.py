@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, plan_of, settings, values
 from tickwake.jobs.schema import compact_tables
-from tickwake.sources.layouts import BUCKETS_SETTING
+from tickwake.sources.layouts import BUCKETS_SETTING, LAYOUTS
 from tickwake.sources.manifests import ConcurrentPublish
 from tickwake.sources.store import Append, MissingTable, Replace, Store, Upsert
 
@@ -121,6 +121,16 @@ def test_bucketed_folders_give_whole_groups_and_leave_no_catalog_entry(spark, tm
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_buckets_follow_the_rows_unless_they_are_set(spark):
+    layout, cores = LAYOUTS["price_history"], spark.sparkContext.defaultParallelism
+    sizes = [None, 0, 100_000, cores * 2**20, 2**40, 2**50]
+    with settings(spark, {BUCKETS_SETTING: ""}):
+        chosen = [layout.buckets(spark, rows) for rows in sizes]
+    assert chosen == [cores, 2, 2, max(cores, 2), 2**15, 100_000]
+    with settings(spark, {BUCKETS_SETTING: 0}):
+        assert {layout.buckets(spark, rows) for rows in sizes} == {0}
+
+
 def test_an_increment_without_rows_leaves_the_table_as_it_is(store, pairs):
     first = store.snapshot().stage(Replace("t", pairs(("a", 1))))
     after = first.stage(Append("t", pairs())).stage(Upsert("t", pairs(), ["key"], pairs()))

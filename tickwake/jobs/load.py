@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickwake.concurrency import side_by_side
 from tickwake.jobs.event_study import QUARANTINE, awaiting_study, stage_partial_study, stored_rules
 from tickwake.jobs.prices import with_superseded_apart
-from tickwake.jobs.schema import with_store_tables
+from tickwake.jobs.schema import with_fitting_buckets, with_store_tables
 from tickwake.operators.counts import row_counts
 from tickwake.operators.joins import join_groups, join_lookup, lookup_table
 from tickwake.plans.reach import reached_by_index, reached_by_prices
@@ -35,22 +35,23 @@ def load_tables(source: Tables, store: Store) -> Snapshot:
     The source may have grown since the last load, and the store may have taken in its inboxes
     meanwhile. Stored rows stay as they are, so the inboxes' companies and bars keep precedence. In
     a studied store, the new figures and the announcements that new bars reach are studied, and the
-    results are published with the rows. Loading again adds nothing.
+    results are published with the rows. Loading again adds nothing. The buckets of the prices
+    follow the size of the source.
 
     A new row goes to ``rejected_<table>`` with its ``reasons`` if it breaks a constraint, if its
     id or ticker is ``taken`` by a different stored row, or if its parent is rejected.
     """
     before = with_store_tables(store.snapshot())
     verdicts = _judge_tables(source, before)
-    changes = []
+    changes, sizes = [], {"price_history": source.read("price_history").count()}
     for table, (new, refused) in verdicts.items():
         if "created_at" in new.columns:
             new = new.withColumn("created_at", F.coalesce("created_at", F.localtimestamp()))
         if table == "price_history":
             new = with_superseded_apart(new)
         rejected = join_groups(source.read(table), refused, ["id"])
-        changes += [Append(table, new), Replace(f"rejected_{table}", rejected)]
-    staged = before.stage(*changes)
+        changes += [Append(table, new, sizes.get(table)), Replace(f"rejected_{table}", rejected)]
+    staged = with_fitting_buckets(before.stage(*changes), sizes["price_history"])
     if QUARANTINE in before:
         rules = stored_rules(before)
         events = [

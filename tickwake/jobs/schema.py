@@ -10,11 +10,13 @@ from tickwake.jobs.lineage import keep_lineage
 from tickwake.jobs.prices import with_superseded_apart
 from tickwake.plans.scope import standing_bars
 from tickwake.sources.files import SourceFolder
-from tickwake.sources.layouts import MONTH, SUPERSEDED
+from tickwake.sources.layouts import LAYOUTS, MONTH, SUPERSEDED
 from tickwake.sources.schemas import STORE_TABLES, schema_of
 from tickwake.sources.store import Replace, Snapshot, Store
 from tickwake.workspace import new_work_folder
 
+_PRICES = "price_history"
+_OUTGROWN = 4
 _DESCRIPTION = pa.schema(
     {
         "table_name": pa.string(),
@@ -39,6 +41,17 @@ def with_linked_tables(snapshot: Snapshot, source: SourceFolder, tables: Sequenc
     return snapshot
 
 
+def with_fitting_buckets(snapshot: Snapshot, bars: int) -> Snapshot:
+    """``snapshot`` with its prices dealt anew, if so many ``bars`` need four times their buckets.
+
+    A store that keeps growing is thus rewritten ever more rarely, and no bucket outgrows a task.
+    """
+    held = snapshot.tables[_PRICES].buckets
+    fitting = LAYOUTS[_PRICES].buckets(snapshot.store.spark, bars)
+    is_outgrown = 0 < _OUTGROWN * held <= fitting
+    return snapshot.stage(_rewritten(snapshot, _PRICES)) if is_outgrown else snapshot
+
+
 def create_tables(store: Store) -> Snapshot:
     """Create the missing ones of the seven tables. Existing tables and their rows stay."""
     current = store.snapshot()
@@ -58,11 +71,7 @@ def compact_tables(store: Store) -> Snapshot:
     """
     current = store.snapshot()
     pieced = [name for name, stored in current.tables.items() if len(stored.folders) > 1]
-    tables = {name: current.read(name, notes=True) for name in pieced}
-    if "price_history" in tables:
-        apart = tables["price_history"].where(F.col(MONTH) == SUPERSEDED)
-        tables["price_history"] = with_superseded_apart(standing_bars(current)).unionByName(apart)
-    rewritten = current.stage(*(Replace(name, rows) for name, rows in tables.items()))
+    rewritten = current.stage(*(_rewritten(current, name) for name in pieced))
     return keep_lineage(current, rewritten).publish()
 
 
@@ -88,3 +97,12 @@ def trial_store(
     snapshot = with_store_tables(with_linked_tables(store.snapshot(), source, linked))
     snapshot.stage(*(Replace(table, source.read(table)) for table in copied)).publish()
     return store
+
+
+def _rewritten(snapshot: Snapshot, table: str) -> Replace:
+    rows = snapshot.read(table, notes=True)
+    if table != _PRICES:
+        return Replace(table, rows)
+    apart = rows.where(F.col(MONTH) == SUPERSEDED)
+    placed = with_superseded_apart(standing_bars(snapshot)).unionByName(apart)
+    return Replace(table, placed, expected_rows=rows.count())

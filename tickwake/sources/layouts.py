@@ -5,6 +5,7 @@ that it touches. Bars lie in the month of their day, and announcements in that o
 and their results lie in their announcement's month; the study puts them there.
 """
 
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,11 @@ MONTH = "_month"
 UNPLACED, SUPERSEDED = -1, -2
 BUCKETS_SETTING = "spark.tickwake.store.buckets"
 
+# A bucket is one task's work, and one file in every month. Fewer rows are not worth these files.
+_LEAST_BUCKET_ROWS, _MOST_BUCKET_ROWS = 1 << 18, 1 << 25
+# The most that Spark allows by default.
+_MOST_BUCKETS = 100_000
+
 
 def month_of(day: Column | str) -> Column:
     """The month that the rows of a day are stored under."""
@@ -50,11 +56,19 @@ class Layout:
         """The month of rows that come without one."""
         return month_of(self.dated_by) if self.dated_by else F.lit(UNPLACED)
 
-    def buckets(self, spark: SparkSession) -> int:
-        """The buckets of a table that is written anew: as set, or else one per core."""
+    def buckets(self, spark: SparkSession, rows: int | None = None) -> int:
+        """The buckets of a table that is written anew: as set, or else one per core.
+
+        If its number of ``rows`` is known, a small table gets fewer and a large one more.
+        """
         if not self.bucketed_by:
             return 0
-        return int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
+        chosen = spark.conf.get(BUCKETS_SETTING, None)
+        cores = spark.sparkContext.defaultParallelism
+        if chosen or rows is None:
+            return int(chosen or cores)
+        needed, worthwhile = math.ceil(rows / _MOST_BUCKET_ROWS), rows // _LEAST_BUCKET_ROWS
+        return min(max(needed, min(cores, worthwhile), 2), _MOST_BUCKETS)
 
     def write(self, rows: DataFrame, path: str, buckets: int) -> None:
         """Write a new folder. Rebalancing gives files of a good size and splits what is large."""

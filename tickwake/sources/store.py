@@ -43,14 +43,16 @@ class Replace:
     table: str
     rows: DataFrame
     months: Collection[int] | None = None
+    expected_rows: int | None = None
 
 
 @dataclass(frozen=True)
 class Append:
-    """Add ``rows`` to a table."""
+    """Add ``rows`` to a table. If it has none yet, ``expected_rows`` sizes its buckets."""
 
     table: str
     rows: DataFrame
+    expected_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -265,7 +267,8 @@ class Snapshot:
             stored = None if change.months is None else self._without_months(table, change.months)
         before = replace(stored or StoredTable({}), schema=schema.jsonValue())
         if layout and not before.folders:
-            before = replace(before, buckets=layout.buckets(self.store.spark))
+            size = None if isinstance(change, Upsert) else change.expected_rows
+            before = replace(before, buckets=layout.buckets(self.store.spark, size))
         folder, stored = self._write_folder(table, rows, before)
         stored = replace(stored, folders=[*stored.folders, folder])
         if isinstance(change, Replace) or not before.folders:
