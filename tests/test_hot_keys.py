@@ -5,16 +5,23 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import broadcast_limit, settings
-from tests.compare import assert_same_rows
+from tests.builders import broadcast_limit, plan_of, settings
+from tests.compare import assert_matches, assert_same_rows
+from tickwake.catalog import all_queries
 from tickwake.guidance.announcements import filing_groups
 from tickwake.jobs.announcements import screen_announcements
 from tickwake.jobs.prices import screen_price_lines
 from tickwake.operators import joins
-from tickwake.quality.constraints import broken_constraints
+from tickwake.operators.components import connected_components
+from tickwake.plans.dataset import join_dataset
+from tickwake.plans.study import study_figures
+from tickwake.quality.constraints import audit_bars, broken_constraints
 from tickwake.quality.suspects import score_figures
 from tickwake.sources.files import Overlay, conform
 from tickwake.sources.schemas import schema_of
+from tickwake.streaming.announcements import TIMELY_FILINGS, events_and_filings, match_filings
+
+DAY = "DATE '2024-01-02'"
 
 
 @pytest.fixture
@@ -24,7 +31,14 @@ def rows(spark):
 
 
 @pytest.fixture
-def unevenness(spark):
+def all_large(spark):
+    """No table counts as small enough for a broadcast or for one task."""
+    with broadcast_limit(spark, -1), patch.object(joins, "ONE_TASK_BYTES", -1):
+        yield
+
+
+@pytest.fixture
+def unevenness(spark, all_large):
     """Per join key, the rows of the largest task against the mean, without adaptive execution."""
     measured = {}
 
@@ -35,9 +49,12 @@ def unevenness(spark):
         return join(left, right, keys, how, nulls_match)
 
     plain = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 8}
-    with settings(spark, plain), broadcast_limit(spark, -1):
-        with patch.object(joins, "_join", join_and_measure):
-            yield measured
+    with settings(spark, plain), patch.object(joins, "_join", join_and_measure):
+        yield measured
+
+
+def table_of(rows, table, *columns):
+    return conform(rows.selectExpr("id", *columns), schema_of(table))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -87,3 +104,60 @@ def test_a_score_and_a_sector_that_most_figures_share(rows, unevenness):
     )
     assert score_figures(figures).where("score = 0").count() >= 10_000
     assert max(unevenness[key] for key in ("score", "sector", "company_id")) < 2
+
+
+@pytest.mark.parametrize(
+    "many_rows, many_keys, salted", [(False, True, False), (True, False, False), (True, True, True)]
+)
+def test_a_join_is_salted_only_if_both_sides_are_large(spark, many_rows, many_keys, salted):
+    left = spark.range(4_000_000 if many_rows else 100).selectExpr("id", "id % 2 AS key")
+    right = spark.range(4_000_000 if many_keys else 100).selectExpr("id AS key")
+    assert ("_salt" in plan_of(joins.join_evenly(left, right, ["key"], spread_by="id"))) == salted
+
+
+def test_a_day_with_most_captures_and_a_capture_with_most_figures(rows, unevenness):
+    dated = f"{DAY} AS announcement_date"
+    events = table_of(rows, "guidance_events", "key AS company_id", dated)
+    metrics = table_of(rows, "guidance_metrics", "key AS event_id")
+    market = rows.selectExpr("id AS company_id", dated, "false AS return_overflow", "id AS windows")
+    assert study_figures(metrics, events, market).count() == 20_000
+    assert unevenness["company_id"] < 2 and unevenness["event_id"] < 2
+
+
+def test_a_company_with_most_of_the_stored_dataset(rows, unevenness):
+    tables = {
+        "companies": table_of(rows, "companies"),
+        "guidance_events": table_of(rows, "guidance_events", "key AS company_id"),
+        "guidance_metrics": table_of(rows, "guidance_metrics", "key AS event_id"),
+        "event_windows": table_of(rows, "event_windows", "id AS metric_id"),
+    }
+    assert join_dataset(Overlay(None, tables)).count() == 20_000
+    assert unevenness["company_id"] < 2 and unevenness["event_id"] < 2
+
+
+def test_a_bar_with_most_versions(rows, unevenness):
+    bars = table_of(rows, "benchmark_history", "key AS index_name", f"{DAY} AS trade_date")
+    found = audit_bars(Overlay(None, {"benchmark_history": bars}), "benchmark_history")
+    assert found.where("rule = 'repeated_bar'").count() == 20_000 - 1_501
+    assert unevenness["index_name"] < 2
+
+
+def test_an_announcement_with_most_streamed_filings(rows, unevenness, store):
+    events = table_of(rows, "guidance_events", "id AS company_id", f"{DAY} AS created_at")
+    documents = table_of(rows, "source_documents", "key AS event_id", f"{DAY} AS retrieved_at")
+    matched = match_filings(store.snapshot(), events_and_filings(events, documents))
+    assert matched.read(TIMELY_FILINGS).count() == 20_000
+    assert unevenness["event_id"] < 2
+
+
+def test_a_component_with_most_nodes(rows, unevenness):
+    labels = connected_components(rows.selectExpr("0L", "id"), links_per_task=10_000)
+    assert [size for _, size in labels.groupBy("leader").count().collect()] == [20_000]
+    assert unevenness["leader"] < 2
+
+
+@pytest.mark.parametrize(
+    "name", ["full_dataset", "revision_timeline", "metric_writeback", "stream_event_documents"]
+)
+def test_salting_changes_no_result(spark, awkward_dir, all_large, name):
+    assert_matches(all_queries()[name](spark, awkward_dir), name, awkward_dir)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.jobs import announcements, benchmarks, companies, event_study, prices
-from tickwake.plans.dataset import company_profiles
-from tickwake.plans.normalize import FILLED_COLUMNS
+from tickwake.plans.dataset import company_events
+from tickwake.plans.normalize import FILLED_COLUMNS, with_events
 from tickwake.plans.reach import reached_by_index, reached_by_prices
 from tickwake.sources.files import Tables
 from tickwake.sources.store import Snapshot, Store
@@ -49,9 +49,7 @@ def event_states(snapshot: Snapshot, window_days: int = 20) -> DataFrame:
     )
     filings = snapshot.read("source_documents").groupBy("event_id").count()
     return (
-        snapshot.read("guidance_events")
-        .withColumnRenamed("id", "event_id")
-        .join(company_profiles(snapshot.read("companies")), "company_id", "left")
+        company_events(snapshot, "left")
         .join(snapshot.read(announcements.ACCEPTED), "event_id", "left")
         .join(figures, "event_id", "left")
         .join(filings.toDF("event_id", "documents"), "event_id", "left")
@@ -79,12 +77,8 @@ def figure_states(snapshot: Snapshot, windows: tuple[int, ...] = (1, 20)) -> Dat
         .groupBy("metric_id")
         .agg(*(F.max(F.when(day == n, value)).alias(f"abnormal_{n}") for n in windows))
     )
-    events = snapshot.read("guidance_events").selectExpr("id AS event_id", "company_id")
-    issuers = events.join(company_profiles(snapshot.read("companies")), "company_id")
     return (
-        snapshot.read("guidance_metrics")
-        .withColumnRenamed("id", "metric_id")
-        .join(issuers, "event_id", "left")
+        with_events(snapshot.read("guidance_metrics"), company_events(snapshot), "left")
         .join(snapshot.read(announcements.FIGURE_ORIGINS), "metric_id", "left")
         .join(snapshot.read(event_study.QUARANTINE)["metric_id", "reason"], "metric_id", "left")
         .join(returns, "metric_id", "left")

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwake.operators.joins import salted_join
 from tickwake.workspace import materialize
 
 # Executors need not have this package installed.
@@ -57,7 +58,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1 << 18) -> Dat
     labels = links.coalesce(1).mapInArrow(partial(_contract, seed=number, at_a_time=None), _LABELS)
     for earlier in reversed(passes):
         later = labels.toDF("leader", "final_leader")
-        labels = earlier.join(later, "leader", "left").select(
+        labels = salted_join(earlier, later, ["leader"], "left", spread_by="node").select(
             "node", F.coalesce("final_leader", "leader").alias("leader")
         )
     return labels

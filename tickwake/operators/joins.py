@@ -16,6 +16,8 @@ from tickwake.workspace import materialize
 # Up to this size a table is broadcast even if automatic broadcasts are off: it has so few keys
 # that a shuffle on them could not spread the other side.
 TINY_TABLE_BYTES = 1024 * 1024
+# A table of up to this size on disk is no burden to one task, even if all its rows share a key.
+ONE_TASK_BYTES = 32 * 1024 * 1024
 # The most that a field takes in one of Spark's rows, not counting the bytes of a text.
 _BYTES_PER_FIELD = 24
 # A salted join splits this many of the most frequent keys, each into at most as many parts. No
@@ -69,6 +71,27 @@ def join_lookup(
     return salted_join(rows, stored, keys, how, spread_by=spread_by, nulls_match=nulls_match)
 
 
+def join_evenly(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Like :func:`join_lookup`, for a lookup that is too large or too wide to be materialised.
+
+    Spark's estimates from the sizes of the files decide. The join is plain if the ``rows`` fit one
+    task or Spark will broadcast the lookup, and otherwise a :func:`salted_join`. Its result is the
+    same either way, and later filters and projections still reach the scans of both sides.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if _estimated_bytes(rows) <= ONE_TASK_BYTES or _estimated_bytes(lookup) <= limit:
+        return _join(rows, lookup, keys, how, nulls_match)
+    return salted_join(rows, lookup, keys, how, spread_by=spread_by, nulls_match=nulls_match)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -140,6 +163,10 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of ``keys`` that is the same on both sides, even if their types differ."""
     common = left.select(*keys).union(right.select(*keys)).schema

@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
-from tickwake.operators.joins import join_groups
-from tickwake.plans.normalize import announced_figures, fill_derived_values, with_derived_values
+from tickwake.operators.joins import join_evenly
+from tickwake.plans.normalize import (
+    announced_figures,
+    fill_derived_values,
+    with_derived_values,
+    with_events,
+)
 from tickwake.plans.returns import (
     COMPANY_DAY,
     RETURN_COLUMNS,
@@ -16,7 +21,7 @@ from tickwake.plans.returns import (
     window_prices,
 )
 from tickwake.plans.study import explode_windows, study_figures
-from tickwake.sources.files import Tables
+from tickwake.sources.files import Overlay, Tables
 
 # The dataset's columns, by the table that they come from.
 COMPANY_COLUMNS = ("ticker", "company_name", "sector", "exchange", "market_cap_usd")
@@ -42,6 +47,13 @@ def company_profiles(companies: DataFrame) -> DataFrame:
     return renamed.select("company_id", *COMPANY_COLUMNS)
 
 
+def company_events(tables: Tables, how: str = "inner") -> DataFrame:
+    """Each announcement, as ``event_id``, with its company, which may have made most of them."""
+    events = tables.read("guidance_events").withColumnRenamed("id", "event_id")
+    profiles = company_profiles(tables.read("companies"))
+    return join_evenly(events, profiles, ["company_id"], how, spread_by="event_id")
+
+
 def events_with_figures(events: DataFrame, metrics: DataFrame) -> DataFrame:
     """The announcements that have figures, with their number as ``metrics``."""
     counts = metrics.groupBy("event_id").agg(F.count("*").alias("metrics"))
@@ -50,9 +62,7 @@ def events_with_figures(events: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def company_figures(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame:
     """Normalised figures with their announcement and company; prices play no part."""
-    profiles = company_profiles(tables.read("companies"))
-    events = tables.read("guidance_events").join(profiles, "company_id")
-    return announced_figures(events, tables.read("guidance_metrics"), rules)
+    return announced_figures(company_events(tables), tables.read("guidance_metrics"), rules)
 
 
 def classified_figures(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame:
@@ -61,14 +71,11 @@ def classified_figures(tables: Tables, rules: StudyRules = STANDARD_RULES) -> Da
     This is for reports that show no returns: it studies only the few prices that could overflow.
     """
     overflowing = overflowing_days(tables, rules).withColumn("return_overflow", F.lit(True))
-    events = (
-        tables.read("guidance_events")
-        .withColumnRenamed("id", "event_id")
-        .join(company_profiles(tables.read("companies")), "company_id")
-        .join(overflowing, COMPANY_DAY, "left")
-    )
-    metrics = tables.read("guidance_metrics").withColumnRenamed("id", "metric_id")
-    judged = with_derived_values(join_groups(metrics, events, ["event_id"]), rules).selectExpr(
+    events = tables.read("guidance_events")
+    marked = join_evenly(events, overflowing, COMPANY_DAY, "left", spread_by="id")
+    announced = company_events(Overlay(tables, {"guidance_events": marked}))
+    figures = with_events(tables.read("guidance_metrics"), announced)
+    judged = with_derived_values(figures, rules).selectExpr(
         "*", "overflow OR return_overflow IS NOT NULL AS quarantined"
     )
     return fill_derived_values(judged, "NOT quarantined").selectExpr(*FIGURE_COLUMNS, "quarantined")
@@ -101,11 +108,8 @@ def compute_dataset(
 
 def join_dataset(tables: Tables) -> DataFrame:
     """The wide dataset of tables on which the study has run, using their stored windows."""
-    events = tables.read("guidance_events").withColumnRenamed("id", "event_id")
-    metrics = tables.read("guidance_metrics").withColumnRenamed("id", "metric_id")
     return (
-        events.join(company_profiles(tables.read("companies")), "company_id")
-        .join(metrics, "event_id")
+        with_events(tables.read("guidance_metrics"), company_events(tables))
         .join(tables.read("event_windows"), "metric_id", "left")
         .select(*DATASET_COLUMNS)
     )

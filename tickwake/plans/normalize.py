@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.functions.revisions import point_or_midpoint, revision_direction, revision_percent
-from tickwake.operators.joins import join_groups
+from tickwake.operators.joins import join_evenly
 from tickwake.sources.schemas import AMOUNT, PERCENT_CHANGE, TEXT
 
 # The columns that normalisation fills in, with their stored types.
@@ -72,5 +72,10 @@ def announced_figures(
     events: DataFrame, metrics: DataFrame, rules: StudyRules = STANDARD_RULES
 ) -> DataFrame:
     """The normalised metrics that have an event, with its columns; prices play no part."""
-    figures = normalize(metrics.withColumnRenamed("id", "metric_id"), rules)
-    return join_groups(figures, events.withColumnRenamed("id", "event_id"), ["event_id"])
+    return with_events(normalize(metrics, rules), events.withColumnRenamed("id", "event_id"))
+
+
+def with_events(metrics: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
+    """Each metric, as ``metric_id``, with the columns of its event, which may have most of them."""
+    figures = metrics.withColumnRenamed("id", "metric_id")
+    return join_evenly(figures, events, ["event_id"], how, spread_by="metric_id", nulls_match=True)

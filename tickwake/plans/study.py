@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.functions.revisions import is_positive_revision
-from tickwake.operators.joins import join_groups
-from tickwake.plans.normalize import fill_derived_values, with_derived_values
+from tickwake.operators.joins import join_evenly
+from tickwake.plans.normalize import fill_derived_values, with_derived_values, with_events
 from tickwake.plans.returns import COMPANY_DAY
 
 NO_EVENT = "no_event"
@@ -26,9 +26,9 @@ def study_figures(
     Windows stay in an array, so the joins move one row per figure and not five.
     ``with_orphans`` keeps the metrics without an event too, as supplied and with that reason.
     """
-    announced = events.withColumnRenamed("id", "event_id").join(reactions, COMPANY_DAY)
-    metrics = metrics.withColumnRenamed("id", "metric_id")
-    figures = join_groups(metrics, announced, ["event_id"], "left" if with_orphans else "inner")
+    events = events.withColumnRenamed("id", "event_id")
+    announced = join_evenly(events, reactions, COMPANY_DAY, spread_by="event_id")
+    figures = with_events(metrics, announced, "left" if with_orphans else "inner")
     judged = with_derived_values(figures, rules).selectExpr(
         "*",
         f"""CASE WHEN return_overflow IS NULL THEN '{NO_EVENT}'

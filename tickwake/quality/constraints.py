@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.concurrency import side_by_side
-from tickwake.operators.joins import join_groups, join_lookup
+from tickwake.operators.joins import join_evenly, join_lookup
 from tickwake.quality.rules import Check, value_checks
 from tickwake.sources.files import Tables
 from tickwake.sources.schemas import SERIES_COLUMNS, SOURCE_TABLES, STORE_TABLES, Field
@@ -40,6 +40,7 @@ def audit_bars(tables: Tables, table: str) -> DataFrame:
     """The :func:`broken_constraints` of daily bars, and every version of a bar but the latest.
 
     The table is scanned three times: for its ids, for its days, and to name the rows at fault.
+    A large one is scanned once more, for the bars with so many versions that they must be split.
     """
     rows, fields = tables.read(table), STORE_TABLES[table]
     key = [SERIES_COLUMNS[table], "trade_date"]
@@ -50,7 +51,7 @@ def audit_bars(tables: Tables, table: str) -> DataFrame:
         days = _mark_orphans(days, field, tables)
         checks.append(_orphan_check(field))
         doubtful |= checks[-1].broken
-    marked = join_groups(rows, days.where(doubtful), key, "left")
+    marked = join_evenly(rows, days.where(doubtful), key, "left", spread_by="id", nulls_match=True)
     return _findings_under(checks, marked, rows, fields)
 
 
@@ -88,7 +89,9 @@ def _sharing(rows: DataFrame, column: str) -> DataFrame:
     filled = rows.where(F.isnotnull(column))
     shared = filled.groupBy(column).count().where("count > 1").select(column)
     # Findings name a row by its id, so for shared ids there is nothing more to look up.
-    return shared if column == "id" else join_groups(filled, shared, [column], "left_semi")
+    if column == "id":
+        return shared
+    return join_evenly(filled, shared, [column], "left_semi", spread_by="id", nulls_match=True)
 
 
 def _references(fields: Sequence[Field]) -> list[Field]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwake.jobs import announcements
-from tickwake.operators.joins import lookup_table, narrow_to
+from tickwake.operators.joins import join_evenly, lookup_table, narrow_to
 from tickwake.plans.normalize import normalize
 from tickwake.sources.store import Append, Snapshot, Upsert
 from tickwake.workspace import materialize
@@ -88,7 +88,8 @@ def match_filings(
         arrived = lookup_table(new_events.select("event_id"))
         released = snapshot.read(WAITING_FILINGS).join(arrived, "event_id", "left_semi")
         events, filings = events.unionByName(seen), filings.unionByName(released)
-    paired = materialize(filings.join(events, "event_id", "left"))
+    paired = join_evenly(filings, events, ["event_id"], "left", spread_by="document_id")
+    paired = materialize(paired)
     timely = paired.where(
         f"retrieved_at BETWEEN created_at - INTERVAL {hours_before:d} HOURS"
         f" AND created_at + INTERVAL {hours_after:d} HOURS"
