@@ -13,7 +13,13 @@ from hypothesis import strategies as st
 from tests.builders import broadcast_limit
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashes
 from tests.llm.test_decontamination import ITEMS
-from tickwake.llm.search import LexicalIndex, Ranking, build_lexical_index, rank_documents
+from tickwake.llm.search import (
+    LexicalIndex,
+    Ranking,
+    build_lexical_index,
+    merge_indexes,
+    rank_documents,
+)
 from tickwake.llm.top_documents import BoundedList, Postings, top_documents
 from tickwake.llm.words import count_words
 
@@ -127,3 +133,15 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_a_term_that_all_of_many_documents_have_scores_nothing(spark):
     assert search(spark, [(n, "same") for n in range(600)], [(0, "same")]) == []
+
+
+def test_merged_indexes_rank_like_one_index_of_all_documents(spark):
+    rows = [(n, prose(n % 70, 5 + n % 70)) for n in range(120)]
+    deliveries = [], rows[::2], [(200, None), (201, "")], rows[1::2], rows[:10]
+    empty, even, blank, odd, repeated = (
+        build_lexical_index(table(spark, delivery), segment_bytes=900) for delivery in deliveries
+    )
+    index = merge_indexes(merge_indexes(empty, even, blank), merge_indexes(odd, repeated))
+    items = [(n, prose(n, 12)) for n in range(8)]
+    found = rank_documents(index, table(spark, items, ITEMS)).collect()
+    assert sorted(found) == by_scoring_all(rows + rows[:10], items) != []

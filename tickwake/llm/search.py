@@ -37,6 +37,8 @@ _ALL_DOCUMENTS = b""
 _POSTING = np.dtype([("document", "<u2"), ("uses", "<u4")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("terms", "<i8")])
 _DOCUMENTS_PER_SEGMENT = 1 << 16
+# A segment's number has its task in the upper bits and its place within that task in these.
+_PLACE_BITS = 32
 _LISTS = "segment bigint, term binary, holders bigint, uses bigint, entries binary"
 _FOUND = pa.schema(dict.fromkeys(["item_id", "doc_id", "score"], pa.int64()))
 
@@ -83,6 +85,21 @@ def build_lexical_index(documents: DataFrame, segment_bytes: int = 1 << 24) -> L
     return LexicalIndex.of(materialize_columns(lists, "lexical-index"))
 
 
+def merge_indexes(first: LexicalIndex, *others: LexicalIndex) -> LexicalIndex:
+    """One index over the documents of several, such as a saved index and one of a new delivery.
+
+    No text is read again and no list is shuffled or rewritten: segments only get numbers of their
+    own. Lists hold no weights, so the ranks are those of an index built from all documents at
+    once. A document that is in two of the indexes counts twice, and an empty index adds nothing.
+    """
+    lists, place = first.lists, F.col("segment") % (1 << _PLACE_BITS)
+    for index in others:
+        taken = lists.agg(F.coalesce(F.max(place) + 1, F.lit(0))).first()[0]
+        lists = lists.unionByName(index.lists.withColumn("segment", F.col("segment") + taken))
+    parts = first, *others
+    return LexicalIndex(lists, sum(p.documents for p in parts), sum(p.terms for p in parts))
+
+
 def rank_documents(
     index: LexicalIndex,
     queries: DataFrame,
@@ -133,7 +150,7 @@ def _weights(index: LexicalIndex, asked: DataFrame) -> DataFrame:
 
 
 def _index_segments(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    first = TaskContext.get().partitionId() << 32
+    first = TaskContext.get().partitionId() << _PLACE_BITS
     for number, rows in enumerate(_segments(size, batches), first):
         yield from _posting_lists(number, rows)
 
