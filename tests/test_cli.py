@@ -50,6 +50,7 @@ def test_a_store_from_loading_to_dropping(run, source, store):
     for inbox in ("company_inbox", "announcement_inbox", "price_inbox"):
         run("ingest", inbox, "--source", source)
     run("compact")
+    run("compact", "--whole")
     assert store.snapshot().read("guidance_events").count() == 3
     assert values(store.snapshot().read("event_windows"), "stock_return")[-1] == 10
 

@@ -14,6 +14,7 @@ from tickwake.domain import StudyRules
 from tickwake.jobs import announcements, companies, event_study, load, prices, refresh, schema
 from tickwake.jobs.benchmarks import refresh_benchmark
 from tickwake.jobs.captures import merge_captures, merged_tables, with_merged_captures
+from tickwake.jobs.compaction import compact_months
 from tickwake.jobs.lineage import StaleTable, lineages, read_current
 from tickwake.jobs.reconcile import StoreDrift, reconcile
 from tickwake.jobs.update import update_store
@@ -67,8 +68,8 @@ def _drop(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Rewrite the tables that have had appends or upserts."""
-    schema.compact_tables(_store(args))
+    """Rewrite the months that increments have left in pieces, and place the inbox's bars."""
+    (schema.compact_tables if args.whole else compact_months)(_store(args))
 
 
 def _reconcile(args: Namespace) -> None:
@@ -298,7 +299,8 @@ def _parser() -> ArgumentParser:
     show.add_argument("table", nargs="?")
     show.add_argument("--stale", action="store_true", help="show a report even if it is stale")
     command("sql", _sql, store, output).add_argument("query")
-    command("compact", _compact, store)
+    compact = command("compact", _compact, store)
+    compact.add_argument("--whole", action="store_true", help="rewrite whole tables and buckets")
     check = command("reconcile", _reconcile, store, output)
     check.add_argument("--repair", action="store_true", help="rewrite the months that differ")
     command("drop", _drop, store)

@@ -9,7 +9,6 @@ from tickwake.jobs.event_study import WINDOW_CHANGES, stage_partial_study, store
 from tickwake.operators.joins import join_lookup
 from tickwake.operators.versions import latest_messages, latest_versions
 from tickwake.plans.reach import reached_by_prices
-from tickwake.plans.scope import standing_bars
 from tickwake.sources.ids import LAST_SOURCE_ID
 from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED, month_of
 from tickwake.sources.price_lines import parse_price_lines
@@ -77,7 +76,7 @@ def stage_price_lines(snapshot: Snapshot, inbox: DataFrame) -> tuple[Snapshot, D
 def bars_with_actions(snapshot: Snapshot) -> DataFrame:
     """The current bars, each ``inserted`` or ``updated`` by its last line, or else ``kept``."""
     by_line = F.when(F.count("*") == 1, "inserted").otherwise("updated")
-    versions = standing_bars(snapshot)
+    versions = snapshot.read("price_history", notes=True)
     from_line = F.max_by(F.isnotnull(_LINE), "id") if _LINE in versions.columns else F.lit(False)
     action = F.when(from_line, by_line).otherwise("kept")
     return latest_versions(versions, BAR_KEY, names_of(BAR), action.alias("action"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwake.jobs import (
     announcements,
     captures,
+    compaction,
     companies,
     event_study,
     load,
@@ -218,6 +219,15 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(schema.compact_tables(_updated_store(spark, data_dir).store)).balance()
 
 
+def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take companies and prices into a loaded store and tidy it; total each month's bars."""
+    source, store = SourceFolder(spark, data_dir), _empty_store(spark)
+    load.load_tables(source, store)
+    companies.merge_companies(store, source.read("company_inbox"))
+    prices.merge_price_lines(store, source.read("price_inbox"))
+    return compaction.bars_by_month(compaction.compact_months(store))
+
+
 def published_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the reports, take in the inboxes and publish anew; show how their figures moved."""
     source, store = SourceFolder(spark, data_dir), _empty_store(spark)

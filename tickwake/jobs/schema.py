@@ -1,6 +1,6 @@
 """Create, describe, compact and drop the store's tables."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tickwake.jobs.lineage import keep_lineage
 from tickwake.jobs.prices import with_superseded_apart
-from tickwake.plans.scope import standing_bars
 from tickwake.sources.files import SourceFolder
 from tickwake.sources.layouts import LAYOUTS, MONTH, SUPERSEDED
 from tickwake.sources.schemas import STORE_TABLES, schema_of
@@ -49,7 +48,7 @@ def with_fitting_buckets(snapshot: Snapshot, bars: int) -> Snapshot:
     held = snapshot.tables[_PRICES].buckets
     fitting = LAYOUTS[_PRICES].buckets(snapshot.store.spark, bars)
     is_outgrown = 0 < _OUTGROWN * held <= fitting
-    return snapshot.stage(_rewritten(snapshot, _PRICES)) if is_outgrown else snapshot
+    return snapshot.stage(rewritten(snapshot, _PRICES)) if is_outgrown else snapshot
 
 
 def create_tables(store: Store) -> Snapshot:
@@ -71,8 +70,18 @@ def compact_tables(store: Store) -> Snapshot:
     """
     current = store.snapshot()
     pieced = [name for name, stored in current.tables.items() if len(stored.folders) > 1]
-    rewritten = current.stage(*(_rewritten(current, name) for name in pieced))
-    return keep_lineage(current, rewritten).publish()
+    staged = current.stage(*(rewritten(current, name) for name in pieced))
+    return keep_lineage(current, staged).publish()
+
+
+def rewritten(snapshot: Snapshot, table: str, months: Collection[int] | None = None) -> Replace:
+    """Write a table, or some of its ``months``, anew. Bars go to their months or are set apart."""
+    rows = snapshot.read(table, months, notes=True)
+    if table != _PRICES:
+        return Replace(table, rows, months)
+    is_apart = F.col(MONTH) == SUPERSEDED
+    placed = with_superseded_apart(rows.where(~is_apart)).unionByName(rows.where(is_apart))
+    return Replace(table, placed, months, expected_rows=rows.count())
 
 
 def describe_tables(snapshot: Snapshot) -> DataFrame:
@@ -97,12 +106,3 @@ def trial_store(
     snapshot = with_store_tables(with_linked_tables(store.snapshot(), source, linked))
     snapshot.stage(*(Replace(table, source.read(table)) for table in copied)).publish()
     return store
-
-
-def _rewritten(snapshot: Snapshot, table: str) -> Replace:
-    rows = snapshot.read(table, notes=True)
-    if table != _PRICES:
-        return Replace(table, rows)
-    apart = rows.where(F.col(MONTH) == SUPERSEDED)
-    placed = with_superseded_apart(standing_bars(snapshot)).unionByName(apart)
-    return Replace(table, placed, expected_rows=rows.count())
