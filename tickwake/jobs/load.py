@@ -12,14 +12,14 @@ from tickwake.jobs.event_study import QUARANTINE, awaiting_study, stage_partial_
 from tickwake.jobs.prices import with_superseded_apart
 from tickwake.jobs.schema import with_fitting_buckets, with_store_tables
 from tickwake.operators.counts import row_counts
-from tickwake.operators.joins import join_groups, join_lookup, lookup_table
+from tickwake.operators.joins import fits_one_task, join_groups, join_lookup, lookup_table
 from tickwake.plans.reach import reached_by_index, reached_by_prices
 from tickwake.quality.constraints import broken_constraints, findings
 from tickwake.sources.files import Overlay, Tables
-from tickwake.sources.ids import unstored_ids
+from tickwake.sources.ids import split_by_novelty, unstored_ids
 from tickwake.sources.schemas import SOURCE_TABLES, STORE_TABLES, schema_of
 from tickwake.sources.store import Append, Replace, Snapshot, Store
-from tickwake.workspace import materialize
+from tickwake.workspace import materialize, materialize_columns
 
 
 class _Verdict(NamedTuple):
@@ -142,8 +142,10 @@ def _against_store(
 
     A stored row is not judged again, unless the source now has its id twice.
     """
-    unstored = lookup_table(unstored_ids(table, rows, stored))
-    new = join_groups(rows, unstored, ["id"], "left_semi")
+    doubtful, near, fresh = split_by_novelty(table, rows, stored, found.selectExpr("row_id AS id"))
+    unstored = lookup_table(unstored_ids(table, doubtful, near))
+    new = join_groups(doubtful, unstored, ["id"], "left_semi")
+    new = (new if fits_one_task(new) else materialize_columns(new, "load")).unionByName(fresh)
     marked = found.join(unstored.withColumnRenamed("id", "row_id"), "row_id", "left")
     parts = [
         marked.where("taken IS NOT NULL OR column_name = 'id'").drop("taken"),

@@ -7,6 +7,7 @@ from tickwake.domain import StudyRules
 from tickwake.jobs.companies import with_company_ids
 from tickwake.jobs.event_study import WINDOW_CHANGES, stage_partial_study, stored_rules
 from tickwake.operators.joins import join_lookup
+from tickwake.operators.repeats import split_repeats
 from tickwake.operators.versions import latest_messages, latest_versions
 from tickwake.plans.reach import reached_by_prices
 from tickwake.sources.ids import LAST_SOURCE_ID
@@ -27,16 +28,19 @@ _LINE = _LINE_NOTES["message_id"]
 def with_superseded_apart(versions: DataFrame) -> DataFrame:
     """Give versions of bars their months, but set those apart that another of them supersedes.
 
-    A company's months then gain at most one bar a day, however often that bar was stored.
+    A company's months then gain at most one bar a day, however often that bar was stored. Only the
+    bars that may have several versions are compared.
     """
+    doubtful, single = split_repeats(versions, BAR_KEY)
     repeated = (
-        versions.groupBy(*BAR_KEY)
+        doubtful.groupBy(*BAR_KEY)
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where("first_id < last_id")
     )
-    paired = join_lookup(versions, repeated.drop("first_id"), BAR_KEY, "left", spread_by="id")
+    paired = join_lookup(doubtful, repeated.drop("first_id"), BAR_KEY, "left", spread_by="id")
     month = F.when(F.col("id") < F.col("last_id"), SUPERSEDED).otherwise(month_of("trade_date"))
-    return paired.select(*versions.drop(MONTH).columns, month.alias(MONTH))
+    compared = paired.select(*versions.drop(MONTH).columns, month.alias(MONTH))
+    return compared.unionByName(single.withColumn(MONTH, month_of("trade_date")))
 
 
 def screen_price_lines(inbox: DataFrame, companies: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ of an outer join, nor when an aggregate before or after the join shares the join
 The helpers here avoid these cases, or split the hot keys themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +26,10 @@ _HOT_KEYS = 1024
 _LEAST_ROWS_PER_PART = 128
 # The 64-bit words of a Bloom filter. With a million keys, about 1% of other rows get through.
 _FILTER_WORDS = 1 << 18
+# A filter that is sized by its keys does as well, until it has the most words worth broadcasting.
+_KEYS_PER_WORD, _MOST_FILTER_WORDS = 4, 1 << 20
+
+Split = tuple[DataFrame, DataFrame]
 
 
 def materialize_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
@@ -87,7 +91,7 @@ def join_evenly(
     same either way, and later filters and projections still reach the scans of both sides.
     """
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if _estimated_bytes(rows) <= ONE_TASK_BYTES or _estimated_bytes(lookup) <= limit:
+    if estimated_bytes(rows) <= ONE_TASK_BYTES or estimated_bytes(lookup) <= limit:
         return _join(rows, lookup, keys, how, nulls_match)
     return salted_join(rows, lookup, keys, how, spread_by=spread_by, nulls_match=nulls_match)
 
@@ -134,16 +138,58 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     This only saves work. The keys are broadcast as a Bloom filter of bounded size, so the more of
     them there are, the more other rows get through.
     """
-    key_hash = _key_hash(rows, keys, keys.columns)
-    word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
-    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    passes = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    words, passes = _bloom_filter(rows, keys, _FILTER_WORDS)
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def splitter(like: DataFrame, keys: DataFrame) -> Callable[[DataFrame], Split]:
+    """What parts rows into those that may match ``keys`` and those that cannot, without a shuffle.
+
+    The rows must have the key types of ``like``. Null equals null, and all rows of one key fall on
+    the same side. ``keys`` is read twice, so it should be stored or materialised.
+    """
+    count = keys.count()
+    if not count:
+        return lambda rows: (rows.limit(0), rows)
+    words, passes = _bloom_filter(like, keys, min(count // _KEYS_PER_WORD + 1, _MOST_FILTER_WORDS))
+    words = F.broadcast(materialize(words))
+    return lambda rows: (rows.join(words, passes, "semi"), rows.join(words, passes, "anti"))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> Split:
+    """Apply a :func:`splitter`. Rows that fit one task are not worth it, and may all match."""
+    return (rows, rows.limit(0)) if fits_one_task(rows) else splitter(rows, keys)(rows)
+
+
+def join_few(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: str | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """An inner, left, semi or anti join to a lookup that most of the ``rows`` do not match.
+
+    The lookup is broadcast if it measures small. Otherwise only the rows that may match are
+    shuffled, in a :func:`salted_join` if there is a column to be ``spread_by``.
+    """
+    if fits_one_task(rows):
+        return _join(rows, lookup, keys, how, nulls_match)
+    stored, small = materialize_and_weigh(lookup)
+    if small:
+        return _join(rows, F.broadcast(stored), keys, how, nulls_match)
+    near, far = split_by_keys(rows, stored.select(*keys))
+    if spread_by:
+        joined = salted_join(near, stored, keys, how, spread_by=spread_by, nulls_match=nulls_match)
+    else:
+        joined = _join(near, stored, keys, how, nulls_match)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(far, allowMissingColumns=True)
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -163,10 +209,27 @@ def left_join_children(parents: DataFrame, children: DataFrame, key: str) -> Dat
     return parents.join(children, key).unionByName(childless, allowMissingColumns=True)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` are so few that no further pass over them pays for a better plan."""
+    return estimated_bytes(rows) <= ONE_TASK_BYTES
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, from the sizes of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _bloom_filter(rows: DataFrame, keys: DataFrame, size: int) -> tuple[DataFrame, Column]:
+    """A filter of ``size`` words on ``keys``, and the join condition of the rows that pass it."""
+    key_hash = _key_hash(rows, keys, keys.columns)
+    word = F.pmod(key_hash, F.lit(size))
+    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return words, (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+
+
 def _key_hash(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of ``keys`` that is the same on both sides, even if their types differ."""
     common = left.select(*keys).union(right.select(*keys)).schema

@@ -9,8 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwake.operators.joins import fits_one_task, splitter
+from tickwake.operators.repeats import block_of
 from tickwake.operators.versions import new_ids
 from tickwake.sources.schemas import SOURCE_TABLES, names_of
+from tickwake.workspace import materialize
 
 LAST_SOURCE_ID = 1 << 62
 
@@ -48,8 +51,7 @@ def unstored_ids(table: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``taken`` tells whether a different stored row has that id. Only ids and hashes are shuffled.
     """
-    columns = _IDENTITIES.get(table) or names_of(SOURCE_TABLES[table])
-    identity = F.xxhash64(*columns, *map(F.isnull, columns))
+    identity = _identity(table)
     held = stored.select("id", identity.alias("held"))
     return (
         rows.select("id", identity.alias("offered"))
@@ -59,3 +61,41 @@ def unstored_ids(table: str, rows: DataFrame, stored: DataFrame) -> DataFrame:
         .where("least IS NOT NULL AND NOT (least <=> held AND most <=> held)")
         .select("id", F.isnotnull("held").alias("taken"))
     )
+
+
+def split_by_novelty(
+    table: str, rows: DataFrame, stored: DataFrame, watched: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The ``rows`` and the ``stored`` ones to give to :func:`unstored_ids`, and rows surely new.
+
+    Blocks of neighbouring ids are compared by their checksums first. The rows of a block that is
+    stored just so are left out. Those of a block with no stored id are new, and are returned as
+    such unless it holds an id of ``watched``. No row is shuffled.
+    """
+    if fits_one_task(rows) and fits_one_task(stored):
+        return rows, stored, rows.limit(0)
+    block, checksum = block_of("id").alias("_block"), F.xxhash64("id", _identity(table))
+    offered, held = (
+        side.select(block, checksum.alias("checksum"), F.lit(sign).alias("side"))
+        for side, sign in ((rows, 1), (stored, -1))
+    )
+    # The halves are added separately, so that the sums do not overflow.
+    differs = "sum(side * (checksum >> 32)) != 0 OR sum(side * (checksum & 4294967295)) != 0"
+    blocks = materialize(
+        offered.union(held)
+        .groupBy("_block")
+        .agg(F.expr(differs).alias("differs"), F.expr("min(side) < 0 AS held"))
+    )
+    rows, stored = rows.select("*", block), stored.select("*", block)
+    by_change = splitter(rows, blocks.where("differs").select("_block"))
+    (changed, _), (near, _) = by_change(rows), by_change(stored)
+    known = blocks.where("held").select("_block")
+    if watched is not None:
+        known = known.union(materialize(watched.select(block).distinct()))
+    doubtful, new = splitter(rows, known)(changed)
+    return doubtful.drop("_block"), near.drop("_block"), new.drop("_block")
+
+
+def _identity(table: str) -> Column:
+    columns = _IDENTITIES.get(table) or names_of(SOURCE_TABLES[table])
+    return F.xxhash64(*columns, *map(F.isnull, columns))
