@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tests.builders import broadcast_limit, frame, settings, values
 from tests.compare import assert_same_rows
 from tickwake.jobs import prices
+from tickwake.jobs.schema import compact_tables
 from tickwake.operators import joins
 from tickwake.operators.repeats import split_repeats
 from tickwake.sources.files import conform
 from tickwake.sources.ids import split_by_novelty, unstored_ids
-from tickwake.sources.layouts import MONTH, SUPERSEDED
+from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED
 from tickwake.sources.schemas import schema_of
+from tickwake.sources.store import Append
 
 PRICES = "price_history"
 BARS, CORRECTED = 10_000, 100
@@ -86,3 +88,27 @@ def test_a_grown_source_is_compared_only_where_it_differs(bars):
     assert sorted([*unstored, *values(new, "id")]) == [70, 500, *range(8010, BARS + CORRECTED)]
     assert [n for n, taken in unstored.items() if taken] == [70] and 9000 in unstored
     assert doubtful.count() + near.count() < BARS / 10
+
+
+@pytest.fixture
+def dealt_rows(bars, monkeypatch):
+    """The number of rows that each write to a monthly table shuffles. All files count as large."""
+    counts, hint = [], type(bars).hint
+
+    def count_and_hint(rows, name, *columns):
+        if name == "rebalance":
+            counts.append(rows.count())
+        return hint(rows, name, *columns)
+
+    monkeypatch.setattr(type(bars), "hint", count_and_hint)
+    monkeypatch.setattr("tickwake.sources.store._LEAST_FILE_BYTES", 0)
+    return counts
+
+
+def test_compaction_shuffles_only_the_bars_that_may_move(bars, store, dealt_rows):
+    late = F.expr(f"id >= {BARS - 10}")
+    first = store.snapshot().stage(Append(PRICES, bars.where(~late)))
+    first.stage(Append(PRICES, bars.where(late).withColumn(MONTH, F.lit(UNPLACED)))).publish()
+    compacted = compact_tables(store).read(PRICES, notes=True)
+    assert_same_rows(compacted.collect(), prices.with_superseded_apart(bars).collect())
+    assert dealt_rows[-1] < BARS / 10

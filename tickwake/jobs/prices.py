@@ -11,7 +11,7 @@ from tickwake.operators.repeats import split_repeats
 from tickwake.operators.versions import latest_messages, latest_versions
 from tickwake.plans.reach import reached_by_prices
 from tickwake.sources.ids import LAST_SOURCE_ID
-from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED, month_of
+from tickwake.sources.layouts import IN_PLACE, MONTH, SUPERSEDED, UNPLACED, month_of
 from tickwake.sources.price_lines import parse_price_lines
 from tickwake.sources.schemas import BAR, names_of
 from tickwake.sources.store import Append, Change, Replace, Snapshot, Store, Upsert
@@ -40,6 +40,9 @@ def with_superseded_apart(versions: DataFrame) -> DataFrame:
     paired = join_lookup(doubtful, repeated.drop("first_id"), BAR_KEY, "left", spread_by="id")
     month = F.when(F.col("id") < F.col("last_id"), SUPERSEDED).otherwise(month_of("trade_date"))
     compared = paired.select(*versions.drop(MONTH).columns, month.alias(MONTH))
+    if IN_PLACE in versions.columns:
+        compared = compared.withColumn(IN_PLACE, F.lit(False)).unionByName(single.where(IN_PLACE))
+        single = single.where(~F.col(IN_PLACE))
     return compared.unionByName(single.withColumn(MONTH, month_of("trade_date")))
 
 

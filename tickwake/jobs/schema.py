@@ -76,7 +76,7 @@ def compact_tables(store: Store) -> Snapshot:
 
 def rewritten(snapshot: Snapshot, table: str, months: Collection[int] | None = None) -> Replace:
     """Write a table, or some of its ``months``, anew. Bars go to their months or are set apart."""
-    rows = snapshot.read(table, months, notes=True)
+    rows = snapshot.read_to_rewrite(table, months)
     if table != _PRICES:
         return Replace(table, rows, months)
     is_apart = F.col(MONTH) == SUPERSEDED

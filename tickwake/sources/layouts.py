@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,9 @@ MONTH = "_month"
 # In place of a month: rows that have none yet, such as figures before their study and price lines
 # before a compaction, and versions of a bar that were outdated already when they were written.
 UNPLACED, SUPERSEDED = -1, -2
+# Marks the rows of a change that come from large files of their month and bucket. They are written
+# by the task that reads them, without a shuffle. The mark itself is not stored.
+IN_PLACE = "_in_place"
 BUCKETS_SETTING = "spark.tickwake.store.buckets"
 
 # A bucket is one task's work, and one file in every month. Fewer rows are not worth these files.
@@ -72,9 +75,14 @@ class Layout:
 
     def write(self, rows: DataFrame, path: str, buckets: int) -> None:
         """Write a new folder. Rebalancing gives files of a good size and splits what is large."""
+        settled = []
+        if IN_PLACE in rows.columns:
+            stays = F.coalesce(IN_PLACE, F.lit(False))
+            settled = [rows.where(stays).drop(IN_PLACE)]
+            rows = rows.where(~stays).drop(IN_PLACE)
         bucket = F.pmod(F.hash(self.bucketed_by), F.lit(buckets)) if buckets else F.lit(0)
         dealt = rows.withColumn("_bucket", bucket).hint("rebalance", MONTH, "_bucket")
-        dealt = dealt.drop("_bucket")
+        dealt = reduce(DataFrame.union, settled, dealt.drop("_bucket"))
         if not buckets:
             ordered = dealt.sortWithinPartitions(MONTH, *self.sorted_by)
             ordered.write.partitionBy(MONTH).parquet(path)

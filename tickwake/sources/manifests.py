@@ -28,6 +28,11 @@ class ManifestLog:
         """The address of a path in the store. Absolute addresses stay as they are."""
         return self._path(self._root, path).toString()
 
+    def mean_file_bytes(self, folder: str) -> float:
+        """The mean size of the files in one of the store's folders."""
+        summary = self._files.getContentSummary(self._path(self.resolve(folder)))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def latest_version(self) -> int:
         """The number of the newest manifest, or 0. Numbers have no gaps, so bisection finds it."""
         beyond = 1

@@ -25,11 +25,13 @@ from pyspark.sql import types as T
 
 from tickwake.concurrency import side_by_side
 from tickwake.sources.files import conform, no_rows
-from tickwake.sources.layouts import LAYOUTS, MONTH
+from tickwake.sources.layouts import IN_PLACE, LAYOUTS, MONTH, UNPLACED
 from tickwake.sources.manifests import ManifestLog
 
 # Written with every row: the staging step that wrote it. An upsert hides rows of earlier steps.
 _STEP = T.StructField("_step", T.LongType())
+# A rewrite gathers the rows of a folder anew if its files are on average smaller than this.
+_LEAST_FILE_BYTES = 1024 * 1024
 
 
 class MissingTable(LookupError):
@@ -157,6 +159,17 @@ class Snapshot:
         hidden = [_STEP.name] if notes else [name for name in rows.columns if name[0] == "_"]
         return rows.drop(*hidden)
 
+    def read_to_rewrite(self, table: str, months: Collection[int] | None = None) -> DataFrame:
+        """:meth:`read` with notes. Rows that lie in large files already are marked ``IN_PLACE``."""
+        stored, size = self.tables[table], self.store.log.mean_file_bytes
+        large = [folder for folder in stored.replaced_months if size(folder) >= _LEAST_FILE_BYTES]
+        if stored.replaced_keys or not large:
+            return self.read(table, months, notes=True)
+        others = [folder for folder in stored.folders if folder not in large]
+        settled = self._scan(table, large, months).withColumn(IN_PLACE, F.col(MONTH) != UNPLACED)
+        loose = self._scan(table, others, months).withColumn(IN_PLACE, F.lit(False))
+        return settled.union(loose).drop(_STEP.name)
+
     def highest_id(self, table: str, at_least: int = 0) -> int:
         """The table's highest id, or ``at_least``. Spark skips row groups with none above that."""
         above = self.read(table).where(F.col("id") > at_least)
@@ -258,17 +271,21 @@ class Snapshot:
         table, rows, layout = change.table, change.rows, LAYOUTS.get(change.table)
         if layout and MONTH not in rows.columns:
             rows = rows.withColumn(MONTH, layout.month())
-        stored, schema = self.tables.get(table), rows.schema
+        mark = [f for f in rows.schema if f.name == IN_PLACE]
+        stored, schema = self.tables.get(table), rows.drop(IN_PLACE).schema
+        held_buckets = stored.buckets if stored else 0
         if stored:
             notes = [f for f in schema if f.name[0] == "_" and f.name not in stored.struct.names]
             schema = T.StructType([*stored.struct, *notes])
-            rows = conform(rows, schema)
+            rows = conform(rows, T.StructType([*schema, *mark]))
         if isinstance(change, Replace) and stored:
             stored = None if change.months is None else self._without_months(table, change.months)
         before = replace(stored or StoredTable({}), schema=schema.jsonValue())
         if layout and not before.folders:
             size = None if isinstance(change, Upsert) else change.expected_rows
             before = replace(before, buckets=layout.buckets(self.store.spark, size))
+        if before.buckets != held_buckets:
+            rows = rows.drop(IN_PLACE)
         folder, stored = self._write_folder(table, rows, before)
         stored = replace(stored, folders=[*stored.folders, folder])
         if isinstance(change, Replace) or not before.folders:
