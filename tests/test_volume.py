@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import broadcast_limit, frame, settings, values
 from tests.compare import assert_same_rows
 from tickwake.jobs import prices
+from tickwake.jobs.rewrite import plan_rewrite
 from tickwake.jobs.schema import compact_tables
 from tickwake.operators import joins
 from tickwake.operators.repeats import split_repeats
@@ -112,3 +113,15 @@ def test_compaction_shuffles_only_the_bars_that_may_move(bars, store, dealt_rows
     compacted = compact_tables(store).read(PRICES, notes=True)
     assert_same_rows(compacted.collect(), prices.with_superseded_apart(bars).collect())
     assert dealt_rows[-1] < BARS / 10
+
+
+def test_a_rewrite_does_not_shuffle_the_rows_that_it_keeps(spark, store, dealt_rows):
+    table = "event_windows"
+    rows = spark.range(BARS).selectExpr("id", "0 AS window_days", f"int(id % 3) AS {MONTH}")
+    stored = store.snapshot().stage(Append(table, rows))
+    old = rows.where("id < 10")
+    new = old.where("id > 0").withColumn("window_days", F.lit(1))
+    after = stored.stage(plan_rewrite(stored, table, "id", old, new).change)
+    expected = rows.where("id >= 10").union(new)
+    assert_same_rows(after.read(table, notes=True).collect(), expected.collect())
+    assert dealt_rows[-1] < BARS / 10

@@ -13,7 +13,7 @@ from tickwake.jobs.event_study import run_event_study
 from tickwake.jobs.lineage import is_current, record_lineage
 from tickwake.jobs.load import load_tables
 from tickwake.jobs.schema import create_tables
-from tickwake.plans.dataset import join_dataset
+from tickwake.plans.dataset import join_dataset, whole_dataset
 from tickwake.quality.gate import require_valid
 from tickwake.reports.filters import ReportFilter
 from tickwake.reports.tabs import TABS, stage_tabs
@@ -106,7 +106,7 @@ def _stage_reports(snapshot: Snapshot, requests: DataFrame, prefix: str) -> Snap
         snapshot = with_merged_captures(snapshot)
         tables = merged_tables(snapshot, snapshot)
     staged = snapshot.stage(
-        Replace(prefix + DATASET, join_dataset(tables)), Replace(prefix + REQUESTS, requests)
+        Replace(prefix + DATASET, whole_dataset(tables)), Replace(prefix + REQUESTS, requests)
     )
     dataset = staged.read(prefix + DATASET)
     require_valid(dataset)

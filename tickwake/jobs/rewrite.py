@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwake.sources.layouts import MONTH
+from tickwake.operators.joins import split_by_keys
+from tickwake.sources.layouts import IN_PLACE, MONTH
 from tickwake.sources.store import Append, Change, Replace, Snapshot
 from tickwake.workspace import materialize_columns
 
@@ -41,6 +42,8 @@ def plan_rewrite(
         return Rewrite(outdated, fresh, Append(table, fresh) if count else None)
     # A table that is linked from its source has no months, and moves into the store as a whole.
     months = months if snapshot.tables[table].by_month else None
-    kept = snapshot.read(table, months, notes=True).join(outdated.select(key), key, "left_anti")
+    near, far = split_by_keys(snapshot.read_to_rewrite(table, months), outdated.select(key))
+    kept = near.drop(IN_PLACE).join(outdated.select(key), key, "left_anti")
+    kept = kept.unionByName(far, allowMissingColumns=True)
     rows = kept.unionByName(fresh, allowMissingColumns=True)
     return Rewrite(outdated, fresh, Replace(table, rows, months))

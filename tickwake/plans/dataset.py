@@ -115,6 +115,19 @@ def join_dataset(tables: Tables) -> DataFrame:
     )
 
 
+def whole_dataset(tables: Tables) -> DataFrame:
+    """The rows of :func:`join_dataset`, for a reader that needs all columns and windows.
+
+    A figure's windows travel in one array and meet the wide announcements last. An announcement's
+    rows then lie together, so they compress well and are combined before later shuffles.
+    """
+    by_figure = tables.read("event_windows").groupBy(F.col("metric_id").alias("id"))
+    windows = by_figure.agg(F.collect_list(F.struct(*WINDOW_COLUMNS)).alias("windows"))
+    metrics = tables.read("guidance_metrics").join(windows, "id", "left")
+    figures = with_events(metrics, company_events(tables))
+    return figures.select(*FIGURE_COLUMNS, F.inline_outer("windows"))
+
+
 def distinct_figures(dataset: DataFrame) -> DataFrame:
     """One row per figure of any selection of dataset rows, without the window columns."""
     return dataset.drop(*WINDOW_COLUMNS).distinct()
