@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from tests.builders import broadcast_limit, frame, settings, values
 from tests.compare import assert_same_rows
 from tickwake.jobs import prices
+from tickwake.jobs.captures import merge_captures
 from tickwake.jobs.rewrite import plan_rewrite
 from tickwake.jobs.schema import compact_tables
 from tickwake.operators import joins
 from tickwake.operators.repeats import split_repeats
-from tickwake.sources.files import conform
+from tickwake.sources.files import Overlay, conform
 from tickwake.sources.ids import split_by_novelty, unstored_ids
 from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED
 from tickwake.sources.schemas import schema_of
-from tickwake.sources.store import Append
+from tickwake.sources.store import Append, Snapshot
 
 PRICES = "price_history"
 BARS, CORRECTED = 10_000, 100
@@ -125,3 +126,25 @@ def test_a_rewrite_does_not_shuffle_the_rows_that_it_keeps(spark, store, dealt_r
     expected = rows.where("id >= 10").union(new)
     assert_same_rows(after.read(table, notes=True).collect(), expected.collect())
     assert dealt_rows[-1] < BARS / 10
+
+
+def test_merging_captures_moves_only_the_figures_of_repeats(spark, store, monkeypatch):
+    def table(name, column):
+        return conform(spark.range(BARS + CORRECTED).selectExpr("id", column), schema_of(name))
+
+    columns = {
+        "guidance_events": f"id % {BARS} AS company_id",
+        "guidance_metrics": "id AS event_id",
+        "source_documents": "id AS event_id",
+    }
+    written = {}
+
+    def note(snapshot, *changes):
+        written.update({change.table: change.rows for change in changes})
+        return snapshot
+
+    monkeypatch.setattr(Snapshot, "stage", note)
+    merge_captures(Overlay(None, {name: table(name, columns[name]) for name in columns}), store)
+    figures = written["merged_guidance_metrics"]
+    assert values(figures, "id", "event_id") == [(n, n) for n in range(BARS)]
+    assert shuffled_rows(figures) < BARS / 5

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwake.concurrency import side_by_side
 from tickwake.jobs.event_study import as_supplied
 from tickwake.jobs.lineage import is_current, read_current, record_lineage
-from tickwake.operators.joins import join_lookup, lookup_table
+from tickwake.operators.joins import join_few
 from tickwake.plans.returns import COMPANY_DAY
 from tickwake.sources.files import Overlay, Tables
 from tickwake.sources.schemas import FIGURE, names_of
@@ -99,12 +99,12 @@ def _stage_merge(source: Tables, snapshot: Snapshot) -> Snapshot:
 
     def merged(table: str) -> tuple[DataFrame, DataFrame]:
         rows = source.read(table)
-        moved = join_lookup(
+        moved = join_few(
             rows, repeats.toDF("event_id", "survivor"), ["event_id"], "left", spread_by="id"
         ).withColumn("event_id", F.coalesce("survivor", "event_id"))
         parents = events.selectExpr("id AS event_id")
         removed = _replacements(as_supplied(moved), ["event_id", *_CHILDREN[table]], parents)
-        kept = moved.join(lookup_table(removed.select("id")), "id", "left_anti")
+        kept = join_few(moved, removed.select("id"), ["id"], "left_anti")
         return kept.select(rows.columns), removed
 
     results = {_EVENTS: (survivors.select(events.columns), repeats)}
@@ -128,5 +128,5 @@ def _replacements(
     )
     if parents is not None:
         firsts = firsts.join(parents, "event_id", "left_semi")
-    paired = join_lookup(rows, firsts, content, spread_by="id", nulls_match=True)
+    paired = join_few(rows, firsts, content, spread_by="id", nulls_match=True)
     return materialize(paired.where("id != replaced_by").select("id", "replaced_by"))
