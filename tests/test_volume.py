@@ -9,13 +9,14 @@ from tests.builders import broadcast_limit, frame, settings, values
 from tests.compare import assert_same_rows
 from tickwake.jobs import prices
 from tickwake.jobs.captures import merge_captures
+from tickwake.jobs.compaction import compact_months
 from tickwake.jobs.rewrite import plan_rewrite
 from tickwake.jobs.schema import compact_tables
 from tickwake.operators import joins
 from tickwake.operators.repeats import split_repeats
 from tickwake.sources.files import Overlay, conform
 from tickwake.sources.ids import split_by_novelty, unstored_ids
-from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED
+from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED, month_slices
 from tickwake.sources.schemas import schema_of
 from tickwake.sources.store import Append, Snapshot
 
@@ -148,3 +149,15 @@ def test_merging_captures_moves_only_the_figures_of_repeats(spark, store, monkey
     figures = written["merged_guidance_metrics"]
     assert values(figures, "id", "event_id") == [(n, n) for n in range(BARS)]
     assert shuffled_rows(figures) < BARS / 5
+
+
+def test_large_months_are_compacted_in_slices(bars, store, dealt_rows, monkeypatch):
+    monkeypatch.setattr("tickwake.sources.layouts._SORTED_BYTES", 1)
+    monkeypatch.setattr("tickwake.sources.layouts._MOST_SLICES", 3)
+    first = store.snapshot().stage(Append(PRICES, bars.where(f"id < {BARS}")))
+    first.stage(Append(PRICES, bars.where(f"id >= {BARS}"))).publish()
+    slices = month_slices(first.read(PRICES, notes=True))
+    assert [some.count() for some in slices] == [31 * 200, 19 * 200, 0]
+    compacted = compact_months(store).read(PRICES, notes=True)
+    assert_same_rows(compacted.collect(), prices.with_superseded_apart(bars).collect())
+    assert dealt_rows[-1] < BARS / 10

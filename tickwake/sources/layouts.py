@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwake.functions.dates import month_number
+from tickwake.operators.joins import estimated_bytes
 
 MONTH = "_month"
 # In place of a month: rows that have none yet, such as figures before their study and price lines
@@ -31,6 +32,8 @@ BUCKETS_SETTING = "spark.tickwake.store.buckets"
 _LEAST_BUCKET_ROWS, _MOST_BUCKET_ROWS = 1 << 18, 1 << 25
 # The most that Spark allows by default.
 _MOST_BUCKETS = 100_000
+# A task sorts what it writes, which takes some ten times the size of the files that it has read.
+_SORTED_BYTES, _MOST_SLICES = 16 * 1024 * 1024, 12
 
 
 def month_of(day: Column | str) -> Column:
@@ -43,6 +46,13 @@ def first_day_of(month: str) -> Column:
     return F.expr(f"IF({month} >= 0, make_date({month} DIV 12, {month} % 12 + 1, 1), NULL)")
 
 
+def month_slices(rows: DataFrame) -> list[DataFrame]:
+    """Stored ``rows`` as scans of some months each. Spark spreads every scan over all cores."""
+    at_once = _SORTED_BYTES * rows.sparkSession.sparkContext.defaultParallelism
+    count = min(estimated_bytes(rows) // at_once + 1, _MOST_SLICES)
+    return [rows.where(F.pmod(MONTH, F.lit(count)) == number) for number in range(count)]
+
+
 @dataclass(frozen=True)
 class Layout:
     """A table's order within files, the column that dates it, and the one that it is bucketed by.
@@ -78,7 +88,7 @@ class Layout:
         settled = []
         if IN_PLACE in rows.columns:
             stays = F.coalesce(IN_PLACE, F.lit(False))
-            settled = [rows.where(stays).drop(IN_PLACE)]
+            settled = month_slices(rows.where(stays).drop(IN_PLACE))
             rows = rows.where(~stays).drop(IN_PLACE)
         bucket = F.pmod(F.hash(self.bucketed_by), F.lit(buckets)) if buckets else F.lit(0)
         dealt = rows.withColumn("_bucket", bucket).hint("rebalance", MONTH, "_bucket")
