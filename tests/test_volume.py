@@ -2,6 +2,7 @@
 
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,3 +162,9 @@ def test_large_months_are_compacted_in_slices(bars, store, dealt_rows, monkeypat
     compacted = compact_months(store).read(PRICES, notes=True)
     assert_same_rows(compacted.collect(), prices.with_superseded_apart(bars).collect())
     assert dealt_rows[-1] < BARS / 10
+
+
+def test_every_kind_of_stored_table_is_compressed_tightly(bars, store, tmp_path):
+    store.snapshot().stage(*(Append(table, bars) for table in (PRICES, "event_windows", "other")))
+    footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}

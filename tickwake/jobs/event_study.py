@@ -19,7 +19,7 @@ from tickwake.sources.ids import window_id
 from tickwake.sources.layouts import MONTH, UNPLACED, month_of
 from tickwake.sources.schemas import FIGURE, names_of, schema_of
 from tickwake.sources.store import Change, Replace, Snapshot, Store
-from tickwake.workspace import materialize_columns
+from tickwake.workspace import COMPACT, materialize_columns
 
 QUARANTINE = "quarantined_metrics"
 WINDOW_CHANGES = "window_changes"
@@ -69,7 +69,8 @@ def stage_full_study(snapshot: Snapshot, rules: StudyRules | None = None) -> Sna
 
 def full_study_changes(snapshot: Snapshot, rules: StudyRules = STANDARD_RULES) -> list[Change]:
     """The writes of a study of all announcements. Each replaces a whole table."""
-    studied = materialize_columns(study_plan(snapshot, whole_store(snapshot), rules), "study")
+    plan = study_plan(snapshot, whole_store(snapshot), rules)
+    studied = materialize_columns(plan, "study", COMPACT)
     return [Replace(table, rows) for table, rows in _results(studied, rules).items()]
 
 
@@ -84,7 +85,8 @@ def stage_partial_study(
     rules = stored_rules(snapshot, rules)
     chosen = reduce(DataFrame.union, (some.select("id", *COMPANY_DAY) for some in events))
     nearby = around_events(snapshot, chosen.distinct(), rules)
-    studied = materialize_columns(study_plan(snapshot, nearby, rules, with_orphans=False), "study")
+    plan = study_plan(snapshot, nearby, rules, with_orphans=False)
+    studied = materialize_columns(plan, "study", COMPACT)
     months = [*studied.agg(F.collect_set(MONTH)).first()[0], UNPLACED]
     results = _results(studied, rules)
     snapshot = snapshot.create(QUARANTINE, results[QUARANTINE].schema)

@@ -19,7 +19,7 @@ from tickwake.sources.files import Overlay, Tables
 from tickwake.sources.ids import split_by_novelty, unstored_ids
 from tickwake.sources.schemas import SOURCE_TABLES, STORE_TABLES, schema_of
 from tickwake.sources.store import Append, Replace, Snapshot, Store
-from tickwake.workspace import materialize, materialize_columns
+from tickwake.workspace import COMPACT, materialize, materialize_columns
 
 
 class _Verdict(NamedTuple):
@@ -145,7 +145,9 @@ def _against_store(
     doubtful, near, fresh = split_by_novelty(table, rows, stored, found.selectExpr("row_id AS id"))
     unstored = lookup_table(unstored_ids(table, doubtful, near))
     new = join_groups(doubtful, unstored, ["id"], "left_semi")
-    new = (new if fits_one_task(new) else materialize_columns(new, "load")).unionByName(fresh)
+    if not fits_one_task(new):
+        new = materialize_columns(new, "load", COMPACT)
+    new = new.unionByName(fresh)
     marked = found.join(unstored.withColumnRenamed("id", "row_id"), "row_id", "left")
     parts = [
         marked.where("taken IS NOT NULL OR column_name = 'id'").drop("taken"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickwake.operators.joins import split_by_keys
 from tickwake.sources.layouts import IN_PLACE, MONTH
 from tickwake.sources.store import Append, Change, Replace, Snapshot
-from tickwake.workspace import materialize_columns
+from tickwake.workspace import COMPACT, materialize_columns
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ def plan_rewrite(
     )
     columns = signed.drop("surplus").columns
     balance = signed.groupBy(*columns).agg(F.sum("surplus").alias("surplus"))
-    differing = materialize_columns(balance.where("surplus != 0"), "rewrite")
+    differing = materialize_columns(balance.where("surplus != 0"), "rewrite", COMPACT)
     leaves = F.col("surplus") < 0
     outdated, fresh = (differing.where(side).select(columns) for side in (leaves, ~leaves))
 

@@ -12,7 +12,7 @@ from tickwake.plans.dataset import distinct_figures, figures_at, join_dataset
 from tickwake.reports import detail, overview, reactions
 from tickwake.reports.filters import ReportFilter
 from tickwake.sources.files import Tables
-from tickwake.workspace import materialize_columns
+from tickwake.workspace import COMPACT, materialize_columns
 
 
 @dataclass(frozen=True)
@@ -90,7 +90,7 @@ def store_overview(snapshot: Tables, options: ReportOptions = ReportOptions()) -
     """
     figure = ("metric_id", "sector", "market_cap_usd", "metric_type", "pct_change")
     used = options.dataset(snapshot).select(*figure, "window_days", "abnormal_return")
-    dataset = materialize_columns(used, "overview")
+    dataset = materialize_columns(used, "overview", COMPACT)
 
     def part(name: str) -> DataFrame:
         rows = STORE_REPORTS[name](dataset, options)

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tickwake.functions.dates import month_number
 from tickwake.operators.joins import estimated_bytes
+from tickwake.workspace import COMPACT
 
 MONTH = "_month"
 # In place of a month: rows that have none yet, such as figures before their study and price lines
@@ -59,11 +60,13 @@ class Layout:
 
     Bars are bucketed by company, so that a study finds each company's series in one task without
     shuffling them. The versions that make a company large are ``SUPERSEDED`` and not read then.
+    Tables of prices and returns have so many values that they are smaller without ``dictionaries``.
     """
 
     sorted_by: tuple[str, ...]
     dated_by: str | None = None
     bucketed_by: str | None = None
+    dictionaries: bool = True
 
     def month(self) -> Column:
         """The month of rows that come without one."""
@@ -93,13 +96,14 @@ class Layout:
         bucket = F.pmod(F.hash(self.bucketed_by), F.lit(buckets)) if buckets else F.lit(0)
         dealt = rows.withColumn("_bucket", bucket).hint("rebalance", MONTH, "_bucket")
         dealt = reduce(DataFrame.union, settled, dealt.drop("_bucket"))
+        options = {"compression": COMPACT, "parquet.enable.dictionary": self.dictionaries}
         if not buckets:
             ordered = dealt.sortWithinPartitions(MONTH, *self.sorted_by)
-            ordered.write.partitionBy(MONTH).parquet(path)
+            ordered.write.options(**options).partitionBy(MONTH).parquet(path)
             return
         writer = dealt.write.bucketBy(buckets, self.bucketed_by).sortBy(*self.sorted_by)
         with _catalog_entry(rows.sparkSession) as name:
-            writer.saveAsTable(name, "parquet", partitionBy=MONTH, path=path)
+            writer.saveAsTable(name, "parquet", partitionBy=MONTH, path=path, **options)
 
     def read(self, spark: SparkSession, path: str, schema: T.StructType, buckets: int) -> DataFrame:
         """The rows of a folder that :meth:`write` made."""
@@ -116,11 +120,13 @@ class Layout:
 
 
 LAYOUTS = {
-    "price_history": Layout(("company_id", "trade_date"), "trade_date", bucketed_by="company_id"),
-    "current_bars": Layout(("company_id", "trade_date"), "trade_date"),
+    "price_history": Layout(
+        ("company_id", "trade_date"), "trade_date", bucketed_by="company_id", dictionaries=False
+    ),
+    "current_bars": Layout(("company_id", "trade_date"), "trade_date", dictionaries=False),
     "guidance_events": Layout(("id",), "announcement_date"),
     "guidance_metrics": Layout(("id",)),
-    "event_windows": Layout(("id",)),
+    "event_windows": Layout(("id",), dictionaries=False),
     "quarantined_metrics": Layout(("metric_id",)),
 }
 

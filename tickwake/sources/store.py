@@ -27,6 +27,7 @@ from tickwake.concurrency import side_by_side
 from tickwake.sources.files import conform, no_rows
 from tickwake.sources.layouts import IN_PLACE, LAYOUTS, MONTH, UNPLACED
 from tickwake.sources.manifests import ManifestLog
+from tickwake.workspace import COMPACT
 
 # Written with every row: the staging step that wrote it. An upsert hides rows of earlier steps.
 _STEP = T.StructField("_step", T.LongType())
@@ -311,7 +312,7 @@ class Snapshot:
         path = self.store.log.resolve(folder)
         stamped = rows.withColumn(_STEP.name, F.lit(self.step).cast("bigint"))
         if table not in LAYOUTS or MONTH not in rows.columns:
-            stamped.write.parquet(path)
+            stamped.write.parquet(path, compression=COMPACT)
             return folder, stored
         LAYOUTS[table].write(stamped, path, stored.buckets)
         return folder, replace(stored, replaced_months={**stored.replaced_months, folder: []})

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The Parquet codec of the store's tables and of its jobs' intermediate results.
+COMPACT = "zstd"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,9 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_columns(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize_columns(rows: DataFrame, purpose: str, codec: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but as Parquet: compressed, and readers skip unused columns."""
     folder = new_work_folder(rows.sparkSession, purpose)
     # Rows may be large, so the writer checks the size of a page from its first row on.
-    rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
+    rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
