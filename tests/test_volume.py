@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.builders import broadcast_limit, frame, settings, values
 from tests.compare import assert_same_rows
-from tickwake.jobs import prices
+from tickwake.jobs import event_study, prices
 from tickwake.jobs.captures import merge_captures
 from tickwake.jobs.compaction import compact_months
 from tickwake.jobs.rewrite import plan_rewrite
-from tickwake.jobs.schema import compact_tables
+from tickwake.jobs.schema import compact_tables, with_store_tables
 from tickwake.operators import joins
 from tickwake.operators.repeats import split_repeats
 from tickwake.sources.files import Overlay, conform
 from tickwake.sources.ids import split_by_novelty, unstored_ids
-from tickwake.sources.layouts import MONTH, SUPERSEDED, UNPLACED, month_slices
+from tickwake.sources.layouts import BUCKETS_SETTING, MONTH, SUPERSEDED, UNPLACED, month_slices
 from tickwake.sources.schemas import schema_of
 from tickwake.sources.store import Append, Snapshot
 
@@ -168,3 +168,31 @@ def test_every_kind_of_stored_table_is_compressed_tightly(bars, store, tmp_path)
     store.snapshot().stage(*(Append(table, bars) for table in (PRICES, "event_windows", "other")))
     footers = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+@pytest.fixture
+def announced(spark, bars, store):
+    """A staged store without buckets, in which each company has made ten announcements."""
+    rows = spark.range(2000).selectExpr(
+        "id",
+        "id AS event_id",
+        "id % 200 AS company_id",
+        "DATE '2024-01-01' + int(id DIV 200) AS announcement_date",
+    )
+    tables = {"guidance_events": rows, "guidance_metrics": rows, PRICES: bars}
+    with settings(spark, {BUCKETS_SETTING: 0}):
+        return with_store_tables(store.snapshot()).stage(*map(Append, tables, tables.values()))
+
+
+def test_a_partial_study_fetches_only_the_windows_that_it_covers(announced, monkeypatch):
+    fetched = {}
+
+    def note_and_plan(snapshot, table, key, old, new):
+        fetched[table] = old
+        return plan_rewrite(snapshot, table, key, old, new)
+
+    monkeypatch.setattr(event_study, "plan_rewrite", note_and_plan)
+    studied = event_study.stage_full_study(announced)
+    event_study.stage_partial_study(studied, [studied.read("guidance_events").where("id < 10")])
+    assert values(fetched["event_windows"], "metric_id") == sorted([*range(10)] * 5)
+    assert shuffled_rows(fetched["event_windows"]) < 1000

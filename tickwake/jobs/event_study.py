@@ -10,6 +10,7 @@ from tickwake.concurrency import side_by_side
 from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.jobs.rewrite import Rewrite, plan_rewrite
 from tickwake.operators.counts import row_counts
+from tickwake.operators.joins import join_few
 from tickwake.plans.normalize import FILLED_COLUMNS
 from tickwake.plans.returns import COMPANY_DAY, RETURN_COLUMNS, reactions, window_prices
 from tickwake.plans.scope import around_events, whole_store
@@ -94,7 +95,7 @@ def stage_partial_study(
     def rewrite(table: str) -> Rewrite:
         key, figure = RESULT_KEYS[table]
         covered = studied.select(F.col("metric_id").alias(figure))
-        old = snapshot.read(table, months, notes=True).join(covered, figure, "left_semi")
+        old = join_few(snapshot.read(table, months, notes=True), covered, [figure], "left_semi")
         return plan_rewrite(snapshot, table, key, old, results[table])
 
     rewrites = dict(zip(results, side_by_side(snapshot.store.spark, rewrite, results)))
