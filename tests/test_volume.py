@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.builders import broadcast_limit, frame, settings, values
 from tests.compare import assert_same_rows
-from tickwake.jobs import event_study, prices
+from tickwake.jobs import event_study, load, prices
 from tickwake.jobs.captures import merge_captures
 from tickwake.jobs.compaction import compact_months
 from tickwake.jobs.rewrite import plan_rewrite
 from tickwake.jobs.schema import compact_tables, with_store_tables
 from tickwake.operators import joins
 from tickwake.operators.repeats import split_repeats
-from tickwake.sources.files import Overlay, conform
+from tickwake.sources.files import Overlay, SourceFolder, conform
 from tickwake.sources.ids import split_by_novelty, unstored_ids
 from tickwake.sources.layouts import BUCKETS_SETTING, MONTH, SUPERSEDED, UNPLACED, month_slices
 from tickwake.sources.schemas import schema_of
@@ -196,3 +196,18 @@ def test_a_partial_study_fetches_only_the_windows_that_it_covers(announced, monk
     event_study.stage_partial_study(studied, [studied.read("guidance_events").where("id < 10")])
     assert values(fetched["event_windows"], "metric_id") == sorted([*range(10)] * 5)
     assert shuffled_rows(fetched["event_windows"]) < 1000
+
+
+@pytest.fixture
+def source(spark, bars, empty_dir):
+    """The bars with all their companies but the last, and otherwise empty tables."""
+    named = spark.range(199).selectExpr("id", "id AS ticker", "id AS name")
+    tables = {PRICES: bars, "companies": conform(named, schema_of("companies"))}
+    return Overlay(SourceFolder(spark, empty_dir), tables)
+
+
+def test_rejecting_some_bars_does_not_shuffle_the_accepted_ones(source, store):
+    accepted, refused = load._judge_tables(source, with_store_tables(store.snapshot()))[PRICES]
+    assert values(refused, "id") == list(range(BARS - 50, BARS))
+    assert values(accepted, "id") == [*range(BARS - 50), *range(BARS, BARS + CORRECTED)]
+    assert shuffled_rows(accepted) < BARS / 10
