@@ -15,6 +15,7 @@ from tickwake.jobs.rewrite import plan_rewrite
 from tickwake.jobs.schema import compact_tables, with_store_tables
 from tickwake.operators import joins
 from tickwake.operators.repeats import split_repeats
+from tickwake.reports.detail import DETAIL_COLUMNS, detail_rows, whole_details
 from tickwake.sources.files import Overlay, SourceFolder, conform
 from tickwake.sources.ids import split_by_novelty, unstored_ids
 from tickwake.sources.layouts import BUCKETS_SETTING, MONTH, SUPERSEDED, UNPLACED, month_slices
@@ -211,3 +212,27 @@ def test_rejecting_some_bars_does_not_shuffle_the_accepted_ones(source, store):
     assert values(refused, "id") == list(range(BARS - 50, BARS))
     assert values(accepted, "id") == [*range(BARS - 50), *range(BARS, BARS + CORRECTED)]
     assert shuffled_rows(accepted) < BARS / 10
+
+
+def test_a_load_does_not_shuffle_the_figures(spark, source, store, dealt_rows):
+    rows = spark.range(BARS).selectExpr(
+        "id",
+        "0 AS event_id",
+        "0 AS company_id",
+        "'eps' AS metric_type",
+        "DATE '2024-01-02' AS announcement_date",
+    )
+    sizes = {"guidance_events": 1, "guidance_metrics": BARS, PRICES: 0}
+    tables = {name: conform(rows.where(f"id < {n}"), schema_of(name)) for name, n in sizes.items()}
+    loaded = load.load_tables(Overlay(source, tables), store).read("guidance_metrics", notes=True)
+    assert_same_rows(loaded.drop(MONTH).collect(), tables["guidance_metrics"].collect())
+    assert sum(dealt_rows) == 1
+
+
+def test_the_whole_detail_table_is_shuffled_by_figure(spark):
+    figure = [f"nullif(id % {BARS} DIV 5, 3) AS {name}" for name in DETAIL_COLUMNS[:-2]]
+    dataset = spark.range(BARS + CORRECTED).selectExpr(
+        *figure, "nullif(id % 4, 0) * 0.00005 AS abnormal_return", "nullif(id % 5, 0) window_days"
+    )
+    assert_same_rows(whole_details(dataset).collect(), detail_rows(dataset).collect())
+    assert shuffled_rows(whole_details(dataset)) < BARS / 4

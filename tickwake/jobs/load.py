@@ -17,6 +17,7 @@ from tickwake.plans.reach import reached_by_index, reached_by_prices
 from tickwake.quality.constraints import broken_constraints, findings
 from tickwake.sources.files import Overlay, Tables
 from tickwake.sources.ids import split_by_novelty, unstored_ids
+from tickwake.sources.layouts import IN_PLACE
 from tickwake.sources.schemas import SOURCE_TABLES, STORE_TABLES, schema_of
 from tickwake.sources.store import Append, Replace, Snapshot, Store
 from tickwake.workspace import COMPACT, materialize, materialize_columns
@@ -49,6 +50,9 @@ def load_tables(source: Tables, store: Store) -> Snapshot:
             new = new.withColumn("created_at", F.coalesce("created_at", F.localtimestamp()))
         if table == "price_history":
             new = with_superseded_apart(new)
+        if table == "guidance_metrics" and not fits_one_task(new):
+            # Figures have no month until their study, so there is nothing to deal them by.
+            new = new.withColumn(IN_PLACE, F.lit(True))
         rejected = _by_id(source.read(table), refused)
         changes += [Append(table, new, sizes.get(table)), Replace(f"rejected_{table}", rejected)]
     staged = with_fitting_buckets(before.stage(*changes), sizes["price_history"])

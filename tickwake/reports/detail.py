@@ -33,8 +33,14 @@ _TOP_ROWS_LIMIT = 10_000
 
 def detail_rows(dataset: DataFrame) -> DataFrame:
     """The distinct :data:`DETAIL_COLUMNS`, with returns then rounded half to even to 4 places."""
-    rounded = F.bround("abnormal_return", 4).cast("decimal(10,4)")
-    return dataset.select(*DETAIL_COLUMNS).distinct().withColumn("abnormal_return", rounded)
+    return _rounded(dataset.select(*DETAIL_COLUMNS).distinct())
+
+
+def whole_details(dataset: DataFrame) -> DataFrame:
+    """The :func:`detail_rows` for a reader of all windows, which are shuffled as one row."""
+    *figure, value, window = DETAIL_COLUMNS
+    packed = dataset.groupBy(*figure).agg(F.collect_set(F.struct(value, window)).alias("returns"))
+    return _rounded(packed.select(*figure, F.inline("returns")))
 
 
 def filter_details(details: DataFrame, conditions: Sequence[Column | str]) -> DataFrame:
@@ -106,6 +112,11 @@ def export_dataset(figures: DataFrame, folder: str) -> DataFrame:
     return read_in_order(figures.sparkSession, folder, dataset.schema)
 
 
+def _rounded(details: DataFrame) -> DataFrame:
+    rounded = F.bround("abnormal_return", 4).cast("decimal(10,4)")
+    return details.withColumn("abnormal_return", rounded)
+
+
 def _order(columns: Sequence[str], sort_by: str, descending: bool, page: int, size: int) -> Order:
     if sort_by not in columns:
         raise ValueError(f"cannot sort by {sort_by!r}; the columns are {columns}")

@@ -17,7 +17,7 @@ from tickwake.concurrency import side_by_side
 from tickwake.domain import DEFAULT_METRIC, DEFAULT_WINDOW
 from tickwake.plans.dataset import figures_at
 from tickwake.reports import overview, reactions
-from tickwake.reports.detail import DETAIL_COLUMNS, detail_rows
+from tickwake.reports.detail import DETAIL_COLUMNS, whole_details
 from tickwake.reports.filters import RequestMatcher
 from tickwake.sources.store import Replace, Snapshot
 from tickwake.workspace import materialize
@@ -78,7 +78,7 @@ def _sectors(rows: _Rows) -> dict[str, DataFrame]:
 
 
 def _data(rows: _Rows) -> dict[str, DataFrame]:
-    details = rows.requested(detail_rows(rows.dataset))
+    details = rows.requested(whole_details(rows.dataset))
     return {"details": details.select(*_REQUEST, *DETAIL_COLUMNS)}
 
 

@@ -24,7 +24,7 @@ MONTH = "_month"
 # In place of a month: rows that have none yet, such as figures before their study and price lines
 # before a compaction, and versions of a bar that were outdated already when they were written.
 UNPLACED, SUPERSEDED = -1, -2
-# Marks the rows of a change that come from large files of their month and bucket. They are written
+# Marks the rows of a change that come in large runs of one month and bucket. They are written
 # by the task that reads them, without a shuffle. The mark itself is not stored.
 IN_PLACE = "_in_place"
 BUCKETS_SETTING = "spark.tickwake.store.buckets"
