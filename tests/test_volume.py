@@ -236,3 +236,17 @@ def test_the_whole_detail_table_is_shuffled_by_figure(spark):
     )
     assert_same_rows(whole_details(dataset).collect(), detail_rows(dataset).collect())
     assert shuffled_rows(whole_details(dataset)) < BARS / 4
+
+
+def test_only_arrivals_that_may_be_known_or_copies_are_compared(bars, store, monkeypatch):
+    compared = []
+
+    def count_and_materialize(rows, materialize=load.materialize):
+        compared.append(rows.count())
+        return materialize(rows)
+
+    monkeypatch.setattr(load, "materialize", count_and_materialize)
+    batch = bars.union(bars.where("id IN (5, 101, 7000)"))
+    _, new = load.screen_arrivals(store.snapshot(), PRICES, batch, bars.where("id < 100"))
+    assert_same_rows(new.collect(), bars.where("id >= 100").collect())
+    assert 0 < sum(compared) < BARS / 10
