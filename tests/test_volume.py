@@ -15,6 +15,7 @@ from tickwake.jobs.rewrite import plan_rewrite
 from tickwake.jobs.schema import compact_tables, with_store_tables
 from tickwake.operators import joins
 from tickwake.operators.repeats import split_repeats
+from tickwake.quality.constraints import audit_bars
 from tickwake.reports.detail import DETAIL_COLUMNS, detail_rows, whole_details
 from tickwake.sources.files import Overlay, SourceFolder, conform
 from tickwake.sources.ids import split_by_novelty, unstored_ids
@@ -250,3 +251,14 @@ def test_only_arrivals_that_may_be_known_or_copies_are_compared(bars, store, mon
     _, new = load.screen_arrivals(store.snapshot(), PRICES, batch, bars.where("id < 100"))
     assert_same_rows(new.collect(), bars.where("id >= 100").collect())
     assert 0 < sum(compared) < BARS / 10
+
+
+def test_an_audit_groups_only_the_ids_and_days_that_may_be_repeated(bars, source):
+    twice = Overlay(source, {PRICES: bars.union(bars.where("id = 700"))})
+    found = audit_bars(twice, PRICES)
+    assert values(found, "row_id", "rule") == [
+        *((n, "repeated_bar") for n in range(CORRECTED)),
+        (700, "unique"),
+        *((n, "foreign_key") for n in range(BARS - 50, BARS)),
+    ]
+    assert shuffled_rows(found) < BARS / 5

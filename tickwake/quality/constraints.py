@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwake.concurrency import side_by_side
-from tickwake.operators.joins import join_evenly, join_lookup
+from tickwake.operators.joins import fits_one_task, join_evenly, join_few
+from tickwake.operators.repeats import split_repeats
 from tickwake.quality.rules import Check, value_checks
 from tickwake.sources.files import Tables
 from tickwake.sources.schemas import SERIES_COLUMNS, SOURCE_TABLES, STORE_TABLES, Field
@@ -31,7 +32,7 @@ def broken_constraints(tables: Tables, table: str) -> DataFrame:
         check = _orphan_check(field)
         distinct = _mark_orphans(rows.select(field.name).distinct(), field, tables)
         unknown = distinct.where(check.broken)
-        marked = join_lookup(marked, unknown, [field.name], "left", spread_by="id")
+        marked = join_few(marked, unknown, [field.name], "left", spread_by="id")
         checks.append(check)
     return _findings_under(checks, marked, rows, fields)
 
@@ -39,14 +40,19 @@ def broken_constraints(tables: Tables, table: str) -> DataFrame:
 def audit_bars(tables: Tables, table: str) -> DataFrame:
     """The :func:`broken_constraints` of daily bars, and every version of a bar but the latest.
 
-    The table is scanned three times: for its ids, for its days, and to name the rows at fault.
-    A large one is scanned once more, for the bars with so many versions that they must be split.
+    A small table is scanned three times: for its ids, for its days, and to name the rows at fault.
+    A large one takes more scans, so that only the bars that may be repeated are grouped and joined.
     """
     rows, fields = tables.read(table), STORE_TABLES[table]
     key = [SERIES_COLUMNS[table], "trade_date"]
-    days = rows.groupBy(*key).agg(F.max("id").alias("latest_id"), F.count("*").alias("versions"))
+    near, _ = split_repeats(rows, key)
+    days = near.groupBy(*key).agg(F.max("id").alias("latest_id"), F.count("*").alias("versions"))
     doubtful = F.col("versions") > 1
     checks = [Check("trade_date", "repeated_bar", F.col("id") < F.col("latest_id"))]
+    if not fits_one_task(rows):
+        paired = join_evenly(near, days.where(doubtful), key, spread_by="id", nulls_match=True)
+        repeated = findings(paired.where(checks[0].broken), "trade_date", "repeated_bar")
+        return broken_constraints(tables, table).unionByName(repeated)
     for field in _references(fields):
         days = _mark_orphans(days, field, tables)
         checks.append(_orphan_check(field))
@@ -87,6 +93,8 @@ def _findings_under(
 def _sharing(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose value in ``column`` is also another row's."""
     filled = rows.where(F.isnotnull(column))
+    if column == "id":
+        filled, _ = split_repeats(filled, ["id"])
     shared = filled.groupBy(column).count().where("count > 1").select(column)
     # Findings name a row by its id, so for shared ids there is nothing more to look up.
     if column == "id":
