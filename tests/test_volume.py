@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import broadcast_limit, frame, settings, values
 from tests.compare import assert_same_rows
+from tickwake.domain import STANDARD_RULES
 from tickwake.jobs import event_study, load, prices
 from tickwake.jobs.captures import merge_captures
 from tickwake.jobs.compaction import compact_months
@@ -262,3 +263,13 @@ def test_an_audit_groups_only_the_ids_and_days_that_may_be_repeated(bars, source
         *((n, "foreign_key") for n in range(BARS - 50, BARS)),
     ]
     assert shuffled_rows(found) < BARS / 5
+
+
+def test_a_study_without_buckets_does_not_shuffle_the_bars_one_by_one(announced):
+    few = {n: announced.read(n).where("id < 10") for n in ("guidance_events", "guidance_metrics")}
+    tables = Overlay(announced, few)
+    studied = event_study.study_plan(announced, tables, STANDARD_RULES)
+    with patch.object(joins, "ONE_TASK_BYTES", 2**40):
+        plain = event_study.study_plan(announced, tables, STANDARD_RULES)
+    assert sorted(studied.collect()) == sorted(plain.collect())
+    assert shuffled_rows(studied) < BARS / 5

@@ -11,6 +11,7 @@ from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.jobs.rewrite import Rewrite, plan_rewrite
 from tickwake.operators.counts import row_counts
 from tickwake.operators.joins import join_few
+from tickwake.operators.repeats import latest_of_few
 from tickwake.plans.normalize import FILLED_COLUMNS
 from tickwake.plans.returns import COMPANY_DAY, RETURN_COLUMNS, reactions, window_prices
 from tickwake.plans.scope import around_events, whole_store
@@ -111,12 +112,17 @@ def study_plan(
     """The studied figures of ``tables``, a selection of the snapshot's, each in its month.
 
     Where the bars are bucketed, the announcement dates are dealt into the same buckets, so that
-    they come to the bars and no bar is shuffled.
+    they come to the bars and no bar is shuffled. Elsewhere a bar with a single version is shuffled
+    once, with its company's series.
     """
     events = days = tables.read("guidance_events")
+    bars = None
     if buckets := snapshot.tables["price_history"].buckets:
         days = events.select(COMPANY_DAY).distinct().repartition(buckets, "company_id")
-    market = reactions(window_prices(Overlay(tables, {"guidance_events": days}), rules))
+    else:
+        prices = tables.read("price_history")
+        bars = latest_of_few(prices, ["company_id", "trade_date"], [rules.price_column])
+    market = reactions(window_prices(Overlay(tables, {"guidance_events": days}), rules, bars))
     gaps = F.expr(" + ".join(f"IF({name} IS NULL, {bit}, 0)" for name, bit in _BITS.items()))
     metrics = as_supplied(tables.read("guidance_metrics")).withColumn("supplied_gaps", gaps)
     return study_figures(metrics, events, market, rules, with_orphans).select(

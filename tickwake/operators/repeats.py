@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwake.operators.joins import Split, fits_one_task, splitter
+from tickwake.operators.versions import latest_versions
 from tickwake.workspace import materialize
 
 
@@ -39,6 +40,20 @@ def split_repeats(rows: DataFrame, key: Sequence[str]) -> Split:
     return doubtful.drop("_place"), single.drop("_place")
 
 
+def latest_of_few(
+    rows: DataFrame, key: Sequence[str], columns: Sequence[str], **more: tuple[Column, Column]
+) -> DataFrame:
+    """The :func:`latest_versions` of records of which most have only one, which is not grouped.
+
+    Each of ``more`` is an aggregate over a record's versions, and its value for a single version.
+    """
+    doubtful, single = split_repeats(rows, key)
+    aggregates = [aggregate.alias(name) for name, (aggregate, _) in more.items()]
+    own = [F.when(F.isnotnull("id"), F.col(name)) for name in columns]
+    alone = single.select(*key, *own, *(value for _, value in more.values()))
+    return latest_versions(doubtful, key, columns, *aggregates).union(alone)
+
+
 def _doubtful_places(placed: DataFrame, series: Sequence[str]) -> DataFrame:
     """Every ``_place`` that a series has more than once, and few others.
 

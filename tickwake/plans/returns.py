@@ -77,16 +77,21 @@ def stock_legs(events: DataFrame, bars: DataFrame, rules: StudyRules) -> DataFra
     return window_legs(around, rules.windows, rules.buffer_days)
 
 
-def window_prices(tables: Tables, rules: StudyRules = STANDARD_RULES) -> DataFrame:
+def window_prices(
+    tables: Tables, rules: StudyRules = STANDARD_RULES, bars: DataFrame | None = None
+) -> DataFrame:
     """The four prices behind each company, announcement date and window.
 
     They are ``stock_start``, ``stock_end``, ``index_start`` and ``index_end``. The index starts
-    on its own first trading day and has no calendar limit.
+    on its own first trading day and has no calendar limit. ``bars`` can give the
+    :func:`price_bars` of the tables.
     """
     events, prices, benchmarks = map(
         tables.read, ("guidance_events", "price_history", "benchmark_history")
     )
-    stock = stock_legs(events, price_bars(prices, [rules.price_column]), rules).selectExpr(
+    if bars is None:
+        bars = price_bars(prices, [rules.price_column])
+    stock = stock_legs(events, bars, rules).selectExpr(
         *COMPANY_DAY,
         "window_days",
         f"first_bar.{rules.price_column} AS stock_start",
