@@ -273,3 +273,12 @@ def test_a_study_without_buckets_does_not_shuffle_the_bars_one_by_one(announced)
         plain = event_study.study_plan(announced, tables, STANDARD_RULES)
     assert sorted(studied.collect()) == sorted(plain.collect())
     assert shuffled_rows(studied) < BARS / 5
+
+
+def test_listing_the_bars_groups_only_those_with_several_versions(bars, store):
+    noted = bars.withColumn("_message_id", F.expr(f"IF(id >= {BARS - 10}, id, NULL)"))
+    with settings(store.spark, {BUCKETS_SETTING: 0}):
+        listed = prices.bars_with_actions(store.snapshot().stage(Append(PRICES, noted)))
+    actions = ["kept"] * (BARS - CORRECTED - 10) + ["inserted"] * 10 + ["updated"] * CORRECTED
+    assert values(listed, "close", "action") == list(enumerate(actions, start=CORRECTED + 1))
+    assert shuffled_rows(listed) < BARS / 10

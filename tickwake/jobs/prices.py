@@ -7,8 +7,8 @@ from tickwake.domain import StudyRules
 from tickwake.jobs.companies import with_company_ids
 from tickwake.jobs.event_study import WINDOW_CHANGES, stage_partial_study, stored_rules
 from tickwake.operators.joins import join_lookup
-from tickwake.operators.repeats import split_repeats
-from tickwake.operators.versions import latest_messages, latest_versions
+from tickwake.operators.repeats import latest_of_few, split_repeats
+from tickwake.operators.versions import latest_messages
 from tickwake.plans.reach import reached_by_prices
 from tickwake.sources.ids import LAST_SOURCE_ID
 from tickwake.sources.layouts import IN_PLACE, MONTH, SUPERSEDED, UNPLACED, month_of
@@ -84,9 +84,10 @@ def bars_with_actions(snapshot: Snapshot) -> DataFrame:
     """The current bars, each ``inserted`` or ``updated`` by its last line, or else ``kept``."""
     by_line = F.when(F.count("*") == 1, "inserted").otherwise("updated")
     versions = snapshot.read("price_history", notes=True)
-    from_line = F.max_by(F.isnotnull(_LINE), "id") if _LINE in versions.columns else F.lit(False)
-    action = F.when(from_line, by_line).otherwise("kept")
-    return latest_versions(versions, BAR_KEY, names_of(BAR), action.alias("action"))
+    is_line = F.isnotnull(_LINE) if _LINE in versions.columns else F.lit(False)
+    action = F.when(F.max_by(is_line, "id"), by_line).otherwise("kept")
+    only_action = F.when(is_line, "inserted").otherwise("kept")
+    return latest_of_few(versions, BAR_KEY, names_of(BAR), action=(action, only_action))
 
 
 def merge_price_lines(store: Store, inbox: DataFrame) -> Snapshot:
