@@ -23,6 +23,7 @@ from tickwake.sources.ids import split_by_novelty, unstored_ids
 from tickwake.sources.layouts import BUCKETS_SETTING, MONTH, SUPERSEDED, UNPLACED, month_slices
 from tickwake.sources.schemas import schema_of
 from tickwake.sources.store import Append, Snapshot
+from tickwake.streaming.prices import upsert_bars
 
 PRICES = "price_history"
 BARS, CORRECTED = 10_000, 100
@@ -282,3 +283,11 @@ def test_listing_the_bars_groups_only_those_with_several_versions(bars, store):
     actions = ["kept"] * (BARS - CORRECTED - 10) + ["inserted"] * 10 + ["updated"] * CORRECTED
     assert values(listed, "close", "action") == list(enumerate(actions, start=CORRECTED + 1))
     assert shuffled_rows(listed) < BARS / 10
+
+
+def test_a_batch_groups_only_the_bars_with_several_versions(bars, store, monkeypatch):
+    monkeypatch.setattr(Snapshot, "stage", lambda _, change: change.rows)
+    current = upsert_bars(store.snapshot(), bars)
+    versions = [1] * (BARS - CORRECTED) + [2] * CORRECTED
+    assert values(current, "id", "versions") == list(enumerate(versions, start=CORRECTED))
+    assert shuffled_rows(current) < BARS / 10

@@ -9,6 +9,7 @@ from tickwake.jobs.benchmarks import stage_index_bars
 from tickwake.jobs.load import screen_arrivals
 from tickwake.jobs.prices import BAR_KEY, with_superseded_apart
 from tickwake.operators.joins import narrow_to
+from tickwake.operators.repeats import latest_of_few
 from tickwake.operators.versions import latest_versions
 from tickwake.plans.reach import reached_by_index, reached_by_prices
 from tickwake.sources.layouts import SUPERSEDED, month_of
@@ -22,7 +23,7 @@ CURRENT_BARS = "current_bars"
 def upsert_bars(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
     """Keep each company and day's highest-id bar in ``current_bars``, and count its versions."""
     columns = ["id", *names_of(BAR)]
-    bars = latest_versions(batch, BAR_KEY, columns, F.count("*").alias("versions"))
+    bars = latest_of_few(batch, BAR_KEY, columns, versions=(F.count("*"), F.lit(1)))
     if CURRENT_BARS in snapshot:
         bars = materialize(bars)
         months = bars.agg(F.collect_set(month_of("trade_date"))).first()[0]
