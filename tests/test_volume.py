@@ -291,3 +291,12 @@ def test_a_batch_groups_only_the_bars_with_several_versions(bars, store, monkeyp
     versions = [1] * (BARS - CORRECTED) + [2] * CORRECTED
     assert values(current, "id", "versions") == list(enumerate(versions, start=CORRECTED))
     assert shuffled_rows(current) < BARS / 10
+
+
+def test_window_totals_show_doubled_rows_without_shuffling_each(spark):
+    rows = spark.range(BARS + CORRECTED).selectExpr(
+        f"nullif(id % {BARS} - 70, 7) AS metric_id", "1 AS window_days", "0.5 AS stock_return"
+    )
+    totals = event_study.window_totals(conform(rows, schema_of("event_windows")))
+    assert totals.collect() == [(1, BARS + CORRECTED, BARS - 1, 0, 5050, None, None)]
+    assert shuffled_rows(totals) < BARS / 10

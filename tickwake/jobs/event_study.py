@@ -11,7 +11,7 @@ from tickwake.domain import STANDARD_RULES, StudyRules
 from tickwake.jobs.rewrite import Rewrite, plan_rewrite
 from tickwake.operators.counts import row_counts
 from tickwake.operators.joins import join_few
-from tickwake.operators.repeats import latest_of_few
+from tickwake.operators.repeats import bit_of, block_of, latest_of_few
 from tickwake.plans.normalize import FILLED_COLUMNS
 from tickwake.plans.returns import COMPANY_DAY, RETURN_COLUMNS, reactions, window_prices
 from tickwake.plans.scope import around_events, whole_store
@@ -177,16 +177,25 @@ def summarize_run(snapshot: Snapshot) -> DataFrame:
 
 
 def window_totals(windows: DataFrame) -> DataFrame:
-    """Counts and exact sums per window, which show any lost, partial or doubled row."""
-    sums = [
-        F.sum(F.col(name).cast("decimal(18,6)")).alias(name.replace("_return", "_sum"))
+    """Counts and exact sums per window, which show any lost, partial or doubled row.
+
+    Distinct figures are counted as bits, so one row is shuffled per block of neighbouring ids.
+    """
+    counts = {
+        "row_count": F.count("*"),
+        "metrics": F.coalesce(F.bit_count(F.bit_or(bit_of("metric_id"))), F.lit(0)),
+        "abnormal_count": F.count("abnormal_return"),
+    }
+    sums = {
+        name.replace("_return", "_sum"): F.sum(F.col(name).cast("decimal(18,6)"))
         for name in RETURN_COLUMNS
-    ]
-    return windows.groupBy("window_days").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("metric_id").alias("metrics"),
-        F.count("abnormal_return").alias("abnormal_count"),
-        *sums,
+    }
+    blocks = windows.groupBy("window_days", block_of("metric_id")).agg(
+        *(total.alias(name) for name, total in (counts | sums).items())
+    )
+    return blocks.groupBy("window_days").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.sum(name).cast("decimal(28,6)").alias(name) for name in sums),
     )
 
 
